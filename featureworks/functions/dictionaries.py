@@ -38,12 +38,13 @@ def entries_only_in(dictionary: Column, other: Column) -> Column:
 
 def _keep_last_values(parsed: Column) -> Column:
     """Drop all but the last entry of each key. ``from_json`` keeps them all, and map functions read the first."""
-    numbered = F.transform(
-        F.map_entries(parsed), lambda entry, position: F.struct(entry.key.alias("key"), position, entry.alias("entry"))
-    )
-    last_of_each = bind(
-        F.sort_array(numbered),
-        lambda entries: F.filter(entries, lambda entry, position: ~entry.key.eqNullSafe(F.get(entries, position + 1).key)),
-    )
+
+    def numbered(entry: Column, position: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), position, entry.alias("entry"))
+
+    def last_of_each_key(ordered: Column) -> Column:
+        return F.filter(ordered, lambda this, position: ~this["key"].eqNullSafe(F.get(ordered, position + 1)["key"]))
+
+    kept = bind(F.sort_array(F.transform(F.map_entries(parsed), numbered)), last_of_each_key)
     has_repeats = F.array_size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
-    return F.when(has_repeats, F.map_from_entries(last_of_each["entry"])).otherwise(parsed)
+    return F.when(has_repeats, F.map_from_entries(kept["entry"])).otherwise(parsed)

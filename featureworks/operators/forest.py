@@ -18,7 +18,8 @@ DEPTH_LIMIT = 30
 
 # MLlib holds four bytes per row and feature, so at 2,000 features a full partition takes 200 MB.
 _MAX_ROWS_PER_PARTITION = 25_000
-_MIN_ROWS_PER_PARTITION = 500
+# Every task receives all trees grown so far, which costs more than it saves if partitions are tiny.
+_MIN_ROWS_PER_PARTITION = 1_500
 _PARTITIONS_OF_SMALL_INPUT = 8
 
 # Tells MLlib that there are two classes, which saves a pass and holds even if the rows show only one.

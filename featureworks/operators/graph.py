@@ -1,76 +1,83 @@
 """Algorithms on links between items and their members, such as titles and their crew.
 
-``links`` has one row per distinct pair, without nulls. Nothing here forms the pairs of items that share a member:
-values travel along the links and are aggregated before each shuffle, so a hub costs only as much as its links.
+``links`` holds pairs without nulls; repeated pairs count once. Nothing here forms the pairs of items that share a
+member: values travel along the links and are aggregated before each shuffle, so a hub costs only as much as its
+links. The loops run on integer ids, and every step that later ones build on is stored in the shared folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.operators.joins import lookup_join
 from featureworks.operators.reshape import union_by_name
 from featureworks.sources.storage import materialize
 
+_HOPS = 3
 _STEPS_PER_PLAN = 5
 
 
 def connected_items(links: DataFrame, item: str, member: str) -> DataFrame:
     """One row per item: the smallest item of its connected group, and the group's ``n_items`` and ``n_members``."""
-    links = materialize(links.select(F.col(item).alias("node"), member))
-    anchors = materialize(links.groupBy(member).agg(F.min("node").alias("neighbour")))
+    items = _with_ids(links.select(item).distinct(), "node")
+    numbered = materialize(lookup_join(links, items, [item], "inner").select("node", member))
     # Tying the items of a member to one of them connects the same groups as tying them all to each other.
-    roots = _component_roots(lookup_join(links, anchors, [member], "inner").select("node", "neighbour"))
+    anchors = materialize(numbered.groupBy(member).agg(F.min_by("node", _draw("node", 0)).alias("neighbour")))
+    roots = _component_roots(lookup_join(numbered, anchors, [member], "inner"))
 
-    anchored = anchors.selectExpr("neighbour AS node", "1 AS anchored")
-    nodes = union_by_name([links.select("node"), anchored]).groupBy("node").agg(F.count("anchored").alias("anchored"))
-    rooted = materialize(lookup_join(nodes, roots, ["node"]).withColumn("root", F.coalesce("root", "node")))
+    # A member appears as a row without an item at its anchor, and so is counted in the anchor's group.
+    everyone = union_by_name([items, anchors.selectExpr("neighbour AS node")])
+    rooted = materialize(lookup_join(everyone, roots, ["node"]).select(item, F.coalesce("root", "node").alias("root")))
     groups = rooted.groupBy("root").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("n_items"), F.sum("anchored").alias("n_members")
+        F.min(item).alias("component_id"), F.count(item).alias("n_items"), F.count_if(F.isnull(item)).alias("n_members")
     )
-    return lookup_join(rooted, groups, ["root"]).drop("root", "anchored").withColumnRenamed("node", item)
+    return lookup_join(rooted.where(F.isnotnull(item)), groups, ["root"]).drop("root")
 
 
 def spread_scores(links: DataFrame, seeds: DataFrame, item: str, member: str, steps: int, start: float) -> DataFrame:
-    """The ``score`` of every linked item that is no seed, after spreading the fixed scores of the ``seeds``.
+    """One row per linked item: its ``n_members``, and its ``score`` after spreading the fixed scores of the ``seeds``.
 
-    Such items begin at ``start``. In each step every member takes the mean score of its items, and then every item
-    takes the mean of its members. What the seeds give a member never changes, so it is summed once and the steps
-    run over the other links only.
+    Items that are no seed begin at ``start``. In each step every member takes the mean score of its items, and then
+    every such item takes the mean of its members. What the seeds give a member never changes, so it is summed once
+    and the steps run over the other links only.
     """
-    seeded = materialize(lookup_join(links, seeds.select(item, F.col("score").alias("seed_score")), [item]))
-    members = seeded.groupBy(member).agg(F.count("*").alias("n_items"), F.sum("seed_score").alias("from_seeds"))
-    unseeded = seeded.where(F.isnull("seed_score")).select(item, member)
-    free = materialize(lookup_join(unseeded, members.fillna({"from_seeds": 0.0}), [member], "inner"))
+    seed_scores = seeds.select(item, F.col("score").alias("seed_score"))
+    seeded = materialize(lookup_join(links.select(item, member).distinct(), seed_scores, [item]))
+    items = _with_ids(seeded.groupBy(item, "seed_score").agg(F.count("*").alias("n_members")), "item_id")
+    members = seeded.groupBy(member).agg(
+        F.expr("count(*) AS n_items"), F.expr("coalesce(sum(seed_score), 0d) AS from_seeds")
+    )
+    unseeded = F.isnull("seed_score")
+    free = lookup_join(seeded.where(unseeded), items.where(unseeded).select(item, "item_id"), [item], "inner")
+    free = materialize(
+        lookup_join(free, _with_ids(members, "member_id"), [member], "inner").drop(item, member, "seed_score")
+    )
 
-    scores = free.select(item).distinct().withColumn("score", F.lit(start))
+    scores = items.where(unseeded).select("item_id", F.lit(start).alias("score"))
     for step in range(1, steps + 1):
         values = (
-            lookup_join(free, scores, [item], "inner")
-            .groupBy(member)
+            lookup_join(free, scores, ["item_id"], "inner")
+            .groupBy("member_id")
             .agg(F.expr("(max(from_seeds) + sum(score)) / max(n_items) AS value"))
         )
-        scores = lookup_join(free, values, [member], "inner").groupBy(item).agg(F.avg("value").alias("score"))
+        scores = lookup_join(free, values, ["member_id"], "inner").groupBy("item_id").agg(F.avg("value").alias("score"))
         # Steps within one plan share the shuffles of the links; cutting the plan now and then keeps it short.
         if step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores
+    score = F.coalesce("seed_score", "score").alias("score")
+    return lookup_join(items, scores, ["item_id"]).select(item, "n_members", score)
 
 
 def _component_roots(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge to a ``neighbour`` a ``root`` shared by its whole component.
 
-    Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node moves to whichever of itself and its
-    neighbours draws the lowest hash, and the edges move along. The graph shrinks by a constant factor each time, in
+    Randomised contraction, after Boegeholz, Brand and Todor (ICDE 2020): nodes draw random numbers and merge into a
+    nearby node with a low one, and the edges move along. The graph shrinks by a constant factor each time, in
     expectation, so even a long chain takes a logarithmic number of steps.
     """
     moves = []
     edges = materialize(_simple_edges(edges))
     while not edges.isEmpty():
-        choices = edges.selectExpr(
-            "stack(4, node, neighbour, neighbour, node, node, node, neighbour, neighbour) AS (node, choice)"
-        )
-        draw = F.xxhash64(F.lit(len(moves)), "choice")
-        move = materialize(choices.groupBy("node").agg(F.min_by("choice", draw).alias("root")))
+        move = materialize(_move_downhill(edges, len(moves)))
         moves.append(move)
         half_moved = lookup_join(edges, move, ["node"], "inner").selectExpr("neighbour AS node", "root AS neighbour")
         moved = lookup_join(half_moved, move, ["node"], "inner").selectExpr("root AS node", "neighbour")
@@ -86,6 +93,26 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _move_downhill(edges: DataFrame, step: int) -> DataFrame:
+    """Walk a few hops from each ``node``, always to the lowest neighbour; the lowest node met is its ``root``."""
+    both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (here, neighbour)")
+    lowest = materialize(both_ways.groupBy("here").agg(F.min_by("neighbour", _draw("neighbour", step)).alias("next")))
+    walks = lowest.selectExpr("here AS node", "next AS here", "next AS root")
+    lower = F.when(_draw("next", step) < _draw("root", step), F.col("next")).otherwise(F.col("root"))
+    for _ in range(_HOPS - 1):
+        walks = lookup_join(walks, lowest, ["here"], "inner").select("node", "next", lower).toDF(*walks.columns)
+    return walks.drop("here")
+
+
+def _draw(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node)
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = ("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
     return edges.where("node != neighbour").selectExpr(*ends).distinct()
+
+
+def _with_ids(rows: DataFrame, column: str) -> DataFrame:
+    """Give each row a unique integer. Storing the result keeps a recomputed partition from numbering anew."""
+    return materialize(rows.withColumn(column, F.monotonically_increasing_id()))

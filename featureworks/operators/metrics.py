@@ -6,22 +6,26 @@ from pyspark.sql import functions as F
 _SCORES = ("precision_score", "recall_score", "f1_score")
 
 
-def accuracy(label: str = "label", prediction: str = "prediction") -> Column:
+def accuracy() -> Column:
     """An aggregate: the share of correct predictions."""
-    return F.avg((F.col(label) == F.col(prediction)).cast("double"))
+    return F.avg((F.col("label") == F.col("prediction")).cast("double"))
 
 
-def classification_report(rows: DataFrame, by: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Support, precision, recall, F1 and accuracy of each predictor named in the column ``by``.
+def confusion_counts(rows: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of each pair of ``label`` and ``prediction``. All scores follow from these few rows."""
+    return rows.groupBy(*by, "label", "prediction").count()
+
+
+def classification_report(confusion: DataFrame, by: str) -> DataFrame:
+    """Support, precision, recall, F1 and accuracy, from the confusion counts of each predictor named in ``by``.
 
     ``report_row`` is a class found among the labels or predictions, ``macro`` for the plain mean over the classes,
-    or ``weighted`` for the mean weighted by support. 0/0 gives 0. Only confusion counts are shuffled.
+    or ``weighted`` for the mean weighted by support. 0/0 gives 0.
     """
-    confusion = rows.groupBy(by, F.col(label).alias("actual"), F.col(prediction).alias("guess")).count()
     # Each cell counts once for its actual class and once for its predicted class.
     roles = confusion.repartition(by).selectExpr(
         by,
-        "stack(2, string(actual), count, 0L, if(actual = guess, count, 0L), string(guess), 0L, count, 0L)"
+        "stack(2, string(label), count, 0L, if(label = prediction, count, 0L), string(prediction), 0L, count, 0L)"
         " AS (report_row, support, guessed, correct)",
     )
     counts = roles.groupBy(by, "report_row").agg(*(F.sum(n).alias(n) for n in ("support", "guessed", "correct")))

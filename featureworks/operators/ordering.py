@@ -11,13 +11,13 @@ from featureworks.sources.storage import small_table
 
 
 def preview(rows: DataFrame, n: int = 5, key: str | None = None) -> DataFrame:
-    """A few rows to look at: any ``n``, or repeatably the first ``n`` by ``key``."""
-    return rows.limit(n) if key is None else lowest_k(rows, key, n)
+    """A few rows to look at: any ``n``, or repeatably the first ``n`` by ``key`` and then by the other columns."""
+    return rows.limit(n) if key is None else lowest_k(rows, n, key, *rows.drop(key).columns)
 
 
-def lowest_k(rows: DataFrame, column: str, k: int) -> DataFrame:
+def lowest_k(rows: DataFrame, k: int, *order: str) -> DataFrame:
     """The ``k`` rows with the smallest values, nulls last. Each task keeps only its own ``k``."""
-    return rows.orderBy(F.asc_nulls_last(column)).limit(k)
+    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(k)
 
 
 def running_totals(

@@ -1,7 +1,8 @@
-"""Renaming, casting, appending and unpivoting tables."""
+"""Renaming, casting, filtering, appending and unpivoting tables."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,21 @@ def lenient_cast(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     return rows.withColumns({column: read(F.col(column)) for column, read in readers.items()})
 
 
+def strict_cast(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """Convert text columns in place. Null stays null, and an unreadable value fails the job."""
+
+    def or_fail(column: str, read: Reader) -> Column:
+        failure = F.raise_error(F.format_string("Cannot read %s from '%s'.", F.lit(column), column))
+        return F.when(F.isnotnull(column), F.coalesce(read(F.col(column)), failure))
+
+    return rows.withColumns({column: or_fail(column, read) for column, read in readers.items()})
+
+
+def filter_positive(rows: DataFrame, *counts: str) -> DataFrame:
+    """The rows in which every one of the counts is above zero."""
+    return rows.where(reduce(and_, (F.col(count) > 0 for count in counts)))
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Repeated rows stay, and a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -75,7 +75,7 @@ def crew_histograms(base: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per relation, how many title rows have each of the ``bins`` smallest crew counts."""
     counted = checkpoint(value_histogram(base, COUNT_COLUMNS))
     smallest = {
-        relation.name: lowest_k(counted.where(F.col("feature") == relation.count_column), "value", bins)
+        relation.name: lowest_k(counted.where(F.col("feature") == relation.count_column), bins, "value")
         for relation in RELATIONS
     }
     histograms = stack_tables(smallest, "relation")

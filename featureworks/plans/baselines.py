@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.features import finite
 from featureworks.operators.linear import logistic_coefficients
-from featureworks.operators.metrics import classification_report
+from featureworks.operators.metrics import classification_report, confusion_counts
 from featureworks.operators.scaling import Scaler
 from featureworks.plans.titles import labelled
 from featureworks.schema import NUMERIC_FEATURES
@@ -24,7 +24,8 @@ def rule_report(train: DataFrame) -> DataFrame:
         "never": F.lit(False),
     }
     guesses = (F.struct(F.lit(name).alias("baseline"), rule.alias("prediction")) for name, rule in rules.items())
-    return classification_report(labelled(train).select("label", F.inline(F.array(*guesses))), "baseline")
+    predictions = labelled(train).select("label", F.inline(F.array(*guesses)))
+    return classification_report(confusion_counts(predictions, "baseline"), "baseline")
 
 
 def linear_model(train: DataFrame, penalty: float = WEIGHT_PENALTY) -> DataFrame:

@@ -18,7 +18,7 @@ from featureworks.operators.text import TermWeights
 from featureworks.plans.title_text import TITLE
 from featureworks.plans.titles import labelled
 from featureworks.schema import NUMERIC_FEATURES
-from featureworks.session import map_concurrently
+from featureworks.session import run_concurrently
 from featureworks.sources.storage import write_table
 
 
@@ -58,8 +58,12 @@ class Featurizer:
     @classmethod
     def fit(cls, number_rows: DataFrame, title_rows: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> Self:
         """Learn the numeric statistics from ``number_rows`` and the title weights from ``title_rows``."""
-        fits = (lambda: Scaler.fit(number_rows, numbers), lambda: TermWeights.fit(title_rows, TITLE))
-        return cls(*map_concurrently(number_rows.sparkSession, lambda fit: fit(), fits))
+        scaler, weights = run_concurrently(
+            number_rows.sparkSession,
+            lambda: Scaler.fit(number_rows, numbers),
+            lambda: TermWeights.fit(title_rows, TITLE),
+        )
+        return cls(scaler, weights)
 
     def view(self, features: FeatureSet) -> View:
         """The vector column that ``transform`` adds."""

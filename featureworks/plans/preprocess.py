@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from featureworks.operators.reshape import stack_tables
 from featureworks.plans.base_features import base_table_name, build_base_tables, crew_histograms, profile_base
 from featureworks.plans.crew import normalize_crew, read_all_crew_files, stored_credits
-from featureworks.plans.reports import log, show
+from featureworks.plans.reports import log, report_summary
 from featureworks.plans.titles import load_raw_titles, only, read_title_records
 from featureworks.schema import COUNT_COLUMNS, DATASETS, RELATIONS, typed
-from featureworks.session import map_concurrently
+from featureworks.session import map_concurrently, run_concurrently
 from featureworks.sources.storage import is_complete, read_stored, small_table
 
 CREW_TABLES = tuple(relation.clean_table for relation in RELATIONS)
@@ -43,8 +43,11 @@ def preprocess(
         credits = stored_credits(spark, output)
         raw_titles = load_raw_titles(read_title_records(spark, raw, detect_dialects), output, strict)
         base = build_base_tables(raw_titles, credits, output, strict)
-        show("Profile of the base tables", profile_base(base))
-        show("Training titles by crew count", crew_histograms(only(base, "train")))
+        run_concurrently(
+            spark,
+            lambda: report_summary(profile_base(base), output, "base_profile"),
+            lambda: report_summary(crew_histograms(only(base, "train")), output, "crew_count_histograms"),
+        )
 
 
 def exit_code(job: Callable[[], object]) -> int:

@@ -1,7 +1,7 @@
 """Telling the operator what a job found.
 
-Findings, such as rejected files, are stored in full under ``reports/`` in the job's output folder and logged as a
-warning. Summaries and previews are logged at INFO level, and computed only if that level is on.
+Findings, such as rejected files, and summaries are stored under ``reports/`` in the job's output folder. Findings
+are logged as a warning; summaries, row counts and previews at INFO level.
 """
 
 import logging
@@ -35,6 +35,13 @@ def announce_findings(stored: DataFrame, path: str, strict: bool = False) -> Non
     show("For example", preview(stored))
 
 
+def report_summary(summary: DataFrame, output: str, name: str) -> DataFrame:
+    """Store a table of a few rows as ``reports/<name>``, and log it."""
+    stored = write_table(summary, f"{output}/reports/{name}")
+    show(name.replace("_", " ").capitalize(), stored.orderBy(*stored.columns))
+    return stored
+
+
 def show(caption: str, summary: DataFrame) -> None:
     """Log a table of a few rows."""
     if log.isEnabledFor(logging.INFO):

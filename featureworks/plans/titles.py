@@ -9,7 +9,7 @@ from featureworks.plans.reports import report_findings
 from featureworks.schema import NUMBER_COLUMNS, TITLE_COLUMNS
 from featureworks.sources import csv_shards
 from featureworks.sources.csv_dialects import standardize
-from featureworks.sources.files import is_packed, read_lines, read_loose_files, read_packed_files
+from featureworks.sources.files import is_packed, read_packed_files
 from featureworks.sources.storage import materialize
 
 # The header names of a shard and the columns they fill. Only training shards have the label.
@@ -26,12 +26,10 @@ CSV_COLUMNS = {
 
 # How the names of each dataset's shards begin. They end in ".csv".
 SHARD_PREFIXES = {"train": "train-", "validation": "validation_hidden", "test": "test_hidden"}
+SHARD_PATTERN = "{" + ",".join(SHARD_PREFIXES.values()) + "}*.csv"
 
 READERS = {**dict.fromkeys(NUMBER_COLUMNS, read_number), "label": read_label}
 
-# Loose shards above this size are split over many tasks instead of being read whole.
-SPLIT_ABOVE_BYTES = 64 * 2**20
-
 
 def cast_titles(raw: DataFrame) -> DataFrame:
     """Read the numbers and, where there is one, the label. Unreadable text gives null and its row stays."""
@@ -78,16 +76,11 @@ def title_records(files: DataFrame, detect_dialects: bool = False) -> DataFrame:
     return csv_shards.records_of_files(standardize(shards) if detect_dialects else shards, list(CSV_COLUMNS))
 
 
-def read_title_records(
-    spark: SparkSession, folder: str, detect_dialects: bool = False, split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """The CSV records of the shards in a raw folder, packed or loose. Shards that are split must be standard CSV."""
+def read_title_records(spark: SparkSession, folder: str, detect_dialects: bool = False) -> DataFrame:
+    """The CSV records of the title shards in a raw folder, packed or loose."""
     if is_packed(spark, folder, "title_files"):
         return title_records(read_packed_files(spark, folder, "title_files"), detect_dialects)
-    pattern = "{" + ",".join(SHARD_PREFIXES.values()) + "}*.csv"
-    records = title_records(read_loose_files(spark, folder, pattern, split_above_bytes), detect_dialects)
-    lines = read_lines(spark, folder, pattern, split_above_bytes)
-    return records if lines.isEmpty() else records.union(csv_shards.records_of_lines(lines, list(CSV_COLUMNS)))
+    return csv_shards.read_csv_shards(spark, folder, SHARD_PATTERN, list(CSV_COLUMNS), detect_dialects)
 
 
 def shard_rows(records: DataFrame) -> DataFrame:

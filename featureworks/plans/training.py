@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -10,17 +11,16 @@ from pyspark.sql import functions as F
 
 from featureworks.operators import sampling
 from featureworks.operators.forest import ForestSettings, fit_forest, fix_layout, predict
-from featureworks.operators.metrics import classification_report
-from featureworks.operators.reshape import stack_tables
+from featureworks.operators.metrics import classification_report, confusion_counts
 from featureworks.operators.search import N_TRIALS, Trial, best_trial, draw_settings, random_search
 from featureworks.plans.base_features import read_base_table
 from featureworks.plans.derived_features import DERIVED_FEATURES, add_derived_features
 from featureworks.plans.design_matrix import FeatureSet, Featurizer, standard_views
-from featureworks.plans.reports import log, show
+from featureworks.plans.reports import log, report_summary
 from featureworks.plans.titles import labelled, report_unlabelled
 from featureworks.schema import NUMERIC_FEATURES, TITLE_COLUMNS
 from featureworks.session import cached, map_concurrently
-from featureworks.sources.storage import write_table
+from featureworks.sources.storage import small_table
 
 
 @dataclass(frozen=True)
@@ -76,21 +76,25 @@ class TrainingSet:
         forest = fit_forest(self.featurizer.transform(rows, features), self.featurizer.view(features), settings)
         return PipelineModel([*self.featurizer.stages(features), forest])
 
-    def fit_each(self, feature_sets: Mapping[str, FeatureSet], settings: ForestSettings) -> dict[str, PipelineModel]:
-        """One model per feature set, learnt side by side."""
-        models = map_concurrently(self.rows.sparkSession, lambda each: self.fit(each, settings), feature_sets.values())
-        return dict(zip(feature_sets, models))
-
     def search(self, features: FeatureSet, base: ForestSettings, n_trials: int = N_TRIALS) -> list[Trial]:
         """Cross-validate random settings on the fit rows. The preprocessing is shared by all folds."""
         view = self.featurizer.view(features)
         with cached(self.featurizer.transform(self.fit_rows, features).select("label", "fold", view.column)) as rows:
             return random_search(rows, view, draw_settings(n_trials, base))
 
-    def holdout_predictions(self, models: Mapping[str, PipelineModel], column: str) -> DataFrame:
-        """``label`` and ``prediction`` of every holdout row under every model, with the model's name in ``column``."""
-        scored = stack_tables({name: predict(model, self.holdout_rows) for name, model in models.items()}, column)
-        return scored.select(column, "label", "prediction")
+    def evaluate(
+        self, candidates: Mapping[str, tuple[FeatureSet, ForestSettings]], column: str
+    ) -> tuple[dict[str, PipelineModel], DataFrame]:
+        """Fit the named candidates side by side. Returns their models and their confusion counts on the holdout."""
+
+        def fit_and_count(name: str) -> tuple[PipelineModel, list[tuple]]:
+            model = self.fit(*candidates[name])
+            return model, [(name, *cell) for cell in confusion_counts(predict(model, self.holdout_rows)).collect()]
+
+        spark = self.rows.sparkSession
+        models, cells = zip(*map_concurrently(spark, fit_and_count, candidates))
+        schema = f"{column} string, label boolean, prediction boolean, count bigint"
+        return dict(zip(candidates, models)), small_table(spark, chain(*cells), schema)
 
 
 @dataclass(frozen=True)
@@ -133,10 +137,8 @@ def train_classifier(
         settings = winner.settings
         log.info("Best of %d settings, with a mean accuracy of %.4f: %s", len(trials), winner.mean_accuracy, settings)
 
-    models = data.fit_each(views, settings)
-    scores = classification_report(data.holdout_predictions(models, "feature_view"), "feature_view")
-    report = write_table(scores, f"{folder}/reports/holdout_scores")
-    show("Holdout scores", report.orderBy("feature_view", "report_row"))
+    models, confusion = data.evaluate({name: (view, settings) for name, view in views.items()}, "feature_view")
+    report = report_summary(classification_report(confusion, "feature_view"), folder, "holdout_scores")
     model_path = save_model(models["combined"], save_path or default_model_path(folder, tune))
     return TrainingResult(data, settings, trials, report, model_path)
 

@@ -102,6 +102,15 @@ def approx_median_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return numeric_features.impute_approximately(numbers, scratch_folder(spark, "fill-values"))
 
 
+TOKEN_LIST_SQL = """
+    CASE
+        WHEN coalesce(primary_title, '') = '' THEN ['']
+        WHEN regexp_matches(primary_title, '[^[:space:]]')
+        THEN regexp_split_to_array(regexp_replace(lower(primary_title), '[[:space:]]+$', ''), '[[:space:]]')
+    END
+"""
+
+
 def _tokens_sql(rows: str) -> str:
     """One row per token of each row's title, with a ``row_id`` and the token's ``slot`` by 32-bit MurmurHash3."""
 
@@ -116,17 +125,8 @@ def _tokens_sql(rows: str) -> str:
         return times(rotated(times(word, 0xCC9E2D51), 15), 0x1B873593)
 
     return f"""
-    WITH numbered AS MATERIALIZED (
-        SELECT *, row_number() OVER () AS row_id, regexp_replace(lower(primary_title), '[[:space:]]+$', '') AS text
-        FROM ({rows})
-    ),
-    tokens AS (
-        SELECT *, unnest(CASE
-            WHEN coalesce(primary_title, '') = '' THEN ['']
-            WHEN text != '' THEN regexp_split_to_array(text, '[[:space:]]')
-        END) AS token
-        FROM numbered
-    ),
+    WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({rows})),
+    tokens AS (SELECT *, unnest({TOKEN_LIST_SQL}) AS token FROM numbered),
     encoded AS MATERIALIZED (
         SELECT token, [('0x' || pair)::INT::HUGEINT FOR pair IN regexp_extract_all(hex(encode(token)), '..')] AS bytes
         FROM (SELECT DISTINCT token FROM tokens)

@@ -65,3 +65,8 @@ def map_concurrently(
     with ThreadPoolExecutor(parallelism) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [task.result() for task in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run unrelated Spark actions side by side, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions, len(actions))

@@ -9,13 +9,36 @@ A file without data records still gives one row, with a null ``record``.
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.csv_text import drop_byte_order_mark, field_value, split_fields, split_records
 from featureworks.functions.features import or_empty
 from featureworks.functions.once import fenced
 from featureworks.operators.ordering import running_totals
+from featureworks.sources.csv_dialects import standardize
+from featureworks.sources.files import read_lines, read_loose_files
+
+SPLIT_ABOVE_BYTES = 64 * 2**20
+
+
+def read_csv_shards(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    names: Sequence[str],
+    detect_dialects: bool = False,
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+) -> DataFrame:
+    """The records of the files in a folder that match a glob pattern.
+
+    Small files are read whole, in any dialect if ``detect_dialects`` is set. Large files are split over many tasks,
+    and must be standard CSV.
+    """
+    files = read_loose_files(spark, folder, pattern, split_above_bytes)
+    records = records_of_files(standardize(files) if detect_dialects else files, names)
+    lines = read_lines(spark, folder, pattern, split_above_bytes)
+    return records if lines.isEmpty() else records.union(records_of_lines(lines, names))
 
 
 def records_of_files(files: DataFrame, names: Sequence[str]) -> DataFrame:

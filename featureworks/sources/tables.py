@@ -34,8 +34,8 @@ def read_credits(
     spark: SparkSession, folder: str, relations: Sequence[Relation] = RELATIONS, read: TableReader = read_table
 ) -> DataFrame:
     """The credits of several relations as one table of ``relation``, ``tconst`` and ``person_id``."""
-    tables = {
-        relation.name: rename_select(read(spark, folder, relation.name), {"movie": "tconst", relation.role: "person_id"})
-        for relation in relations
-    }
-    return stack_tables(tables, "relation")
+
+    def credits_of(relation: Relation) -> DataFrame:
+        return rename_select(read(spark, folder, relation.name), {"movie": "tconst", relation.role: "person_id"})
+
+    return stack_tables({relation.name: credits_of(relation) for relation in relations}, "relation")
