@@ -16,11 +16,12 @@ from featureworks.session import checkpoint
 # The deepest tree that MLlib grows; it stands in for an unlimited depth.
 DEPTH_LIMIT = 30
 
-# MLlib holds four bytes per row and feature, so at 2,000 features a full partition takes 200 MB.
-_MAX_ROWS_PER_PARTITION = 25_000
+# MLlib holds four bytes per row and feature, so at 2,000 features a full partition takes 256 MB.
+_MAX_ROWS_PER_PARTITION = 32_000
 # Every task receives all trees grown so far, which costs more than it saves if partitions are tiny.
 _MIN_ROWS_PER_PARTITION = 1_500
-_PARTITIONS_OF_SMALL_INPUT = 8
+# Larger input gets a multiple of this many partitions, so that the last wave of tasks leaves few cores idle.
+_PARTITION_STEP = 8
 
 # Tells MLlib that there are two classes, which saves a pass and holds even if the rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -62,8 +63,8 @@ def fix_layout(rows: DataFrame, n_rows: int, *order: str) -> DataFrame:
 
     MLlib draws its bootstrap samples by position, so the same seed gives the same forest only on the same layout.
     """
-    small = min(_PARTITIONS_OF_SMALL_INPUT, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION))
-    partitions = max(1, small, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+    partitions = _PARTITION_STEP * math.ceil(n_rows / (_PARTITION_STEP * _MAX_ROWS_PER_PARTITION))
+    partitions = max(1, min(partitions, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)))
     return checkpoint(rows.repartition(partitions, *order).sortWithinPartitions(*order))
 
 

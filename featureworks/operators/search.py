@@ -6,7 +6,7 @@ from itertools import product
 from statistics import fmean
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.errors import DataError
@@ -14,6 +14,7 @@ from featureworks.operators.forest import ForestSettings, View, fit_forest, pred
 from featureworks.operators.metrics import accuracy
 from featureworks.operators.sampling import N_FOLDS
 from featureworks.session import map_concurrently
+from featureworks.sources.storage import small_table
 
 N_TRIALS = 30
 
@@ -76,3 +77,17 @@ def random_search(
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The trial with the highest mean accuracy; on a tie, the earliest."""
     return max(trials, key=lambda trial: (trial.mean_accuracy, -trial.number))
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """One row per trial: its setting, its accuracies, and whether it won."""
+    winner = best_trial(trials)
+    folds = ", ".join(f"accuracy_{fold} double" for fold in range(len(winner.fold_accuracies)))
+    settings = "n_trees int, max_depth int, max_features string, min_split int, class_weight string"
+    schema = f"trial int, {settings}, {folds}, mean_accuracy double, is_best boolean"
+
+    def row(trial: Trial) -> tuple:
+        setting = (getattr(trial.settings, name) for name in SEARCH_SPACE)
+        return trial.number, *setting, *trial.fold_accuracies, trial.mean_accuracy, trial is winner
+
+    return small_table(spark, map(row, trials), schema)

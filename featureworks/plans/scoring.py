@@ -53,7 +53,7 @@ def run_project(
     report_unlabelled(train, output, strict)
     data = TrainingSet.prepare(train, seed=settings.seed)
     model = data.fit(COMBINED, settings)
-    model_path = save_model(model, default_model_path(output))
+    model_path = save_model(spark, model, default_model_path(output))
     hidden = score_hidden(model_path, read_base_tables(spark, output, HIDDEN_DATASETS), output)
 
     all_train = union_by_name([data.rows.drop("fold"), train.where(F.isnull("label"))])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featureworks.operators import sampling
 from featureworks.operators.forest import ForestSettings, fit_forest, fix_layout, predict
 from featureworks.operators.metrics import classification_report, confusion_counts
-from featureworks.operators.search import N_TRIALS, Trial, best_trial, draw_settings, random_search
+from featureworks.operators.search import N_TRIALS, Trial, best_trial, draw_settings, random_search, trial_table
 from featureworks.plans.base_features import read_base_table
 from featureworks.plans.derived_features import DERIVED_FEATURES, add_derived_features
 from featureworks.plans.design_matrix import FeatureSet, Featurizer, standard_views
@@ -20,7 +20,7 @@ from featureworks.plans.reports import log, report_summary
 from featureworks.plans.titles import labelled, report_unlabelled
 from featureworks.schema import NUMERIC_FEATURES, TITLE_COLUMNS
 from featureworks.session import cached, map_concurrently
-from featureworks.sources.storage import small_table
+from featureworks.sources.storage import refuse_foreign_files, small_table
 
 
 @dataclass(frozen=True)
@@ -133,13 +133,14 @@ def train_classifier(
 
     trials = data.search(views["combined"], settings, n_trials) if tune else []
     if trials:
+        report_summary(trial_table(spark, trials), folder, "search_trials")
         winner = best_trial(trials)
         settings = winner.settings
         log.info("Best of %d settings, with a mean accuracy of %.4f: %s", len(trials), winner.mean_accuracy, settings)
 
     models, confusion = data.evaluate({name: (view, settings) for name, view in views.items()}, "feature_view")
     report = report_summary(classification_report(confusion, "feature_view"), folder, "holdout_scores")
-    model_path = save_model(models["combined"], save_path or default_model_path(folder, tune))
+    model_path = save_model(spark, models["combined"], save_path or default_model_path(folder, tune))
     return TrainingResult(data, settings, trials, report, model_path)
 
 
@@ -147,8 +148,9 @@ def default_model_path(folder: str, tuned: bool = False) -> str:
     return f"{folder}/models/{'combined_rf_tuned_model' if tuned else 'combined_rf_model'}"
 
 
-def save_model(model: PipelineModel, path: str) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
     """Save a model with all its preprocessing, replacing an earlier one. ``PipelineModel.load`` restores it."""
+    refuse_foreign_files(spark, path, ("metadata", "stages"))
     model.write().overwrite().save(path)
     log.info("Saved the model in %s", path)
     return path

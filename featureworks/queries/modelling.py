@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featureworks.operators import sampling
 from featureworks.operators.forest import ForestSettings, predict
-from featureworks.operators.search import best_trial
+from featureworks.operators.search import best_trial, trial_table
 from featureworks.plans import baselines, experiments, scoring, training
 from featureworks.plans.base_features import add_crew_counts, base_table_name, build_base_tables
 from featureworks.plans.design_matrix import COMBINED
@@ -116,8 +116,8 @@ def forest_search_trials(spark: SparkSession, folder: str, n_trials: int = SHORT
     """The cross-validated accuracy of every trial of a random search. The winner is refitted and saved."""
     data = _training_set(spark, folder)
     trials = data.search(COMBINED, STANDARD_FOREST, n_trials)
-    training.save_model(data.fit(COMBINED, best_trial(trials).settings), scratch_folder(spark, "tuned-model"))
-    return experiments.trial_table(spark, trials)
+    training.save_model(spark, data.fit(COMBINED, best_trial(trials).settings), scratch_folder(spark, "tuned-model"))
+    return trial_table(spark, trials)
 
 
 def forest_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def score_hidden_titles(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "scored")
     base = build_base_tables(read_raw_titles(spark, folder), read_credits(spark, folder), output)
     model = TrainingSet.prepare(only(base, "train")).fit(COMBINED, STANDARD_FOREST)
-    scored = scoring.score_hidden(training.save_model(model, training.default_model_path(output)), base, output)
+    scored = scoring.score_hidden(training.save_model(spark, model, training.default_model_path(output)), base, output)
     return scored.select("dataset", "tconst", "primary_title", "num_votes", "probability", "prediction")
 
 

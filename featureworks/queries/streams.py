@@ -109,8 +109,8 @@ def stream_title_scoring(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "revision-scoring")
     counts = write_table(crew_counts(read_credits(spark, folder)), f"{output}/crew_counts")
     train = materialize(left_join_counts(train_titles(spark, folder), counts, "tconst"))
-    model_path = save_model(TrainingSet.prepare(train).fit(COMBINED, STANDARD_FOREST), default_model_path(output))
+    model = TrainingSet.prepare(train).fit(COMBINED, STANDARD_FOREST)
 
-    job = RevisionScoring(spark, output, model_path, counts)
+    job = RevisionScoring(spark, output, save_model(spark, model, default_model_path(output)), counts)
     job.start(stream_table(spark, folder, "title_revisions")).awaitTermination()
     return job.predictions.read()

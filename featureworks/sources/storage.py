@@ -15,10 +15,20 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` at ``path``, replacing an earlier table there, and return them as read back."""
+    """Store ``rows`` at ``path``, replacing an earlier table but nothing else, and return them as read back."""
+    spark = rows.sparkSession
+    if not is_complete(spark, path):
+        refuse_foreign_files(spark, path, ("part-", "_temporary", ".spark-staging", *(f"{c}=" for c in partition_by)))
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def refuse_foreign_files(spark: SparkSession, path: str, own_prefixes: tuple[str, ...]) -> None:
+    """Fail if ``path`` holds anything but an earlier output, so that a mistyped path cannot be overwritten."""
+    for name in child_names(spark, path):
+        if not name.startswith(own_prefixes):
+            raise FileExistsError(f"Will not replace {path}: it holds {name}, which no earlier run put there.")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def test_daily_profile_in_a_session_far_from_utc(spark, odd, tmp_path, deliver,
 def test_each_revision_is_scored_once_and_as_in_a_batch(spark, odd, tmp_path, deliver):
     model = TrainingSet.prepare(train_base_rows(spark, odd)).fit(COMBINED, ForestSettings(5, 4, max_features="0.5"))
     counts = crew_counts(read_credits(spark, odd))
-    job = RevisionScoring(spark, str(tmp_path), save_model(model, f"{tmp_path}/model"), counts)
+    job = RevisionScoring(spark, str(tmp_path), save_model(spark, model, f"{tmp_path}/model"), counts)
     deliver(lambda inbox: job.start(stream_table(spark, inbox, "title_revisions")), job.predictions)
 
     streamed = job.predictions.read()

@@ -94,7 +94,7 @@ def test_a_model_depends_on_neither_partitioning_nor_saving(spark, odd, tmp_path
     base = train_base_rows(spark, odd)
     model = TrainingSet.prepare(base).fit(COMBINED, SMALL_FOREST)
     again = TrainingSet.prepare(base.orderBy(F.rand(1)).repartition(5)).fit(COMBINED, SMALL_FOREST)
-    loaded = load_model(spark, save_model(again, str(tmp_path / "model")))
+    loaded = load_model(spark, save_model(spark, again, str(tmp_path / "model")))
 
     scored = predict(model, base).collect()
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored)
@@ -110,7 +110,7 @@ def test_the_winner_of_a_search_overrides_the_given_settings(spark, tmp_path, mo
 
     assert (result.settings.n_trees, result.settings.max_depth, result.settings.max_features) == (5, 3, "1.0")
     assert load_model(spark, f"{tmp_path}/models/combined_rf_tuned_model").stages[-1].getNumTrees == 5
-    trials = experiments.trial_table(spark, result.trials).collect()
+    trials = spark.read.parquet(f"{tmp_path}/reports/search_trials").collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.mean_accuracy == max(trial.mean_accuracy for trial in trials)
     summary = experiments.tuning_summary(result).select("n_fit", "n_holdout", "n_trials", "max_features", "cv_accuracy")
