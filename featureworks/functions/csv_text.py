@@ -28,12 +28,7 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def is_quoted(field: Column) -> Column:
-    """Whether a field stands between quotes."""
-    return field.like('"%"')
-
-
 def field_value(field: Column) -> Column:
     """The text of a field; null if it is empty, quoted or not."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted(field), inner).otherwise(field)
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)

@@ -8,7 +8,7 @@ links. The loops run on integer ids, and every step that later ones build on is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import lookup_join
+from featureworks.operators.joins import hot_keys, lookup_join
 from featureworks.operators.reshape import union_by_name
 from featureworks.sources.storage import materialize
 
@@ -19,18 +19,19 @@ _STEPS_PER_PLAN = 5
 def connected_items(links: DataFrame, item: str, member: str) -> DataFrame:
     """One row per item: the smallest item of its connected group, and the group's ``n_items`` and ``n_members``."""
     items = _with_ids(links.select(item).distinct(), "node")
-    numbered = materialize(lookup_join(links, items, [item], "inner").select("node", member))
+    numbered = materialize(_attach(links, items, item).select("node", member))
     # Tying the items of a member to one of them connects the same groups as tying them all to each other.
     anchors = materialize(numbered.groupBy(member).agg(F.min_by("node", _draw("node", 0)).alias("neighbour")))
-    roots = _component_roots(lookup_join(numbered, anchors, [member], "inner"))
+    roots = _component_roots(_attach(numbered, anchors, member))
 
     # A member appears as a row without an item at its anchor, and so is counted in the anchor's group.
     everyone = union_by_name([items, anchors.selectExpr("neighbour AS node")])
-    rooted = materialize(lookup_join(everyone, roots, ["node"]).select(item, F.coalesce("root", "node").alias("root")))
+    rooted = _attach(everyone, roots, "node", "left").select(item, F.coalesce("root", "node").alias("root"))
+    rooted = materialize(rooted)
     groups = rooted.groupBy("root").agg(
         F.min(item).alias("component_id"), F.count(item).alias("n_items"), F.count_if(F.isnull(item)).alias("n_members")
     )
-    return lookup_join(rooted.where(F.isnotnull(item)), groups, ["root"]).drop("root")
+    return _attach(rooted.where(F.isnotnull(item)), groups, "root").drop("root")
 
 
 def spread_scores(links: DataFrame, seeds: DataFrame, item: str, member: str, steps: int, start: float) -> DataFrame:
@@ -41,30 +42,32 @@ def spread_scores(links: DataFrame, seeds: DataFrame, item: str, member: str, st
     and the steps run over the other links only.
     """
     seed_scores = seeds.select(item, F.col("score").alias("seed_score"))
-    seeded = materialize(lookup_join(links.select(item, member).distinct(), seed_scores, [item]))
+    distinct = links.select(item, member).distinct()
+    seeded = materialize(lookup_join(distinct, seed_scores, [item], hot=hot_keys(links, [item])))
     items = _with_ids(seeded.groupBy(item, "seed_score").agg(F.count("*").alias("n_members")), "item_id")
-    members = seeded.groupBy(member).agg(
-        F.expr("count(*) AS n_items"), F.expr("coalesce(sum(seed_score), 0d) AS from_seeds")
-    )
-    unseeded = F.isnull("seed_score")
-    free = lookup_join(seeded.where(unseeded), items.where(unseeded).select(item, "item_id"), [item], "inner")
-    free = materialize(
-        lookup_join(free, _with_ids(members, "member_id"), [member], "inner").drop(item, member, "seed_score")
-    )
+    from_seeds = F.coalesce(F.sum("seed_score"), F.lit(0.0)).alias("from_seeds")
+    members = _with_ids(seeded.groupBy(member).agg(F.count("*").alias("n_items"), from_seeds), "member_id")
+
+    free_items = items.where(F.isnull("seed_score")).select(item, "item_id")
+    free_links = seeded.where(F.isnull("seed_score")).select(item, member)
+    numbered = lookup_join(_attach(free_links, free_items, item), members, [member], hot=hot_keys(free_links, [member]))
+    numbered = materialize(numbered.drop(item, member))
+    scores = _average_to_and_fro(numbered, free_items.select("item_id", F.lit(start).alias("score")), steps)
+    score = F.coalesce("seed_score", "score").alias("score")
+    return lookup_join(items, scores, ["item_id"]).select(item, "n_members", score)
+
 
-    scores = items.where(unseeded).select("item_id", F.lit(start).alias("score"))
+def _average_to_and_fro(links: DataFrame, scores: DataFrame, steps: int) -> DataFrame:
+    hot_items, hot_members = hot_keys(links, ["item_id"]), hot_keys(links, ["member_id"])
     for step in range(1, steps + 1):
-        values = (
-            lookup_join(free, scores, ["item_id"], "inner")
-            .groupBy("member_id")
-            .agg(F.expr("(max(from_seeds) + sum(score)) / max(n_items) AS value"))
-        )
-        scores = lookup_join(free, values, ["member_id"], "inner").groupBy("item_id").agg(F.avg("value").alias("score"))
-        # Steps within one plan share the shuffles of the links; cutting the plan now and then keeps it short.
+        sent = lookup_join(links, scores, ["item_id"], "inner", hot_items)
+        values = sent.groupBy("member_id").agg(F.expr("(max(from_seeds) + sum(score)) / max(n_items) AS value"))
+        returned = lookup_join(links, values, ["member_id"], "inner", hot_members)
+        scores = returned.groupBy("item_id").agg(F.avg("value").alias("score"))
+        # Steps within one plan can share the shuffles of the links; cutting the plan now and then keeps it short.
         if step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    score = F.coalesce("seed_score", "score").alias("score")
-    return lookup_join(items, scores, ["item_id"]).select(item, "n_members", score)
+    return scores
 
 
 def _component_roots(edges: DataFrame) -> DataFrame:
@@ -79,9 +82,9 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         move = materialize(_move_downhill(edges, len(moves)))
         moves.append(move)
-        half_moved = lookup_join(edges, move, ["node"], "inner").selectExpr("neighbour AS node", "root AS neighbour")
-        moved = lookup_join(half_moved, move, ["node"], "inner").selectExpr("root AS node", "neighbour")
-        edges = materialize(_simple_edges(moved))
+        half_moved = _attach(edges, move, "node").selectExpr("neighbour AS node", "root AS neighbour")
+        moved = lookup_join(half_moved, move, ["node"], "inner", hot_keys(edges, ["neighbour"]))
+        edges = materialize(_simple_edges(moved.selectExpr("root AS node", "neighbour")))
 
     roots = moves.pop() if moves else edges.toDF("node", "root")
     # Following the moves from the last to the first keeps each join as small as that step's graph.
@@ -99,11 +102,17 @@ def _move_downhill(edges: DataFrame, step: int) -> DataFrame:
     lowest = materialize(both_ways.groupBy("here").agg(F.min_by("neighbour", _draw("neighbour", step)).alias("next")))
     walks = lowest.selectExpr("here AS node", "next AS here", "next AS root")
     lower = F.when(_draw("next", step) < _draw("root", step), F.col("next")).otherwise(F.col("root"))
+    hubs = hot_keys(lowest, ["next"])
     for _ in range(_HOPS - 1):
-        walks = lookup_join(walks, lowest, ["here"], "inner").select("node", "next", lower).toDF(*walks.columns)
+        walks = lookup_join(walks, lowest, ["here"], "inner", hubs).select("node", "next", lower).toDF(*walks.columns)
     return walks.drop("here")
 
 
+def _attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A lookup join that salts the hubs among ``rows``, which must be cheap to scan."""
+    return lookup_join(rows, lookup, [key], how, hot_keys(rows, [key]))
+
+
 def _draw(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node)
 

@@ -7,20 +7,52 @@ from pyspark.sql import functions as F
 
 from featureworks.errors import DataError
 from featureworks.operators.reshape import stack_tables
+from featureworks.operators.sketches import frequent_values
+from featureworks.session import fits_a_broadcast
 
+HOT_SHARE = 0.005
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
+_SALTS = 4096
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that fill about ``HOT_SHARE`` of the rows or more, which are a few hundred at most.
+
+    They are sketched from a sample of the key columns, so ``rows`` should be cheap to scan. A wrong guess costs only
+    time. Input that Spark would broadcast is no burden for any task, and is not looked at.
+    """
+    if fits_a_broadcast(rows):
+        return []
+    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    frequent = frequent_values(sample, "key_hash", [], HOT_SHARE).where(F.col("approx_rows") >= _MIN_SAMPLED_ROWS)
+    return [row.key_hash for row in frequent.collect()]
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] = ()
+) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, with a table that has one row per key.
 
     Adaptive execution splits an oversized partition of a join, but only if both sides come straight from a
-    shuffle. An aggregated lookup side does not, as the join would reuse its partitioning. Leading the join keys
-    with their hash gives the join shuffles of its own, so a hot key is spread over many tasks. Nothing is hinted:
-    Spark broadcasts the lookup side only when its size is below the session's threshold.
+    shuffle. An aggregated lookup side does not, as the join would reuse its partitioning. So the join keys are led
+    by a hash of theirs, which gives the join shuffles of its own.
+
+    It also goes by compressed bytes, and so can overlook a flood of similar rows. The ``hot`` keys, as ``hot_keys``
+    finds them, are therefore salted: their rows stay apart by input partition, and each part gets the lookup row.
+
+    Nothing is hinted. Spark broadcasts the lookup side only when its size is below the session's threshold.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how)
-    own = rows.columns
-    return joined.select(*own, *(column for column in joined.columns[1:] if column not in own))
+    own, route = rows.columns, ["_key_hash"]
+    rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    if hot:
+        n_salts = F.when(F.col("_key_hash").isin(*hot), _SALTS).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        route.append("_salt")
+    joined = rows.join(lookup, [*route, *keys], how).drop(*route)
+    return joined.select(*own, *(column for column in joined.columns if column not in own))
 
 
 def count_by_key(edges: DataFrame, key: str, counts: Mapping[str, Column]) -> DataFrame:
@@ -29,9 +61,13 @@ def count_by_key(edges: DataFrame, key: str, counts: Mapping[str, Column]) -> Da
     return edges.where(F.col(key).isNotNull()).groupBy(key).agg(*counters)
 
 
-def left_join_counts(entities: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """Give every entity its counts, 0 where it has none. Counts without an entity add no row."""
-    return lookup_join(entities, counts, [key]).fillna(0, counts.drop(key).columns)
+def left_join_counts(entities: DataFrame, counts: DataFrame, key: str, hot: Sequence[int] | None = None) -> DataFrame:
+    """Give every entity its counts, 0 where it has none. Counts without an entity add no row.
+
+    Unless the ``hot`` keys are given, they are sought among the entities.
+    """
+    hot = hot_keys(entities, [key]) if hot is None else hot
+    return lookup_join(entities, counts, [key], hot=hot).fillna(0, counts.drop(key).columns)
 
 
 def key_mismatches(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.features import finite, present
 from featureworks.operators.joins import lookup_join
 from featureworks.operators.reshape import Reader, feature_values, stack_tables
+from featureworks.session import checkpoint
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,23 +74,24 @@ def histogram_shift(
     """
     groups = [baseline, *others]
     cells = feature_values(rows, features, [by]).withColumn("value", present(F.col("value")))
-    bins = cells.groupBy("feature", "value").agg(
-        *(F.count_if(F.col(by) == group).alias(f"n_{index}") for index, group in enumerate(groups))
-    )
-    # One row per feature, which bounds the broadcast.
-    totals = bins.groupBy("feature").agg(*(F.sum(f"n_{i}").alias(f"total_{i}") for i in range(len(groups))))
-    sides = (
-        F.struct(F.lit(group).alias(by), F.col(f"n_{index}").alias("n"), F.col(f"total_{index}").alias("total"))
-        for index, group in enumerate(others, start=1)
-    )
-    compared = bins.join(F.broadcast(totals), "feature").select("feature", "n_0", "total_0", F.inline(F.array(*sides)))
+    counts = F.array(*(F.count_if(F.col(by) == group) for group in groups))
+    bins = checkpoint(cells.groupBy("feature", "value").agg(counts.alias("counts")))
+    one_histogram = bins.where(F.col("feature") == features[0])
+    sizes = one_histogram.agg(*(F.sum(F.col("counts")[index]) for index in range(len(groups)))).first()
+
+    def side(index: int) -> Column:
+        own, base = F.col("counts")[index], F.col("counts")[0]
+        gap = F.try_divide(own, F.lit(sizes[index])) - F.try_divide(base, F.lit(sizes[0]))
+        return F.struct(F.lit(groups[index]).alias(by), own.alias("own"), base.alias("base"), gap.alias("gap"))
+
     return (
-        compared.where("least(total, total_0) > 0 AND n + n_0 > 0")
+        bins.select("feature", F.inline(F.array(*map(side, range(1, len(groups))))))
+        .where("gap IS NOT NULL AND own + base > 0")
         .groupBy(by, "feature")
         .agg(
             F.expr("count(*) AS n_bins"),
-            F.expr("sum(if(n_0 = 0, n, 0)) AS n_unseen_rows"),
-            F.expr("least(sum(abs(n / total - n_0 / total_0)) / 2, 1d) AS distance"),
+            F.expr("sum(if(base = 0, own, 0)) AS n_unseen_rows"),
+            F.expr("least(sum(abs(gap)) / 2, 1d) AS distance"),
         )
     )
 

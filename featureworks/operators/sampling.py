@@ -7,7 +7,7 @@ the order or partitioning of the input, and a task that is rerun after a lost ex
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +62,9 @@ def rank_in_class(rows: DataFrame, label: str, seed: int = SEED, identity: Seque
     Each copy of a row is placed on its own, so even a huge group of copies spreads evenly.
     """
     columns = rows.columns
-    # Unlike the bare columns, their JSON text tells which of them are null.
-    draw = F.xxhash64(F.lit(seed), F.to_json(F.struct(*(identity or columns))), "_copy")
+    # The hash skips nulls, so each column is preceded by a flag that tells (null, x) from (x, null).
+    content = chain.from_iterable((F.isnull(column), column) for column in identity or columns)
+    draw = F.xxhash64(F.lit(seed), *content, "_copy")
     drawn = _number_copies(rows).withColumn("_draw", draw)
     bucketed = drawn.withColumns({"_bucket": F.shiftright("_draw", 64 - _BUCKET_BITS), "_rows": F.lit(1)})
     ranked = running_totals(bucketed, [label], "_bucket", ["_draw", *columns], ["_rows"])

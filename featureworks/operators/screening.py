@@ -11,21 +11,36 @@ from featureworks.sources.storage import small_table
 
 
 def label_correlation(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per feature: its mean in each class and its Pearson correlation with the label, null if either is constant."""
-    cells = finite_feature_values(rows, features, [label]).selectExpr("feature", "value", f"double({label}) AS y")
-    # A row without a value counts nowhere, but keeps a feature that has no rows in the result.
+    """Per feature: its mean in each class and its Pearson correlation with the label, null if either is constant.
+
+    With a label of 0 or 1, the correlation follows from the size, mean and variance of the two classes.
+    """
+    classes = (
+        finite_feature_values(rows, features, [label])
+        .groupBy("feature", F.col(label).alias("label"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("var_pop(value) AS variance"),
+            # Summing leaves rounding noise in the mean of equal values, which would pass for a difference.
+            F.expr("if(var_pop(value) = 0, max(value), avg(value)) AS mean"),
+        )
+    )
+    # A row without a class counts nowhere, but keeps a feature that has no values in the result.
     names = small_table(rows.sparkSession, zip(features), "feature string")
-    pearson = "try_divide(covar_pop(value, y), stddev_pop(value) * stddev_pop(y))"
-    return (
-        union_by_name([cells, names])
+    moments = (
+        union_by_name([classes, names])
         .groupBy("feature")
         .agg(
-            F.expr("count(value) AS n_rows"),
-            F.expr("avg(if(y = 1, value, NULL)) AS mean_true"),
-            F.expr("avg(if(y = 0, value, NULL)) AS mean_false"),
-            F.expr(f"if(min(value) < max(value) AND min(y) < max(y), {pearson}, NULL) AS correlation"),
+            F.expr("coalesce(sum(n), 0) AS n_rows"),
+            F.expr("max(if(label, mean, NULL)) AS mean_true"),
+            F.expr("max(if(NOT label, mean, NULL)) AS mean_false"),
+            F.expr("sum(if(label, n, 0)) / sum(n) AS true_share"),
+            F.expr("sum(n * variance) / sum(n) AS variance_within"),
         )
     )
+    between = F.expr("(mean_true - mean_false) * sqrt(true_share * (1 - true_share))")
+    correlation = F.try_divide(between, F.sqrt(F.col("variance_within") + between * between))
+    return moments.select("feature", "n_rows", "mean_true", "mean_false", correlation.alias("correlation"))
 
 
 def best_thresholds(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators.joins import left_join_counts
@@ -61,14 +61,22 @@ def profile_base(base: DataFrame) -> DataFrame:
 
     A preview of the training rows is logged beside it.
     """
-    train = only(base, "train")
-    show("Preview of the training titles", preview(train))
-    sizes = (only(base, dataset).agg(F.count("*")).scalar().alias(f"n_{dataset}") for dataset in DATASETS)
-    return train.agg(
+    show("Preview of the training titles", preview(only(base, "train")))
+    profiles = base.groupBy("dataset").agg(
+        F.count("*").alias("n_rows"),
         *coverage_counts({relation.role: relation.count_column for relation in RELATIONS}),
         *null_profile(NUMBER_COLUMNS),
         *numeric_summary({"runtime": "runtime_minutes", "votes": "num_votes"}),
-    ).select(*sizes, "*")
+    )
+
+    def of(dataset: str, figure: str) -> Column:
+        return F.max(F.when(F.col("dataset") == dataset, F.col(figure)))
+
+    profile = profiles.agg(
+        *(of(dataset, "n_rows").alias(f"n_{dataset}") for dataset in DATASETS),
+        *(of("train", figure).alias(figure) for figure in profiles.drop("dataset", "n_rows").columns),
+    )
+    return profile.fillna(0, [figure for figure in profile.columns if figure.startswith(("n_", "with_"))])
 
 
 def crew_histograms(base: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.casts import read_label
 from featureworks.functions.features import bucketize, finite
 from featureworks.operators.joins import key_mismatches
-from featureworks.operators.reshape import union_by_name
+from featureworks.operators.reshape import stack_tables, union_by_name
 from featureworks.plans.derived_features import RUNTIME_EDGES
 from featureworks.plans.reports import report_findings
 from featureworks.schema import DATASETS, NUMBER_COLUMNS, PLACEHOLDER, RELATIONS, TEXT_COLUMNS
@@ -56,35 +56,34 @@ def repeated_keys(raw_titles: DataFrame) -> DataFrame:
 def edge_quality(titles: DataFrame, credits: DataFrame) -> DataFrame:
     """Per relation: the nulls, placeholders, repeats and unknown titles among its credits, and uncredited titles.
 
-    Title ids are appended to the pairs instead of joined, so each step is an aggregation that absorbs hot keys.
+    Title ids are appended to the credits instead of joined, so each step is an aggregation that absorbs hot keys.
     """
     names = [relation.name for relation in RELATIONS]
-    pairs = credits.groupBy("relation", "tconst", "person_id").count()
-    known = titles.select("tconst", F.explode(F.lit(names)).alias("relation"), F.lit(True).alias("is_title"))
+    known = titles.select("tconst", F.explode(F.lit(names)).alias("relation"))
     movies = (
-        union_by_name([pairs, known])
+        stack_tables({"credit": credits, "title": known}, "kind")
         .groupBy("relation", "tconst")
         .agg(
-            F.expr("sum(count) AS edges"),
-            F.expr("count(count) AS pairs"),
-            F.expr("sum(if(person_id IS NULL, count, 0)) AS null_persons"),
-            F.sum(F.when(F.col("person_id") == PLACEHOLDER, F.col("count"))).alias("placeholders"),
-            F.expr("tconst IS NOT NULL AND count(is_title) = 0 AS is_orphan"),
+            F.expr("count_if(kind = 'credit') AS edges"),
+            F.expr("count_if(kind = 'credit' AND person_id IS NULL) AS null_persons"),
+            F.count_if(F.col("person_id") == PLACEHOLDER).alias("placeholders"),
+            F.expr("tconst IS NOT NULL AND count_if(kind = 'title') = 0 AS is_orphan"),
         )
     )
+    pairs = credits.distinct().selectExpr("relation", "1 AS pairs")
     every_relation = small_table(titles.sparkSession, zip(names), "relation string")
     return (
-        union_by_name([movies, every_relation])
+        union_by_name([movies, pairs, every_relation])
         .groupBy("relation")
         .agg(
             F.expr("sum(edges) AS n_edges"),
             F.expr("sum(if(tconst IS NULL, edges, 0)) AS n_null_movie"),
             F.expr("sum(null_persons) AS n_null_person"),
             F.expr("sum(placeholders) AS n_placeholder"),
-            F.expr("sum(edges - pairs) AS n_repeats"),
+            F.expr("sum(edges) - sum(pairs) AS n_repeats"),
             F.expr("sum(if(is_orphan, edges, 0)) AS n_orphan_edges"),
             F.expr("count_if(is_orphan) AS n_orphan_movies"),
-            F.expr("count_if(tconst IS NOT NULL AND pairs = 0) AS n_uncredited_titles"),
+            F.expr("count_if(tconst IS NOT NULL AND edges = 0) AS n_uncredited_titles"),
             F.expr("max(if(tconst IS NOT NULL, edges, 0)) AS max_per_movie"),
         )
         .fillna(0)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.errors import MissingInputError
-from featureworks.operators.joins import left_join_counts, lookup_join
+from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join
 from featureworks.plans.crew import crew_counts
 from featureworks.plans.reports import report_findings
 from featureworks.plans.titles import cast_titles
@@ -68,11 +68,12 @@ class RevisedTitles:
         keyless = revisions.where(F.isnull("tconst")).select("revision_id", "received_at", "primary_title")
         report_findings(keyless, self._folder, f"revisions_without_key/commit={last + 1}")
 
-        stored = self._table.read(last).where(F.isnotnull("revision_id")).select("tconst", recency().alias("stored"))
+        revised = self._table.read(last, narrow=lambda rows: rows.where(F.isnotnull("revision_id")))
+        stored = revised.select("tconst", recency().alias("stored"))
         offered = newest_revisions(revisions.select(*TITLE_COLUMNS, "revision_id", "revised_at"))
         winners = lookup_join(offered, stored, ["tconst"]).where(F.isnull("stored") | (recency() > F.col("stored")))
         counts = read_stored(self._table.spark, self._counts_path, CREW_COUNT_SCHEMA)
-        self._table.commit(left_join_counts(cast_titles(winners), counts, "tconst"), last + 1)
+        self._table.commit(left_join_counts(cast_titles(winners), counts, "tconst", hot=()), last + 1)
 
     def read(self) -> DataFrame:
         """The base columns of the current rows, and the ``revision_id`` of those that were revised."""
@@ -82,5 +83,6 @@ class RevisedTitles:
 def _apply_revisions(rows: DataFrame) -> DataFrame:
     revisions = rows.where(F.isnotnull("revision_id"))
     revised_ids = revisions.select("tconst").distinct()
-    untouched = lookup_join(rows.where(F.isnull("revision_id")), revised_ids, ["tconst"], "left_anti")
+    originals = rows.where(F.isnull("revision_id"))
+    untouched = lookup_join(originals, revised_ids, ["tconst"], "left_anti", hot_keys(originals, ["tconst"]))
     return untouched.unionByName(newest_revisions(revisions).drop("n_revisions"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.casts import read_label
 from featureworks.operators import profile
-from featureworks.operators.joins import align_by_key, lookup_join
+from featureworks.operators.joins import align_by_key, hot_keys, lookup_join
 from featureworks.operators.ordering import preview
 from featureworks.operators.reshape import filter_positive, stack_tables, strict_cast
 from featureworks.operators.text import tokenize
@@ -64,9 +64,9 @@ FULLY_CREDITED_TITLES_SQL = f"FROM ({ALL_BASE_ROWS_SQL}) WHERE num_directors > 0
 
 def strictly_labelled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of the training shards that pass the label gate, cast so that a bad one would fail the job."""
-    raw = read_table(spark, folder, "train_titles")
+    raw = read_table(spark, folder, "train_titles").select("source_file", "tconst", "label")
     passing = label_gate(raw).where("passes_cast").select("source_file")
-    trusted = lookup_join(raw.select("source_file", "tconst", "label"), passing, ["source_file"], "inner")
+    trusted = lookup_join(raw, passing, ["source_file"], "inner", hot_keys(raw, ["source_file"]))
     return strict_cast(trusted, {"label": read_label})
 
 
@@ -105,7 +105,8 @@ def aligned_track_records(spark: SparkSession, folder: str) -> DataFrame:
     base = materialize(all_base_rows(spark, folder))
     records = track_record_features(base.select("tconst", "label"), read_credits(spark, folder)).drop("label")
     unique = base.groupBy("tconst").count().where("count = 1").select("tconst")
-    sides = (materialize(lookup_join(rows, unique, ["tconst"], "left_semi")) for rows in (base, records))
+    hot = hot_keys(base, ["tconst"])
+    sides = (materialize(lookup_join(rows, unique, ["tconst"], "left_semi", hot)) for rows in (base, records))
     return align_by_key(*sides, "tconst")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.operators.joins import lookup_join
 from featureworks.operators.reshape import union_by_name
 from featureworks.sources.storage import child_names, is_complete, small_table, write_table
 
@@ -52,24 +51,27 @@ class CommitTable:
         """The rows of one commit."""
         return self._scan(self.path, [number]).select(self._columns)
 
-    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or the rows as they were after commit ``as_of``.
 
-        With ``keys``, only matching rows are merged, which spares a shuffle of the whole table.
+        ``narrow`` picks the wanted keys before the commits are merged, which spares a shuffle of the whole table.
         """
+        rows, n_commits = self._read_commits(as_of)
+        if narrow:
+            rows = narrow(rows)
+        return (self.merge(rows) if self.merge and n_commits > 1 else rows).select(self._columns)
+
+    def unmerged(self, as_of: int | None = None) -> DataFrame:
+        """The rows that ``read`` would merge, replaced ones included. Reading them takes no shuffle."""
+        return self._read_commits(as_of)[0]
+
+    def _read_commits(self, as_of: int | None) -> tuple[DataFrame, int]:
         as_of = self.last_commit() if as_of is None else as_of
         snapshot = self._newest(self._snapshots, as_of)
         commits = [n for n in self._numbers(self.path) if snapshot < n <= as_of and self.has_commit(n)]
         parts = {self._snapshots: [snapshot] if snapshot >= 0 else [], self.path: commits}
         scans = [self._scan(folder, numbers) for folder, numbers in parts.items() if numbers]
-        if not scans:
-            return small_table(self.spark, [], self.schema)
-        rows = union_by_name(scans)
-        if keys is not None:
-            rows = lookup_join(rows, keys, keys.columns, "left_semi")
-        if self.merge and sum(map(len, parts.values())) > 1:
-            rows = self.merge(rows)
-        return rows.select(self._columns)
+        return union_by_name(scans or [small_table(self.spark, [], self.schema)]), sum(map(len, parts.values()))
 
     @property
     def _columns(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.casts import read_label, read_number
-from featureworks.functions.csv_text import drop_byte_order_mark, field_value, is_quoted, split_fields, split_records
+from featureworks.functions.csv_text import drop_byte_order_mark, field_value, split_fields, split_records
 from featureworks.functions.features import or_empty
 from featureworks.functions.once import bind, fenced
 
@@ -19,15 +19,16 @@ SEPARATORS = (",", ";", "\t", "|")
 QUOTES = ('"', "'")
 
 _STANDARD = ',"\n'
+_QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 _DATE = r"\d{4}-\d\d-\d\d"
 
-# What a value must look like to fit each column type, narrowest type first.
-_TYPE_TESTS = {
-    "bigint": lambda value: value.rlike(r"^\s*[+-]?\d{1,18}\s*\z"),
-    "double": lambda value: read_number(value).isNotNull(),
-    "boolean": lambda value: read_label(value).isNotNull(),
-    "date": lambda value: value.rlike(rf"^{_DATE}\z") & value.try_cast("date").isNotNull(),
-    "timestamp": lambda value: value.rlike(f"^{_DATE}") & value.try_cast("timestamp").isNotNull(),
+# Each column type with the kinds of value that fit it, narrowest type first.
+_COLUMN_TYPES = {
+    "bigint": ("bit", "integer"),
+    "double": ("bit", "integer", "number"),
+    "boolean": ("bit", "truth"),
+    "date": ("date",),
+    "timestamp": ("date", "moment"),
 }
 
 
@@ -39,42 +40,38 @@ def describe_dialects(files: DataFrame, placeholder: str) -> DataFrame:
     empty or the placeholder; ``n_numbers`` shows when a few stray values are all that makes a column text.
     Records with a wrong field count are left out. An empty file gives one row with null columns.
     """
-    cut = _with_dialect(files).select(
-        "file_name",
-        "dialect",
-        fenced(records=split_records(F.col("standard")), quoting=_quoting(), line_end=_line_end()),
-    )
     style = ["file_name", "dialect", "quoting", "line_end"]
-    headed = cut.withColumn("header", split_fields(F.get("records", 0)))
-    records = headed.select(*style, "header", F.posexplode_outer("records").alias("record_no", "record"))
-    fields = records.select(*style, "header", "record_no", fenced(fields=split_fields(F.col("record"))))
-    cells = fields.where(F.array_size("fields").eqNullSafe(F.array_size("header"))).select(
-        "*", F.posexplode_outer("fields").alias("column_index", "field")
-    )
-    values = cells.select(
-        *style,
-        "column_index",
-        F.get("header", "column_index").alias("header_field"),
-        F.when(F.col("record_no") > 0, F.nullif(_original_value(F.col("field")), F.lit(placeholder))).alias("value"),
-    )
-    columns = values.groupBy(*style, "column_index", "header_field").agg(
-        F.count("value").alias("n_values"),
-        (F.count_if(F.col("value").isNull()) - 1).alias("n_missing"),
-        *(F.count_if(test(F.col("value"))).alias(f"n_{name}") for name, test in _TYPE_TESTS.items()),
+    cut = _with_dialect(files).withColumn("skeleton", F.regexp_replace("standard", _QUOTED_FIELD, '""'))
+    cut = cut.select("*", fenced(records=split_records(F.col("standard")), quoting=_quoting(), line_end=_line_end()))
+    headed = cut.withColumn("n_columns", F.array_size(split_fields(F.get("records", 0))))
+    records = headed.select(*style, "n_columns", F.posexplode_outer("records").alias("record_no", "record"))
+    fields = records.select("*", fenced(fields=split_fields(F.col("record")))).where("array_size(fields) <=> n_columns")
+    cells = fields.select(*style, "record_no", F.posexplode_outer("fields").alias("column_index", "field"))
+
+    value, in_header = F.col("value"), F.col("record_no") == 0
+    kind = F.when(value.isNull() | (value == placeholder), "missing").otherwise(_kind_of(value))
+    kinds = (
+        cells.withColumn("value", _original_value(F.col("field")))
+        .groupBy(*style, "column_index", F.when(in_header, value).alias("name"), F.when(~in_header, kind).alias("kind"))
+        .count()
     )
-    fitting = (F.when(F.col(f"n_{name}") == F.col("n_values"), name) for name in _TYPE_TESTS)
-    return columns.select(
-        "file_name",
-        F.substring("dialect", 1, 1).alias("separator"),
-        F.substring("dialect", 2, 1).alias("quote"),
-        "quoting",
-        "line_end",
-        "column_index",
-        _original_value(F.col("header_field")).alias("column_name"),
-        F.when(F.col("n_values") > 0, F.coalesce(*fitting, F.lit("string"))).alias("column_type"),
-        "n_values",
-        "n_missing",
-        F.col("n_double").alias("n_numbers"),
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    n_values = cells_where(F.col("kind") != "missing")
+    n_fitting = {name: cells_where(F.col("kind").isin(*fits)) for name, fits in _COLUMN_TYPES.items()}
+    narrowest = F.coalesce(*(F.when(n == n_values, name) for name, n in n_fitting.items()), F.lit("string"))
+    return (
+        kinds.withColumns({"separator": F.substring("dialect", 1, 1), "quote": F.substring("dialect", 2, 1)})
+        .groupBy("file_name", "separator", "quote", "quoting", "line_end", "column_index")
+        .agg(
+            F.max("name").alias("column_name"),
+            F.when(n_values > 0, narrowest).alias("column_type"),
+            n_values.alias("n_values"),
+            cells_where(F.col("kind") == "missing").alias("n_missing"),
+            n_fitting["double"].alias("n_numbers"),
+        )
     )
 
 
@@ -138,18 +135,26 @@ def _original_value(field: Column) -> Column:
     return _exchange(field_value(field), F.col("dialect"))
 
 
-def _quoting() -> Column:
-    fields = F.flatten(F.transform(split_records(F.col("standard")), lambda record: split_fields(record)))
-    return bind(
-        F.transform(F.array_remove(fields, ""), lambda field: is_quoted(field)),
-        lambda quoted: F.when(F.array_min(quoted), "all").when(F.array_max(quoted), "some").otherwise("none"),
+def _kind_of(value: Column) -> Column:
+    whole = F.when(read_label(value).isNotNull(), "bit").otherwise("integer")
+    number = F.when(value.rlike(r"^\s*[+-]?\d{1,18}\s*\z"), whole).otherwise("number")
+    is_moment = value.rlike(f"^{_DATE}") & value.try_cast("timestamp").isNotNull()
+    return (
+        F.when(read_number(value).isNotNull(), number)
+        .when(read_label(value).isNotNull(), "truth")
+        .when(is_moment, F.when(value.rlike(rf"^{_DATE}\z"), "date").otherwise("moment"))
+        .otherwise("text")
     )
 
 
-def _line_end() -> Column:
-    def name(outside_quotes: Column) -> Column:
-        crlf, lf = outside_quotes.contains("\r\n"), outside_quotes.rlike(r"(?<!\r)\n")
-        named = F.when(F.col("dialect").endswith("\r"), "CR").when(crlf & lf, "mixed")
-        return named.when(crlf, "CRLF").when(lf, "LF").otherwise("none")
+def _quoting() -> Column:
+    """How many of the fields that are not empty stand in quotes, from a text whose quoted fields were emptied."""
+    any_quoted, any_bare = F.col("skeleton").rlike(r'(?<![^,\n])"'), F.col("skeleton").rlike(r'[^",\r\n]')
+    return F.when(~any_quoted, "none").when(any_bare, "some").otherwise("all")
 
-    return bind(F.regexp_replace("standard", r'(?<![^,\n])"(?:[^"]++|"")*+"', '""'), name)
+
+def _line_end() -> Column:
+    """How the records end, from a text whose quoted fields were emptied."""
+    crlf, lf = F.col("skeleton").contains("\r\n"), F.col("skeleton").rlike(r"(?<!\r)\n")
+    named = F.when(F.col("dialect").endswith("\r"), "CR").when(crlf & lf, "mixed")
+    return named.when(crlf, "CRLF").when(lf, "LF").otherwise("none")

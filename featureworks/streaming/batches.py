@@ -1,7 +1,7 @@
 """Running a stream in micro-batches whose effects happen exactly once.
 
-Spark logs each batch's input before it runs and replays the last batch after a stop. Sinks store a batch as the
-commit with the batch's number and skip a commit that is already there, so a replay neither loses nor doubles rows.
+Spark logs each batch's input before it runs and replays the last batch after a stop. A batch is stored as the
+commit with its number, and skipped if that commit is already there, so a replay neither loses nor doubles rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,41 +23,33 @@ _STATE_DEFAULTS = {
 
 
 def start(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], table: CommitTable, every: str | None
+    stream: DataFrame,
+    table: CommitTable,
+    every: str | None = None,
+    store: Callable[[DataFrame, int], object] | None = None,
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``store``, keeping the stream's progress inside ``table``.
+    """Commit the new and changed rows of each batch to ``table``, which also keeps the stream's progress.
 
     With ``every``, such as ``"1 minute"``, the query runs until stopped. Without, it ends when it has caught up.
+    ``store`` takes over from the plain commit. It may write other tables too, but must commit to ``table`` last.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
-
-
-def start_updates(aggregate: DataFrame, table: CommitTable, every: str | None) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by committing the rows that each batch changes."""
 
-    def store(changed: DataFrame, number: int) -> None:
+    def store_once(batch: DataFrame, number: int) -> None:
         if table.has_commit(number):
-            # A replayed batch must still be computed, or its state would not advance.
-            changed.write.format("noop").mode("append").save()
+            # A replayed batch must still be computed, or the stream's state would not advance.
+            batch.write.format("noop").mode("append").save()
         else:
-            table.commit(changed, number)
+            (store or table.commit)(batch, number)
 
-    return start(aggregate, store, table, every)
-
-
-def commit_once(table: CommitTable, rows: DataFrame, number: int) -> None:
-    """Commit a batch's rows, unless an earlier attempt at the batch already did."""
-    if not table.has_commit(number):
-        table.commit(rows, number)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store_once)
+    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+        return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
 
 
 def quarantine(table: CommitTable, findings: DataFrame, number: int) -> None:
-    """Commit a batch's findings once and log how many there are. The stream goes on."""
-    if not table.has_commit(number):
-        announce_findings(table.commit(findings, number), table.path)
+    """Commit a batch's findings and log how many there are. The stream goes on."""
+    announce_findings(table.commit(findings, number), table.path)
 
 
 @contextmanager

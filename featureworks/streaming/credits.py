@@ -1,15 +1,16 @@
 """Crew counts and base rows that stay current while credits and titles arrive in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureworks.operators.joins import left_join_counts, lookup_join
-from featureworks.operators.reshape import stack_tables
+from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join
+from featureworks.operators.reshape import stack_tables, union_by_name
 from featureworks.plans.crew import crew_counts
 from featureworks.plans.titles import cast_titles
 from featureworks.schema import BASE_SCHEMA, COUNT_COLUMNS, CREW_COUNT_SCHEMA, TITLE_COLUMNS
-from featureworks.session import cached
 from featureworks.sources.commits import CommitTable, newest_by, summed_by
 from featureworks.streaming import batches
 
@@ -22,7 +23,7 @@ class LiveCrewCounts:
 
     def start(self, credits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        return batches.start_updates(crew_counts(credits), self.counts, every)
+        return batches.start(crew_counts(credits), self.counts, every)
 
 
 class LiveBaseTable:
@@ -38,28 +39,28 @@ class LiveBaseTable:
 
     def start(self, raw_titles: DataFrame, credits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped. Both inputs share one query and so one order of batches."""
-        titles = cast_titles(raw_titles.select(*TITLE_COLUMNS))
-        events = stack_tables({"title": titles, "credit": credits.select("relation", "tconst")}, "kind")
-        return batches.start(events, self._store, self.rows, every)
+        events = {"title": raw_titles.select(*TITLE_COLUMNS), "credit": credits.select("relation", "tconst")}
+        return batches.start(stack_tables(events, "kind"), self.rows, every, self._store)
 
     def read(self) -> DataFrame:
         """The current base rows."""
         return self.rows.read().drop("row_id")
 
     def _store(self, events: DataFrame, number: int) -> None:
-        with cached(events):
-            batches.commit_once(self.credits, crew_counts(events.where("kind = 'credit'")), number)
-            arrived = events.where("kind = 'title'").select(*TITLE_COLUMNS)
-            rows = self._corrected_rows(number).unionByName(self._new_rows(arrived, number))
-            batches.commit_once(self.rows, rows, number)
-
-    def _corrected_rows(self, number: int) -> DataFrame:
+        self.credits.commit(crew_counts(events.where("kind = 'credit'")), number)
         added = self.credits.changes(number).toDF("tconst", *(f"added_{column}" for column in COUNT_COLUMNS))
-        credited = self.rows.read(number - 1, keys=added.select("tconst"))
-        raised = {column: F.col(column) + F.col(f"added_{column}") for column in COUNT_COLUMNS}
-        return lookup_join(credited, added, ["tconst"], "inner").withColumns(raised).select(credited.columns)
+        arrived = cast_titles(events.where("kind = 'title'").select(*TITLE_COLUMNS))
+        hot = hot_keys(union_by_name([self.rows.unmerged(number - 1), arrived]), ["tconst"])
 
-    def _new_rows(self, arrived: DataFrame, number: int) -> DataFrame:
-        counts = self.credits.read(number, keys=arrived.select("tconst").distinct())
+        # The batch touches stored rows that gain credits, and new rows. Both start from their counts before it.
+        credited = self.rows.read(number - 1, lambda rows: _with_id_in(rows, added, hot))
+        earlier = self.credits.read(number - 1, lambda counts: _with_id_in(counts, arrived.select("tconst").distinct()))
         identified = arrived.withColumn("row_id", F.concat_ws("-", F.lit(number), F.monotonically_increasing_id()))
-        return left_join_counts(identified, counts, "tconst")
+        touched = credited.unionByName(left_join_counts(identified, earlier, "tconst", hot))
+
+        raised = {column: F.col(column) + F.col(f"added_{column}") for column in COUNT_COLUMNS}
+        self.rows.commit(left_join_counts(touched, added, "tconst", hot).withColumns(raised), number)
+
+
+def _with_id_in(rows: DataFrame, ids: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+    return lookup_join(rows, ids, ["tconst"], "left_semi", hot)

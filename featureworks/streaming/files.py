@@ -34,15 +34,14 @@ class TitleIngest:
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        return batches.start(files, self._store, self.rows, every)
+        return batches.start(files, self.rows, every, self._store)
 
     def _store(self, files: DataFrame, number: int) -> None:
         with cached(titles.shard_rows(titles.title_records(spread_files(files)))) as parsed:
             accepted = titles.accepted_rows(parsed)
-            typed = titles.cast_titles(accepted).withColumnRenamed("source_file", "file_name")
-            batches.commit_once(self.rows, typed, number)
             batches.quarantine(self.rejected_records, titles.rejected_records(parsed), number)
             batches.quarantine(self.invalid_labels, titles.invalid_labels(accepted), number)
+            self.rows.commit(titles.cast_titles(accepted).withColumnRenamed("source_file", "file_name"), number)
 
 
 class CrewIngest:
@@ -61,9 +60,9 @@ class CrewIngest:
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        return batches.start(files, self._store, self.pairs, every)
+        return batches.start(files, self.pairs, every, self._store)
 
     def _store(self, files: DataFrame, number: int) -> None:
         with cached(parse_crew_files(spread_files(files), self.relation)) as parsed:
-            batches.commit_once(self.pairs, json_pairs.pair_rows(parsed, ("tconst", "person_id")), number)
             batches.quarantine(self.rejected_files, json_pairs.rejected_files(parsed), number)
+            self.pairs.commit(json_pairs.pair_rows(parsed, ("tconst", "person_id")), number)

@@ -34,7 +34,7 @@ class LatestRevisions:
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
         distinct = revisions.select(*TITLE_COLUMNS, "revision_id", "revised_at").dropDuplicates(["revision_id"])
-        return batches.start_updates(cast_titles(newest_revisions(distinct)), self.titles, every)
+        return batches.start(cast_titles(newest_revisions(distinct)), self.titles, every)
 
 
 class DailyRevisionProfile:
@@ -60,7 +60,7 @@ class DailyRevisionProfile:
                 *numeric_summary({"runtime": "finite_runtime"}),
             )
         )
-        return batches.start_updates(days, self.days, every)
+        return batches.start(days, self.days, every)
 
 
 class RevisionScoring:
@@ -75,14 +75,10 @@ class RevisionScoring:
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        return batches.start(revisions.drop("label"), self._store, self.predictions, every)
-
-    def _store(self, revisions: DataFrame, number: int) -> None:
-        # The stored predictions tell what was scored. Without streaming state, batches are planned adaptively,
-        # which is what splits a much-revised title in the join with the counts.
-        with cached(revisions.distinct()) as distinct:
-            lowest, highest = distinct.agg(F.min("revision_id"), F.max("revision_id")).first()
-            scored = self.predictions.read(number - 1).where(F.col("revision_id").between(lowest, highest))
-            fresh = cast_titles(distinct.join(scored, "revision_id", "left_anti"))
-            base = left_join_counts(fresh, self._crew_counts, "tconst")
-            batches.commit_once(self.predictions, score_titles(self._model, base), number)
+        distinct = revisions.drop("label").dropDuplicates(["revision_id"])
+        return batches.start(distinct, self.predictions, every, self._score)
+
+    def _score(self, revisions: DataFrame, number: int) -> None:
+        with cached(revisions):
+            base = left_join_counts(cast_titles(revisions), self._crew_counts, "tconst")
+            self.predictions.commit(score_titles(self._model, base), number)

@@ -17,7 +17,7 @@ def test_commits_merge_and_later_reads_start_from_a_snapshot(spark, tmp_path, me
     for last in (1, 2, 4):
         expected = [("every", combine(range(last + 1))), *((f"only {number}", 7) for number in range(last + 1))]
         assert_same_rows(table.read(as_of=last), expected)
-    assert_same_rows(table.read(keys=small_table(spark, [("only 1",)], "key string")), [("only 1", 7)])
+    assert_same_rows(table.read(narrow=lambda rows: rows.where("key = 'only 1'")), [("only 1", 7)])
     folders = {path.removeprefix(f"file://{tmp_path}/").rsplit("/", 1)[0] for path in table.read().inputFiles()}
     assert folders == {"_snapshots/commit=2", "commit=3", "commit=4"}
 

@@ -1,17 +1,18 @@
 import random
 
+from featureworks.operators import joins
 from featureworks.operators.graph import connected_items
 from featureworks.queries import crew_network
 from featureworks.sources.storage import small_table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan, sql_rows
 
 
 def test_components_match_a_search(spark, folder):
     assert_same_rows(crew_network.crew_components(spark, folder), brute_force.components(brute_force.links(folder)))
 
 
-def test_a_long_chain_a_hub_and_loose_groups_are_told_apart(spark):
+def test_a_long_chain_a_hub_and_loose_groups_are_told_apart(spark, many_partitions):
     chance = random.Random(3)
     chain = [(f"chain{n + side}", f"link{n}") for n in range(3000) for side in (0, 1)]
     hub = [(f"spoke{n}", "hub") for n in range(3000)]
@@ -20,5 +21,16 @@ def test_a_long_chain_a_hub_and_loose_groups_are_told_apart(spark):
     assert_same_rows(connected_items(links, "item", "member"), brute_force.components(chain + hub + loose))
 
 
+def test_salted_jobs_give_the_same_results(spark, odd, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "_MIN_SAMPLED_ROWS", 2)
+    monkeypatch.setattr(joins, "_SALTS", 3)
+    assert_same_rows(crew_network.crew_label_spread(spark, odd), brute_force.label_spread(odd))
+    assert_same_rows(crew_network.crew_components(spark, odd), brute_force.components(brute_force.links(odd)))
+    records = crew_network.crew_track_record_features(spark, odd)
+    assert "_salt" in final_plan(records)
+    assert_same_rows(records, sql_rows(odd, crew_network.CREW_TRACK_RECORD_FEATURES_SQL))
+
+
 def test_label_spread_matches_a_loop(spark, folder):
     assert_same_rows(crew_network.crew_label_spread(spark, folder), brute_force.label_spread(folder))

@@ -15,7 +15,7 @@ from featureworks.operators.joins import align_by_key, key_mismatches
 from featureworks.operators.metrics import classification_report, confusion_counts
 from featureworks.operators.reshape import strict_cast, union_by_name
 from featureworks.operators.scaling import Scaler
-from featureworks.operators.screening import best_thresholds
+from featureworks.operators.screening import best_thresholds, label_correlation
 from featureworks.operators.text import TermWeights, tokenize, with_slot
 from featureworks.plans.quality import check_feature_keys
 from featureworks.queries.inputs import train_titles
@@ -70,6 +70,20 @@ def test_medians_are_exact_when_values_span_many_ranges(spark, many_partitions,
     assert (learnt.mean_value, learnt.scale_value) == pytest.approx((values.mean(), values.std() or 1), rel=1e-9)
 
 
+def test_correlation_is_null_for_a_constant_and_whole_for_a_copy_of_the_label(spark):
+    rows = [(0.1, 0.3, 1.0, None, True)] * 3 + [(0.1, 0.7, None, None, False)] * 7
+    table = small_table(spark, rows, "constant double, copy double, one_class double, absent double, y boolean")
+    assert_same_rows(
+        label_correlation(table, table.columns[:-1], "y"),
+        [
+            ("constant", 10, 0.1, 0.1, None),
+            ("copy", 10, 0.3, 0.7, -1.0),
+            ("one_class", 3, 1.0, None, None),
+            ("absent", 0, None, None, None),
+        ],
+    )
+
+
 def test_best_threshold_matches_trying_every_cut_and_pair(spark, many_partitions):
     chance = random.Random(1)
     rows = [(float(chance.randrange(60)), chance.random() < 0.4) for _ in range(300)]

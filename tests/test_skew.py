@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators import sampling
+from featureworks.operators.joins import hot_keys, lookup_join
 from featureworks.operators.ordering import sort_by_key
 from featureworks.plans.base_features import add_crew_counts
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 N_ROWS = 60_000
 
@@ -34,14 +35,29 @@ def partition_sizes(rows):
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
-def test_a_hot_title_is_split_in_the_join_with_its_counts(spark, hot_key):
-    titles = skewed_titles(spark, hot_key)
-    sizes = partition_sizes(add_crew_counts(titles, titles.withColumn("relation", F.lit("writing"))))
-    found = [part.size for part in sizes.collect()]
-    assert sum(found) == N_ROWS and max(found) < N_ROWS / 10
+def test_copies_of_a_title_are_salted_in_the_join_with_its_counts(spark, set_conf, hot_key):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    titles = skewed_titles(spark, hot_key).drop("text")
+    sizes = partition_sizes(add_crew_counts(titles, titles.withColumn("relation", F.lit("writing")))).collect()
+    assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 10
+
+
+def test_a_hot_key_that_was_not_salted_is_split_adaptively(spark):
+    titles = skewed_titles(spark, "hot")
+    sizes = partition_sizes(lookup_join(titles, titles.groupBy("tconst").count(), ["tconst"]))
+    assert max(part.size for part in sizes.collect()) < N_ROWS / 10
     assert "skew=true" in final_plan(sizes)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_does_not_change_what_a_join_gives(spark, how):
+    titles = skewed_titles(spark, "hot").drop("text")
+    lookup = titles.groupBy("tconst").count().where("length(tconst) < 5")
+    hot = hot_keys(titles, ["tconst"])
+    assert len(hot) == 1
+    assert_same_rows(lookup_join(titles, lookup, ["tconst"], how, hot), titles.join(lookup, "tconst", how))
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_hot_title_spans_many_ranges_of_a_sort(spark, hot_key):
     sizes = partition_sizes(sort_by_key(skewed_titles(spark, hot_key), "tconst").checkpoint())
