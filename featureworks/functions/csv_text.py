@@ -7,8 +7,10 @@ doubled quotes. A backslash is an ordinary character, and so is a quote that doe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+
+_FIELD = rf"(?:{QUOTED_FIELD})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n))++'
 _BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -15,8 +15,10 @@ def decode_dictionary(value: Column) -> Column:
     The value may be an object, or a string that holds one as JSON or as a printed Python dictionary.
     A repeated key keeps its last value.
     """
-    spelled = json_text.literal_to_json(F.btrim(json_text.unmark(value), F.lit(json_text.WHITE_SPACE)))
-    from_string = json_text.parse_marked(json_text.mark_strings(spelled), _DICTIONARY, allow_single_quotes=True)
+    text = F.btrim(json_text.unmark(value), F.lit(json_text.WHITE_SPACE))
+    from_string = F.coalesce(
+        json_text.parse_marked(json_text.mark_strings(text), _DICTIONARY), json_text.parse_printed(text, _DICTIONARY)
+    )
     from_object = F.from_json(value, _DICTIONARY)
     decoded = F.when(json_text.was_string(value), from_string).when(value.startswith("{"), from_object)
     return bind(decoded, _keep_last_values)

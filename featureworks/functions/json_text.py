@@ -9,20 +9,29 @@ after the document is reached only if the document was one complete value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MARK = "_"
+from featureworks.functions.once import bind
+
+# A space can go after every quote, since after a closing one it means nothing. It also sorts before the first
+# character of any other JSON value.
+MARK = " "
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 # The closing quote is optional, so that a string that is cut short is scanned once and not once per quote in it.
 _REST_OF_DOUBLE_QUOTED = r'(?:[^"\\]++|\\.)*+"?'
 _REST_OF_SINGLE_QUOTED = r"(?:[^'\\]++|\\.)*+'?"
 _BARE_INTEGER_KEY = r"(?<=[{,\s])-?(?:0|[1-9]\d*+)(?=\s*:)"
-_PARSER_OPTIONS = {"allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_PARSER_OPTIONS = {
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def mark_strings(text: Column) -> Column:
     """JSON text with the mark at the start of every key and string value."""
-    strings = f"(?s)(\")({_REST_OF_DOUBLE_QUOTED})|(')({_REST_OF_SINGLE_QUOTED})"
-    return F.regexp_replace(text, strings, f"$1$3{MARK}$2$4")
+    # Once escaped backslashes and quotes are spelled as code points, every quote that is left delimits a string.
+    unescaped = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    return F.replace(F.when(text.contains('\\"'), unescaped).otherwise(text), F.lit('"'), F.lit(f'"{MARK}'))
 
 
 def was_string(value: Column) -> Column:
@@ -30,26 +39,37 @@ def was_string(value: Column) -> Column:
     return value.startswith(MARK)
 
 
+def were_strings_or_null(values: Column) -> Column:
+    """Whether an array parsed from marked text held nothing but strings and nulls."""
+    return F.coalesce(was_string(F.array_max(values)), F.lit(True))
+
+
 def unmark(value: Column) -> Column:
     """A key or scalar parsed from marked text, as it was written."""
     return F.when(was_string(value), F.substr(value, F.lit(len(MARK) + 1))).otherwise(value)
 
 
-def parse_marked(marked: Column, data_type: str, allow_single_quotes: bool = False) -> Column:
+def parse_marked(marked: Column, data_type: str) -> Column:
     """Marked text as ``data_type``; null unless the text is one complete value of that type."""
-    return _envelope(marked, data_type, allow_single_quotes)["value"]
+    return _envelope(marked, data_type)["value"]
 
 
 def is_json(marked: Column) -> Column:
     """Whether marked text is one complete JSON value of any type."""
-    return _envelope(marked, "string", allow_single_quotes=False).isNotNull()
+    return _envelope(marked, "string").isNotNull()
 
 
-def literal_to_json(text: Column) -> Column:
-    """Respell a printed Python dictionary, such as ``{0: 'a', 1: None}``, as JSON with single quotes."""
-    text = F.regexp_replace(text, _outside_strings(_BARE_INTEGER_KEY), '$1"$2"')
-    text = F.regexp_replace(text, _outside_strings("None"), "$1null")
-    return F.regexp_replace(text, r"\G((?:[^\\]++|\\[^x])*+)\\x", r"$1\\u00")
+def parse_printed(text: Column, data_type: str) -> Column:
+    """A value as Python prints it, such as ``{0: 'a', 1: None}``, parsed as if it were marked JSON."""
+    respellings = {
+        _outside_strings(_BARE_INTEGER_KEY): '$1"$2"',
+        _outside_strings("None"): "$1null",
+        r"\G((?:[^\\]++|\\[^x])*+)\\x": r"$1\\u00",
+        f"(?s)(\")({_REST_OF_DOUBLE_QUOTED})|(')({_REST_OF_SINGLE_QUOTED})": f"$1$3{MARK}$2$4",
+    }
+    for pattern, replacement in respellings.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return _envelope(text, data_type, allow_single_quotes=True)["value"]
 
 
 def _outside_strings(token: str) -> str:
@@ -57,10 +77,17 @@ def _outside_strings(token: str) -> str:
     return rf"""(?s)\G((?:"{_REST_OF_DOUBLE_QUOTED}|'{_REST_OF_SINGLE_QUOTED}|(?!{token}).)*+)({token})"""
 
 
-def _envelope(marked: Column, data_type: str, allow_single_quotes: bool) -> Column:
+def _envelope(marked: Column, data_type: str, allow_single_quotes: bool = False) -> Column:
+    """A map that holds the parsed text under ``value``; null if the text is damaged or of another type."""
     parsed = F.from_json(
-        F.concat(F.lit('{"value":'), marked, F.lit(',"end":null}')),
-        f"map<string,{data_type}>",
+        F.concat(F.lit('{"envelope":{"value":'), marked, F.lit(',"end":null}}')),
+        f"envelope map<string,{data_type}>, damage string",
         {**_PARSER_OPTIONS, "allowSingleQuotes": str(allow_single_quotes)},
     )
-    return F.get(F.filter(F.array(parsed), lambda fields: F.map_keys(fields) == F.lit(["value", "end"])), 0)
+
+    def if_intact(result: Column) -> Column:
+        # The parser skips a field with a syntax error and goes on, leaving its only trace in the damage column.
+        complete = F.map_keys(result["envelope"]) == F.lit(["value", "end"])
+        return F.when(complete & result["damage"].isNull(), result["envelope"])
+
+    return bind(parsed, if_intact)

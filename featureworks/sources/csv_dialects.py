@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.casts import read_label, read_number
-from featureworks.functions.csv_text import drop_byte_order_mark, field_value, split_fields, split_records
+from featureworks.functions.csv_text import QUOTED_FIELD, drop_byte_order_mark, field_value, split_fields, split_records
 from featureworks.functions.features import or_empty
 from featureworks.functions.once import bind, fenced
 
@@ -19,7 +19,6 @@ SEPARATORS = (",", ";", "\t", "|")
 QUOTES = ('"', "'")
 
 _STANDARD = ',"\n'
-_QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 _DATE = r"\d{4}-\d\d-\d\d"
 
 # Each column type with the kinds of value that fit it, narrowest type first.
@@ -41,7 +40,7 @@ def describe_dialects(files: DataFrame, placeholder: str) -> DataFrame:
     Records with a wrong field count are left out. An empty file gives one row with null columns.
     """
     style = ["file_name", "dialect", "quoting", "line_end"]
-    cut = _with_dialect(files).withColumn("skeleton", F.regexp_replace("standard", _QUOTED_FIELD, '""'))
+    cut = _with_dialect(files).withColumn("skeleton", F.regexp_replace("standard", QUOTED_FIELD, '""'))
     cut = cut.select("*", fenced(records=split_records(F.col("standard")), quoting=_quoting(), line_end=_line_end()))
     headed = cut.withColumn("n_columns", F.array_size(split_fields(F.get("records", 0))))
     records = headed.select(*style, "n_columns", F.posexplode_outer("records").alias("record_no", "record"))

@@ -12,9 +12,8 @@ where they lie, without a shuffle, so the work spreads over files and each file
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions import json_text
 from featureworks.functions.dictionaries import decode_dictionary, entries_only_in, pair_by_key
-from featureworks.functions.json_text import MARK, parse_marked, unmark
+from featureworks.functions.json_text import MARK, is_json, mark_strings, parse_marked, unmark, were_strings_or_null
 from featureworks.functions.once import fenced
 
 LAYOUTS = ("records", "column_maps", "column_arrays", "nested")
@@ -42,13 +41,13 @@ def parse_pair_files(files: DataFrame, fields: tuple[str, str], allow_nested: bo
     pairs = F.when(both_maps, pair_by_key(left_map, right_map)).otherwise(F.coalesce("records", by_position))
     paired = _decode(files, fields, allow_nested).withColumns({"layout": layout, "pairs": pairs})
 
-    plain_ids = F.forall("pairs", lambda pair: _is_id(pair["left"]) & _is_id(pair["right"]))
+    plain_ids = were_strings_or_null(F.col("pairs.left")) & were_strings_or_null(F.col("pairs.right"))
     outcome = (
         F.when(nested & ~both_maps, "bad_dictionary")
         .when(nested & (F.array_size("pairs") > F.least(F.size(left_map), F.size(right_map))), "key_mismatch")
         .when(F.array_size("left_list") != F.array_size("right_list"), "length_mismatch")
         .when(F.col("layout").isNotNull() & plain_ids, F.col("layout"))
-        .when(json_text.is_json(F.col("text")), "unknown_layout")
+        .when(is_json(F.col("text")), "unknown_layout")
         .otherwise("bad_json")
     )
     return paired.withColumn("outcome", outcome).select(
@@ -108,9 +107,7 @@ def _decode(files: DataFrame, fields: tuple[str, str], allow_nested: bool) -> Da
     """Read each file as ``records`` and each of its two sides as a map and as a list; what does not apply is null."""
     text, opening, nested = F.col("text"), F.col("opening"), F.col("nested")
     record = "struct<" + ",".join(f"`{MARK}{field}`:string" for field in fields) + ">"
-    marked = files.withColumns(
-        {"text": json_text.mark_strings(F.col("body")), "opening": F.regexp_extract("body", r"\S", 0)}
-    )
+    marked = files.withColumns({"text": mark_strings(F.col("body")), "opening": F.regexp_extract("body", r"\S", 0)})
     opened = marked.withColumns(
         {
             "records": F.when(opening == "[", parse_marked(text, f"array<{record}>").cast(f"array<{_PAIR}>")),
@@ -142,10 +139,6 @@ def _are_records(fields: tuple[str, str]) -> Column:
     return all_objects & occurs("left", fields[0]) & occurs("right", fields[1])
 
 
-def _is_id(value: Column) -> Column:
-    return value.isNull() | json_text.was_string(value)
-
-
 def _undecodable_excerpts() -> Column:
     values = [F.when(F.col("outcome") == "bad_json", F.col("body"))]
     values += [F.when(F.col("nested") & F.isnull(f"{side}_map"), unmark(F.col(f"sides.{side}"))) for side in _SIDES]

@@ -55,6 +55,8 @@ CREW_BODIES = {
     '[{"movie":"tt1","director":"nm1"}],"end":null}': "bad_json",
     '{"movie":[],"director":[]}{"movie":[],"director":[]}': "bad_json",
     "[{'movie':'tt1','director':'nm1'}]": "bad_json",
+    '[{"movie":"tt1","director":"nm1\n},{"movie":"tt2","director":"nm2"}]': "bad_json",
+    '[{"movie":{},"director":{,}}]': "bad_json",
     '[{"movie":"{broken","director":"{broken"}]': "bad_dictionary",
     '[{"movie":"{a: \'tt1\'}","director":{"a":"nm1"}}]': "bad_dictionary",
     '[{"movie":"{0: \'tt1\'} x","director":{"0":"nm1"}}]': "bad_dictionary",
