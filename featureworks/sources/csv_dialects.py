@@ -21,7 +21,7 @@ QUOTES = ('"', "'")
 _STANDARD = ',"\n'
 _DATE = r"\d{4}-\d\d-\d\d"
 
-# Each column type with the kinds of value that fit it, narrowest type first.
+# Each column type with the kinds of value that fit it, narrowest type first. A bit is 0 or 1.
 _COLUMN_TYPES = {
     "bigint": ("bit", "integer"),
     "double": ("bit", "integer", "number"),

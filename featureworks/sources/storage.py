@@ -39,12 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that an earlier step stored, refusing one whose write never finished."""
     if not is_complete(spark, path):
         state = "half written" if exists(spark, path) else "absent"
         raise MissingInputError(f"The table {path} is {state}; run the step that writes it first.")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -20,10 +20,21 @@ from featureworks.streaming import batches
 
 LATE_AFTER_HOURS = 24
 
+_SALTS = 1024
 _DAILY_COUNTS = ("n_revisions", "n_late", *(f"missing_{column}" for column in NUMBER_COLUMNS), "n_true", "n_false")
 _DAILY_RUNTIMES = ("min_runtime", "max_runtime", "avg_runtime")
 
 
+def once_per_revision(revisions: DataFrame) -> DataFrame:
+    """The first delivery of each revision.
+
+    On a stream, duplicates are dropped only after the shuffle. A salted pass therefore comes first, so that a flood
+    of deliveries of one revision is thinned out by many tasks before one of them sees the rest.
+    """
+    salted = revisions.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates(["revision_id", "_salt"]).drop("_salt").dropDuplicates(["revision_id"])
+
+
 class LatestRevisions:
     """Keeps ``titles``: the newest state of each revised title, and how many revisions it has had."""
 
@@ -33,7 +44,7 @@ class LatestRevisions:
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        distinct = revisions.select(*TITLE_COLUMNS, "revision_id", "revised_at").dropDuplicates(["revision_id"])
+        distinct = once_per_revision(revisions.select(*TITLE_COLUMNS, "revision_id", "revised_at"))
         return batches.start(cast_titles(newest_revisions(distinct)), self.titles, every)
 
 
@@ -47,7 +58,7 @@ class DailyRevisionProfile:
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped. A late revision corrects its own day."""
         dated = revisions.where(F.isnotnull("revised_at")).drop("tconst", "primary_title", "original_title")
-        distinct = cast_titles(dated).dropDuplicates(["revision_id"])
+        distinct = once_per_revision(cast_titles(dated))
         days = (
             distinct.withColumn("finite_runtime", finite(F.col("runtime_minutes")))
             .groupBy(F.col("revised_at").cast("date").alias("revised_day"))
@@ -75,8 +86,7 @@ class RevisionScoring:
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        distinct = revisions.drop("label").dropDuplicates(["revision_id"])
-        return batches.start(distinct, self.predictions, every, self._score)
+        return batches.start(once_per_revision(revisions.drop("label")), self.predictions, every, self._score)
 
     def _score(self, revisions: DataFrame, number: int) -> None:
         with cached(revisions):
