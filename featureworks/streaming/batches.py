@@ -6,6 +6,7 @@ commit with its number, and skipped if that commit is already there, so a replay
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def start(
@@ -43,7 +45,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store_once)
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _STARTING, _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
 
 

@@ -1,5 +1,7 @@
 """The full-size forests, judged by their held-out accuracy on the supplied tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from featureworks.queries import modelling, streams
@@ -8,6 +10,19 @@ from featureworks.queries.inputs import ALL_TITLES_SQL, TRAIN_TITLES_SQL
 from tests import brute_force
 from tests.support import assert_same_rows, sql_rows
 
+SEARCHES = (modelling.train_tuned_classifier, modelling.forest_search_trials)
+FORESTS = (
+    modelling.train_classifier,
+    modelling.forest_holdout_predictions,
+    modelling.forest_out_of_fold_predictions,
+    modelling.view_voting_ensemble,
+    modelling.forest_feature_importance,
+    modelling.balanced_forest_comparison,
+    modelling.derived_feature_classifier,
+    modelling.score_hidden_titles,
+    streams.stream_title_scoring,
+    modelling.raw_files_to_predictions,
+)
 MARGIN = 0.08
 LABELLED_SQL = f"SELECT tconst, label FROM ({TRAIN_TITLES_SQL}) WHERE label IS NOT NULL"
 
@@ -29,6 +44,16 @@ def assert_follows_the_votes(scored):
     assert rows[["probability", "num_votes"]].corr("spearman").iloc[0, 1] > 0.3
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, supplied, tiny):
+    """The queries' results, computed a few at a time. The searches run one trial on the smallest tables."""
+    pool = ThreadPoolExecutor(3)
+    runs = {query: pool.submit(query, spark, tiny, n_trials=1) for query in SEARCHES}
+    runs |= {query: pool.submit(query, spark, supplied) for query in FORESTS}
+    yield lambda query: runs[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def split(spark, supplied):
     return modelling.stratified_holdout_split(spark, supplied).collect()
@@ -39,8 +64,8 @@ def holdout(split):
     return [row for row in split if row.subset == "holdout"]
 
 
-def test_the_three_views(spark, supplied, holdout):
-    report = {row[:2]: row for row in modelling.train_classifier(spark, supplied).collect()}
+def test_the_three_views(result_of, holdout):
+    report = {row[:2]: row for row in result_of(modelling.train_classifier).collect()}
     assert len(report) == 12
     for view, margin in {"numeric": MARGIN, "title": 0, "combined": MARGIN}.items():
         weighted = report[view, "weighted"]
@@ -48,28 +73,28 @@ def test_the_three_views(spark, supplied, holdout):
         assert weighted.accuracy >= majority_share(holdout) + margin
 
 
-def test_holdout_predictions(spark, supplied, split):
-    scored = modelling.forest_holdout_predictions(spark, supplied).collect()
+def test_holdout_predictions(result_of, split):
+    scored = result_of(modelling.forest_holdout_predictions).collect()
     assert_same_rows((row[:4] for row in scored), split)
     assert_learnt([row for row in scored if row.subset == "holdout"])
 
 
-def test_out_of_fold_predictions(spark, supplied):
-    scored = modelling.forest_out_of_fold_predictions(spark, supplied).collect()
+def test_out_of_fold_predictions(spark, supplied, result_of):
+    scored = result_of(modelling.forest_out_of_fold_predictions).collect()
     assert_same_rows((row[:3] for row in scored), modelling.stratified_folds(spark, supplied).drop("primary_title"))
     for fold in range(3):
         assert_learnt([row for row in scored if row.fold == fold])
 
 
-def test_the_vote_of_the_views(spark, supplied):
-    votes = modelling.view_voting_ensemble(spark, supplied).collect()
+def test_the_vote_of_the_views(supplied, result_of):
+    votes = result_of(modelling.view_voting_ensemble).collect()
     assert_same_rows((row[:2] for row in votes), sql_rows(supplied, LABELLED_SQL))
     assert all(row.prediction == (sum(row[3:6]) >= 2) and row.unanimous == (len(set(row[3:6])) == 1) for row in votes)
     assert_learnt([row for row in votes if row.subset == "holdout"])
 
 
-def test_feature_importances(spark, supplied):
-    features = sorted(modelling.forest_feature_importance(spark, supplied).collect())
+def test_feature_importances(supplied, result_of):
+    features = sorted(result_of(modelling.forest_feature_importance).collect())
     assert [row.feature_index for row in features] == list(range(2006))
     assert sum(row.importance for row in features) == pytest.approx(1)
     top_ten = sorted(features, key=lambda row: -row.importance)[:10]
@@ -79,44 +104,44 @@ def test_feature_importances(spark, supplied):
     assert all(row.importance == 0 for row in features[6:] if row.top_token is None)
 
 
-def test_balancing_helps_the_smaller_class(spark, supplied, holdout):
-    balanced, plain = sorted(modelling.balanced_forest_comparison(spark, supplied).collect())
+def test_balancing_helps_the_smaller_class(result_of, holdout):
+    balanced, plain = sorted(result_of(modelling.balanced_forest_comparison).collect())
     assert balanced.support_true == sum(row.label for row in holdout) < balanced.support_false
     assert balanced.true_positives >= plain.true_positives
     assert min(balanced.accuracy, plain.accuracy) >= majority_share(holdout) + MARGIN
 
 
-def test_engineered_columns(spark, supplied, holdout):
-    sets = sorted(modelling.derived_feature_classifier(spark, supplied).collect())
+def test_engineered_columns(result_of, holdout):
+    sets = sorted(result_of(modelling.derived_feature_classifier).collect())
     assert [row[:2] for row in sets] == [("base", 6), ("derived", 19), ("derived_title", 2019)]
     for row in sets:
         assert row.accuracy == row.n_correct / len(holdout) >= majority_share(holdout) + MARGIN
         assert row.accuracy_gain == pytest.approx(row.accuracy - sets[0].accuracy)
 
 
-def test_both_searches_agree_on_their_first_trial(spark, tiny):
-    (trial,) = modelling.forest_search_trials(spark, tiny, n_trials=1).collect()
+def test_both_searches_agree_on_their_first_trial(result_of):
+    (trial,) = result_of(modelling.forest_search_trials).collect()
     assert trial.is_best and trial.mean_accuracy == pytest.approx(sum(trial[6:9]) / 3)
-    tuned = modelling.train_tuned_classifier(spark, tiny, n_trials=1).collect()
+    tuned = result_of(modelling.train_tuned_classifier).collect()
     assert_same_rows((row[4:10] for row in tuned), [(*trial[1:6], trial.mean_accuracy)] * 3)
 
 
-def test_hidden_titles(spark, supplied):
-    scored = modelling.score_hidden_titles(spark, supplied)
+def test_hidden_titles(supplied, result_of):
+    scored = result_of(modelling.score_hidden_titles)
     hidden = f"SELECT dataset, tconst, primary_title, num_votes FROM ({ALL_TITLES_SQL}) WHERE dataset != 'train'"
     assert_same_rows(scored.drop("probability", "prediction"), sql_rows(supplied, hidden))
     assert_follows_the_votes(scored)
 
 
-def test_streamed_revisions(spark, supplied):
-    scored = streams.stream_title_scoring(spark, supplied)
+def test_streamed_revisions(supplied, result_of):
+    scored = result_of(streams.stream_title_scoring)
     revisions = sql_rows(supplied, "SELECT DISTINCT revision_id, tconst FROM title_revisions")
     assert_same_rows(scored.select("revision_id", "tconst"), revisions)
     assert_follows_the_votes(scored)
 
 
-def test_from_raw_files(spark, supplied):
-    scored = modelling.raw_files_to_predictions(spark, supplied).collect()
+def test_from_raw_files(supplied, result_of):
+    scored = result_of(modelling.raw_files_to_predictions).collect()
     delivered = ((*row[:2], *row[-3:]) for row in brute_force.delivered_base_rows(supplied))
     assert_same_rows((row[:5] for row in scored), delivered)
     assert all((row.subset == "unlabelled") == (row.label is None) for row in scored)

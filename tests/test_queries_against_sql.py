@@ -1,6 +1,7 @@
 """Every query that has SQL beside it gives that SQL's result, on supplied, odd and empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -15,12 +16,27 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, run a few at a time: on small tables, one query leaves most cores idle."""
+
+    def run(folder, name):
+        result = QUERIES[name](spark, folder)
+        return result, result.collect()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(request.getfixturevalue(params["folder"]), params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, folder, name):
-    result = QUERIES[name](spark, folder)
+def test_query_matches_its_sql(runs, folder, name):
+    result, rows = runs[folder, name].result()
     expected = run_sql(folder, STATED[name])
 
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(result, (row.values() for row in expected.to_pylist()))
+    assert_same_rows(rows, (row.values() for row in expected.to_pylist()))
     for operator in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in final_plan(result)
