@@ -12,14 +12,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.errors import DataError
 from featureworks.functions.csv_text import drop_byte_order_mark, field_value, split_fields, split_records
 from featureworks.functions.features import or_empty
 from featureworks.functions.once import fenced
 from featureworks.operators.ordering import running_totals
 from featureworks.sources.csv_dialects import standardize
 from featureworks.sources.files import read_lines, read_loose_files
+from featureworks.sources.storage import materialize
 
 SPLIT_ABOVE_BYTES = 64 * 2**20
+MAX_RECORD_BYTES = 256 * 2**20
 
 
 def read_csv_shards(
@@ -57,23 +60,16 @@ def records_of_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     flagged = lines.withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
     counted = running_totals(flagged, ["file_name"], "block", ["position"], ["odd"])
-    whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
-    placed = counted.withColumn("place", F.struct("block", "position"))
-    joined = (
-        placed.where(~whole)
-        .groupBy("file_name", F.floor(F.col("odd_before") / 2))
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
-        )
-    )
+    span = F.when((F.col("odd") == 1) | (F.col("odd_before") % 2 == 1), F.expr("odd_before DIV 2")).alias("span")
+    placed = materialize(counted.select("file_name", F.struct("block", "position").alias("place"), "line", "odd", span))
+    whole, joined = placed.where(F.isnull("span")), _join_spans(placed.where(F.isnotnull("span")))
     text = F.regexp_replace(drop_byte_order_mark(F.col("line")), r"\r\z", "").alias("record")
-    records = placed.where(whole).select("file_name", "place", text).union(joined.select("file_name", "place", text))
+    records = whole.select("file_name", "place", text).union(joined.select("file_name", "place", text))
     records = records.where(F.col("record") != "")
     firsts = records.groupBy("file_name").agg(F.min(F.struct("place", "record")).alias("first"))
     headers = _with_header(firsts, F.col("first.record"), names)
     # Handing each block its own copy of the header keeps the records of one huge file apart in the join.
-    block_headers = lines.select("file_name", "block").distinct().join(headers, "file_name")
+    block_headers = placed.select("file_name", "place.block").distinct().join(headers, "file_name")
     headed = records.withColumn("block", F.col("place.block")).join(block_headers, ["file_name", "block"])
     data = F.when(F.col("place") != F.col("first.place"), F.col("record"))
     return headed.select("file_name", "header", "positions", data.alias("record"))
@@ -108,6 +104,17 @@ def count_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _join_spans(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several, unless a lone quote has made one of the rest of its file."""
+    spans = lines.groupBy("file_name", "span")
+    sizes = spans.agg(F.sum("odd").alias("ends"), F.sum(F.octet_length("line") + 1).alias("size"))
+    broken = sizes.where((F.col("ends") != 2) | (F.col("size") > MAX_RECORD_BYTES)).first()
+    if broken is not None:
+        raise DataError(f"Cannot split {broken.file_name}: a quote is not closed within {MAX_RECORD_BYTES} bytes.")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    return spans.agg(F.min("place").alias("place"), F.array_join(in_order, "\n").alias("line"))
+
+
 def _with_header(files: DataFrame, first_record: Column, names: Sequence[str]) -> DataFrame:
     folded = F.translate(first_record, string.ascii_uppercase, string.ascii_lowercase)
     header = F.coalesce(F.transform(split_fields(folded), lambda field: or_empty(field_value(field))), F.array())

@@ -1,3 +1,5 @@
+"""Reading credit files. The damaged files here are made up for the tests."""
+
 import json
 import logging
 

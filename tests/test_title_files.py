@@ -1,3 +1,5 @@
+"""Reading title shards. The damaged files here are made up for the tests."""
+
 import csv
 import io
 import random
@@ -86,6 +88,14 @@ def test_a_lone_quote_inside_a_field_is_ordinary(spark):
     assert_same_rows(rows.select("a", "b"), [('7" single', "1"), ('12" mix', "2")])
 
 
+@pytest.mark.parametrize("last_line", ["x,y\n", '12" mix,2\n'])
+def test_a_lone_quote_cannot_swallow_a_split_file(spark, tmp_path, monkeypatch, last_line):
+    monkeypatch.setattr(csv_shards, "MAX_RECORD_BYTES", 420)
+    write_files(tmp_path, [("f.csv", 'a,b\n7" single,1\n' + "x,y\n" * 100 + last_line)])
+    with pytest.raises(DataError, match="Cannot split f.csv"):
+        csv_shards.read_csv_shards(spark, str(tmp_path), "*.csv", ["a", "b"], split_above_bytes=0)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     row = ('"x",\n' * 200_000, "y" * 1_000_000)
     files = small_table(spark, [("f.csv", as_csv([COLUMNS, row]))], FILE_SCHEMA)
