@@ -14,7 +14,7 @@ HOT_SHARE = 0.005
 
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
-_SALTS = 4096
+_MAX_SALTS = 4096
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -47,7 +47,8 @@ def lookup_join(
     own, route = rows.columns, ["_key_hash"]
     rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     if hot:
-        n_salts = F.when(F.col("_key_hash").isin(*hot), _SALTS).otherwise(1)
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = F.when(F.col("_key_hash").isin(*hot), min(n_partitions, _MAX_SALTS)).otherwise(1)
         rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         route.append("_salt")
