@@ -12,7 +12,6 @@ from featureworks.llm.words import SPACED, Words, offsets_of
 
 _WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 16
-_WORD_END = "<|end\tof\tword|>"
 _PROBE = " Made-up words,  twice\tspaced\nand it's 12 34 !? end. "
 
 
@@ -34,18 +33,14 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, *parts = self._ids_of([_PROBE, *_PROBE.split()])
-        self._word_end = None
-        if whole == [token for part in parts for token in part]:
-            # No word holds white space, so this marker can part the words of one call.
-            self._tokenizer.add_special_tokens([_WORD_END])
-            self._word_end = self._tokenizer.token_to_id(_WORD_END)
+        self._by_word = whole == [token for part in parts for token in part]
         self._cache_bytes = cache_bytes
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' offsets in it. A null text has no ids."""
-        if self._word_end is None:
+        if not self._by_word:
             whole = texts.fill_null("").to_pylist()
             calls = (whole[start : start + _TEXTS_PER_CALL] for start in range(0, len(whole), _TEXTS_PER_CALL))
             ids = pa.concat_arrays([pa.array(self._ids_of(call), pa.list_(pa.int32())) for call in calls])
@@ -62,17 +57,19 @@ class TextEncoder:
         rows[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
         new_words = words.filter(rows < 0)
         rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
+        all_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, calls)])
         if self._known_words.nbytes + new_words.nbytes + all_ids.nbytes <= self._cache_bytes:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
         return all_ids.take(rows)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        marked = [word.decode(errors="replace") + _WORD_END for word in words.to_pylist()]
-        calls = ("".join(marked[start : start + _WORDS_PER_CALL]) for start in range(0, len(marked), _WORDS_PER_CALL))
-        ids = np.array([token for call in calls for token in self._ids_of([call])[0]], np.int32)
-        lengths = np.diff(np.flatnonzero(ids == self._word_end), prepend=-1) - 1
-        return pa.ListArray.from_arrays(offsets_of(lengths), ids[ids != self._word_end])
+        """One call for many words costs half as much as one each. The tokens' offsets tell whose they are."""
+        texts = [word.decode(errors="replace") for word in words.to_pylist()]
+        encoding = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        word_ends = offsets_of([len(text) + 1 for text in texts]) - 1
+        bounds = np.searchsorted([end for _, end in encoding.offsets], word_ends, side="right")
+        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.int32()))
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
