@@ -77,7 +77,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Preprocess, train the combined forest and score, in one go."""
-    run_project(spark, options.raw, options.folder, _forest_settings(options), options.strict)
+    run_project(spark, options.raw, options.folder, _forest_settings(options), options.strict, options.detect_dialects)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,6 +96,12 @@ def _forest_settings(options: argparse.Namespace) -> ForestSettings:
 def _parser() -> argparse.ArgumentParser:
     raw, folder, strict, forest = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     raw.add_argument("raw", help="the folder of delivered files, loose or packed")
+    raw.add_argument(
+        "--detect-dialects",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="detect each shard's separator and quote, as by default, or assume commas and double quotes",
+    )
     folder.add_argument("folder", help="the folder of stored tables, reports and models")
     strict.add_argument("--strict", action="store_true", help="fail on faulty input instead of reporting it")
     forest.add_argument("--trees", type=int, default=ForestSettings.n_trees, help="default: %(default)s")
@@ -114,7 +120,6 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command("preprocess", _preprocess, raw, folder, strict)
     command.add_argument("--skip-normalize", action="store_true", help="reuse the stored crew tables")
     command.add_argument("--skip-build", action="store_true", help="stop after the crew tables")
-    command.add_argument("--detect-dialects", action="store_true", help="detect each shard's separator and quote")
 
     add_command("vectorize", _vectorize, folder)
 

@@ -7,10 +7,14 @@ doubled quotes. A backslash is an ordinary character, and so is a quote that doe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STANDARD_DIALECT = ',"\n'
 QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 
 _FIELD = rf"(?:{QUOTED_FIELD})?+[^,]*+"
 _RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n))++'
+_OPEN_RECORD = rf'(?:[^"\n]++|{QUOTED_FIELD}?|")*+\n?'
+# Runs up to the first quote that opens a field, passing over the quoted fields that match what is filled in.
+_SKIPPED_FIELDS = r'^(?:[^"]++|(?<=[^,\n])"|{})*+'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -24,6 +28,43 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
+def first_record_length(text: Column) -> Column:
+    """The characters up to and including the first line end outside quotes; all, if a quote stays open."""
+    return F.length(F.regexp_extract(text, _OPEN_RECORD, 0))
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a quote opens a field and is not closed in the text."""
+    return text.rlike(_SKIPPED_FIELDS.format(QUOTED_FIELD) + '"')
+
+
+def has_quoted_field(record: Column) -> Column:
+    """Whether a field is enclosed in quotes."""
+    return record.rlike(f"{QUOTED_FIELD}(?![^,])")
+
+
+def needs_its_quotes(record: Column) -> Column:
+    """Whether a field is enclosed in quotes and holds a comma, a quote or a line break."""
+    return record.rlike(_SKIPPED_FIELDS.format(r'"[^",\r\n]*+"(?!")') + f"{QUOTED_FIELD}(?![^,])")
+
+
+def has_broken_quotes(record: Column) -> Column:
+    """Whether a field starts with a quote but is not enclosed in quotes."""
+    return record.rlike(_SKIPPED_FIELDS.format(f"{QUOTED_FIELD}(?![^,])") + '"')
+
+
+def exchange(text: Column, dialect: Column) -> Column:
+    """Swap a dialect's separator, quote and line end with the standard ones. Doing so twice restores the text."""
+    standard = F.lit(STANDARD_DIALECT)
+    exchanged = F.call_function("translate", text, F.concat(dialect, standard), F.concat(standard, dialect))
+    return F.when(dialect == standard, text).otherwise(exchanged)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

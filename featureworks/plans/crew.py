@@ -14,6 +14,7 @@ from featureworks.schema import RELATIONS, Relation
 from featureworks.session import cached
 from featureworks.sources import json_pairs
 from featureworks.sources.files import is_packed, read_loose_files, read_packed_files
+from featureworks.sources.json_pieces import object_end
 from featureworks.sources.storage import read_stored, write_table
 
 CrewFiles = Mapping[Relation, DataFrame]
@@ -24,7 +25,7 @@ def read_crew_files(spark: SparkSession, folder: str, relation: Relation, patter
     table = f"{relation.name}_files"
     if is_packed(spark, folder, table):
         return read_packed_files(spark, folder, table)
-    return read_loose_files(spark, folder, pattern or f"{relation.name}*.json")
+    return read_loose_files(spark, folder, pattern or f"{relation.name}*.json", object_end)
 
 
 def read_all_crew_files(spark: SparkSession, folder: str) -> CrewFiles:
@@ -33,7 +34,7 @@ def read_all_crew_files(spark: SparkSession, folder: str) -> CrewFiles:
 
 
 def parse_crew_files(files: DataFrame, relation: Relation) -> DataFrame:
-    """One row per file, accepted or rejected whole."""
+    """The files parsed, each accepted or rejected whole."""
     return json_pairs.parse_pair_files(files, ("movie", relation.role), relation.allows_nested_files)
 
 

@@ -9,7 +9,7 @@ from featureworks.operators.text import WEIGHTS_SCHEMA, TermWeights
 from featureworks.plans.crew import CrewFiles, crew_counts, parse_all_crew_files
 from featureworks.plans.reports import report_findings
 from featureworks.plans.title_text import TITLE
-from featureworks.plans.titles import accepted_rows, dataset_of_file, shard_rows, title_records
+from featureworks.plans.titles import dataset_of_file, load_raw_titles, title_records
 from featureworks.schema import COUNT_COLUMNS, CREW_COUNT_SCHEMA, RELATIONS
 from featureworks.session import cached
 from featureworks.sources import json_pairs
@@ -48,7 +48,7 @@ class _FedTable:
     def add(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         number = self.version() + 1
         stored = self._table.commit(rows, number)
-        self._applied.commit(files, number)
+        self._applied.commit(files.select("kind", "file_name").distinct(), number)
         return stored
 
 
@@ -86,7 +86,7 @@ class TitleWeightStore:
     """The title slots' document frequencies, kept in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark, self._folder = spark, folder
         self._weights = _FedTable(spark, f"{folder}/title_weights", WEIGHTS_SCHEMA, newest_by("slot"))
 
     def create(self, train_titles: DataFrame) -> None:
@@ -97,11 +97,15 @@ class TitleWeightStore:
         """The current weights."""
         return TermWeights.from_table(self._weights.read())
 
-    def refresh(self, files: DataFrame) -> DataFrame:
-        """Count in the training shards that were not applied before, and give each slot's old and new weight."""
+    def refresh(self, files: DataFrame, detect_dialects: bool = True) -> DataFrame:
+        """Count in the training shards that were not applied before, and give each slot's old and new weight.
+
+        Rejected records are left out, and reported under ``refreshes/<version>``.
+        """
         shards = self._weights.unseen(files.where(dataset_of_file() == "train"), "train")
+        reports = f"{self._folder}/refreshes/{self._weights.version() + 1}"
         old = self.read()
-        new = old + TermWeights.fit(accepted_rows(shard_rows(title_records(shards))), TITLE)
+        new = old + TermWeights.fit(load_raw_titles(title_records(shards, detect_dialects), reports), TITLE)
         stored = self._weights.add(new.to_table(self._spark), shards.withColumn("kind", F.lit("train")))
         before = old.to_table(self._spark).selectExpr("slot", "doc_freq AS old_doc_freq", "idf AS old_idf")
         return stored.join(before, "slot").select("slot", "n_documents", "old_doc_freq", "doc_freq", "old_idf", "idf")

@@ -29,12 +29,13 @@ def preprocess(
     skip_normalize: bool = False,
     skip_build: bool = False,
     strict: bool = False,
-    detect_dialects: bool = False,
+    detect_dialects: bool = True,
 ) -> None:
     """Normalise the crew files of ``raw``, then build the base tables from its title shards and the stored crews.
 
     Each step replaces its own tables in ``output`` and leaves the others alone, so a stopped run can be resumed by
     skipping what is done. With ``strict``, a rejected file, a rejected record or an invalid label fails the run.
+    Without ``detect_dialects``, every shard is read with commas and double quotes.
     """
     if not skip_normalize:
         files = read_all_crew_files(spark, raw)

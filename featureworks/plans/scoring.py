@@ -42,13 +42,18 @@ def score_hidden(model_path: str, base: DataFrame, output: str) -> DataFrame:
 
 
 def run_project(
-    spark: SparkSession, raw: str, output: str, settings: ForestSettings = ForestSettings(), strict: bool = False
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    settings: ForestSettings = ForestSettings(),
+    strict: bool = False,
+    detect_dialects: bool = True,
 ) -> DataFrame:
     """Preprocess ``raw``, train and save the combined forest from the stored tables, and score the hidden titles.
 
     Returns every title row with its prediction and its ``subset``: ``fit``, ``holdout`` or ``unlabelled``.
     """
-    preprocess(spark, raw, output, strict=strict)
+    preprocess(spark, raw, output, strict=strict, detect_dialects=detect_dialects)
     train = read_base_table(spark, output, "train")
     report_unlabelled(train, output, strict)
     data = TrainingSet.prepare(train, seed=settings.seed)

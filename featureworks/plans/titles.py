@@ -7,9 +7,10 @@ from featureworks.functions.casts import is_invalid_label, read_label, read_numb
 from featureworks.operators.reshape import lenient_cast
 from featureworks.plans.reports import report_findings
 from featureworks.schema import NUMBER_COLUMNS, TITLE_COLUMNS
+from featureworks.session import run_concurrently
 from featureworks.sources import csv_shards
-from featureworks.sources.csv_dialects import standardize
-from featureworks.sources.files import is_packed, read_packed_files
+from featureworks.sources.csv_pieces import line_end_of
+from featureworks.sources.files import is_packed, read_loose_files, read_packed_files
 from featureworks.sources.storage import materialize
 
 # The header names of a shard and the columns they fill. Only training shards have the label.
@@ -70,28 +71,32 @@ def dataset_of_file() -> Column:
     return F.when(name.endswith(".csv"), F.coalesce(*by_prefix))
 
 
-def title_records(files: DataFrame, detect_dialects: bool = False) -> DataFrame:
+def read_title_files(spark: SparkSession, folder: str, table: str = "title_files", pattern: str = SHARD_PATTERN) -> DataFrame:
+    """The CSV files of a raw folder: its packed ``table``, or else the loose files that match the pattern."""
+    if is_packed(spark, folder, table):
+        return read_packed_files(spark, folder, table)
+    return read_loose_files(spark, folder, pattern, line_end_of)
+
+
+def title_records(files: DataFrame, detect_dialects: bool = True) -> DataFrame:
     """The CSV records of the title shards among ``files``. Other files are ignored."""
-    shards = files.where(dataset_of_file().isNotNull())
-    return csv_shards.records_of_files(standardize(shards) if detect_dialects else shards, list(CSV_COLUMNS))
+    return csv_shards.records_of_files(files.where(dataset_of_file().isNotNull()), list(CSV_COLUMNS), detect_dialects)
 
 
-def read_title_records(spark: SparkSession, folder: str, detect_dialects: bool = False) -> DataFrame:
+def read_title_records(spark: SparkSession, folder: str, detect_dialects: bool = True) -> DataFrame:
     """The CSV records of the title shards in a raw folder, packed or loose."""
-    if is_packed(spark, folder, "title_files"):
-        return title_records(read_packed_files(spark, folder, "title_files"), detect_dialects)
-    return csv_shards.read_csv_shards(spark, folder, SHARD_PATTERN, list(CSV_COLUMNS), detect_dialects)
+    return title_records(read_title_files(spark, folder), detect_dialects)
 
 
 def shard_rows(records: DataFrame) -> DataFrame:
-    """One row of uncast text per data record, for ``accepted_rows`` and ``rejected_records``."""
+    """One row of uncast text per record, for ``accepted_rows``, ``rejected_records`` and ``unmatched_headers``."""
     rows = csv_shards.pick_columns(records, CSV_COLUMNS).withColumn("dataset", dataset_of_file())
     return rows.withColumn("label", F.when(F.col("dataset") == "train", F.col("label")))
 
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The records that fit their header, shaped like the rows of the exported title tables."""
-    return rows.where(F.isnull("rejected_record")).selectExpr("dataset", *TITLE_COLUMNS, "file_name AS source_file")
+    return rows.where("n_fields = n_columns").selectExpr("dataset", *TITLE_COLUMNS, "file_name AS source_file")
 
 
 def rejected_records(rows: DataFrame) -> DataFrame:
@@ -99,13 +104,23 @@ def rejected_records(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("rejected_record")).select("file_name", "n_columns", "n_fields", "rejected_record")
 
 
+def unmatched_headers(rows: DataFrame) -> DataFrame:
+    """The shards whose header has none of the expected columns, so that their records give only nulls."""
+    expected = F.lit([name.lower() for name in CSV_COLUMNS])
+    return rows.where(~F.arrays_overlap("header", expected)).select("file_name", "header")
+
+
 def load_raw_titles(records: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Parse the shards once and return their accepted rows, uncast.
 
-    Rejected records are reported with their file name. With ``strict`` they fail the run.
+    Rejected records and unmatched headers are reported with their file name. With ``strict`` they fail the run.
     """
     rows = materialize(shard_rows(records))
-    report_findings(rejected_records(rows), output, "rejected_records", strict)
+    run_concurrently(
+        records.sparkSession,
+        lambda: report_findings(rejected_records(rows), output, "rejected_records", strict),
+        lambda: report_findings(unmatched_headers(rows), output, "unmatched_headers", strict),
+    )
     return accepted_rows(rows)
 
 

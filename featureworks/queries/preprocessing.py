@@ -9,7 +9,6 @@ from featureworks.queries.inputs import ALL_BASE_ROWS_SQL, TRAIN_BASE_ROWS_SQL,
 from featureworks.schema import DIRECTING, PLACEHOLDER, WRITING
 from featureworks.session import scratch_folder
 from featureworks.sources.csv_dialects import describe_dialects
-from featureworks.sources.files import read_packed_files
 from featureworks.sources.json_pairs import unmatched_entries
 from featureworks.sources.tables import read_credits, read_raw_titles
 
@@ -42,17 +41,18 @@ def directing_key_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def load_title_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed title rows from CSV shards whose headers differ."""
     output = scratch_folder(spark, "titles")
-    return titles.clean_titles(titles.load_raw_titles(titles.read_title_records(spark, folder), output), output)
+    records = titles.read_title_records(spark, folder, detect_dialects=False)
+    return titles.clean_titles(titles.load_raw_titles(records, output), output)
 
 
 def title_file_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and header drift of every CSV shard, before the shards are merged."""
-    return titles.shard_shapes(titles.read_title_records(spark, folder))
+    return titles.shard_shapes(titles.read_title_records(spark, folder, detect_dialects=False))
 
 
 def detect_title_file_dialects(spark: SparkSession, folder: str) -> DataFrame:
     """The separator, quoting, line ends and column types of every CSV file."""
-    files = read_packed_files(spark, folder, "title_files")
+    files = titles.read_title_files(spark, folder, pattern="*.csv")
     return describe_dialects(files.where(F.col("file_name").endswith(".csv")), PLACEHOLDER)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from featureworks.plans.crew import read_all_crew_files
 from featureworks.plans.deliveries import CrewCountStore, TitleWeightStore
 from featureworks.plans.revisions import RevisedTitles, arrival_batches
+from featureworks.plans.titles import read_title_files
 from featureworks.queries.inputs import CREW_COUNT_COLUMNS_SQL, TRAIN_TITLES_SQL, TYPED_COLUMNS_SQL, train_titles
 from featureworks.session import scratch_folder
-from featureworks.sources.files import read_packed_files
 from featureworks.sources.tables import read_credits, read_table
 
 
@@ -45,4 +45,4 @@ def refresh_idf_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The stored title weights before and after counting in the delivered training shards."""
     weights = TitleWeightStore(spark, scratch_folder(spark, "title-weights"))
     weights.create(train_titles(spark, folder))
-    return weights.refresh(read_packed_files(spark, folder, "title_files"))
+    return weights.refresh(read_title_files(spark, folder))

@@ -34,6 +34,7 @@ INPUT_SCHEMAS = {
     "directing": "movie string, director string",
     "writing": "movie string, writer string",
     "title_files": FILE_SCHEMA,
+    "partner_title_files": FILE_SCHEMA,
     "directing_files": FILE_SCHEMA,
     "writing_files": FILE_SCHEMA,
     "title_revisions": (

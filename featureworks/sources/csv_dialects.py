@@ -1,24 +1,16 @@
-"""Detecting how a CSV file is written, from its whole text.
+"""Describing how CSV files are written and what their columns hold, from their whole texts."""
 
-Exchanging a file's separator, quote and line end with the standard ones turns it into standard CSV, and the same
-exchange restores each value afterwards. So one set of patterns serves every dialect.
-"""
-
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.casts import read_label, read_number
-from featureworks.functions.csv_text import QUOTED_FIELD, drop_byte_order_mark, field_value, split_fields, split_records
-from featureworks.functions.features import or_empty
-from featureworks.functions.once import bind, fenced
+from featureworks.functions.csv_text import QUOTED_FIELD, exchange, field_value, split_fields, split_records
+from featureworks.functions.once import fenced
+from featureworks.sources.csv_pieces import csv_pieces
 
-# The candidates, most usual first.
-SEPARATORS = (",", ";", "\t", "|")
-QUOTES = ('"', "'")
+# What shows in a standard text once its quoted fields are emptied.
+_SIGNS = {"any_quoted": r'(?<![^,\n])"', "any_bare": r'[^",\r\n]', "any_crlf": r"\r\n", "any_lf": r"(?<!\r)\n"}
 
-_STANDARD = ',"\n'
 _DATE = r"\d{4}-\d\d-\d\d"
 
 # Each column type with the kinds of value that fit it, narrowest type first. A bit is 0 or 1.
@@ -39,18 +31,19 @@ def describe_dialects(files: DataFrame, placeholder: str) -> DataFrame:
     empty or the placeholder; ``n_numbers`` shows when a few stray values are all that makes a column text.
     Records with a wrong field count are left out. An empty file gives one row with null columns.
     """
-    style = ["file_name", "dialect", "quoting", "line_end"]
-    cut = _with_dialect(files).withColumn("skeleton", F.regexp_replace("standard", QUOTED_FIELD, '""'))
-    cut = cut.select("*", fenced(records=split_records(F.col("standard")), quoting=_quoting(), line_end=_line_end()))
-    headed = cut.withColumn("n_columns", F.array_size(split_fields(F.get("records", 0))))
-    records = headed.select(*style, "n_columns", F.posexplode_outer("records").alias("record_no", "record"))
+    style = ["file_name", "dialect", *_SIGNS]
+    pieces = csv_pieces(files, detect_dialects=True).withColumn("skeleton", F.regexp_replace("text", QUOTED_FIELD, '""'))
+    signs = {sign: F.col("skeleton").rlike(pattern) for sign, pattern in _SIGNS.items()}
+    width = F.array_size(split_fields(F.col("first_record")))
+    cut = pieces.select("*", fenced(records=split_records(F.col("text")), n_columns=width, **signs))
+    records = cut.select(*style, "n_columns", "holds_header", F.posexplode_outer("records").alias("place", "record"))
     fields = records.select("*", fenced(fields=split_fields(F.col("record")))).where("array_size(fields) <=> n_columns")
-    cells = fields.select(*style, "record_no", F.posexplode_outer("fields").alias("column_index", "field"))
+    cells = fields.selectExpr(*style, "holds_header AND place = 0 AS in_header", "posexplode_outer(fields) AS (column_index, field)")
 
-    value, in_header = F.col("value"), F.col("record_no") == 0
+    value, in_header = F.col("value"), F.col("in_header")
     kind = F.when(value.isNull() | (value == placeholder), "missing").otherwise(_kind_of(value))
     kinds = (
-        cells.withColumn("value", _original_value(F.col("field")))
+        cells.withColumn("value", exchange(field_value(F.col("field")), F.col("dialect")))
         .groupBy(*style, "column_index", F.when(in_header, value).alias("name"), F.when(~in_header, kind).alias("kind"))
         .count()
     )
@@ -62,7 +55,9 @@ def describe_dialects(files: DataFrame, placeholder: str) -> DataFrame:
     n_fitting = {name: cells_where(F.col("kind").isin(*fits)) for name, fits in _COLUMN_TYPES.items()}
     narrowest = F.coalesce(*(F.when(n == n_values, name) for name, n in n_fitting.items()), F.lit("string"))
     return (
-        kinds.withColumns({"separator": F.substring("dialect", 1, 1), "quote": F.substring("dialect", 2, 1)})
+        kinds.withColumns({sign: F.max(sign).over(Window.partitionBy("file_name")) for sign in _SIGNS})
+        .withColumns({"separator": F.substring("dialect", 1, 1), "quote": F.substring("dialect", 2, 1)})
+        .withColumns({"quoting": _quoting(), "line_end": _line_end()})
         .groupBy("file_name", "separator", "quote", "quoting", "line_end", "column_index")
         .agg(
             F.max("name").alias("column_name"),
@@ -74,66 +69,6 @@ def describe_dialects(files: DataFrame, placeholder: str) -> DataFrame:
     )
 
 
-def standardize(files: DataFrame) -> DataFrame:
-    """Rewrite files of any detected dialect as standard CSV with the same values. Standard files stay as they are."""
-
-    def quoted(field: Column) -> Column:
-        return F.concat(F.lit('"'), F.replace(or_empty(_original_value(field)), F.lit('"'), F.lit('""')), F.lit('"'))
-
-    records = F.transform(
-        split_records(F.col("standard")), lambda record: F.array_join(F.transform(split_fields(record), quoted), ",")
-    )
-    body = F.when(F.col("dialect") == _STANDARD, F.col("standard")).otherwise(F.array_join(records, "\n"))
-    return _with_dialect(files).select("file_name", fenced(body=body))
-
-
-def _with_dialect(files: DataFrame) -> DataFrame:
-    """Give each file its ``dialect`` (separator, quote and line end) and its text in ``standard`` characters."""
-    body = F.col("body")
-    newline = F.when(body.rlike(r"^[^\r\n]*+\r(?!\n)"), "\r").otherwise("\n")
-    opened = files.withColumn("body", drop_byte_order_mark(body)).withColumns(
-        {"first_line": F.regexp_extract(body, r"[^\r\n]++", 0), "newline": newline}
-    )
-
-    def plausible(separator: str, quote: str) -> Column:
-        opens_a_field = body.startswith(quote) | body.contains(separator + quote) | body.contains("\n" + quote)
-        seen = F.col("first_line").contains(separator) & (F.lit(True) if quote == QUOTES[0] else opens_a_field)
-        return F.when(seen, F.concat(F.lit(separator + quote), "newline"))
-
-    def best(candidates: Column) -> Column:
-        contested = F.when(F.array_size(candidates) > 1, F.array_max(F.transform(candidates, _fitness))["dialect"])
-        return F.coalesce(contested, F.get(candidates, 0), F.concat(F.lit(SEPARATORS[0] + QUOTES[0]), "newline"))
-
-    candidates = F.array_compact(F.array(*(plausible(*pair) for pair in product(SEPARATORS, QUOTES))))
-    chosen = opened.select("file_name", "body", fenced(dialect=bind(candidates, best)))
-    return chosen.select("file_name", "dialect", fenced(standard=_exchange(body, F.col("dialect"))))
-
-
-def _fitness(dialect: Column, rank: Column) -> Column:
-    """Orders dialects by how many records fit the header, then by a quoted and a wide header, then by rank."""
-    records = split_records(_exchange(F.col("body"), dialect))
-    return bind(
-        F.transform(records, lambda record: F.array_size(split_fields(record))),
-        lambda widths: F.struct(
-            F.array_size(F.filter(widths, lambda width: width == widths[0])) / F.array_size(widths),
-            F.col("first_line").startswith(F.substring(dialect, 2, 1)),
-            widths[0],
-            -rank,
-            dialect.alias("dialect"),
-        ),
-    )
-
-
-def _exchange(text: Column, dialect: Column) -> Column:
-    standard = F.lit(_STANDARD)
-    exchanged = F.call_function("translate", text, F.concat(dialect, standard), F.concat(standard, dialect))
-    return F.when(dialect == standard, text).otherwise(exchanged)
-
-
-def _original_value(field: Column) -> Column:
-    return _exchange(field_value(field), F.col("dialect"))
-
-
 def _kind_of(value: Column) -> Column:
     whole = F.when(read_label(value).isNotNull(), "bit").otherwise("integer")
     number = F.when(value.rlike(r"^\s*[+-]?\d{1,18}\s*\z"), whole).otherwise("number")
@@ -147,13 +82,11 @@ def _kind_of(value: Column) -> Column:
 
 
 def _quoting() -> Column:
-    """How many of the fields that are not empty stand in quotes, from a text whose quoted fields were emptied."""
-    any_quoted, any_bare = F.col("skeleton").rlike(r'(?<![^,\n])"'), F.col("skeleton").rlike(r'[^",\r\n]')
-    return F.when(~any_quoted, "none").when(any_bare, "some").otherwise("all")
+    """How many of the fields that are not empty stand in quotes."""
+    return F.when(~F.col("any_quoted"), "none").when(F.col("any_bare"), "some").otherwise("all")
 
 
 def _line_end() -> Column:
-    """How the records end, from a text whose quoted fields were emptied."""
-    crlf, lf = F.col("skeleton").contains("\r\n"), F.col("skeleton").rlike(r"(?<!\r)\n")
+    crlf, lf = F.col("any_crlf"), F.col("any_lf")
     named = F.when(F.col("dialect").endswith("\r"), "CR").when(crlf & lf, "mixed")
     return named.when(crlf, "CRLF").when(lf, "LF").otherwise("none")

@@ -1,97 +1,51 @@
 """CSV shards whose columns are matched by each file's own header.
 
 Spark's CSV reader binds columns by position, so it silently swaps those of a reordered shard, and it cannot split
-a file whose quoted fields span lines. Here shards first become *records*: rows of ``file_name``, ``header`` (the
-lower-case names), ``positions`` (where the wanted columns lie, from 1; 0 if absent) and ``record`` (the text).
-A file without data records still gives one row, with a null ``record``.
+a file whose quoted fields span lines. Here shards first become *records*: rows of ``file_name``, ``dialect``,
+``header`` (the lower-case names), ``positions`` (where the wanted columns lie, from 1; 0 if absent) and ``record`` (the
+text, in standard characters). Each file also gives exactly one row with a null ``record``, which stands for its header.
 """
 
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.errors import DataError
-from featureworks.functions.csv_text import drop_byte_order_mark, field_value, split_fields, split_records
+from featureworks.functions.csv_text import exchange, field_value, split_fields, split_records
 from featureworks.functions.features import or_empty
-from featureworks.functions.once import fenced
-from featureworks.operators.ordering import running_totals
-from featureworks.sources.csv_dialects import standardize
-from featureworks.sources.files import read_lines, read_loose_files
-from featureworks.sources.storage import materialize
+from featureworks.sources.csv_pieces import csv_pieces
 
-SPLIT_ABOVE_BYTES = 64 * 2**20
-MAX_RECORD_BYTES = 256 * 2**20
 
-
-def read_csv_shards(
-    spark: SparkSession,
-    folder: str,
-    pattern: str,
-    names: Sequence[str],
-    detect_dialects: bool = False,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
-    """The records of the files in a folder that match a glob pattern.
-
-    Small files are read whole, in any dialect if ``detect_dialects`` is set. Large files are split over many tasks,
-    and must be standard CSV.
-    """
-    files = read_loose_files(spark, folder, pattern, split_above_bytes)
-    records = records_of_files(standardize(files) if detect_dialects else files, names)
-    lines = read_lines(spark, folder, pattern, split_above_bytes)
-    return records if lines.isEmpty() else records.union(records_of_lines(lines, names))
-
-
-def records_of_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records of files that each fit in a row. Nothing is shuffled."""
-    cut = files.select("file_name", fenced(records=split_records(drop_byte_order_mark(F.col("body")))))
-    headed = _with_header(cut, F.get("records", 0), names)
-    data = F.slice("records", 2, F.array_size("records"))
-    return headed.select("file_name", "header", "positions", F.explode_outer(data).alias("record"))
-
-
-def records_of_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records of files of any size, from their lines as ``files.read_lines`` gives them.
-
-    A line with an odd number of quotes opens or closes a record that spans lines, so the count of such lines
-    before a line tells which record it belongs to. This needs well-formed quoting: no lone quote inside a field.
-    """
-    flagged = lines.withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
-    counted = running_totals(flagged, ["file_name"], "block", ["position"], ["odd"])
-    span = F.when((F.col("odd") == 1) | (F.col("odd_before") % 2 == 1), F.expr("odd_before DIV 2")).alias("span")
-    placed = materialize(counted.select("file_name", F.struct("block", "position").alias("place"), "line", "odd", span))
-    whole, joined = placed.where(F.isnull("span")), _join_spans(placed.where(F.isnotnull("span")))
-    text = F.regexp_replace(drop_byte_order_mark(F.col("line")), r"\r\z", "").alias("record")
-    records = whole.select("file_name", "place", text).union(joined.select("file_name", "place", text))
-    records = records.where(F.col("record") != "")
-    firsts = records.groupBy("file_name").agg(F.min(F.struct("place", "record")).alias("first"))
-    headers = _with_header(firsts, F.col("first.record"), names)
-    # Handing each block its own copy of the header keeps the records of one huge file apart in the join.
-    block_headers = placed.select("file_name", "place.block").distinct().join(headers, "file_name")
-    headed = records.withColumn("block", F.col("place.block")).join(block_headers, ["file_name", "block"])
-    data = F.when(F.col("place") != F.col("first.place"), F.col("record"))
-    return headed.select("file_name", "header", "positions", data.alias("record"))
+def records_of_files(files: DataFrame, names: Sequence[str], detect_dialects: bool = False) -> DataFrame:
+    """The records of delivered files. Those that come whole are not shuffled."""
+    pieces = _with_header(csv_pieces(files, detect_dialects), names)
+    columns = ("file_name", "dialect", "header", "positions")
+    cut = pieces.select(*columns, "holds_header", F.posexplode_outer(split_records(F.col("text"))).alias("place", "record"))
+    data = "if(holds_header AND place = 0, NULL, record) AS record"
+    return cut.where("holds_header OR record IS NOT NULL").selectExpr(*columns, data)
 
 
 def pick_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per data record, with the wanted header names turned into text columns.
+    """Turn the wanted header names of each record into text columns.
 
     ``columns`` maps the names that the records were read with, in the same order, to output columns. A record whose
     ``n_fields`` differs from its header's ``n_columns`` keeps its text in ``rejected_record``, which is otherwise null.
+    Only the row that stands for a file's header keeps the ``header``.
     """
-    cut = records.where(F.col("record").isNotNull()).select(
-        "*", F.array_size("header").alias("n_columns"), split_fields(F.col("record")).alias("fields")
-    )
+    cut = records.select("*", F.array_size("header").alias("n_columns"), split_fields(F.col("record")).alias("fields"))
     picked = cut.selectExpr(
         "file_name",
+        "dialect",
+        "if(record IS NULL, header, NULL) AS header",
         "n_columns",
         "array_size(fields) AS n_fields",
         "if(array_size(fields) != n_columns, record, NULL) AS rejected_record",
         *(f"get(fields, positions[{index}] - 1) AS `{column}`" for index, column in enumerate(columns.values())),
     )
-    return picked.withColumns({column: field_value(F.col(column)) for column in columns.values()})
+    values = {column: _value(F.col(column)) for column in columns.values()}
+    rejected = exchange(F.col("rejected_record"), F.col("dialect"))
+    return picked.withColumns({**values, "rejected_record": rejected}).drop("dialect")
 
 
 def count_records(records: DataFrame) -> DataFrame:
@@ -104,20 +58,13 @@ def count_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _join_spans(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several, unless a lone quote has made one of the rest of its file."""
-    spans = lines.groupBy("file_name", "span")
-    sizes = spans.agg(F.sum("odd").alias("ends"), F.sum(F.octet_length("line") + 1).alias("size"))
-    broken = sizes.where((F.col("ends") != 2) | (F.col("size") > MAX_RECORD_BYTES)).first()
-    if broken is not None:
-        raise DataError(f"Cannot split {broken.file_name}: a quote is not closed within {MAX_RECORD_BYTES} bytes.")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    return spans.agg(F.min("place").alias("place"), F.array_join(in_order, "\n").alias("line"))
+def _value(field: Column) -> Column:
+    return exchange(field_value(field), F.col("dialect"))
 
 
-def _with_header(files: DataFrame, first_record: Column, names: Sequence[str]) -> DataFrame:
-    folded = F.translate(first_record, string.ascii_uppercase, string.ascii_lowercase)
-    header = F.coalesce(F.transform(split_fields(folded), lambda field: or_empty(field_value(field))), F.array())
+def _with_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    folded = F.translate("first_record", string.ascii_uppercase, string.ascii_lowercase)
+    header = F.coalesce(F.transform(split_fields(folded), lambda field: or_empty(_value(field))), F.array())
     wanted = F.lit([name.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)) for name in names])
     positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
     return files.withColumn("header", header).withColumn("positions", positions)

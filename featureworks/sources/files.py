@@ -2,14 +2,34 @@
 
 A delivery is either a folder of loose files or a Parquet table that packs one file into each row. Packing suits
 object stores, where millions of small files are slow to list and open.
+
+A large loose file is read by many tasks, and so comes as several rows whose bodies add up to its text. The rows then
+have a further column ``chunk``, which numbers these from 0 and is null for the files that come whole.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import re
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureworks.errors import MissingInputError
-from featureworks.sources.storage import exists, small_table
-from featureworks.sources.tables import BYTES_PER_BATCH, read_table
+from featureworks.operators.reshape import union_by_name
+from featureworks.session import map_concurrently
+from featureworks.sources.storage import exists, listed_files, materialize, read_head
+from featureworks.sources.tables import ANY_AGE, read_table
+
+# Given a file's path, the character after which its text may be cut into chunks.
+CutRule = Callable[[SparkSession, str], str]
+
+SPLIT_SETTING = "spark.featureworks.splitAboveBytes"
+SPLIT_ABOVE_BYTES = 64 * 2**20
+FILES_PER_BATCH = 10_000
+
+_CHUNK_BYTES = 2 * 2**20
+_FILES_OPENED_AT_ONCE = 16
 
 
 def is_packed(spark: SparkSession, folder: str, table: str) -> bool:
@@ -28,41 +48,102 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
 
 
-def read_loose_files(spark: SparkSession, folder: str, pattern: str, max_bytes: int | None = None) -> DataFrame:
-    """The files of a folder whose name matches a glob pattern; with ``max_bytes``, only those up to that size."""
+def read_loose_files(spark: SparkSession, folder: str, pattern: str, cut_after: CutRule) -> DataFrame:
+    """The files of a folder whose name matches a glob pattern.
+
+    Those above ``SPLIT_ABOVE_BYTES``, or above the session's ``SPLIT_SETTING``, come in chunks.
+    """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    paths = scan.inputFiles()
-    if not paths:
+    if listed_files(scan).isEmpty():
         raise MissingInputError(f"No file in {folder} matches {pattern}.")
-    found = scan.select(_file_name(), F.col("content").cast("string").alias("body"), "length")
-    # A scan lists empty files but gives no row for them, and they must be reported like any other.
-    listed = small_table(spark, zip(paths), "path string").select(_file_name("path"), F.lit("").alias("body"))
-    empty = listed.join(found.select("file_name"), "file_name", "left_anti")
-    wanted = found if max_bytes is None else found.where(F.col("length") <= max_bytes)
-    return wanted.drop("length").unionByName(empty)
+    return _files_of_scan(scan, cut_after)
+
 
+def whole_and_chunked(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The files that come whole, and the chunks of the others if there may be any."""
+    if "chunk" not in files.columns:
+        return files, None
+    return files.where(F.isnull("chunk")).drop("chunk"), files.where(F.isnotnull("chunk"))
 
-def read_lines(spark: SparkSession, folder: str, pattern: str, above_bytes: int) -> DataFrame:
-    """The lines of the matching files above a size, read by many tasks at once.
 
-    ``block`` is the offset of the byte range that a line starts in, and ``position`` orders the lines of a block.
+def joined_in_order(text: str, *order: str) -> Column:
+    """An aggregate: a group's texts, one after the other."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")
+
+
+def stream_loose_files(
+    spark: SparkSession, folder: str, pattern: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Follow a folder: every matching file, however old, is announced once. Files must be moved in whole."""
+    reader = spark.readStream.format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
+    return reader.load(folder, **options).select("path")
+
+
+def files_of_batch(batch: DataFrame, checkpoint: str, number: int, cut_after: CutRule) -> DataFrame:
+    """The files of a micro-batch, from a stream of packed files or from ``stream_loose_files``.
+
+    An empty file gives a stream no row, so loose files are looked up in the log that the stream keeps of its input.
+    The batch size bounds their number.
     """
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
-    return scan.where(F.col("_metadata.file_size") > above_bytes).select(
+    if "body" in batch.columns:
+        return spread_files(batch)
+    spark = batch.sparkSession
+    offset = json.loads(read_head(spark, f"{checkpoint}/offsets/{number}", 2**20).splitlines()[-1])["logOffset"]
+    log = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0/{offset}{{,.compact}}")
+    paths = [_literal(unquote(entry.path)) for entry in log.where(F.col("batchId") == offset).collect()]
+    return _files_of_scan(spark.read.format("binaryFile").load(paths), cut_after)
+
+
+def _files_of_scan(scan: DataFrame, cut_after: CutRule) -> DataFrame:
+    spark = scan.sparkSession
+    is_large = F.col("length") > int(spark.conf.get(SPLIT_SETTING, str(SPLIT_ABOVE_BYTES)))
+    whole = scan.where(~is_large).select(_file_name(), F.col("content").cast("string").alias("body"))
+    # A scan lists empty files but gives no row for them, and they must be reported like any other.
+    listed = listed_files(scan).select(_file_name("uri"), F.lit("").alias("body"))
+    empty = listed.join(scan.select(_file_name()), "file_name", "left_anti")
+
+    # The threshold bounds this list: 16,384 paths per terabyte by default.
+    large = [path for (path,) in scan.where(is_large).select("path").collect()]
+    cuts = map_concurrently(spark, lambda path: cut_after(spark, path), large, _FILES_OPENED_AT_ONCE)
+    paths_by_cut = {cut: [path for path, own in zip(large, cuts) if own == cut] for cut in set(cuts)}
+    return union_by_name([whole, empty, *(_read_chunks(spark, paths, cut) for cut, paths in paths_by_cut.items())])
+
+
+def _read_chunks(spark: SparkSession, paths: Sequence[str], cut_after: str) -> DataFrame:
+    """Read byte ranges of the files side by side, and gather the segments of each range into chunks."""
+    segments = spark.read.text(list(map(_literal, paths)), lineSep=cut_after).select(
         _file_name(),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        F.concat("value", F.lit(cut_after)).alias("segment"),
+    )
+    block = ["file_name", "file_size", "block"]
+    filled = F.sum(F.octet_length("segment")).over(Window.partitionBy(*block).orderBy("position"))
+    parts = segments.withColumn("part", F.floor(filled / _CHUNK_BYTES)).groupBy(*block, "part")
+    chunks = parts.agg(joined_in_order("segment", "position").alias("body"))
+    chunks = materialize(chunks.withColumn("bytes", F.octet_length("body")))
+
+    # The reader does not tell whether the last segment had its closing character, but the file's size does. It also
+    # drops a byte order mark, which has three bytes.
+    file = Window.partitionBy("file_name")
+    surplus, chunk = F.sum("bytes").over(file) - F.col("file_size"), F.row_number().over(file.orderBy("block", "part"))
+    places = chunks.select(
+        *block,
+        "part",
+        (chunk - 1).alias("chunk"),
+        F.when((chunk == 1) & (surplus < 0), "﻿").otherwise("").alias("mark"),
+        ((chunk == F.count("*").over(file)) & surplus.isin(1, -2)).cast("int").alias("added"),
     )
+    body = "concat(mark, left(body, length(body) - added)) AS body"
+    return chunks.join(places, [*block, "part"]).selectExpr("file_name", body, "chunk")
 
 
-def stream_loose_files(
-    spark: SparkSession, folder: str, pattern: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """Follow a folder: every matching file that has content is read once. Files must be moved in whole."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern)
-    return files.select(_file_name(), F.col("value").alias("body"))
+def _literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _file_name(uri: str = "_metadata.file_path") -> Column:

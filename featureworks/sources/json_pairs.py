@@ -5,8 +5,9 @@ column_maps    ``{"a": {"0": "x"}, "b": {"0": "y"}}``, paired by key; a gap give
 column_arrays  ``{"a": ["x"], "b": ["y"]}``, paired by position
 nested         ``[{"a": {"0": "x"}, "b": "{0: 'y'}"}]``: one record of two dictionaries with equal keys
 
-Extra fields are ignored and a repeated key keeps its last value. Any other file is rejected whole. Files are parsed
-where they lie, without a shuffle, so the work spreads over files and each file must fit in a task.
+Extra fields are ignored and a repeated key keeps its last value. Any other file is rejected whole. Files that come
+whole are parsed where they lie, without a shuffle. A large file of records is parsed in pieces by many tasks; in the
+other layouts, a file must fit in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from featureworks.functions.dictionaries import decode_dictionary, entries_only_in, pair_by_key
 from featureworks.functions.json_text import MARK, is_json, mark_strings, parse_marked, unmark, were_strings_or_null
 from featureworks.functions.once import fenced
+from featureworks.operators.joins import hot_keys, lookup_join
+from featureworks.sources.files import whole_and_chunked
+from featureworks.sources.json_pieces import json_pieces
+from featureworks.sources.storage import materialize
 
 LAYOUTS = ("records", "column_maps", "column_arrays", "nested")
 EXCERPT_LENGTH = 200
@@ -24,36 +29,14 @@ _PAIR = "struct<left:string,right:string>"
 
 
 def parse_pair_files(files: DataFrame, fields: tuple[str, str], allow_nested: bool) -> DataFrame:
-    """One row per file, for ``pair_rows``, ``audit_files`` and ``rejected_files``.
+    """One row per file, or per piece of a large accepted one, for ``pair_rows``, ``audit_files`` and ``rejected_files``.
 
     ``outcome`` is the layout or, for a rejected file, the first reason that applies: ``bad_json``,
     ``bad_dictionary``, ``key_mismatch``, ``length_mismatch`` or ``unknown_layout``.
     """
-    nested, left_map, right_map = F.col("nested"), F.col("left_map"), F.col("right_map")
-    both_maps = left_map.isNotNull() & right_map.isNotNull()
-    layout = (
-        F.when(nested, "nested")
-        .when(both_maps, "column_maps")
-        .when(F.col("left_list").isNotNull() & F.col("right_list").isNotNull(), "column_arrays")
-        .when(_are_records(fields), "records")
-    )
-    by_position = F.arrays_zip(F.col("left_list").alias("left"), F.col("right_list").alias("right"))
-    pairs = F.when(both_maps, pair_by_key(left_map, right_map)).otherwise(F.coalesce("records", by_position))
-    paired = _decode(files, fields, allow_nested).withColumns({"layout": layout, "pairs": pairs})
-
-    plain_ids = were_strings_or_null(F.col("pairs.left")) & were_strings_or_null(F.col("pairs.right"))
-    outcome = (
-        F.when(nested & ~both_maps, "bad_dictionary")
-        .when(nested & (F.array_size("pairs") > F.least(F.size(left_map), F.size(right_map))), "key_mismatch")
-        .when(F.array_size("left_list") != F.array_size("right_list"), "length_mismatch")
-        .when(F.col("layout").isNotNull() & plain_ids, F.col("layout"))
-        .when(is_json(F.col("text")), "unknown_layout")
-        .otherwise("bad_json")
-    )
-    return paired.withColumn("outcome", outcome).select(
-        "file_name",
-        fenced(outcome=F.col("outcome"), pairs=F.when(is_accepted(), F.col("pairs")), excerpts=_undecodable_excerpts()),
-    )
+    whole, pieces = _whole_and_pieces(files)
+    parsed = _parse_whole(whole, fields, allow_nested)
+    return parsed if pieces is None else parsed.union(_parse_pieces(pieces, fields))
 
 
 def is_accepted() -> Column:
@@ -70,12 +53,8 @@ def pair_rows(parsed: DataFrame, columns: tuple[str, str]) -> DataFrame:
 def audit_files(parsed: DataFrame) -> DataFrame:
     """One row per file: its outcome, its pairs, those of them that lack an id, and excerpts of undecodable values."""
     incomplete = F.filter("pairs", lambda pair: pair["left"].isNull() | pair["right"].isNull())
-    return parsed.select(
-        *_file_columns(parsed),
-        "outcome",
-        F.array_size("pairs").cast("bigint").alias("n_edges"),
-        F.array_size(incomplete).cast("bigint").alias("n_incomplete"),
-        "excerpts",
+    return parsed.groupBy(*_file_columns(parsed), "outcome", "excerpts").agg(
+        F.sum(F.array_size("pairs")).alias("n_edges"), F.sum(F.array_size(incomplete)).alias("n_incomplete")
     )
 
 
@@ -86,7 +65,7 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def unmatched_entries(files: DataFrame, fields: tuple[str, str]) -> DataFrame:
     """One row per nested file and key that only one of its two dictionaries has."""
-    decoded = _decode(files, fields, allow_nested=True)
+    decoded = _decode(_whole_and_pieces(files)[0], fields, allow_nested=True)
     differ = F.col("nested") & (F.map_keys("left_map") != F.map_keys("right_map"))
     sides = (
         F.struct(F.lit(field).alias("found_in"), entries_only_in(F.col(own), F.col(other)).alias("entries"))
@@ -98,6 +77,66 @@ def unmatched_entries(files: DataFrame, fields: tuple[str, str]) -> DataFrame:
     )
 
 
+def _whole_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    whole, chunks = whole_and_chunked(files)
+    if chunks is None:
+        return whole, None
+    pieces = json_pieces(chunks)
+    return whole.union(pieces.where("n_pieces = 1").select(*whole.columns)), pieces.where("n_pieces > 1")
+
+
+def _parse_pieces(pieces: DataFrame, fields: tuple[str, str]) -> DataFrame:
+    """An array of several elements can only be records. Each piece checks its own, and the file's checks add up."""
+    checks = {
+        "is_sound": _all_objects() & _has_plain_ids("records"),
+        "is_json": F.isnotnull("records") | is_json(F.col("text")),
+        **{f"has_{side}": _occurs(side, field) for side, field in zip(_SIDES, fields)},
+    }
+    start = F.substring("body", 1, EXCERPT_LENGTH)
+    decoded = _decode(pieces, fields, allow_nested=False)
+    checked = materialize(decoded.select("file_name", "piece", fenced(records=F.col("records"), start=start, **checks)))
+    outcome = (
+        F.when(F.every("is_sound") & F.some("has_left") & F.some("has_right"), "records")
+        .when(F.every("is_json"), "unknown_layout")
+        .otherwise("bad_json")
+    )
+    outcomes = checked.groupBy("file_name").agg(outcome.alias("outcome"))
+    judged = lookup_join(checked, outcomes, ["file_name"], hot=hot_keys(checked, ["file_name"]))
+    return judged.where(is_accepted() | (F.col("piece") == 0)).select(
+        "file_name",
+        "outcome",
+        F.when(is_accepted(), F.col("records")).alias("pairs"),
+        F.expr("if(outcome = 'bad_json', array(start), array()) AS excerpts"),
+    )
+
+
+def _parse_whole(files: DataFrame, fields: tuple[str, str], allow_nested: bool) -> DataFrame:
+    nested, left_map, right_map = F.col("nested"), F.col("left_map"), F.col("right_map")
+    both_maps = left_map.isNotNull() & right_map.isNotNull()
+    layout = (
+        F.when(nested, "nested")
+        .when(both_maps, "column_maps")
+        .when(F.col("left_list").isNotNull() & F.col("right_list").isNotNull(), "column_arrays")
+        .when(_all_objects() & _occurs("left", fields[0]) & _occurs("right", fields[1]), "records")
+    )
+    by_position = F.arrays_zip(F.col("left_list").alias("left"), F.col("right_list").alias("right"))
+    pairs = F.when(both_maps, pair_by_key(left_map, right_map)).otherwise(F.coalesce("records", by_position))
+    paired = _decode(files, fields, allow_nested).withColumns({"layout": layout, "pairs": pairs})
+
+    outcome = (
+        F.when(nested & ~both_maps, "bad_dictionary")
+        .when(nested & (F.array_size("pairs") > F.least(F.size(left_map), F.size(right_map))), "key_mismatch")
+        .when(F.array_size("left_list") != F.array_size("right_list"), "length_mismatch")
+        .when(F.col("layout").isNotNull() & _has_plain_ids("pairs"), F.col("layout"))
+        .when(is_json(F.col("text")), "unknown_layout")
+        .otherwise("bad_json")
+    )
+    return paired.withColumn("outcome", outcome).select(
+        "file_name",
+        fenced(outcome=F.col("outcome"), pairs=F.when(is_accepted(), F.col("pairs")), excerpts=_undecodable_excerpts()),
+    )
+
+
 def _file_columns(parsed: DataFrame) -> list[str]:
     """``file_name``, and whatever else the caller added to tell files apart."""
     return [column for column in parsed.columns if column not in ("outcome", "pairs", "excerpts")]
@@ -127,16 +166,19 @@ def _decode(files: DataFrame, fields: tuple[str, str], allow_nested: bool) -> Da
     return sided.withColumns(decoded)
 
 
-def _are_records(fields: tuple[str, str]) -> Column:
-    """Whether the file is an array of objects in which each field occurs, if only with null."""
+def _all_objects() -> Column:
+    return F.forall("records", F.isnotnull).eqNullSafe(True)
+
+
+def _occurs(side: str, field: str) -> Column:
+    """Whether some record has the field, if only with null."""
+    has_value = F.exists(F.col("records")[side], F.isnotnull)
+    objects = parse_marked(F.col("text"), "array<map<string,string>>")
+    return has_value | F.exists(objects, lambda members: F.map_contains_key(members, MARK + field))
 
-    def occurs(side: str, field: str) -> Column:
-        has_value = F.exists(F.col("records")[side], F.isnotnull)
-        objects = parse_marked(F.col("text"), "array<map<string,string>>")
-        return has_value | F.exists(objects, lambda members: F.map_contains_key(members, MARK + field))
 
-    all_objects = F.forall("records", F.isnotnull).eqNullSafe(True)
-    return all_objects & occurs("left", fields[0]) & occurs("right", fields[1])
+def _has_plain_ids(pairs: str) -> Column:
+    return were_strings_or_null(F.col(f"{pairs}.left")) & were_strings_or_null(F.col(f"{pairs}.right"))
 
 
 def _undecodable_excerpts() -> Column:

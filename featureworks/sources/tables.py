@@ -11,6 +11,8 @@ TableReader = Callable[[SparkSession, str, str], DataFrame]
 
 # The most input that one micro-batch takes, so that a backlog is worked off in steps that can be resumed.
 BYTES_PER_BATCH = 64 * 2**30
+# By default Spark skips files that are a week older than the newest one, which would lose backfills without a word.
+ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,9 +22,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Follow an input table as a stream: every Parquet file of it, present or yet to come, is read once."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE)
     # The braces make the path a pattern, which a stream accepts for a single file as well as for a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def read_raw_titles(spark: SparkSession, folder: str, datasets: Sequence[str] = DATASETS) -> DataFrame:

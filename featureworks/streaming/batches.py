@@ -46,7 +46,12 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store_once)
     with _STARTING, _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint_of(table)).start()
+
+
+def checkpoint_of(table: CommitTable) -> str:
+    """Where the stream that feeds a table logs its progress."""
+    return f"{table.path}/_checkpoint"
 
 
 def quarantine(table: CommitTable, findings: DataFrame, number: int) -> None:

@@ -1,4 +1,4 @@
-"""Ingesting title shards and crew files as they arrive. The streams have the columns ``file_name`` and ``body``."""
+"""Ingesting title shards and crew files as they arrive. The streams are of packed or of loose files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +9,17 @@ from featureworks.schema import TITLE_SCHEMA, Relation
 from featureworks.session import cached
 from featureworks.sources import json_pairs
 from featureworks.sources.commits import CommitTable
-from featureworks.sources.files import spread_files
+from featureworks.sources.csv_pieces import line_end_of
+from featureworks.sources.files import files_of_batch
+from featureworks.sources.json_pieces import object_end
 from featureworks.streaming import batches
 
 
 class TitleIngest:
     """Appends the typed rows of CSV shards to ``rows``, a table divided by dataset, and reports faulty records."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, detect_dialects: bool = True):
+        self._detect_dialects = detect_dialects
         self.rows = CommitTable(
             spark,
             f"{output}/ingested_titles",
@@ -28,6 +31,9 @@ class TitleIngest:
             f"{output}/quarantine/rejected_records",
             "file_name string, n_columns int, n_fields int, rejected_record string",
         )
+        self.unmatched_headers = CommitTable(
+            spark, f"{output}/quarantine/unmatched_headers", "file_name string, header array<string>"
+        )
         self.invalid_labels = CommitTable(
             spark, f"{output}/quarantine/invalid_labels", "source_file string, tconst string, label string"
         )
@@ -36,10 +42,12 @@ class TitleIngest:
         """Start the stream, or resume it where it stopped."""
         return batches.start(files, self.rows, every, self._store)
 
-    def _store(self, files: DataFrame, number: int) -> None:
-        with cached(titles.shard_rows(titles.title_records(spread_files(files)))) as parsed:
+    def _store(self, batch: DataFrame, number: int) -> None:
+        files = files_of_batch(batch, batches.checkpoint_of(self.rows), number, line_end_of)
+        with cached(titles.shard_rows(titles.title_records(files, self._detect_dialects))) as parsed:
             accepted = titles.accepted_rows(parsed)
             batches.quarantine(self.rejected_records, titles.rejected_records(parsed), number)
+            batches.quarantine(self.unmatched_headers, titles.unmatched_headers(parsed), number)
             batches.quarantine(self.invalid_labels, titles.invalid_labels(accepted), number)
             self.rows.commit(titles.cast_titles(accepted).withColumnRenamed("source_file", "file_name"), number)
 
@@ -62,7 +70,8 @@ class CrewIngest:
         """Start the stream, or resume it where it stopped."""
         return batches.start(files, self.pairs, every, self._store)
 
-    def _store(self, files: DataFrame, number: int) -> None:
-        with cached(parse_crew_files(spread_files(files), self.relation)) as parsed:
+    def _store(self, batch: DataFrame, number: int) -> None:
+        files = files_of_batch(batch, batches.checkpoint_of(self.pairs), number, object_end)
+        with cached(parse_crew_files(files, self.relation)) as parsed:
             batches.quarantine(self.rejected_files, json_pairs.rejected_files(parsed), number)
             self.pairs.commit(json_pairs.pair_rows(parsed, ("tconst", "person_id")), number)

@@ -32,6 +32,13 @@ TITLE_FILES = [
     ("notes.txt", "not a shard"),
 ]
 
+PARTNER_FILES = [
+    ("train-p1.csv", "'Label';'tconst';'primaryTitle';'tags, more'\r't';'tt1';'It''s; \"ok\"\n';'a,b'\r'maybe';'';'';''\r"),
+    ("validation_hidden-p.csv", 'tconst|numVotes|primaryTitle\r\ntt2|-inf|"a|b"\r\nshort\r\ntt2|+nan|\'Tis\r\n'),
+    ("test_hidden-p.csv", "remark\nnothing\n"),
+    ("train-p2.csv.bak", "tconst\ntt3\n"),
+]
+
 # Each body with the outcome that it has as a directing file.
 CREW_BODIES = {
     '[{"movie":"tt1","director":"nm1"},{"movie":"tt2","director":"nm2"}]': "records",
@@ -106,6 +113,7 @@ TABLES = {
     "directing": _credits(30),
     "writing": _credits(70),
     "title_files": TITLE_FILES,
+    "partner_title_files": PARTNER_FILES,
     "directing_files": [(f"directing-{n}.json", body) for n, body in enumerate(CREW_BODIES)],
     "writing_files": [(f"writing-{n}.json", body.replace("director", "writer")) for n, body in enumerate(CREW_BODIES)],
     "title_revisions": _with_copies([_revision(revision_id) for revision_id in _random.sample(range(1000), 60)]),

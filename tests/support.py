@@ -18,13 +18,15 @@ from featureworks.schema import INPUT_SCHEMAS
 from featureworks.sources.commits import CommitTable
 
 
-def write_input(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file to an input table."""
+def write_input(folder: Path, name: str, rows: Iterable[Sequence]) -> Path:
+    """Add one Parquet file to an input table, and return its path."""
     schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), table / f"{uuid.uuid4().hex}.parquet")
+    path = table / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    return path
 
 
 def read_input(folder: str, name: str) -> list[tuple]:

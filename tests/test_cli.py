@@ -47,4 +47,4 @@ def test_a_query_is_shown_or_stored(tiny, tmp_path, capsys):
     assert main(["query", "input_table_shapes", tiny]) == 0
     assert "title_revisions" in capsys.readouterr().out
     assert main(["query", "input_table_shapes", tiny, "--output", str(tmp_path / "shapes")]) == 0
-    assert pq.read_table(tmp_path / "shapes").num_rows == 9
+    assert pq.read_table(tmp_path / "shapes").num_rows == 10

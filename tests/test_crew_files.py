@@ -12,6 +12,7 @@ from featureworks.plans import crew
 from featureworks.queries import preprocessing
 from featureworks.schema import DIRECTING, FILE_SCHEMA, WRITING
 from featureworks.sources import json_pairs
+from featureworks.sources.files import SPLIT_SETTING
 from featureworks.sources.storage import small_table
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, final_plan, read_input, write_files
@@ -94,6 +95,20 @@ def test_large_files_are_read_whole_and_without_a_shuffle(spark):
     assert "Exchange" not in final_plan(pairs)
 
 
+def test_every_file_reads_the_same_whole_or_split(spark, tmp_path, set_conf):
+    records = [{"movie": f'tt{n}\\"}},{{', "note": [{"a": "]"}, {}], "director": "nm}, "[: n % 6]} for n in range(30)]
+    large = json.dumps(records, indent=1)
+    damaged = [large[:-9], large + "]", large[:-1] + ",]", large.replace('"tt7', '7,"x":"'), "\ufeff" + json.dumps(records[:2])]
+    files = [(f"directing-{n}.json", body) for n, body in enumerate([large, *damaged, *odd_tables.CREW_BODIES])]
+    whole = crew.parse_crew_files(small_table(spark, files, FILE_SCHEMA), DIRECTING).checkpoint()
+
+    set_conf({"spark.sql.files.maxPartitionBytes": "31", "spark.sql.files.openCostInBytes": "1", SPLIT_SETTING: 0})
+    split = crew.parse_crew_files(crew.read_crew_files(spark, write_files(tmp_path, files), DIRECTING), DIRECTING).checkpoint()
+    assert_same_rows(*(json_pairs.audit_files(parsed).drop("excerpts") for parsed in (split, whole)))
+    assert_same_rows(*(json_pairs.pair_rows(parsed, ("movie", "director")) for parsed in (split, whole)))
+    assert split.where("file_name = 'directing-0.json' AND outcome = 'records'").count() > 10
+
+
 def test_a_folder_of_loose_files_is_stored_with_its_rejects(spark, odd, tmp_path, caplog):
     files = crew.read_crew_files(spark, write_files(tmp_path / "raw", read_input(odd, "directing_files")), DIRECTING)
     with caplog.at_level(logging.INFO, "featureworks"):

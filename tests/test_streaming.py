@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrival order and wherever they are stopped."""
 
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from featureworks.plans.training import TrainingSet, save_model
 from featureworks.queries import streams
 from featureworks.queries.inputs import train_base_rows
 from featureworks.schema import DIRECTING
-from featureworks.sources.files import stream_loose_files
+from featureworks.sources.files import SPLIT_SETTING, stream_loose_files
 from featureworks.sources.json_pairs import LAYOUTS
 from featureworks.sources.tables import read_credits, read_table, stream_table
 from featureworks.streaming.credits import LiveBaseTable, LiveCrewCounts
@@ -25,6 +27,10 @@ from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, sql_rows, stop_at_commit, write_files, write_input
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture(autouse=True)
 def few_state_partitions(set_conf):
     set_conf({"spark.sql.shuffle.partitions": "2"})
@@ -35,7 +41,7 @@ def deliver(tmp_path):
     """Deliver the odd tables in three shuffled parts, restarting a stream for each.
 
     The second run is stopped in the middle of its commit. The third is stopped just after its commit, before Spark
-    has logged the batch as done.
+    has logged the batch as done. Each part is dated a month before the one before it, as in a backfill.
     """
     inbox = tmp_path / "inbox"
 
@@ -43,7 +49,7 @@ def deliver(tmp_path):
         shuffled = {name: random.Random(5).sample(rows, len(rows)) for name, rows in odd_tables.TABLES.items()}
         for part in range(3):
             for name, rows in shuffled.items():
-                write_input(inbox, name, rows[part::3])
+                backdate(write_input(inbox, name, rows[part::3]), days=30 * part)
             if part:
                 stop = stop_at_commit(table.path, finished=part == 2)
                 with stop, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -70,6 +76,7 @@ def test_a_running_stream_picks_up_loose_files(spark, odd, tmp_path):
         query.processAllAvailable()
         write_files(tmp_path / "staged", odd_tables.TITLE_FILES[3:])
         for path in (tmp_path / "staged").iterdir():
+            backdate(path, days=400)
             (tmp_path / "inbox" / path.name).hardlink_to(path)
         # The first wait may end on a listing that began before the last file was there.
         query.processAllAvailable()
@@ -87,6 +94,16 @@ def test_crew_files(spark, odd, tmp_path, deliver):
     assert_same_rows(job.rejected_files.read().select("reason"), reasons)
 
 
+def test_loose_crew_files_of_any_size_are_ingested_and_empty_ones_quarantined(spark, tmp_path, set_conf):
+    set_conf({SPLIT_SETTING: 100})
+    pair = '{"movie":"tt1","director":"nm1"}'
+    job = CrewIngest(spark, str(tmp_path), DIRECTING)
+    for files in ([("a [1]+%.json", f"[{pair}]"), ("large.json", f"[{','.join([pair] * 9)}]")], [("empty.json", "")]):
+        job.start(stream_loose_files(spark, write_files(tmp_path / "inbox", files), "*.json")).awaitTermination()
+    assert_same_rows(job.pairs.read().groupBy("file_name").count(), [("a [1]+%.json", 1), ("large.json", 9)])
+    assert_same_rows(job.rejected_files.read().drop("excerpts"), [("empty.json", "bad_json")])
+
+
 def test_file_streams_match_brute_force(spark, folder):
     assert_same_rows(streams.stream_title_files(spark, folder), brute_force.title_rows(folder))
     assert_same_rows(streams.stream_crew_files(spark, folder), brute_force.crew_pairs(folder))

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -13,6 +14,8 @@ from featureworks.queries import preprocessing, tables
 from featureworks.queries.inputs import ALL_TITLES_SQL, TYPED_COLUMNS_SQL
 from featureworks.schema import FILE_SCHEMA, PLACEHOLDER, TITLE_COLUMNS
 from featureworks.sources import csv_dialects, csv_shards
+from featureworks.sources.csv_pieces import QUOTES, SEPARATORS, line_end_of
+from featureworks.sources.files import SPLIT_SETTING, read_loose_files
 from featureworks.sources.storage import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, read_input, sql_rows, write_files
@@ -33,6 +36,15 @@ def awkward_rows(n):
     return [tuple("".join(chance.choices(pieces, k=chance.randrange(5))) or None for _ in COLUMNS) for _ in range(n)]
 
 
+def loose(spark, folder, files):
+    return read_loose_files(spark, write_files(folder, files), "*.csv", line_end_of)
+
+
+def data_rows(files, detect_dialects=False):
+    records = csv_shards.records_of_files(files, ["a", "b"], detect_dialects)
+    return csv_shards.pick_columns(records, COLUMNS).where("header IS NULL")
+
+
 def test_loaded_rows_match_brute_force(spark, folder):
     assert_same_rows(preprocessing.load_title_files(spark, folder), (row[1:] for row in brute_force.title_rows(folder)))
 
@@ -59,9 +71,8 @@ def test_all_sources_are_appended_by_name(spark, odd):
 @pytest.mark.parametrize("split_above_bytes", [0, 100, 10**9])
 def test_loose_shards_give_the_same_rows_whole_or_split(spark, odd, tmp_path, set_conf, split_above_bytes):
     set_conf({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "1"})
-    raw = write_files(tmp_path / "raw", read_input(odd, "title_files"))
-    names = list(titles.CSV_COLUMNS)
-    records = csv_shards.read_csv_shards(spark, raw, titles.SHARD_PATTERN, names, split_above_bytes=split_above_bytes)
+    set_conf({SPLIT_SETTING: split_above_bytes})
+    records = titles.read_title_records(spark, write_files(tmp_path / "raw", read_input(odd, "title_files")))
     rows = titles.cast_titles(titles.load_raw_titles(records, str(tmp_path)))
 
     assert_same_rows(rows.select("source_file", "dataset", *TITLE_COLUMNS), brute_force.title_rows(odd))
@@ -77,30 +88,57 @@ def test_awkward_values_survive_writing_and_reading(spark, tmp_path, set_conf, m
     set_conf({"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "1"})
     rows = awkward_rows(1500)
     styles = {"lf.csv": {"lineterminator": "\n"}, "crlf.csv": {}, "quoted.csv": {"quoting": csv.QUOTE_ALL}}
-    write_files(tmp_path, ((name, as_csv([COLUMNS, *rows], **style)) for name, style in styles.items()))
-    records = csv_shards.read_csv_shards(spark, str(tmp_path), "*.csv", ["a", "b"], split_above_bytes=split_above_bytes)
-    assert_same_rows(csv_shards.pick_columns(records, COLUMNS).select("a", "b"), rows * len(styles))
+    set_conf({SPLIT_SETTING: split_above_bytes})
+    files = loose(spark, tmp_path, ((name, as_csv([COLUMNS, *rows], **style)) for name, style in styles.items()))
+    assert_same_rows(data_rows(files).select("a", "b"), rows * len(styles))
 
 
 def test_a_lone_quote_inside_a_field_is_ordinary(spark):
     files = small_table(spark, [("f.csv", 'a,b\n7" single,1\n12" mix,2\n')], FILE_SCHEMA)
-    rows = csv_shards.pick_columns(csv_shards.records_of_files(files, ["a", "b"]), COLUMNS)
-    assert_same_rows(rows.select("a", "b"), [('7" single', "1"), ('12" mix', "2")])
-
-
-@pytest.mark.parametrize("last_line", ["x,y\n", '12" mix,2\n'])
-def test_a_lone_quote_cannot_swallow_a_split_file(spark, tmp_path, monkeypatch, last_line):
-    monkeypatch.setattr(csv_shards, "MAX_RECORD_BYTES", 420)
-    write_files(tmp_path, [("f.csv", 'a,b\n7" single,1\n' + "x,y\n" * 100 + last_line)])
-    with pytest.raises(DataError, match="Cannot split f.csv"):
-        csv_shards.read_csv_shards(spark, str(tmp_path), "*.csv", ["a", "b"], split_above_bytes=0)
+    assert_same_rows(data_rows(files).select("a", "b"), [('7" single', "1"), ('12" mix', "2")])
+
+
+def test_stray_and_unclosed_quotes_read_the_same_whole_or_split(spark, tmp_path, set_conf):
+    chance, middle = random.Random(3), "x,y\n" * 100
+    bodies = [f'a,b\n7" single,1\n{middle}', f'a,b\n7" single,1\n{middle}12" mix,2\n', f'a,b\n"open,1\n{middle}']
+    bodies += ["\ufeff", "\n" * 90 + "a;b\n1;2\r", 'a,b\n"' + middle + '",1']
+    noise = [*',,;""\'\n\n\nxx\r', '""', "\r\n", '","']
+    bodies += [chance.choice(["a,b\n", "a;b\r", ""]) + "".join(chance.choices(noise, k=120)) for _ in range(40)]
+    files = [(f"{n} [*].csv", body) for n, body in enumerate(bodies)]
+    whole = data_rows(small_table(spark, files, FILE_SCHEMA), detect_dialects=True).collect()
+
+    set_conf({"spark.sql.files.maxPartitionBytes": "53", "spark.sql.files.openCostInBytes": "1", SPLIT_SETTING: 0})
+    assert_same_rows(data_rows(loose(spark, tmp_path, files), detect_dialects=True), whole)
+    accepted = Counter(row.file_name for row in whole if row.rejected_record is None)
+    assert [accepted[name] for name, _ in files[:6]] == [101, 102, 101, 0, 1, 1]
+
+
+def test_a_header_without_any_expected_column_is_reported(spark, tmp_path):
+    files = small_table(spark, [("train-1.csv", "Note\nhello\n"), ("train-2.csv", "x|tconst\n1|tt1")], FILE_SCHEMA)
+    rows = titles.load_raw_titles(titles.title_records(files), str(tmp_path))
+    assert_same_rows(rows.select("tconst"), [(None,), ("tt1",)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/unmatched_headers"), [("train-1.csv", ["note"])])
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        ("a;b\n1;'Fox'\n2;'Owl'\n", ["Fox", "Owl"]),
+        ("a;b\n1;'Fox'\n2;Owl\n3;Elk\n", ["'Fox'", "Owl", "Elk"]),
+        ("a|b\n1|\"Fox\"\n2|'O|wl'\n3|Elk\n", ['"Fox"', "O|wl", "Elk"]),
+        ('a,b\n1,"Fox\n2,Owl\n3,7" Elk\n', ['"Fox', "Owl", '7" Elk']),
+        ("a\tb\tc, d\n1\tFox\tx,y\nshort,one\n", ["Fox"]),
+    ],
+)
+def test_a_quote_or_separator_that_a_file_does_not_use_is_text(spark, body, expected):
+    rows = data_rows(small_table(spark, [("f.csv", body)], FILE_SCHEMA), detect_dialects=True)
+    assert_same_rows(rows.where("rejected_record IS NULL").select("b"), zip(expected))
 
 
 def test_a_very_long_field_is_read_whole(spark):
     row = ('"x",\n' * 200_000, "y" * 1_000_000)
     files = small_table(spark, [("f.csv", as_csv([COLUMNS, row]))], FILE_SCHEMA)
-    rows = csv_shards.pick_columns(csv_shards.records_of_files(files, ["a", "b"]), COLUMNS)
-    assert_same_rows(rows.select("a", "b"), [row])
+    assert_same_rows(data_rows(files).select("a", "b"), [row])
 
 
 @pytest.mark.parametrize(("record", "report"), [("tt1", "rejected_records"), ("tt1,maybe", "invalid_labels")])
@@ -110,24 +148,26 @@ def test_strict_loading_fails_on_faulty_records(spark, tmp_path, record, report)
         titles.clean_titles(titles.load_raw_titles(records, str(tmp_path), strict=True), str(tmp_path), strict=True)
 
 
-def test_every_dialect_is_detected_and_loads_without_settings(spark):
+@pytest.mark.parametrize("split_above_bytes", [0, 10**9])
+def test_every_dialect_is_detected_and_loads_without_settings(spark, tmp_path, set_conf, split_above_bytes):
+    set_conf({"spark.sql.files.maxPartitionBytes": "211", "spark.sql.files.openCostInBytes": "1"})
+    set_conf({SPLIT_SETTING: split_above_bytes})
     rows = awkward_rows(60)
     line_ends = {"LF": "\n", "CRLF": "\r\n", "CR": "\r"}
     quotings = {"all": csv.QUOTE_ALL, "some": csv.QUOTE_MINIMAL}
-    dialects = dict(enumerate(product(csv_dialects.SEPARATORS, csv_dialects.QUOTES, quotings, line_ends)))
+    dialects = dict(enumerate(product(SEPARATORS, QUOTES, quotings, line_ends)))
 
     def body(separator, quote, quoting, line_end):
         style = {"delimiter": separator, "quotechar": quote, "quoting": quotings[quoting]}
         return as_csv([COLUMNS, *rows], lineterminator=line_ends[line_end], **style)
 
-    files = small_table(spark, ((str(n), body(*dialect)) for n, dialect in dialects.items()), FILE_SCHEMA)
-    described = csv_dialects.describe_dialects(files, PLACEHOLDER)
+    files = loose(spark, tmp_path, ((f"{n}.csv", body(*dialect)) for n, dialect in dialects.items()))
+    described = preprocessing.detect_title_file_dialects(spark, str(tmp_path))
     assert_same_rows(
         described.select("file_name", "separator", "quote", "quoting", "line_end").distinct(),
-        ((str(n), *dialect) for n, dialect in dialects.items()),
+        ((f"{n}.csv", *dialect) for n, dialect in dialects.items()),
     )
-    loaded = csv_shards.pick_columns(csv_shards.records_of_files(csv_dialects.standardize(files), ["a", "b"]), COLUMNS)
-    assert_same_rows(loaded.select("a", "b"), rows * len(dialects))
+    assert_same_rows(data_rows(files, detect_dialects=True).select("a", "b"), rows * len(dialects))
 
 
 def test_column_types_come_from_the_whole_file(spark):
