@@ -1,5 +1,7 @@
 """Reading numbers and labels from raw text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,16 +9,17 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-_NUMBER = r"^\s*+[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)\s*+\z"
+_NUMBER = r"(?i)^\s*+[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|nan|inf(?:inity)?)\s*+\z"
 
 
 def read_number(text: Column) -> Column:
-    """Decimal or exponent notation, ``NaN`` or ``Infinity`` as a double; any other text gives null.
+    """Decimal or exponent notation, ``NaN``, ``Inf`` or ``Infinity``, in any case and with any sign; otherwise null.
 
     The pattern keeps out what a bare cast lets in, such as ``1d`` or hexadecimal floats. It also spares the JVM
     an exception per unreadable value, which matters in a column that mostly holds a placeholder.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Of all that the pattern admits, the cast refuses only a NaN with a sign.
+    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("double"), F.lit(math.nan)))
 
 
 def read_label(text: Column) -> Column:

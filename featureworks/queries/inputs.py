@@ -31,7 +31,7 @@ def train_base_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_sql(text: str) -> str:
-    notation = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)"
+    notation = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))"
     return f"try_cast(regexp_extract({text}, '^[[:space:]]*({notation})[[:space:]]*$', 1) AS DOUBLE)"
 
 

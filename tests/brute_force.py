@@ -20,7 +20,8 @@ SPACE = " \t\n\v\f\r"
 
 def number(text: str | None) -> float | None:
     text = (text or "").strip(SPACE)
-    return float(text) if re.fullmatch(r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)", text, re.A) else None
+    notation = r"[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)"
+    return float(text) if re.fullmatch(notation, text, re.A | re.I) else None
 
 
 def label(text: str | None) -> bool | None:
