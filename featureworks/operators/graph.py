@@ -89,7 +89,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     roots = moves.pop() if moves else edges.toDF("node", "root")
     # Following the moves from the last to the first keeps each join as small as that step's graph.
     for step, move in enumerate(reversed(moves), start=1):
-        followed = lookup_join(move, roots.toDF("root", "later"), ["root"])
+        followed = _attach(move, roots.toDF("root", "later"), "root", "left")
         roots = followed.select("node", F.coalesce("later", "root").alias("root"))
         if step % _STEPS_PER_PLAN == 0:
             roots = materialize(roots)

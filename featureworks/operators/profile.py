@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.features import finite, present
-from featureworks.operators.joins import lookup_join
 from featureworks.operators.reshape import Reader, feature_values, stack_tables
+from featureworks.operators.sampling import class_sizes
 from featureworks.session import checkpoint
 
 
@@ -97,7 +97,10 @@ def histogram_shift(
 
 
 def cast_failures(rows: DataFrame, readers: Mapping[str, Reader], by: str) -> DataFrame:
-    """Per group, column and raw text that its reader turns into null: the rows that hold it and their share."""
+    """Per group, column and raw text that its reader turns into null: the rows that hold it and their share.
+
+    There are only a few groups, so their sizes enter as literals; a join on them would crowd a few tasks.
+    """
     failures = (
         F.when(
             F.isnotnull(column) & read(F.col(column)).isNull(),
@@ -107,5 +110,5 @@ def cast_failures(rows: DataFrame, readers: Mapping[str, Reader], by: str) -> Da
     )
     failing = rows.select(by, F.inline(F.array(*failures))).where(F.isnotnull("column_name"))
     counts = failing.groupBy(by, "column_name", "raw_text").agg(F.count("*").alias("n_rows"))
-    sizes = rows.groupBy(by).agg(F.count("*").alias("n_all"))
-    return lookup_join(counts, sizes, [by]).withColumn("row_share", F.expr("n_rows / n_all")).drop("n_all")
+    size = F.coalesce(*(F.when(F.col(by) == group, n) for group, n in class_sizes(rows, by).items()), F.lit(1))
+    return counts.withColumn("row_share", F.col("n_rows") / size)

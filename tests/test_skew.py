@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.operators import sampling
+from featureworks.functions.casts import read_number
+from featureworks.operators import graph, profile, sampling
 from featureworks.operators.joins import hot_keys, lookup_join
 from featureworks.operators.ordering import sort_by_key
 from featureworks.plans.base_features import add_crew_counts
@@ -72,3 +73,17 @@ def test_copies_of_one_row_are_spread_and_split_like_other_rows(spark, monkeypat
     assert max(part.size for part in partition_sizes(split).collect()) < N_ROWS / 10
     assert dict(split.groupBy("subset").count().collect()) == {"fit": 48_000, "holdout": 12_000}
     assert split.where("tconst = 'hot' AND subset = 'holdout'").count() == pytest.approx(4_000, rel=0.05)
+
+
+def test_the_failing_texts_of_one_dataset_stay_spread(spark, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    rows = skewed_titles(spark, "hot").withColumn("dataset", F.lit("train"))
+    sizes = partition_sizes(profile.cast_failures(rows, {"text": read_number}, "dataset")).collect()
+    assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 10
+
+
+def test_the_nodes_of_a_hub_stay_spread_while_their_roots_are_followed(spark, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    edges = spark.range(1, N_ROWS, numPartitions=16).selectExpr("id AS node", "if(id < 200, id - 1, 0) AS neighbour")
+    sizes = partition_sizes(graph._component_roots(edges)).collect()
+    assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 3
