@@ -15,6 +15,7 @@ HOT_SHARE = 0.005
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_SALTS = 4096
+_MAX_LISTED_KEYS = 200
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -71,6 +72,20 @@ def left_join_counts(entities: DataFrame, counts: DataFrame, key: str, hot: Sequ
     return lookup_join(entities, counts, [key], hot=hot).fillna(0, counts.drop(key).columns)
 
 
+def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, hot: Sequence[int] = ()) -> DataFrame:
+    """The rows of a large table whose key occurs in a cached or stored batch.
+
+    A few keys become a filter that reaches the scan, where Parquet skips the pages that cannot hold them. More become
+    a semi join, whose keys Spark can broadcast, unlike the left side of a left join. Either way a small batch causes no
+    shuffle of the table.
+    """
+    keys = batch.select(key).dropna().distinct()
+    few = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(few) <= _MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin(few))
+    return lookup_join(table, keys, [key], "left_semi", hot)
+
+
 def key_mismatches(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The non-null keys that have more rows on one side; none if both sides are equal as multisets."""
     counts = _rows_per_side(left, right, key).where(F.col(key).isNotNull() & (F.col("n_left") != F.col("n_right")))

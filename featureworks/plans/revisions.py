@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.errors import MissingInputError
-from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join
+from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join, narrow_to_keys
 from featureworks.plans.crew import crew_counts
 from featureworks.plans.reports import report_findings
 from featureworks.plans.titles import cast_titles
 from featureworks.schema import BASE_SCHEMA, CREW_COUNT_SCHEMA, TITLE_COLUMNS
 from featureworks.sources.commits import CommitTable
-from featureworks.sources.storage import read_stored, write_table
+from featureworks.sources.storage import materialize, read_stored, write_table
+
+_IS_REVISION = "revision_id IS NOT NULL"
 
 
 def recency() -> Column:
@@ -68,11 +70,11 @@ class RevisedTitles:
         keyless = revisions.where(F.isnull("tconst")).select("revision_id", "received_at", "primary_title")
         report_findings(keyless, self._folder, f"revisions_without_key/commit={last + 1}")
 
-        revised = self._table.read(last, narrow=lambda rows: rows.where(F.isnotnull("revision_id")))
+        offered = materialize(newest_revisions(revisions.select(*TITLE_COLUMNS, "revision_id", "revised_at")))
+        revised = self._table.read(last, lambda rows: narrow_to_keys(rows.where(_IS_REVISION), offered, "tconst"))
         stored = revised.select("tconst", recency().alias("stored"))
-        offered = newest_revisions(revisions.select(*TITLE_COLUMNS, "revision_id", "revised_at"))
         winners = lookup_join(offered, stored, ["tconst"]).where(F.isnull("stored") | (recency() > F.col("stored")))
-        counts = read_stored(self._table.spark, self._counts_path, CREW_COUNT_SCHEMA)
+        counts = narrow_to_keys(read_stored(self._table.spark, self._counts_path, CREW_COUNT_SCHEMA), offered, "tconst")
         self._table.commit(left_join_counts(cast_titles(winners), counts, "tconst", hot=()), last + 1)
 
     def read(self) -> DataFrame:
@@ -81,7 +83,7 @@ class RevisedTitles:
 
 
 def _apply_revisions(rows: DataFrame) -> DataFrame:
-    revisions = rows.where(F.isnotnull("revision_id"))
+    revisions = rows.where(_IS_REVISION)
     revised_ids = revisions.select("tconst").distinct()
     originals = rows.where(F.isnull("revision_id"))
     untouched = lookup_join(originals, revised_ids, ["tconst"], "left_anti", hot_keys(originals, ["tconst"]))

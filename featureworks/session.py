@@ -55,10 +55,15 @@ def fits_a_broadcast(rows: DataFrame) -> bool:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from their lineage."""
+def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from their lineage.
+
+    With ``now`` they are computed at once, so that the plans inside the block know their size.
+    """
     rows.persist()
     try:
+        if now:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

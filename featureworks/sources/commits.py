@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureworks.operators.reshape import union_by_name
-from featureworks.sources.storage import child_names, is_complete, small_table, write_table
+from featureworks.sources.storage import child_names, is_complete, small_table, stored_bytes, write_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -21,8 +21,11 @@ class CommitTable:
     earlier table readable. ``merge`` turns the rows of several commits, tagged with their ``commit``, into the
     current rows; without it, commits just append. Each commit must be merged within itself.
 
-    Every ``snapshot_every`` commits the current rows are stored as a snapshot, and later reads start from it.
-    A table has one writer at a time.
+    Every ``snapshot_every`` commits, the changes are weighed against the last snapshot or the first commit. Once they
+    reach ``snapshot_share`` of its bytes, the current rows are stored as a snapshot, and later reads start from it. So
+    all rewriting together costs a fixed multiple of the changes.
+
+    A table has one writer at a time, who finishes or repeats a commit before starting the next.
     """
 
     spark: SparkSession
@@ -31,6 +34,7 @@ class CommitTable:
     merge: Merge | None = None
     partition_by: tuple[str, ...] = ()
     snapshot_every: int = 20
+    snapshot_share: float = 0.25
 
     def last_commit(self) -> int:
         """The number of the newest finished commit, or -1 if there is none."""
@@ -43,7 +47,7 @@ class CommitTable:
     def commit(self, rows: DataFrame, number: int) -> DataFrame:
         """Store ``rows`` as commit ``number``, replacing an earlier attempt at it, and return them as read back."""
         previous = number - 1
-        if self.merge and previous - self._newest(self._snapshots) >= self.snapshot_every:
+        if self.merge and self._is_snapshot_due(previous):
             write_table(self.read(previous), f"{self._snapshots}/commit={previous}", self.partition_by)
         return write_table(rows.select(self._columns), f"{self.path}/commit={number}", self.partition_by)
 
@@ -66,13 +70,22 @@ class CommitTable:
         return self._read_commits(as_of)[0]
 
     def _read_commits(self, as_of: int | None) -> tuple[DataFrame, int]:
-        as_of = self.last_commit() if as_of is None else as_of
+        as_of = self._newest(self.path, as_of)
         snapshot = self._newest(self._snapshots, as_of)
-        commits = [n for n in self._numbers(self.path) if snapshot < n <= as_of and self.has_commit(n)]
+        commits = [n for n in self._numbers(self.path) if snapshot < n <= as_of]
         parts = {self._snapshots: [snapshot] if snapshot >= 0 else [], self.path: commits}
         scans = [self._scan(folder, numbers) for folder, numbers in parts.items() if numbers]
         return union_by_name(scans or [small_table(self.spark, [], self.schema)]), sum(map(len, parts.values()))
 
+    def _is_snapshot_due(self, as_of: int) -> bool:
+        snapshot = self._newest(self._snapshots)
+        if as_of <= snapshot or (as_of - snapshot) % self.snapshot_every:
+            return False
+        folders = [f"{self._snapshots}/commit={snapshot}"] if snapshot >= 0 else []
+        folders += [f"{self.path}/commit={n}" for n in self._numbers(self.path) if snapshot < n <= as_of]
+        base, *changes = (stored_bytes(self.spark, folder) for folder in folders)
+        return sum(changes) >= self.snapshot_share * base
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

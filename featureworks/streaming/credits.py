@@ -1,13 +1,11 @@
 """Crew counts and base rows that stay current while credits and titles arrive in any order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join
-from featureworks.operators.reshape import stack_tables, union_by_name
+from featureworks.operators.joins import hot_keys, left_join_counts, narrow_to_keys
+from featureworks.operators.reshape import stack_tables
 from featureworks.plans.crew import crew_counts
 from featureworks.plans.titles import cast_titles
 from featureworks.schema import BASE_SCHEMA, COUNT_COLUMNS, CREW_COUNT_SCHEMA, TITLE_COLUMNS
@@ -36,6 +34,7 @@ class LiveBaseTable:
     def __init__(self, spark: SparkSession, output: str):
         self.rows = CommitTable(spark, f"{output}/live_base", f"row_id string, {BASE_SCHEMA}", newest_by("row_id"))
         self.credits = CommitTable(spark, f"{output}/live_base_credits", CREW_COUNT_SCHEMA, summed_by("tconst"))
+        self._stored_hot: set[int] | None = None
 
     def start(self, raw_titles: DataFrame, credits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped. Both inputs share one query and so one order of batches."""
@@ -47,20 +46,29 @@ class LiveBaseTable:
         return self.rows.read().drop("row_id")
 
     def _store(self, events: DataFrame, number: int) -> None:
-        self.credits.commit(crew_counts(events.where("kind = 'credit'")), number)
-        added = self.credits.changes(number).toDF("tconst", *(f"added_{column}" for column in COUNT_COLUMNS))
-        arrived = cast_titles(events.where("kind = 'title'").select(*TITLE_COLUMNS))
-        hot = hot_keys(union_by_name([self.rows.unmerged(number - 1), arrived]), ["tconst"])
-
-        # The batch touches stored rows that gain credits, and new rows. Both start from their counts before it.
-        credited = self.rows.read(number - 1, lambda rows: _with_id_in(rows, added, hot))
-        earlier = self.credits.read(number - 1, lambda counts: _with_id_in(counts, arrived.select("tconst").distinct()))
-        identified = arrived.withColumn("row_id", F.concat_ws("-", F.lit(number), F.monotonically_increasing_id()))
-        touched = credited.unionByName(left_join_counts(identified, earlier, "tconst", hot))
-
-        raised = {column: F.col(column) + F.col(f"added_{column}") for column in COUNT_COLUMNS}
-        self.rows.commit(left_join_counts(touched, added, "tconst", hot).withColumns(raised), number)
-
-
-def _with_id_in(rows: DataFrame, ids: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
-    return lookup_join(rows, ids, ["tconst"], "left_semi", hot)
+        with cached(events, now=True):
+            added = self.credits.commit(_by_id(crew_counts(events.where("kind = 'credit'"))), number)
+            arrived = cast_titles(events.where("kind = 'title'").select(*TITLE_COLUMNS))
+            hot = self._hot_ids(arrived, number)
+
+            # The batch touches stored rows that gain credits, and new rows. Both start from their counts before it.
+            credited = self.rows.read(number - 1, lambda rows: narrow_to_keys(rows, added, "tconst", hot))
+            earlier = self.credits.read(number - 1, lambda counts: narrow_to_keys(counts, arrived, "tconst"))
+            identified = arrived.withColumn("row_id", F.concat_ws("-", F.lit(number), F.monotonically_increasing_id()))
+            touched = credited.unionByName(left_join_counts(identified, earlier, "tconst", hot))
+
+            gains = added.toDF("tconst", *(f"added_{column}" for column in COUNT_COLUMNS))
+            raised = {column: F.col(column) + F.col(f"added_{column}") for column in COUNT_COLUMNS}
+            self.rows.commit(_by_id(left_join_counts(touched, gains, "tconst", hot).withColumns(raised)), number)
+
+    def _hot_ids(self, arrived: DataFrame, number: int) -> list[int]:
+        """The hot ids of the batch and of the stored rows. The latter are sought only now and then."""
+        if self._stored_hot is None or number % self.rows.snapshot_every == 0:
+            self._stored_hot = set(hot_keys(self.rows.unmerged(number - 1), ["tconst"]))
+        self._stored_hot.update(hot_keys(arrived, ["tconst"]))
+        return sorted(self._stored_hot)
+
+
+def _by_id(rows: DataFrame) -> DataFrame:
+    """Sorted files give each Parquet page a narrow range of ids, which lets a lookup skip most pages."""
+    return rows.sortWithinPartitions("tconst")

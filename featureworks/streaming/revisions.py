@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureworks.functions.features import finite
-from featureworks.operators.joins import left_join_counts
+from featureworks.operators.joins import left_join_counts, narrow_to_keys
 from featureworks.operators.profile import null_profile, numeric_summary
 from featureworks.plans.revisions import newest_revisions
 from featureworks.plans.scoring import load_model, score_titles
@@ -89,6 +89,6 @@ class RevisionScoring:
         return batches.start(once_per_revision(revisions.drop("label")), self.predictions, every, self._score)
 
     def _score(self, revisions: DataFrame, number: int) -> None:
-        with cached(revisions):
-            base = left_join_counts(cast_titles(revisions), self._crew_counts, "tconst")
+        with cached(cast_titles(revisions), now=True) as titles:
+            base = left_join_counts(titles, narrow_to_keys(self._crew_counts, titles, "tconst"), "tconst")
             self.predictions.commit(score_titles(self._model, base), number)

@@ -32,3 +32,16 @@ def test_an_unfinished_commit_is_invisible_and_can_be_made_again(spark, tmp_path
 
     table.commit(small_table(spark, [("whole", 1)], SCHEMA), 1)
     assert_same_rows(table.read(), [("kept", 1), ("whole", 1)])
+
+
+def test_tiny_commits_cause_no_rewrite_but_a_large_one_does(spark, tmp_path):
+    table = CommitTable(spark, str(tmp_path), SCHEMA, summed_by("key"), snapshot_every=2)
+    large = spark.range(40_000).selectExpr("md5(string(id)) AS key", "id AS amount")
+    for number, rows in enumerate([large, *[small_table(spark, [("tiny", 1)], SCHEMA)] * 20]):
+        table.commit(rows, number)
+    assert not (tmp_path / "_snapshots").exists()
+
+    for number in (21, 22):
+        table.commit(large, number)
+    assert (tmp_path / "_snapshots" / "commit=21").exists()
+    assert_same_rows(table.read().where("key = 'tiny'"), [("tiny", 20)])

@@ -1,13 +1,16 @@
 """One key, or the copies of one row, hold a third of the input. No task may end up with all of them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from featureworks.functions.casts import read_number
 from featureworks.operators import graph, profile, sampling
-from featureworks.operators.joins import hot_keys, lookup_join
+from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join, narrow_to_keys
 from featureworks.operators.ordering import sort_by_key
 from featureworks.plans.base_features import add_crew_counts
+from featureworks.sources.storage import materialize
 from tests.support import assert_same_rows, final_plan
 
 N_ROWS = 60_000
@@ -87,3 +90,15 @@ def test_the_nodes_of_a_hub_stay_spread_while_their_roots_are_followed(spark, se
     edges = spark.range(1, N_ROWS, numPartitions=16).selectExpr("id AS node", "if(id < 200, id - 1, 0) AS neighbour")
     sizes = partition_sizes(graph._component_roots(edges)).collect()
     assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 3
+
+
+@pytest.mark.parametrize("n_titles", [10, 1000])
+def test_a_small_batch_does_not_shuffle_the_count_table(spark, set_conf, capsys, n_titles):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "50k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    counts = materialize(spark.range(N_ROWS).selectExpr("string(id) AS tconst", "xxhash64(id) AS num_writers"))
+    batch = materialize(spark.range(n_titles).selectExpr("string(7 * id) AS tconst"))
+    joined = left_join_counts(batch, narrow_to_keys(counts, batch, "tconst"), "tconst")
+    assert_same_rows(joined, batch.join(counts, "tconst"))
+    joined.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= n_titles

@@ -126,6 +126,14 @@ def test_base_rows(spark, odd, tmp_path, deliver):
     assert_same_rows(job.read(), sql_rows(odd, streams.STREAM_BASE_FEATURES_SQL))
 
 
+def test_a_batch_of_base_rows_reads_its_input_once(spark, odd, tmp_path):
+    inputs = stream_table(spark, odd, "train_titles"), read_credits(spark, odd, read=stream_table)
+    query = LiveBaseTable(spark, str(tmp_path)).start(*inputs)
+    query.awaitTermination()
+    delivered = sum(len(odd_tables.TABLES[name]) for name in ("train_titles", "directing", "writing"))
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == delivered
+
+
 def test_latest_revisions(spark, odd, tmp_path, deliver):
     job = LatestRevisions(spark, str(tmp_path))
     deliver(lambda inbox: job.start(stream_table(spark, inbox, "title_revisions")), job.titles)
