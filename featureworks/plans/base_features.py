@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators.joins import left_join_counts
-from featureworks.operators.ordering import lowest_k, preview, sort_by_key, with_row_index
+from featureworks.operators.ordering import lowest_k, sort_by_key, with_row_index
 from featureworks.operators.profile import coverage_counts, null_profile, numeric_summary, value_histogram
 from featureworks.operators.reshape import stack_tables
 from featureworks.plans.crew import crew_counts
-from featureworks.plans.reports import show
+from featureworks.plans.reports import report_preview
 from featureworks.plans.titles import clean_titles, only
 from featureworks.schema import BASE_COLUMNS, BASE_SCHEMA, COUNT_COLUMNS, DATASETS, NUMBER_COLUMNS, RELATIONS
 from featureworks.session import cached, checkpoint, map_concurrently
@@ -56,12 +56,12 @@ def read_base_tables(spark: SparkSession, folder: str, datasets: Sequence[str] =
     return stack_tables({dataset: read_base_table(spark, folder, dataset) for dataset in datasets}, "dataset")
 
 
-def profile_base(base: DataFrame) -> DataFrame:
+def profile_base(base: DataFrame, output: str) -> DataFrame:
     """One row: the size of each dataset and, for train, crew coverage, missing values, runtimes and votes.
 
-    A preview of the training rows is logged beside it.
+    A preview of the training rows is reported in ``output``.
     """
-    show("Preview of the training titles", preview(only(base, "train")))
+    report_preview(only(base, "train"), output, base_table_name("train"))
     profiles = base.groupBy("dataset").agg(
         F.count("*").alias("n_rows"),
         *coverage_counts({relation.role: relation.count_column for relation in RELATIONS}),

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators.joins import count_by_key
-from featureworks.operators.ordering import preview
-from featureworks.operators.profile import table_shapes
 from featureworks.operators.reshape import stack_tables
-from featureworks.plans.reports import report_findings, show
+from featureworks.plans.reports import report_contents, report_findings
 from featureworks.schema import RELATIONS, Relation
 from featureworks.session import cached
 from featureworks.sources import json_pairs
 from featureworks.sources.files import is_packed, read_loose_files, read_packed_files
 from featureworks.sources.json_pieces import object_end
-from featureworks.sources.storage import read_stored, write_table
+from featureworks.sources.storage import read_stored, write_counted, write_table
 
 CrewFiles = Mapping[Relation, DataFrame]
 
@@ -48,13 +46,13 @@ def normalize_crew(files: DataFrame, relation: Relation, output: str, strict: bo
     """Store the pairs of all accepted files as the relation's clean table, replacing an earlier one.
 
     Rejected files are reported with their reason. With ``strict`` they fail the run before the table is touched.
+    The row count and a preview are reported too.
     """
     with cached(parse_crew_files(files, relation)) as parsed:
         report_findings(json_pairs.rejected_files(parsed), output, f"rejected_{relation.name}_files", strict)
         pairs = json_pairs.pair_rows(parsed, ("tconst", relation.person_column)).drop("file_name")
-        stored = write_table(pairs, f"{output}/{relation.clean_table}")
-    show("Stored", table_shapes({relation.clean_table: stored}))
-    show(f"Preview of {relation.clean_table}", preview(stored))
+        stored, n_rows = write_counted(pairs, f"{output}/{relation.clean_table}")
+    report_contents({relation.clean_table: (stored, n_rows)}, output, relation.clean_table)
     return stored
 
 

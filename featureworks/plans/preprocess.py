@@ -46,7 +46,7 @@ def preprocess(
         base = build_base_tables(raw_titles, credits, output, strict)
         run_concurrently(
             spark,
-            lambda: report_summary(profile_base(base), output, "base_profile"),
+            lambda: report_summary(profile_base(base, output), output, "base_profile"),
             lambda: report_summary(crew_histograms(only(base, "train")), output, "crew_count_histograms"),
         )
 

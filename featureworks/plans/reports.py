@@ -1,16 +1,18 @@
 """Telling the operator what a job found.
 
-Findings, such as rejected files, and summaries are stored under ``reports/`` in the job's output folder. Findings
-are logged as a warning; summaries, row counts and previews at INFO level.
+Findings, such as rejected files, and summaries, row counts and previews are always stored under ``reports/`` in the
+job's output folder. Findings are also logged as a warning, and the others at INFO level.
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from featureworks.errors import DataError
 from featureworks.operators.ordering import preview
-from featureworks.sources.storage import write_table
+from featureworks.session import run_concurrently
+from featureworks.sources.storage import small_table, write_table
 
 log = logging.getLogger("featureworks")
 
@@ -42,6 +44,25 @@ def report_summary(summary: DataFrame, output: str, name: str) -> DataFrame:
     return stored
 
 
+def report_preview(rows: DataFrame, output: str, name: str) -> None:
+    """Store five of the rows as ``reports/<name>_preview``, and log them."""
+    # Fetching them stops at the first partition that has enough; writing them directly would start a task on each.
+    fetched = rows.sparkSession.createDataFrame(preview(rows).toArrow())
+    show(f"Preview of {name}", write_table(fetched.coalesce(1), f"{output}/reports/{name}_preview"))
+
+
+def report_contents(tables: Mapping[str, tuple[DataFrame, int]], output: str, name: str) -> None:
+    """For tables as ``write_counted`` returns them, store ``reports/<name>_row_counts`` and a preview of the first."""
+    first, _ = next(iter(tables.values()))
+    sizes = ((table, n_rows) for table, (_, n_rows) in tables.items())
+    counts = small_table(first.sparkSession, sizes, "table_name string, n_rows bigint")
+    run_concurrently(
+        first.sparkSession,
+        lambda: report_summary(counts, output, f"{name}_row_counts"),
+        lambda: report_preview(first, output, name),
+    )
+
+
 def show(caption: str, summary: DataFrame) -> None:
     """Log a table of a few rows."""
     if log.isEnabledFor(logging.INFO):

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.vectors import stored_indices, stored_values
-from featureworks.operators.profile import table_shapes
 from featureworks.operators.reshape import stack_tables
 from featureworks.operators.text import TermWeights, token_occurrences, with_slot
-from featureworks.plans.reports import show
+from featureworks.plans.reports import report_contents
 from featureworks.plans.titles import only
 from featureworks.schema import DATASETS
 from featureworks.session import map_concurrently
-from featureworks.sources.storage import write_table
+from featureworks.sources.storage import write_counted, write_table
 
 TITLE = "primary_title"
 
@@ -31,12 +30,12 @@ def build_title_vectors(titles: DataFrame, output: str) -> DataFrame:
     store_title_weights(spark, weights, output)
     vectors = weights.transform(titles, TITLE).selectExpr("dataset", "tconst", "tf AS title_tf", "tfidf AS title_tfidf")
 
-    def store(dataset: str) -> DataFrame:
-        return write_table(only(vectors, dataset), f"{output}/{dataset}_title_features")
+    def store(dataset: str) -> tuple[DataFrame, int]:
+        return write_counted(only(vectors, dataset), f"{output}/{dataset}_title_features")
 
     tables = dict(zip(DATASETS, map_concurrently(spark, store, DATASETS)))
-    show("Title vectors per dataset", table_shapes(tables))
-    return stack_tables(tables, "dataset")
+    report_contents(tables, output, "title_features")
+    return stack_tables({dataset: stored for dataset, (stored, _) in tables.items()}, "dataset")
 
 
 def occupied_slots(vectors: DataFrame) -> DataFrame:

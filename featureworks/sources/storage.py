@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import closing
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``write_table``, and the number of rows, counted as they are written."""
+    written = Observation()
+    return write_table(rows.observe(written, F.count("*").alias("n_rows")), path), written.get["n_rows"]
+
+
 def refuse_foreign_files(spark: SparkSession, path: str, own_prefixes: tuple[str, ...]) -> None:
     """Fail if ``path`` holds anything but an earlier output, so that a mistyped path cannot be overwritten."""
     for name in child_names(spark, path):
