@@ -7,29 +7,34 @@ megabytes, and each block aggregates its own keys first and sends them as one pa
 2. Each hash range builds its part of the corpus-wide table, and joins it to the keys that it was asked for.
 3. The values return to their blocks, in the order in which they were asked for.
 
-However frequent a key is, a block sends it once. Blocks are chosen by id and sorted, so a task that is run again
-after a lost executor sees the same block. All passes read one and the same shuffle of the text.
+Where there are too many blocks for each to write to every range, the keys travel in several hops, and are aggregated
+again at each. So the packed rows stay large, and even the most frequent key reaches a task a bounded number of times.
+
+Blocks are chosen by id and sorted, so a task that is run again after a lost executor sees the same block.
+All passes read one and the same shuffle of the text.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureworks.llm.words import group_starts, offsets_of
 
 BLOCK_BYTES = 8 * 2**20
+MAX_FAN_OUT = 8192
 FIRST_UNNAMED_RANK = 2**63 - 2**61
 
 _SMALLEST_BLOCK_BYTES = 2**18
 _BYTES_PER_ROW = 64
-_CELLS = "block int, shard int, is_note boolean, packed binary"
-_CELL_TYPES = pa.schema({"block": pa.int32(), "shard": pa.int32(), "is_note": pa.bool_(), "packed": pa.binary()})
+_CELLS = "sender int, receiver int, is_note boolean, packed binary"
+_CELL_TYPES = pa.schema({"sender": pa.int32(), "receiver": pa.int32(), "is_note": pa.bool_(), "packed": pa.binary()})
 
 
 class Request(NamedTuple):
@@ -65,19 +70,20 @@ class Blocks:
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES, fill_cores: bool = True):
         n_rows, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         size = n_rows * _BYTES_PER_ROW + (text_bytes or 0)
-        cores = rows.sparkSession.sparkContext.defaultParallelism if fill_cores else 1
-        self.count = max(1, math.ceil(size / block_bytes), min(cores, size // _SMALLEST_BLOCK_BYTES))
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        self.count = max(1, math.ceil(size / block_bytes), fill_cores * min(cores, size // _SMALLEST_BLOCK_BYTES))
+        self._partitions = min(self.count, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("rank"), F.lit(self.count)).cast("int"))
 
     def ask(self, request: Callable[..., Request], combine: np.ufunc, replies: DataFrame | None = None) -> DataFrame:
         """The replies to each block's ``request``, which also gets the block's earlier ``replies`` if there are any."""
-        n_shards = self.count
+        route = _Route.among(self.count)
 
         def send(block: pa.RecordBatch, *reply: Reply) -> pa.RecordBatch:
-            return _cells_of(request(block, *reply), block["block"][0].as_py(), n_shards)
+            return route.cells(request(block, *reply), block["block"][0].as_py(), hop=0)
 
-        cells = self.map(send, _CELLS, replies)
-        return self._grouped(cells, "shard").applyInArrow(lambda shard: _answer(shard, combine), _CELLS)
+        return self._resolve(self.map(send, _CELLS, replies), combine, route, hop=1)
 
     def map(
         self, compute: Callable[..., pa.RecordBatch], schema: StructType | str, replies: DataFrame | None = None
@@ -91,45 +97,83 @@ class Blocks:
         blocks = self._grouped(self._rows, "block")
         if replies is None:
             return blocks.applyInArrow(lambda rows: run(rows), schema)
-        together = blocks.cogroup(self._grouped(replies, "block"))
+        together = blocks.cogroup(self._grouped(replies, "sender"))
         return together.applyInArrow(lambda rows, cells: run(rows, _reply_of(cells)), schema)
 
-    def _grouped(self, rows: DataFrame, key: str):
-        return rows.repartitionById(self.count, key).groupBy(key)
-
-
-def _cells_of(request: Request, block: int, n_shards: int) -> pa.RecordBatch:
-    lowest_keys = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
-    leading, *others = request.keys
-    cuts = np.append(np.searchsorted(leading, lowest_keys), len(leading))
-    cells = [(block, block, True, pack(request.notes))]
-    for shard in np.flatnonzero(np.diff(cuts)):
-        part = slice(cuts[shard], cuts[shard + 1])
-        gaps = np.diff(leading[part], prepend=np.uint64(0))
-        cells.append((block, shard, False, pack([gaps, *(key[part] for key in others), request.values[part]])))
-    return pa.record_batch(list(map(list, zip(*cells))), schema=_CELL_TYPES)
-
-
-def _answer(cells: pa.Table, combine: np.ufunc) -> pa.Table:
-    """Aggregate the values of one hash range by key, and put the totals in the place of each block's keys."""
-    packed = cells["packed"].to_pylist()
-    asking = np.flatnonzero(~cells["is_note"].to_numpy())
-    if len(asking):
-        gaps, *others, values = zip(*(unpack(packed[cell]) for cell in asking))
-        cuts = offsets_of([len(part) for part in values])
-        keys = [np.concatenate([np.cumsum(part) for part in gaps]), *map(np.concatenate, others)]
-        order = np.lexsort(keys[::-1])
-        heads = group_starts(*(key[order] for key in keys))
-        table = combine.reduceat(np.concatenate(values)[order], heads)
-        totals = np.empty(len(order), np.int64)
-        totals[order] = np.repeat(table, np.diff(heads, append=len(order)))
-        for cell, start, end in zip(asking, cuts, cuts[1:]):
-            packed[cell] = pack([totals[start:end]])
-    return pa.table([cells["block"], cells["shard"], cells["is_note"], packed], schema=_CELL_TYPES)
+    def _resolve(self, cells: DataFrame, combine: np.ufunc, route: "_Route", hop: int) -> DataFrame:
+        """Answer the cells at their receivers which, before the last hop, must first ask on for all their keys."""
+        inboxes = self._grouped(cells, "receiver")
+        if hop == route.hops:
+            return inboxes.applyInArrow(lambda inbox: _Inbox(inbox, combine).answer(), _CELLS)
+
+        def ask_on(inbox: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([route.cells(_Inbox(inbox, combine).table, inbox["receiver"][0].as_py(), hop)])
+
+        def pass_back(inbox: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Inbox(inbox, combine).answer(_reply_of(answers).values)
+
+        answers = self._resolve(inboxes.applyInArrow(ask_on, _CELLS), combine, route, hop + 1)
+        return inboxes.cogroup(self._grouped(answers, "sender")).applyInArrow(pass_back, _CELLS)
+
+    def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartitionById(self._partitions, key).groupBy(key)
+
+
+class _Route(NamedTuple):
+    """A butterfly: in base ``fan_out``, each hop replaces one digit of a block's number with one of the key's range."""
+
+    hops: int
+    fan_out: int
+
+    @staticmethod
+    def among(n_blocks: int) -> "_Route":
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_blocks)
+        return _Route(hops, next(fan_out for fan_out in count(1) if fan_out**hops >= n_blocks))
+
+    def cells(self, request: Request, sender: int, hop: int) -> pa.RecordBatch:
+        """The packed rows of a request: one per receiver, and one with the notes, which the sender sends to itself."""
+        place = self.fan_out ** (self.hops - 1 - hop)
+        first_ranges = sender - sender % (place * self.fan_out) + place * np.arange(self.fan_out)
+        lowest_keys = first_ranges.astype(np.uint64) * np.uint64((2**64 - 1) // self.fan_out**self.hops)
+        leading, *others = request.keys
+        cuts = np.append(np.searchsorted(leading, lowest_keys), len(leading))
+        cells = [(sender, sender, True, pack(request.notes))]
+        for digit in np.flatnonzero(np.diff(cuts)):
+            part = slice(cuts[digit], cuts[digit + 1])
+            columns = [np.diff(leading[part], prepend=np.uint64(0)), *(key[part] for key in others), request.values[part]]
+            cells.append((sender, first_ranges[digit] + sender % place, False, pack(columns)))
+        return pa.record_batch(list(map(list, zip(*cells))), schema=_CELL_TYPES)
+
+
+class _Inbox:
+    """The cells that one receiver got, and the ``table`` of their values aggregated by key."""
+
+    def __init__(self, cells: pa.Table, combine: np.ufunc):
+        self._cells, self._asking = cells, np.flatnonzero(~cells["is_note"].to_numpy())
+        parts = [unpack(cells["packed"][cell].as_py()) for cell in self._asking] or [[np.empty(0, np.int64)] * 2]
+        self._cuts = offsets_of([len(gaps) for gaps, *_ in parts])
+        for part in parts:
+            part[0] = np.cumsum(part[0]).view(np.uint64)
+        *keys, values = map(np.concatenate, zip(*parts))
+        del parts
+        self._order = np.lexsort(keys[::-1])
+        self._heads = group_starts(*(key[self._order] for key in keys))
+        totals = combine.reduceat(values[self._order], self._heads)
+        self.table = Request([key[self._order[self._heads]] for key in keys], totals)
+
+    def answer(self, totals: np.ndarray | None = None) -> pa.Table:
+        """The cells with each key replaced by its entry among the ``totals``, by default those of the table."""
+        joined = np.empty(len(self._order), np.int64)
+        repeats = np.diff(self._heads, append=len(joined))
+        joined[self._order] = np.repeat(self.table.values if totals is None else totals, repeats)
+        packed = self._cells["packed"].to_pylist()
+        for cell, start, end in zip(self._asking, self._cuts, self._cuts[1:]):
+            packed[cell] = pack([joined[start:end]])
+        return pa.table([*self._cells.columns[:-1], packed], schema=_CELL_TYPES)
 
 
 def _reply_of(cells: pa.Table) -> Reply:
-    *answers, notes = cells.sort_by([("is_note", "ascending"), ("shard", "ascending")])["packed"].to_pylist()
+    *answers, notes = cells.sort_by([("is_note", "ascending"), ("receiver", "ascending")])["packed"].to_pylist()
     return Reply(np.concatenate([np.empty(0, np.int64), *(unpack(answer)[0] for answer in answers)]), unpack(notes))
 
 
