@@ -7,14 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureworks.operators.forest import ForestSettings
-from featureworks.operators.search import N_TRIALS
-from featureworks.plans.base_features import read_base_tables
+from featureworks.operators.forest import DEPTH_LIMIT, ForestSettings
+from featureworks.operators.search import N_TRIALS, PARALLEL_FITS
+from featureworks.plans.base_features import append_delivery, read_base_table, read_base_tables
+from featureworks.plans.crew import stored_credits
 from featureworks.plans.derived_features import DERIVED_FEATURES
+from featureworks.plans.monitoring import evaluate_delivery
 from featureworks.plans.preprocess import exit_code, preprocess
 from featureworks.plans.reports import log
 from featureworks.plans.scoring import run_project, score_hidden
 from featureworks.plans.title_text import build_title_vectors
+from featureworks.plans.titles import read_title_files
 from featureworks.plans.training import default_model_path, train_classifier
 from featureworks.queries import crew_network, features, modelling, preprocessing, quality, streams, tables, updates
 from featureworks.schema import HIDDEN_DATASETS, NUMERIC_FEATURES
@@ -50,6 +53,12 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append further title shards, in any dialects, to the stored base tables."""
+    files, credits = read_title_files(spark, options.shards), stored_credits(spark, options.folder)
+    append_delivery(files, credits, options.folder, options.strict)
+
+
 def _vectorize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store TF-IDF vectors of the titles in the base tables."""
     build_title_vectors(read_base_tables(spark, options.folder), options.folder)
@@ -63,6 +72,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         _forest_settings(options),
         tune=options.tune,
         n_trials=options.trials,
+        parallelism=options.parallel_fits,
         numbers=options.numbers,
         save_path=options.save,
         strict=options.strict,
@@ -75,6 +85,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_hidden(options.model or default_model_path(options.folder), hidden, options.folder)
 
 
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Judge a saved model on a later delivery of labelled titles."""
+    known = read_base_table(spark, options.folder, "train")
+    evaluate_delivery(options.model or default_model_path(options.folder), options.delivery, known, options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Preprocess, train the combined forest and score, in one go."""
     run_project(spark, options.raw, options.folder, _forest_settings(options), options.strict, options.detect_dialects)
@@ -90,11 +106,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _forest_settings(options: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(n_trees=options.trees, max_depth=options.max_depth, seed=options.seed)
+    bounds = {"max_depth": options.max_depth, "max_bins": options.max_bins, "max_fit_rows": options.max_fit_rows or None}
+    return ForestSettings(n_trees=options.trees, seed=options.seed, **bounds)
 
 
 def _parser() -> argparse.ArgumentParser:
-    raw, folder, strict, forest = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    raw, folder, strict, forest, model = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     raw.add_argument("raw", help="the folder of delivered files, loose or packed")
     raw.add_argument(
         "--detect-dialects",
@@ -105,7 +122,17 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("folder", help="the folder of stored tables, reports and models")
     strict.add_argument("--strict", action="store_true", help="fail on faulty input instead of reporting it")
     forest.add_argument("--trees", type=int, default=ForestSettings.n_trees, help="default: %(default)s")
-    forest.add_argument("--max-depth", type=int, help="default: unlimited")
+    forest.add_argument("--max-depth", type=int, help=f"default: {DEPTH_LIMIT}, the deepest that MLlib grows")
+    forest.add_argument(
+        "--max-bins", type=int, default=ForestSettings.max_bins, help="thresholds tried per feature; default: %(default)s"
+    )
+    forest.add_argument(
+        "--max-fit-rows",
+        type=int,
+        default=ForestSettings.max_fit_rows,
+        help="the most rows that a forest learns from, or 0 for all; default: %(default)s",
+    )
+    model.add_argument("--model", help="the saved model; default: the untuned one in the folder")
     forest.add_argument("--seed", type=int, default=ForestSettings.seed, help="default: %(default)s")
 
     parser = argparse.ArgumentParser(prog="featureworks", description=__doc__)
@@ -121,23 +148,29 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--skip-normalize", action="store_true", help="reuse the stored crew tables")
     command.add_argument("--skip-build", action="store_true", help="stop after the crew tables")
 
+    command = add_command("append", _append, folder, strict)
+    command.add_argument("shards", help="the folder of further title shards, loose or packed")
+
     add_command("vectorize", _vectorize, folder)
 
     command = add_command("train", _train, folder, forest, strict)
     command.add_argument("--tune", action="store_true", help="search for settings, overriding trees and depth")
     command.add_argument("--trials", type=int, default=N_TRIALS, help="settings to try; default: %(default)s")
+    command.add_argument("--parallel-fits", type=int, default=PARALLEL_FITS, help="while tuning; default: %(default)s")
     command.add_argument("--save", help="where to save the model; default: under models/ in the folder")
     command.add_argument(
         "--numbers",
         nargs="+",
         default=NUMERIC_FEATURES,
-        choices=NUMERIC_FEATURES + DERIVED_FEATURES,
         metavar="COLUMN",
-        help="the numeric features, by default the first six of: %(choices)s",
+        help=f"numeric columns of the stored table, by default %(default)s, or any of: {', '.join(DERIVED_FEATURES)}",
     )
 
-    command = add_command("score", _score, folder)
-    command.add_argument("--model", help="the saved model; default: the untuned one in the folder")
+    add_command("score", _score, folder, model)
+
+    command = add_command("evaluate", _evaluate, folder, model)
+    command.add_argument("delivery", help="the raw folder of the later delivery")
+    command.add_argument("output", help="where its tables and the scores go")
 
     add_command("run", _run, raw, folder, forest, strict)
 

@@ -1,10 +1,10 @@
-"""Random forests for a boolean ``label``, learnt by MLlib across the cluster."""
+"""Random forests and boosted trees for a boolean ``label``, learnt by MLlib across the cluster."""
 
 import math
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class ForestSettings:
     """The settings of a forest of bootstrapped Gini trees.
 
-    ``max_depth`` is None for unlimited. ``max_features``, the features tried per split, is ``sqrt``, ``log2`` or a
+    ``max_depth`` is None for the limit of 30. ``max_features``, the features tried per split, is ``sqrt``, ``log2`` or a
     share such as ``0.2``. A split must leave half of ``min_split`` rows in each child. ``class_weight`` is ``none``
     or ``balanced``. ``max_bins`` limits the thresholds tried per feature.
+
+    MLlib holds four bytes per row and feature, 8 kB per row of the combined view. A forest therefore learns from at most
+    ``max_fit_rows`` rows, drawn in class proportion; None lifts the bound. Preprocessing and scores cover all rows.
     """
 
     n_trees: int = 200
@@ -43,6 +46,7 @@ class ForestSettings:
     class_weight: str = "none"
     max_bins: int = 32
     seed: int = SEED
+    max_fit_rows: int | None = 500_000
 
     def features_per_split(self, width: int) -> int:
         """``max_features`` as a count, rounded down."""
@@ -50,6 +54,16 @@ class ForestSettings:
         return max(1, int(rule(width) if rule else float(self.max_features) * width))
 
 
+@dataclass(frozen=True)
+class BoostingSettings:
+    """The settings of gradient-boosted trees: each of the shallow trees corrects those before it by ``step_size``."""
+
+    n_trees: int = 12
+    max_depth: int = 3
+    step_size: float = 0.3
+    seed: int = SEED
+
+
 @dataclass(frozen=True)
 class View:
     """A vector column that a forest can learn from."""
@@ -68,9 +82,16 @@ def fix_layout(rows: DataFrame, n_rows: int, *order: str) -> DataFrame:
     return checkpoint(rows.repartition(partitions, *order).sortWithinPartitions(*order))
 
 
+def as_examples(rows: DataFrame, view: View) -> DataFrame:
+    """The columns that learners read: the vector, ``label_code`` and, if the rows have one, ``weight``."""
+    label_code = encode_label(F.col("label")).alias("label_code", metadata=_TWO_CLASSES)
+    return rows.select(label_code, view.column, *({"weight"} & set(rows.columns)))
+
+
 def fit_forest(rows: DataFrame, view: View, settings: ForestSettings) -> RandomForestClassificationModel:
-    """Learn a forest from all of ``rows``. Balanced class weights come from these very rows."""
-    examples = rows.select(encode_label(F.col("label")).alias("label_code", metadata=_TWO_CLASSES), view.column)
+    """Learn a forest from all of ``rows``. Balanced class weights come from these very rows, unless they bring them."""
+    balanced = settings.class_weight == "balanced"
+    examples = as_examples(balanced_weights(rows, "label") if balanced and "weight" not in rows.columns else rows, view)
     forest = RandomForestClassifier(
         featuresCol=view.column,
         labelCol="label_code",
@@ -82,9 +103,20 @@ def fit_forest(rows: DataFrame, view: View, settings: ForestSettings) -> RandomF
         seed=settings.seed,
         cacheNodeIds=True,
     )
-    if settings.class_weight == "balanced":
-        return forest.setWeightCol("weight").fit(balanced_weights(examples, "label_code"))
-    return forest.fit(examples)
+    return (forest.setWeightCol("weight") if balanced else forest).fit(examples)
+
+
+def fit_boosted(rows: DataFrame, view: View, settings: BoostingSettings) -> Transformer:
+    """Learn gradient-boosted trees from all of ``rows``."""
+    boosting = GBTClassifier(
+        featuresCol=view.column,
+        labelCol="label_code",
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.step_size,
+        seed=settings.seed,
+    )
+    return boosting.fit(as_examples(rows, view))
 
 
 def predict(model: Transformer, rows: DataFrame) -> DataFrame:

@@ -2,20 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from featureworks.functions.casts import encode_label
+from featureworks.operators.forest import View, as_examples
 from featureworks.operators.sampling import class_sizes
 from featureworks.sources.storage import small_table
 
 _SCHEMA = "term string, coefficient double, objective double"
 
 
+def fit_logistic(rows: DataFrame, view: View, penalty: float, tolerance: float = 1e-6) -> LogisticRegressionModel:
+    """Minimise the mean log loss plus ``penalty`` times the sum of squared weights; the intercept is free."""
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=500)
+    return regression.setFeaturesCol(view.column).setLabelCol("label_code").fit(as_examples(rows, view))
+
+
 def logistic_coefficients(rows: DataFrame, terms: Mapping[str, str], penalty: float) -> DataFrame:
-    """Minimise the mean log loss plus ``penalty`` times the sum of squared weights; the intercept is free.
+    """The coefficients that ``fit_logistic`` converges to.
 
     ``terms`` maps names to columns without nulls. The result has one row per term and one for the intercept, each
     with the minimised ``objective``. Without both classes there is no minimum, and so no row.
@@ -23,10 +28,8 @@ def logistic_coefficients(rows: DataFrame, terms: Mapping[str, str], penalty: fl
     spark = rows.sparkSession
     if len(class_sizes(rows, "label")) < 2:
         return small_table(spark, [], _SCHEMA)
-    examples = VectorAssembler(inputCols=list(terms.values()), outputCol="features").transform(
-        rows.select(encode_label(F.col("label")).alias("label"), *terms.values())
-    )
-    model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500).fit(examples)
+    vectors = VectorAssembler(inputCols=list(terms.values()), outputCol="features").transform(rows)
+    model = fit_logistic(vectors, View("features", len(terms)), penalty, tolerance=1e-14)
     objective = model.summary.objectiveHistory[-1]
     coefficients = {"intercept": model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist()))}
     return small_table(spark, ((*term, objective) for term in coefficients.items()), _SCHEMA)

@@ -71,9 +71,14 @@ def rank_in_class(rows: DataFrame, label: str, seed: int = SEED, identity: Seque
     return ranked.select(*columns, F.col("_rows_before").alias("class_rank"))
 
 
+def rank_below(label: str, ends: ClassSizes) -> Column:
+    """Whether a row is among the first so many ranks of its class."""
+    return F.col("class_rank") < _per_class(label, ends)
+
+
 def subset_of_rank(label: str, held_out: ClassSizes) -> Column:
     """``holdout`` for the first ranks of each class and ``fit`` for the rest."""
-    return F.when(F.col("class_rank") < _per_class(label, held_out), "holdout").otherwise("fit")
+    return F.when(rank_below(label, held_out), "holdout").otherwise("fit")
 
 
 def fold_of_rank(label: str, sizes: ClassSizes, k: int = N_FOLDS, held_out: ClassSizes | None = None) -> Column:

@@ -11,7 +11,9 @@ from typing import NamedTuple, Self
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from featureworks.errors import DataError
 from featureworks.functions.features import finite
 from featureworks.operators.ordering import cumulate
 from featureworks.operators.profile import value_histogram
@@ -43,7 +45,12 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Learn from ``rows``. A value is missing if it is null, NaN or infinite."""
-        return cls.from_table(_fit_statistics(rows, features), features)
+        for feature in features:
+            if feature not in rows.columns:
+                raise DataError(f"There is no column {feature} among {', '.join(rows.columns)}.")
+            if not isinstance(rows.schema[feature].dataType, NumericType):
+                raise DataError(f"The column {feature} is not numeric but {dict(rows.dtypes)[feature]}.")
+        return cls.from_table(_fit_statistics(rows, features), features) if features else cls((), ())
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> Self:

@@ -1,22 +1,26 @@
 """Random search over forest settings, scored by cross-validation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
 import numpy as np
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.errors import DataError
-from featureworks.operators.forest import ForestSettings, View, fit_forest, predict
+from featureworks.operators.forest import DEPTH_LIMIT, ForestSettings, View, predict
 from featureworks.operators.metrics import accuracy
-from featureworks.operators.sampling import N_FOLDS
+from featureworks.operators.sampling import N_FOLDS, balanced_weights
 from featureworks.session import map_concurrently
 from featureworks.sources.storage import small_table
 
 N_TRIALS = 30
+PARALLEL_FITS = 4
+
+Learner = Callable[[DataFrame], Transformer]
 
 # The values tried for each setting: 384 combinations.
 SEARCH_SPACE = {
@@ -53,25 +57,37 @@ def draw_settings(
     return [replace(base, **dict(zip(names, grid[index]))) for index in drawn]
 
 
-def random_search(
-    rows: DataFrame, view: View, candidates: Sequence[ForestSettings], n_folds: int = N_FOLDS
-) -> list[Trial]:
-    """Cross-validate each candidate on the folds given in the column ``fold``."""
+def cross_validate(
+    learning: DataFrame, testing: DataFrame, learners: Sequence[Learner], parallelism: int = PARALLEL_FITS
+) -> list[tuple[float, ...]]:
+    """Each learner's accuracy on every ``fold`` of ``testing``, after learning from the other folds of ``learning``.
+
+    The rows and class weights of a fold are prepared once for all learners, which start in the order given.
+    """
 
-    def score(task: tuple[ForestSettings, int]) -> float:
-        settings, fold = task
-        forest = fit_forest(rows.where(F.col("fold") != fold), view, settings)
-        share = predict(forest, rows.where(F.col("fold") == fold)).agg(accuracy()).first()[0]
+    def prepare(fold: int) -> DataFrame:
+        return balanced_weights(learning.where(F.col("fold") != fold), "label")
+
+    def score(task: tuple[Learner, int]) -> float:
+        learn, fold = task
+        share = predict(learn(folds[fold]), testing.where(F.col("fold") == fold)).agg(accuracy()).first()[0]
         if share is None:
             raise DataError(f"Fold {fold} is empty; there are too few rows to cross-validate.")
         return share
 
-    tasks = list(product(candidates, range(n_folds)))
-    scores = dict(zip(tasks, map_concurrently(rows.sparkSession, score, tasks)))
-    return [
-        Trial(number, settings, tuple(scores[settings, fold] for fold in range(n_folds)))
-        for number, settings in enumerate(candidates, start=1)
-    ]
+    spark = learning.sparkSession
+    folds = map_concurrently(spark, prepare, range(N_FOLDS))
+    scores = map_concurrently(spark, score, product(learners, range(N_FOLDS)), parallelism)
+    return [tuple(scores[start : start + N_FOLDS]) for start in range(0, len(scores), N_FOLDS)]
+
+
+def costliest_first(candidates: Sequence[ForestSettings], view: View) -> list[ForestSettings]:
+    """Order settings by their rough cost, so that no long fit is left to run alone at the end."""
+
+    def cost(settings: ForestSettings) -> int:
+        return settings.n_trees * (settings.max_depth or DEPTH_LIMIT) * settings.features_per_split(view.width)
+
+    return sorted(candidates, key=cost, reverse=True)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -10,7 +10,7 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, SQLTransformer, Tokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram, SQLTransformer, Tokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +50,23 @@ def with_slot(tokens: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class TermWeights:
-    """Inverse document frequencies, kept as counts so that the weights of two sets of documents can be added."""
+    """Inverse document frequencies, kept as counts so that the weights of two sets of documents can be added.
+
+    With ``pairs``, the terms are not the tokens but every two neighbours among the non-empty ones, joined by a space.
+    """
 
     n_documents: int
     doc_freq: np.ndarray
+    pairs: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str, n_slots: int = N_SLOTS) -> Self:
+    def fit(cls, rows: DataFrame, column: str, n_slots: int = N_SLOTS, pairs: bool = False) -> Self:
         """Count in one pass. Each task sends at most one number per slot."""
-        counted = hashing_tf(tokenize(rows.select(column), column), n_slots)
-        slots = counted.select(F.explode(F.array_append(stored_indices(F.col("tf")), _EVERY_DOCUMENT)).alias("slot"))
+        stages = _counting_stages(column, n_slots, pairs)
+        occupied = F.array_append(stored_indices(F.col(stages[-1].getOutputCol())), _EVERY_DOCUMENT)
+        slots = PipelineModel(stages).transform(rows.select(column)).select(F.explode(occupied).alias("slot"))
         counts = dict(slots.groupBy("slot").count().collect())
-        return cls(counts.get(_EVERY_DOCUMENT, 0), np.array([counts.get(slot, 0) for slot in range(n_slots)]))
+        return cls(counts.get(_EVERY_DOCUMENT, 0), np.array([counts.get(slot, 0) for slot in range(n_slots)]), pairs)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -75,7 +80,7 @@ class TermWeights:
         return small_table(spark, ((slot, self.n_documents, *weight) for slot, weight in slots), WEIGHTS_SCHEMA)
 
     def __add__(self, other: Self) -> Self:
-        return type(self)(self.n_documents + other.n_documents, self.doc_freq + other.doc_freq)
+        return type(self)(self.n_documents + other.n_documents, self.doc_freq + other.doc_freq, self.pairs)
 
     @property
     def n_slots(self) -> int:
@@ -85,14 +90,34 @@ class TermWeights:
     def idf(self) -> np.ndarray:
         return np.log((self.n_documents + 1) / (self.doc_freq + 1))
 
+    @property
+    def output_column(self) -> str:
+        return "pair_tfidf" if self.pairs else "tfidf"
+
     def transform(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the sparse vectors ``tf`` and ``tfidf``. Their lengths are not normalised."""
-        return PipelineModel(self.stages(column)).transform(rows).drop("_text", "tokens")
+        """Add the sparse vectors ``tf`` and ``tfidf``, or ``pair_tf`` and ``pair_tfidf``. They are not normalised."""
+        return PipelineModel(self.stages(column)).transform(rows).drop("_text", "tokens", "_words", "_pairs")
+
+    def stages(self, column: str | None) -> list[Transformer]:
+        """``transform`` as stock pipeline stages, which save and load without this library.
 
-    def stages(self, column: str) -> list[Transformer]:
-        """``transform`` as stock pipeline stages, which save and load without this library."""
-        weighting = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="tf", outputCol="tfidf")
-        return [*_token_stages(column), _hashing_stage(self.n_slots), weighting]
+        Without a ``column``, they go on from the tokens that earlier stages made.
+        """
+        stages = _counting_stages(column, self.n_slots, self.pairs)
+        columns = {"inputCol": stages[-1].getOutputCol(), "outputCol": self.output_column}
+        return [*stages, ElementwiseProduct(scalingVec=Vectors.dense(self.idf), **columns)]
+
+
+def _counting_stages(column: str | None, n_slots: int, pairs: bool) -> list[Transformer]:
+    tokens = _token_stages(column) if column else []
+    if not pairs:
+        return [*tokens, _hashing_stage(n_slots)]
+    return [
+        *tokens,
+        SQLTransformer(statement="SELECT *, array_remove(tokens, '') AS _words FROM __THIS__"),
+        NGram(n=2, inputCol="_words", outputCol="_pairs"),
+        HashingTF(inputCol="_pairs", outputCol="pair_tf", numFeatures=n_slots),
+    ]
 
 
 def _token_stages(column: str) -> list[Transformer]:

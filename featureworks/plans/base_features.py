@@ -1,20 +1,20 @@
 """The base feature tables: typed title rows with their director and writer counts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import left_join_counts
+from featureworks.operators.joins import hot_keys, left_join_counts, narrow_to_keys
 from featureworks.operators.ordering import lowest_k, sort_by_key, with_row_index
 from featureworks.operators.profile import coverage_counts, null_profile, numeric_summary, value_histogram
-from featureworks.operators.reshape import stack_tables
+from featureworks.operators.reshape import stack_tables, union_by_name
 from featureworks.plans.crew import crew_counts
-from featureworks.plans.reports import report_preview
-from featureworks.plans.titles import clean_titles, only
+from featureworks.plans.reports import report_findings, report_preview
+from featureworks.plans.titles import cast_titles, clean_titles, invalid_labels, load_raw_titles, only, title_records
 from featureworks.schema import BASE_COLUMNS, BASE_SCHEMA, COUNT_COLUMNS, DATASETS, NUMBER_COLUMNS, RELATIONS
 from featureworks.session import cached, checkpoint, map_concurrently
-from featureworks.sources.storage import read_stored, write_table
+from featureworks.sources.storage import materialize, read_stored, small_table, write_table
 
 HISTOGRAM_BINS = 15
 
@@ -28,32 +28,67 @@ def add_crew_counts(titles: DataFrame, credits: DataFrame) -> DataFrame:
     return left_join_counts(titles, crew_counts(credits), "tconst")
 
 
-def build_base_tables(raw_titles: DataFrame, credits: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def build_base_tables(
+    raw_titles: DataFrame,
+    credits: DataFrame,
+    output: str,
+    strict: bool = False,
+    added: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Store one base table per dataset, replacing earlier ones, and return their rows as read back.
 
-    Every input row stays. Only the training table has a label.
+    Every input row stays. Only the training table has a label. The ``added`` columns are stored after the base ones.
     """
     spark = raw_titles.sparkSession
     titles = clean_titles(raw_titles, output, strict)
     counts = crew_counts(credits)
 
     def store(dataset: str) -> None:
-        rows = left_join_counts(only(titles, dataset), counts, "tconst")
-        write_table(rows if dataset == "train" else rows.drop("label"), f"{output}/{base_table_name(dataset)}")
+        rows = left_join_counts(_rows_of(titles, dataset), counts, "tconst")
+        write_table(rows.withColumns(added or {}), f"{output}/{base_table_name(dataset)}")
 
     with cached(counts):
         map_concurrently(spark, store, DATASETS)
     return read_base_tables(spark, output)
 
 
+def append_delivery(files: DataFrame, credits: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Append the title shards among ``files``, in whatever dialects, to the stored base tables, and read those back.
+
+    Appended rows carry their ``file_name``, and a file whose rows are there already is passed over. Nothing is replaced
+    or merged. Findings are reported under ``latest_delivery``; with ``strict`` they fail the run before any append.
+    """
+    spark, reports = files.sparkSession, f"{folder}/latest_delivery"
+
+    def stored() -> DataFrame:
+        return union_by_name([small_table(spark, [], "file_name string"), read_base_tables(spark, folder)])
+
+    unseen = files.join(stored().select("file_name").distinct(), "file_name", "left_anti")
+    raw = load_raw_titles(title_records(unseen), reports, strict)
+    report_findings(invalid_labels(raw), reports, "invalid_labels", strict)
+    titles = cast_titles(raw).withColumnRenamed("source_file", "file_name")
+    delivered = materialize(add_crew_counts(titles, narrow_to_keys(credits, titles, "tconst", hot_keys(credits, ["tconst"]))))
+
+    def append(dataset: str) -> None:
+        _rows_of(delivered, dataset).write.mode("append").parquet(f"{folder}/{base_table_name(dataset)}")
+
+    map_concurrently(spark, append, DATASETS)
+    return stored()
+
+
+def _rows_of(base: DataFrame, dataset: str) -> DataFrame:
+    return only(base if dataset == "train" else base.drop("label"), dataset)
+
+
 def read_base_table(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """One stored base table. Outside train, ``label`` reads as null."""
-    return read_stored(spark, f"{folder}/{base_table_name(dataset)}", BASE_SCHEMA)
+    """One stored base table: the base columns, then any that were added. Outside train, ``label`` reads as null."""
+    return read_stored(spark, f"{folder}/{base_table_name(dataset)}", BASE_SCHEMA, further_columns=True)
 
 
 def read_base_tables(spark: SparkSession, folder: str, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """Several stored base tables as one table with a ``dataset`` column."""
-    return stack_tables({dataset: read_base_table(spark, folder, dataset) for dataset in datasets}, "dataset")
+    tables = map_concurrently(spark, lambda dataset: read_base_table(spark, folder, dataset), datasets)
+    return stack_tables(dict(zip(datasets, tables)), "dataset")
 
 
 def profile_base(base: DataFrame, output: str) -> DataFrame:

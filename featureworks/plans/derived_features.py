@@ -1,9 +1,14 @@
 """The 13 engineered columns on title text, missing values, votes, age and runtime."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions import features
+from featureworks.schema import TITLE_SCHEMA
+from featureworks.sources.storage import small_table
 
 # Ages count up to a fixed year, so that a stored model sees the same numbers whenever it is used.
 AGE_YEAR = 2025
@@ -31,6 +36,15 @@ _DEFINITIONS = {
 DERIVED_FEATURES = tuple(_DEFINITIONS)
 
 
-def add_derived_features(titles: DataFrame) -> DataFrame:
+def add_derived_features(titles: DataFrame, names: Sequence[str] = DERIVED_FEATURES) -> DataFrame:
     """Append the engineered columns to typed title rows, in one projection."""
-    return titles.withColumns({name: make(*map(F.col, inputs)) for name, (make, *inputs) in _DEFINITIONS.items()})
+    definitions = {name: _DEFINITIONS[name] for name in names}
+    return titles.withColumns({name: make(*map(F.col, inputs)) for name, (make, *inputs) in definitions.items()})
+
+
+def derived_stage(names: Sequence[str] = DERIVED_FEATURES) -> SQLTransformer:
+    """``add_derived_features`` as a stock pipeline stage. Spark spells the same expressions out as SQL."""
+    columns = add_derived_features(small_table(SparkSession.active(), [], TITLE_SCHEMA), names)
+    projection = columns._jdf.queryExecution().analyzed().projectList()
+    expressions = (projection.apply(columns.columns.index(name)).sql() for name in names)
+    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")

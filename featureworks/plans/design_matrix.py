@@ -15,6 +15,7 @@ from featureworks.functions.vectors import stored_indices, vector_entries
 from featureworks.operators.forest import View
 from featureworks.operators.scaling import Scaler
 from featureworks.operators.text import TermWeights
+from featureworks.plans.derived_features import DERIVED_FEATURES, add_derived_features, derived_stage
 from featureworks.plans.title_text import TITLE
 from featureworks.plans.titles import labelled
 from featureworks.schema import NUMERIC_FEATURES
@@ -24,11 +25,12 @@ from featureworks.sources.storage import write_table
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Which scaled numbers go into a vector, and whether the title's slots follow them."""
+    """Which scaled numbers go into a vector, and whether the slots of the title's words and word pairs follow."""
 
     name: str
     numbers: tuple[str, ...]
     with_title: bool
+    with_pairs: bool = False
 
 
 def standard_views(numbers: Sequence[str] = NUMERIC_FEATURES) -> dict[str, FeatureSet]:
@@ -54,29 +56,49 @@ class Featurizer:
 
     scaler: Scaler
     weights: TermWeights
+    pair_weights: TermWeights | None = None
+    derived: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, number_rows: DataFrame, title_rows: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> Self:
-        """Learn the numeric statistics from ``number_rows`` and the title weights from ``title_rows``."""
-        scaler, weights = run_concurrently(
+    def fit(
+        cls,
+        number_rows: DataFrame,
+        title_rows: DataFrame,
+        numbers: Sequence[str] = NUMERIC_FEATURES,
+        with_pairs: bool = False,
+    ) -> Self:
+        """Learn the numeric statistics from ``number_rows`` and the title weights from ``title_rows``.
+
+        ``numbers`` may name any numeric column of the rows. Engineered columns that they lack are computed.
+        """
+        derived = tuple(name for name in numbers if name in DERIVED_FEATURES and name not in number_rows.columns)
+        number_rows = add_derived_features(number_rows, derived)
+        learnt = run_concurrently(
             number_rows.sparkSession,
             lambda: Scaler.fit(number_rows, numbers),
             lambda: TermWeights.fit(title_rows, TITLE),
+            lambda: TermWeights.fit(title_rows, TITLE, pairs=True) if with_pairs else None,
         )
-        return cls(scaler, weights)
+        return cls(*learnt, derived)
 
     def view(self, features: FeatureSet) -> View:
         """The vector column that ``transform`` adds."""
-        return View(f"{features.name}_features", len(features.numbers) + features.with_title * self.weights.n_slots)
+        n_slots = sum(weights.n_slots for weights in self._weights_of(features))
+        return View(f"{features.name}_features", len(features.numbers) + n_slots)
 
     def stages(self, features: FeatureSet) -> list[Transformer]:
         """Stock pipeline stages that lead from a base row to its vector."""
-        stages, inputs = [self.scaler.stage()], [f"z_{number}" for number in features.numbers]
-        if features.with_title:
-            stages += self.weights.stages(TITLE)
-            inputs.append("tfidf")
+        stages, inputs = [], [f"z_{number}" for number in features.numbers]
+        if features.numbers:
+            stages += [*([derived_stage(self.derived)] if self.derived else []), self.scaler.stage()]
+        for position, weights in enumerate(self._weights_of(features)):
+            stages += weights.stages(None if position else TITLE)
+            inputs.append(weights.output_column)
         return [*stages, VectorAssembler(inputCols=inputs, outputCol=self.view(features).column)]
 
+    def _weights_of(self, features: FeatureSet) -> list[TermWeights]:
+        return [self.weights] * features.with_title + [self.pair_weights] * features.with_pairs
+
     def transform(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
         """Add the vector of one feature set."""
         return PipelineModel(self.stages(features)).transform(rows).select(*rows.columns, self.view(features).column)

@@ -8,7 +8,6 @@ from featureworks.errors import MissingInputError
 from featureworks.operators.forest import ForestSettings, predict
 from featureworks.operators.reshape import stack_tables, union_by_name
 from featureworks.plans.base_features import read_base_table, read_base_tables
-from featureworks.plans.derived_features import DERIVED_FEATURES, add_derived_features
 from featureworks.plans.design_matrix import COMBINED
 from featureworks.plans.preprocess import preprocess
 from featureworks.plans.titles import only, report_unlabelled
@@ -25,15 +24,10 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def score_titles(model: PipelineModel, base: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``prediction`` to base rows. Engineered columns are computed if the model uses them."""
-    return predict(model, add_derived_features(base)).drop(*DERIVED_FEATURES)
-
-
 def score_hidden(model_path: str, base: DataFrame, output: str) -> DataFrame:
     """Store one prediction table each for validation and test, replacing earlier ones, and read them back."""
     spark = base.sparkSession
-    scored = score_titles(load_model(spark, model_path), base.drop("label"))
+    scored = predict(load_model(spark, model_path), base.drop("label"))
 
     def store(dataset: str) -> DataFrame:
         return write_table(only(scored, dataset), f"{output}/{dataset}_predictions")
@@ -61,6 +55,6 @@ def run_project(
     model_path = save_model(spark, model, default_model_path(output))
     hidden = score_hidden(model_path, read_base_tables(spark, output, HIDDEN_DATASETS), output)
 
-    all_train = union_by_name([data.rows.drop("fold"), train.where(F.isnull("label"))])
+    all_train = union_by_name([data.rows.drop("fold", "class_rank"), train.where(F.isnull("label"))])
     scored = union_by_name([hidden, predict(model, all_train).withColumn("dataset", F.lit("train"))])
     return scored.fillna({"subset": "unlabelled"})

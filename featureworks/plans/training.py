@@ -1,7 +1,8 @@
 """The training job: split the labelled titles, optionally tune, compare three forests and save the combined one."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain
 from typing import Self
 
@@ -9,12 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.operators import sampling
+from featureworks.operators import sampling, search
 from featureworks.operators.forest import ForestSettings, fit_forest, fix_layout, predict
 from featureworks.operators.metrics import classification_report, confusion_counts
-from featureworks.operators.search import N_TRIALS, Trial, best_trial, draw_settings, random_search, trial_table
+from featureworks.operators.search import N_TRIALS, PARALLEL_FITS, Learner, Trial, best_trial, trial_table
 from featureworks.plans.base_features import read_base_table
-from featureworks.plans.derived_features import DERIVED_FEATURES, add_derived_features
 from featureworks.plans.design_matrix import FeatureSet, Featurizer, standard_views
 from featureworks.plans.reports import log, report_summary
 from featureworks.plans.titles import labelled, report_unlabelled
@@ -22,45 +22,42 @@ from featureworks.schema import NUMERIC_FEATURES, TITLE_COLUMNS
 from featureworks.session import cached, map_concurrently
 from featureworks.sources.storage import refuse_foreign_files, small_table
 
+_ORDER = ("class_rank", "label")
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled base rows with their ``subset`` and ``fold``, and the preprocessing learnt for them.
 
-    Holdout rows have no fold. Numbers are imputed and scaled from the fit rows alone. Title weights use no labels
-    and by default come from all training rows.
-    """
+@dataclass(frozen=True)
+class Split:
+    """Labelled rows with their ``subset``, their ``fold`` unless they are held out, and the ``class_rank`` behind both."""
 
     rows: DataFrame
-    featurizer: Featurizer
-    n_fit: int
-    n_holdout: int
+    fit_sizes: sampling.ClassSizes
+    holdout_sizes: sampling.ClassSizes
 
-    @classmethod
-    def prepare(
-        cls,
-        train: DataFrame,
-        numbers: Sequence[str] = NUMERIC_FEATURES,
-        seed: int = sampling.SEED,
-        hold_out: bool = True,
-        weights_from_fit_rows: bool = False,
-    ) -> Self:
-        """Split the labelled rows of a training base table, failing if a class has fewer than two."""
+    @staticmethod
+    def of(train: DataFrame, seed: int = sampling.SEED, hold_out: bool = True) -> "Split":
+        """Split the labelled rows of a training table, failing if a class has fewer than two."""
         sizes = {False: 0, True: 0} | sampling.class_sizes(labelled(train), "label")
         quotas = sampling.holdout_sizes(sizes)
         held_out = quotas if hold_out else dict.fromkeys(sizes, 0)
-        n_rows, n_holdout = sum(sizes.values()), sum(held_out.values())
-
-        split = sampling.rank_in_class(labelled(train), "label", seed, identity=TITLE_COLUMNS).withColumns(
+        rows = sampling.rank_in_class(labelled(train), "label", seed, identity=TITLE_COLUMNS).withColumns(
             {
                 "subset": sampling.subset_of_rank("label", held_out),
                 "fold": sampling.fold_of_rank("label", sizes, held_out=held_out),
             }
         )
-        rows = fix_layout(split, n_rows, "class_rank", "label").drop("class_rank")
-        fit_rows = rows.where(F.col("subset") == "fit")
-        featurizer = Featurizer.fit(fit_rows, fit_rows if weights_from_fit_rows else train, numbers)
-        return cls(rows, featurizer, n_rows - n_holdout, n_holdout)
+        return Split(rows, {label: size - held_out[label] for label, size in sizes.items()}, held_out).with_rows(rows)
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        """The split with its rows replaced by the same ones with other columns, pinned to their layout."""
+        return replace(self, rows=fix_layout(rows, self.n_fit + self.n_holdout, *_ORDER))
+
+    @property
+    def n_fit(self) -> int:
+        return sum(self.fit_sizes.values())
+
+    @property
+    def n_holdout(self) -> int:
+        return sum(self.holdout_sizes.values())
 
     @property
     def fit_rows(self) -> DataFrame:
@@ -70,31 +67,96 @@ class TrainingSet:
     def holdout_rows(self) -> DataFrame:
         return self.rows.where(F.col("subset") == "holdout")
 
+    def learning_rows(self, max_rows: int | None) -> DataFrame:
+        """All fit rows or, if there are more than ``max_rows``, the first ranks of each class in proportion."""
+        if max_rows is None or self.n_fit <= max_rows:
+            return self.fit_rows
+        ends = {label: self.holdout_sizes[label] + n * max_rows // self.n_fit for label, n in self.fit_sizes.items()}
+        return fix_layout(self.fit_rows.where(sampling.rank_below("label", ends)), max_rows, *_ORDER)
+
+
+@dataclass(frozen=True)
+class TrainingSet(Split):
+    """A split with the preprocessing learnt for it.
+
+    Numbers are imputed and scaled from the fit rows alone. Title weights use no labels and by default come from all
+    training rows.
+    """
+
+    featurizer: Featurizer
+
+    @classmethod
+    def of_split(cls, split: Split, featurizer: Featurizer) -> Self:
+        return cls(split.rows, split.fit_sizes, split.holdout_sizes, featurizer)
+
+    @classmethod
+    def prepare(
+        cls,
+        train: DataFrame,
+        numbers: Sequence[str] = NUMERIC_FEATURES,
+        seed: int = sampling.SEED,
+        hold_out: bool = True,
+        weights_from_fit_rows: bool = False,
+    ) -> Self:
+        """Split a training base table and learn its preprocessing."""
+        split = Split.of(train, seed, hold_out)
+        title_rows = split.fit_rows if weights_from_fit_rows else train
+        return cls.of_split(split, Featurizer.fit(split.fit_rows, title_rows, numbers))
+
     def fit(self, features: FeatureSet, settings: ForestSettings, without_fold: int | None = None) -> PipelineModel:
         """A model that scores base rows: the preprocessing, and a forest learnt from the fit rows."""
-        rows = self.fit_rows if without_fold is None else self.fit_rows.where(F.col("fold") != without_fold)
-        forest = fit_forest(self.featurizer.transform(rows, features), self.featurizer.view(features), settings)
-        return PipelineModel([*self.featurizer.stages(features), forest])
-
-    def search(self, features: FeatureSet, base: ForestSettings, n_trials: int = N_TRIALS) -> list[Trial]:
-        """Cross-validate random settings on the fit rows. The preprocessing is shared by all folds."""
-        view = self.featurizer.view(features)
-        with cached(self.featurizer.transform(self.fit_rows, features).select("label", "fold", view.column)) as rows:
-            return random_search(rows, view, draw_settings(n_trials, base))
+        return self.fit_with(self._forest_learner(features, settings), features, settings.max_fit_rows, without_fold)
+
+    def fit_with(
+        self, learn: Learner, features: FeatureSet, max_rows: int | None, without_fold: int | None = None
+    ) -> PipelineModel:
+        """The preprocessing, followed by what ``learn`` makes of the ``learning_rows``."""
+        rows = self.learning_rows(max_rows)
+        rows = rows if without_fold is None else rows.where(F.col("fold") != without_fold)
+        return PipelineModel([*self.featurizer.stages(features), learn(self._vectors(rows, features))])
+
+    def cross_validate(
+        self, features: FeatureSet, learners: Sequence[Learner], max_rows: int | None, parallelism: int = PARALLEL_FITS
+    ) -> list[tuple[float, ...]]:
+        """Each learner's accuracy on every whole fold. The preprocessing is shared by all folds."""
+        with (
+            cached(self._vectors(self.fit_rows, features)) as testing,
+            cached(self._vectors(self.learning_rows(max_rows), features)) as learning,
+        ):
+            return search.cross_validate(learning, testing, learners, parallelism)
+
+    def search(
+        self, features: FeatureSet, base: ForestSettings, n_trials: int = N_TRIALS, parallelism: int = PARALLEL_FITS
+    ) -> list[Trial]:
+        """Cross-validate random settings, ``parallelism`` fits at a time."""
+        drawn = search.draw_settings(n_trials, base)
+        queue = search.costliest_first(drawn, self.featurizer.view(features))
+        learners = [self._forest_learner(features, settings) for settings in queue]
+        scores = dict(zip(queue, self.cross_validate(features, learners, base.max_fit_rows, parallelism)))
+        return [Trial(number, settings, scores[settings]) for number, settings in enumerate(drawn, start=1)]
 
     def evaluate(
         self, candidates: Mapping[str, tuple[FeatureSet, ForestSettings]], column: str
     ) -> tuple[dict[str, PipelineModel], DataFrame]:
         """Fit the named candidates side by side. Returns their models and their confusion counts on the holdout."""
+        fitted = map_concurrently(self.rows.sparkSession, lambda candidate: self.fit(*candidate), candidates.values())
+        models = dict(zip(candidates, fitted))
+        return models, self.holdout_confusion(models, column)
 
-        def fit_and_count(name: str) -> tuple[PipelineModel, list[tuple]]:
-            model = self.fit(*candidates[name])
-            return model, [(name, *cell) for cell in confusion_counts(predict(model, self.holdout_rows)).collect()]
+    def holdout_confusion(self, models: Mapping[str, PipelineModel], column: str) -> DataFrame:
+        """The confusion counts of each model on the holdout, with its name in ``column``."""
 
-        spark = self.rows.sparkSession
-        models, cells = zip(*map_concurrently(spark, fit_and_count, candidates))
-        schema = f"{column} string, label boolean, prediction boolean, count bigint"
-        return dict(zip(candidates, models)), small_table(spark, chain(*cells), schema)
+        def count(name: str) -> list[tuple]:
+            return [(name, *cell) for cell in confusion_counts(predict(models[name], self.holdout_rows)).collect()]
+
+        spark, schema = self.rows.sparkSession, f"{column} string, label boolean, prediction boolean, count bigint"
+        return small_table(spark, chain(*map_concurrently(spark, count, models)), schema)
+
+    def _forest_learner(self, features: FeatureSet, settings: ForestSettings) -> Learner:
+        return partial(fit_forest, view=self.featurizer.view(features), settings=settings)
+
+    def _vectors(self, rows: DataFrame, features: FeatureSet) -> DataFrame:
+        return self.featurizer.transform(rows, features).select("label", "fold", self.featurizer.view(features).column)
 
 
 @dataclass(frozen=True)
@@ -115,23 +177,24 @@ def train_classifier(
     *,
     tune: bool = False,
     n_trials: int = N_TRIALS,
+    parallelism: int = PARALLEL_FITS,
     numbers: Sequence[str] = NUMERIC_FEATURES,
+    compare_views: bool = True,
     save_path: str | None = None,
     strict: bool = False,
 ) -> TrainingResult:
     """Train on the base table stored in ``folder``, store the holdout report there and save the combined model.
 
     With ``tune``, the winner of a random search on the combined view overrides ``settings`` for all views.
-    ``numbers`` may name base and engineered columns. Unlabelled rows are reported; with ``strict`` they fail the run.
+    ``numbers`` may name the engineered columns and any numeric column of the table. Without ``compare_views``, only the
+    combined forest is learnt. Unlabelled rows are reported; with ``strict`` they fail the run.
     """
     train = read_base_table(spark, folder, "train")
     report_unlabelled(train, folder, strict)
-    if set(numbers) & set(DERIVED_FEATURES):
-        train = add_derived_features(train)
     data = TrainingSet.prepare(train, numbers, settings.seed)
-    views = standard_views(numbers)
+    views = {name: view for name, view in standard_views(numbers).items() if compare_views or name == "combined"}
 
-    trials = data.search(views["combined"], settings, n_trials) if tune else []
+    trials = data.search(views["combined"], settings, n_trials, parallelism) if tune else []
     if trials:
         report_summary(trial_table(spark, trials), folder, "search_trials")
         winner = best_trial(trials)
@@ -139,11 +202,16 @@ def train_classifier(
         log.info("Best of %d settings, with a mean accuracy of %.4f: %s", len(trials), winner.mean_accuracy, settings)
 
     models, confusion = data.evaluate({name: (view, settings) for name, view in views.items()}, "feature_view")
-    report = report_summary(classification_report(confusion, "feature_view"), folder, "holdout_scores")
+    report = report_holdout_scores(confusion, folder)
     model_path = save_model(spark, models["combined"], save_path or default_model_path(folder, tune))
     return TrainingResult(data, settings, trials, report, model_path)
 
 
+def report_holdout_scores(confusion: DataFrame, folder: str) -> DataFrame:
+    """Store the accuracy and the per-class scores of each model in ``TrainingSet.holdout_confusion``."""
+    return report_summary(classification_report(confusion, confusion.columns[0]), folder, "holdout_scores")
+
+
 def default_model_path(folder: str, tuned: bool = False) -> str:
     return f"{folder}/models/{'combined_rf_tuned_model' if tuned else 'combined_rf_model'}"
 

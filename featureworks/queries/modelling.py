@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.functions.features import finite
 from featureworks.operators import sampling
 from featureworks.operators.forest import ForestSettings, predict
 from featureworks.operators.search import best_trial, trial_table
-from featureworks.plans import baselines, experiments, scoring, training
+from featureworks.plans import baselines, experiments, feature_trials, monitoring, scoring, training
 from featureworks.plans.base_features import add_crew_counts, base_table_name, build_base_tables
+from featureworks.plans.crew_network import TRACK_RECORD_FEATURES
 from featureworks.plans.design_matrix import COMBINED
+from featureworks.plans.model_families import search_families
 from featureworks.plans.numeric_features import weigh_classes
 from featureworks.plans.titles import labelled, only
 from featureworks.plans.training import TrainingSet
@@ -174,6 +177,46 @@ def raw_files_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def track_record_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled title's scores without and with the crew's track record, and what that adds on the holdout."""
+    train, output = materialize(train_base_rows(spark, folder)), scratch_folder(spark, "track-record")
+    scored = feature_trials.compare_track_records(train, read_credits(spark, folder), STANDARD_FOREST, output)
+    scores = ("base_probability", "track_probability", "accuracy_gain")
+    return scored.select("tconst", "label", "subset", *TRACK_RECORD_FEATURES, *scores)
+
+
+def title_ngram_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled title's scores from its words and from its word pairs too, and what those add on the holdout."""
+    output = scratch_folder(spark, "word-pairs")
+    scored = feature_trials.compare_word_pairs(train_titles(spark, folder), STANDARD_FOREST, output)
+    scores = ("word_probability", "ngram_probability", "accuracy_gain")
+    return scored.select("tconst", "label", "subset", "n_pairs", "pair_weight", *scores)
+
+
+def retrain_with_added_features(spark: SparkSession, folder: str) -> DataFrame:
+    """A prediction for every title from a model retrained with two example columns added to the stored tables."""
+    votes, runtime = finite(F.col("num_votes")), finite(F.col("runtime_minutes"))
+    added = {"crew_size": F.expr("num_directors + num_writers"), "votes_per_minute": F.when(runtime > 0, votes / runtime)}
+    output = scratch_folder(spark, "added-features")
+    build_base_tables(read_raw_titles(spark, folder), read_credits(spark, folder), output, added=added)
+    scored = feature_trials.retrain_with_columns(spark, output, list(added), STANDARD_FOREST)
+    scores = ("probability", "prediction", "added_importance")
+    return scored.select("dataset", "tconst", "label", *added, "subset", *scores)
+
+
+def model_family_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross-validated accuracy of a forest, boosted trees and a logistic model. The winner is refitted and saved."""
+    return search_families(_training_set(spark, folder), scratch_folder(spark, "families"), STANDARD_FOREST)
+
+
+def evaluate_model_on_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved combined forest's scores on its own holdout, and on the delivered titles that it never saw."""
+    data, output = _training_set(spark, folder), scratch_folder(spark, "evaluation")
+    path = training.save_model(spark, data.fit(COMBINED, STANDARD_FOREST), training.default_model_path(output))
+    on_holdout = monitoring.model_scores(scoring.load_model(spark, path), data.holdout_rows, "holdout")
+    return on_holdout.union(monitoring.evaluate_delivery(path, folder, train_titles(spark, folder), output))
+
+
 def _training_set(spark: SparkSession, folder: str) -> TrainingSet:
     return TrainingSet.prepare(materialize(train_base_rows(spark, folder)))
 

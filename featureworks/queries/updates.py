@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureworks.plans.base_features import append_delivery, build_base_tables
 from featureworks.plans.crew import read_all_crew_files
 from featureworks.plans.deliveries import CrewCountStore, TitleWeightStore
 from featureworks.plans.revisions import RevisedTitles, arrival_batches
 from featureworks.plans.titles import read_title_files
 from featureworks.queries.inputs import CREW_COUNT_COLUMNS_SQL, TRAIN_TITLES_SQL, TYPED_COLUMNS_SQL, train_titles
 from featureworks.session import scratch_folder
-from featureworks.sources.tables import read_credits, read_table
+from featureworks.sources.tables import read_credits, read_raw_titles, read_table
 
 
 def upsert_title_revisions(spark: SparkSession, folder: str, n_batches: int = 2) -> DataFrame:
@@ -46,3 +47,10 @@ def refresh_idf_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
     weights = TitleWeightStore(spark, scratch_folder(spark, "title-weights"))
     weights.create(train_titles(spark, folder))
     return weights.refresh(read_title_files(spark, folder))
+
+
+def append_title_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored base tables after appending the partner's shards, whose dialects are unknown, with their file names."""
+    output, credits = scratch_folder(spark, "appended"), read_credits(spark, folder)
+    build_base_tables(read_raw_titles(spark, folder), credits, output)
+    return append_delivery(read_title_files(spark, folder, "partner_title_files"), credits, output)

@@ -164,12 +164,12 @@ def _tally(text: Column, header: Column) -> Column:
 
 
 def _fitness(tallies: Column, rank: Column, dialect: Column) -> Column:
-    """Orders dialects by the records that speak for them, weighted by the header's separators, and then by rank.
+    """Orders dialects by the share of records that speak for them times the header's separators, and then by rank.
 
     A record does so if it fits the header, and again if it is quoted; broken quotes speak against a dialect. Quotes
     that no value needs count only if most records have some, since a few titles may well come with quotes of their own.
     """
     is_habit = 2 * tallies["n_quoted"] >= tallies["n_records"]
     quoted = F.when(is_habit, tallies["n_quoted"]).otherwise(tallies["n_needing_quotes"])
-    support = (tallies["n_fitting"] + quoted - tallies["n_broken"]).cast("bigint")
+    support = F.try_divide(tallies["n_fitting"] + quoted - tallies["n_broken"], tallies["n_records"])
     return F.struct(support * F.greatest(tallies["width"] - 1, F.lit(1)), -rank, dialect.alias("dialect"))

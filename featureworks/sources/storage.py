@@ -5,6 +5,7 @@ from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,12 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table that an earlier step stored, refusing one whose write never finished."""
+def read_stored(spark: SparkSession, path: str, schema: str, further_columns: bool = False) -> DataFrame:
+    """Read a table that an earlier step stored, refusing one whose write never finished.
+
+    With ``further_columns``, the columns of the ``schema`` are followed by all others that any of its files has.
+    """
     if not is_complete(spark, path):
         state = "half written" if exists(spark, path) else "absent"
         raise MissingInputError(f"The table {path} is {state}; run the step that writes it first.")
-    return spark.read.schema(schema).parquet(path)
+    declared = StructType.fromDDL(schema)
+    found = spark.read.parquet(path, mergeSchema=True).schema if further_columns else []
+    others = [field for field in found if field.name not in declared.names]
+    return spark.read.schema(StructType([*declared, *others])).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

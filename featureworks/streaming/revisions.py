@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureworks.functions.features import finite
+from featureworks.operators.forest import predict
 from featureworks.operators.joins import left_join_counts, narrow_to_keys
 from featureworks.operators.profile import null_profile, numeric_summary
 from featureworks.plans.revisions import newest_revisions
-from featureworks.plans.scoring import load_model, score_titles
+from featureworks.plans.scoring import load_model
 from featureworks.plans.titles import cast_titles
 from featureworks.schema import NUMBER_COLUMNS, TITLE_COLUMNS, TITLE_SCHEMA, typed
 from featureworks.session import cached
@@ -91,4 +92,4 @@ class RevisionScoring:
     def _score(self, revisions: DataFrame, number: int) -> None:
         with cached(cast_titles(revisions), now=True) as titles:
             base = left_join_counts(titles, narrow_to_keys(self._crew_counts, titles, "tconst"), "tconst")
-            self.predictions.commit(score_titles(self._model, base), number)
+            self.predictions.commit(predict(self._model, base), number)

@@ -7,6 +7,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from contextlib import suppress
 from fnmatch import fnmatchcase
 from statistics import fmean
 
@@ -29,20 +30,29 @@ def label(text: str | None) -> bool | None:
     return True if word in ("true", "t", "yes", "y", "1") else False if word in ("false", "f", "no", "n", "0") else None
 
 
-def shards(folder: str) -> Iterable[tuple[str, str, list[str], list[list[str]]]]:
-    """Name, dataset, lower-case header and records of each title shard."""
-    for name, body in read_input(folder, "title_files"):
+def records_in_any_dialect(body: str) -> list[list[str]]:
+    """Split at the header's most frequent separator, with the quote that parses strictly and takes away the most."""
+    separator, readings = max(",;\t|", key=re.search(r"[^\r\n]+|$", body)[0].count), []
+    for quote in "\"'":
+        with suppress(csv.Error):
+            readings.append(list(csv.reader(io.StringIO(body, newline=""), delimiter=separator, quotechar=quote, strict=True)))
+    return min(readings, key=lambda records: len("\r\n".join(map(separator.join, records))))
+
+
+def shards(folder: str, table: str = "title_files") -> Iterable[tuple[str, str, list[str], list[list[str]]]]:
+    """Name, dataset, lower-case header and records of each title shard. Only the partner's vary in dialect."""
+    for name, body in read_input(folder, table):
         for dataset, pattern in PATTERNS.items():
             if fnmatchcase(name, pattern):
-                text = io.StringIO(body.removeprefix("\ufeff"), newline="")
-                records = [record for record in csv.reader(text) if record]
+                standard = csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline=""))
+                records = list(filter(None, standard if table == "title_files" else records_in_any_dialect(body)))
                 yield name, dataset, [field.lower() for field in (records or [[]])[0]], records[1:]
 
 
-def title_rows(folder: str) -> list[tuple]:
+def title_rows(folder: str, table: str = "title_files") -> list[tuple]:
     """File name, dataset and the typed columns of each accepted record."""
     rows = []
-    for name, dataset, header, records in shards(folder):
+    for name, dataset, header, records in shards(folder, table):
         for record in records:
             if len(record) == len(header):
                 text = [dict(zip(header, record)).get(column.lower()) or None for column in HEADER]

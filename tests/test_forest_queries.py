@@ -6,7 +6,7 @@ import pytest
 
 from featureworks.queries import modelling, streams
 from featureworks.queries.features import SLOT_COLLISION_REPORT_SQL
-from featureworks.queries.inputs import ALL_TITLES_SQL, TRAIN_TITLES_SQL
+from featureworks.queries.inputs import ALL_BASE_ROWS_SQL, ALL_TITLES_SQL, TRAIN_TITLES_SQL
 from tests import brute_force
 from tests.support import assert_same_rows, sql_rows
 
@@ -22,7 +22,13 @@ FORESTS = (
     modelling.score_hidden_titles,
     streams.stream_title_scoring,
     modelling.raw_files_to_predictions,
+    modelling.track_record_classifier,
+    modelling.title_ngram_classifier,
+    modelling.retrain_with_added_features,
+    modelling.model_family_search,
+    modelling.evaluate_model_on_delivery,
 )
+FAMILIES = ("forest", "boosted", "logistic")
 MARGIN = 0.08
 LABELLED_SQL = f"SELECT tconst, label FROM ({TRAIN_TITLES_SQL}) WHERE label IS NOT NULL"
 
@@ -45,10 +51,10 @@ def assert_follows_the_votes(scored):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, supplied, tiny):
-    """The queries' results, computed a few at a time. The searches run one trial on the smallest tables."""
+def result_of(spark, supplied):
+    """The queries' results, computed a few at a time. The searches run one trial."""
     pool = ThreadPoolExecutor(3)
-    runs = {query: pool.submit(query, spark, tiny, n_trials=1) for query in SEARCHES}
+    runs = {query: pool.submit(query, spark, supplied, n_trials=1) for query in SEARCHES}
     runs |= {query: pool.submit(query, spark, supplied) for query in FORESTS}
     yield lambda query: runs[query].result()
     pool.shutdown(cancel_futures=True)
@@ -119,11 +125,13 @@ def test_engineered_columns(result_of, holdout):
         assert row.accuracy_gain == pytest.approx(row.accuracy - sets[0].accuracy)
 
 
-def test_both_searches_agree_on_their_first_trial(result_of):
+def test_both_searches_agree_on_their_first_trial_and_beat_the_majority(result_of, split, holdout):
     (trial,) = result_of(modelling.forest_search_trials).collect()
     assert trial.is_best and trial.mean_accuracy == pytest.approx(sum(trial[6:9]) / 3)
     tuned = result_of(modelling.train_tuned_classifier).collect()
     assert_same_rows((row[4:10] for row in tuned), [(*trial[1:6], trial.mean_accuracy)] * 3)
+    assert majority_share(split) + MARGIN <= trial.mean_accuracy < 0.9
+    assert all(majority_share(holdout) + MARGIN <= row.accuracy < 0.9 for row in tuned if row.feature_view != "title")
 
 
 def test_hidden_titles(supplied, result_of):
@@ -146,3 +154,48 @@ def test_from_raw_files(supplied, result_of):
     assert_same_rows((row[:5] for row in scored), delivered)
     assert all((row.subset == "unlabelled") == (row.label is None) for row in scored)
     assert_learnt([row for row in scored if row.subset == "holdout"], margin=0.05)
+
+
+@pytest.mark.parametrize("query", [modelling.track_record_classifier, modelling.title_ngram_classifier])
+def test_further_features_are_judged_on_the_shared_holdout(result_of, split, holdout, query):
+    scored = result_of(query)
+    assert_same_rows(scored.select("tconst", "label", "subset"), split)
+    rows = scored.where("subset = 'holdout'").toPandas()
+    plain, extended = (rows[column] for column in scored.columns if column.endswith("_probability"))
+    accuracies = [((probability > 0.5) == rows.label).mean() for probability in (plain, extended)]
+    assert rows.accuracy_gain.unique() == pytest.approx([accuracies[1] - accuracies[0]])
+    for probability in (plain, extended):
+        assert (probability[rows.label].to_numpy()[:, None] > probability[~rows.label].to_numpy()).mean() > 0.6
+    if query is modelling.track_record_classifier:
+        assert all(majority_share(holdout) + MARGIN <= accuracy < 0.9 for accuracy in accuracies)
+
+
+def test_added_columns(supplied, result_of, split):
+    scored = result_of(modelling.retrain_with_added_features).collect()
+    ratio = "if(isfinite(num_votes + runtime_minutes) AND runtime_minutes > 0, num_votes / runtime_minutes, NULL)"
+    stored = f"SELECT dataset, tconst, label, num_directors + num_writers, {ratio} FROM ({ALL_BASE_ROWS_SQL})"
+    assert_same_rows((row[:5] for row in scored), sql_rows(supplied, stored))
+    assert_same_rows(((row.tconst, row.label, row.subset) for row in scored if row.subset != "unlabelled"), split)
+    assert_learnt([row for row in scored if row.subset == "holdout"])
+    assert 0 < scored[0].added_importance < 1
+
+
+def test_model_families(result_of, split, holdout):
+    families = result_of(modelling.model_family_search).collect()
+    assert [row[:3] for row in families] == [(name, len(split) - len(holdout), len(holdout)) for name in FAMILIES]
+    assert all(majority_share(split) + MARGIN <= row.mean_accuracy < 0.9 for row in families)
+    (best,) = (row for row in families if row.is_best or row.holdout_accuracy is not None)
+    assert best.mean_accuracy == max(row.mean_accuracy for row in families)
+    assert majority_share(holdout) + MARGIN <= best.holdout_accuracy < 0.9
+
+
+def test_a_later_delivery(supplied, result_of):
+    report = result_of(modelling.evaluate_model_on_delivery).collect()
+    trained = result_of(modelling.train_classifier).where("feature_view = 'combined'").drop("feature_view")
+    assert_same_rows((row[1:-1] for row in report if row.evaluated_on == "holdout"), trained)
+
+    known = {key for (key,) in sql_rows(supplied, "SELECT tconst FROM train_titles")} - {None}
+    labels = [row[-1] for row in brute_force.title_rows(supplied) if row[-1] is not None and row[2] not in known]
+    (overall,) = (row for row in report if row[:2] == ("delivery", "weighted"))
+    assert (overall.support, overall.majority_share) == (len(labels), max(map(labels.count, (0, 1))) / len(labels))
+    assert overall.majority_share + MARGIN <= overall.accuracy < 0.9

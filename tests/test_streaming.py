@@ -7,11 +7,10 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from featureworks.operators.forest import ForestSettings
+from featureworks.operators.forest import ForestSettings, predict
 from featureworks.operators.joins import left_join_counts
 from featureworks.plans.crew import crew_counts
 from featureworks.plans.design_matrix import COMBINED
-from featureworks.plans.scoring import score_titles
 from featureworks.plans.titles import SHARD_PATTERN, cast_titles
 from featureworks.plans.training import TrainingSet, save_model
 from featureworks.queries import streams
@@ -155,7 +154,7 @@ def test_each_revision_is_scored_once_and_as_in_a_batch(spark, odd, tmp_path, de
 
     streamed = job.predictions.read()
     revisions = left_join_counts(cast_titles(read_table(spark, odd, "title_revisions").distinct()), counts, "tconst")
-    assert_same_rows(streamed, score_titles(model, revisions).select(streamed.columns))
+    assert_same_rows(streamed, predict(model, revisions).select(streamed.columns))
     assert streamed.select("probability").distinct().count() > 1
 
 

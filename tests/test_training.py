@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from featureworks.errors import DataError, MissingInputError
@@ -13,16 +15,19 @@ from featureworks.operators.forest import ForestSettings, predict
 from featureworks.operators.scaling import Scaler
 from featureworks.plans import experiments
 from featureworks.plans.base_features import read_base_table
+from featureworks.plans.derived_features import add_derived_features, derived_stage
 from featureworks.plans.design_matrix import COMBINED
-from featureworks.plans.scoring import load_model, score_titles
+from featureworks.plans.feature_trials import compare_track_records, compare_word_pairs
+from featureworks.plans.scoring import load_model
 from featureworks.plans.titles import labelled
-from featureworks.plans.training import TrainingSet, save_model, train_classifier
+from featureworks.plans.training import Split, TrainingSet, save_model, train_classifier
 from featureworks.queries import modelling
 from featureworks.queries.features import NUMERIC_FIT_STATISTICS_SQL
 from featureworks.queries.inputs import TRAIN_BASE_ROWS_SQL, train_base_rows, train_titles
 from featureworks.schema import BASE_SCHEMA, NUMERIC_FEATURES, TITLE_COLUMNS
 from featureworks.sources.storage import small_table, write_table
-from tests.support import assert_same_rows, run_sql, sql_rows
+from featureworks.sources.tables import read_credits
+from tests.support import assert_same_rows, read_input, run_sql, sql_rows
 
 SMALL_FOREST = ForestSettings(n_trees=9, max_depth=4, max_features="0.5")
 
@@ -63,7 +68,58 @@ def test_a_model_with_engineered_columns_scores_plain_base_rows(spark, tmp_path)
     path = f"{tmp_path}/model"
     result = train_classifier(spark, str(tmp_path), SMALL_FOREST, numbers=["title_has_number"], save_path=path)
     assert result.report.where("feature_view = 'numeric'").first().accuracy == 1
-    assert score_titles(load_model(spark, path), base).where("prediction != label").isEmpty()
+    assert predict(load_model(spark, path), base).where("prediction != label").isEmpty()
+
+
+def test_the_saved_stage_computes_the_same_engineered_columns(spark, odd):
+    titles = train_titles(spark, odd)
+    assert_same_rows(derived_stage().transform(titles), add_derived_features(titles))
+
+
+def test_any_stored_numeric_column_trains_and_others_are_refused(spark, tmp_path):
+    base = plant(spark, tmp_path / "plain", many_votes).withColumn("extra", F.expr("int(num_votes / 100)"))
+    write_table(base, f"{tmp_path}/train_features_base")
+    numbers = ["extra", "title_length"]
+    result = train_classifier(spark, str(tmp_path), SMALL_FOREST, numbers=numbers, compare_views=False)
+    assert PipelineModel.load(result.model_path).transform(base).where("prediction != int(label)").isEmpty()
+    for name, reason in (("absent", "no column absent"), ("tconst", "tconst is not numeric")):
+        with pytest.raises(DataError, match=reason):
+            train_classifier(spark, str(tmp_path), SMALL_FOREST, numbers=[name])
+
+
+def test_the_bound_on_fit_rows_is_stratified_repeatable_and_spares_the_holdout(spark, tmp_path):
+    base = plant(spark, tmp_path, lambda title, votes: votes >= 750)
+    split = Split.of(base)
+    drawn = split.learning_rows(100).collect()
+    assert Counter(row.label for row in drawn) == {label: size // 4 for label, size in split.fit_sizes.items()}
+    assert {row.subset for row in drawn} == {"fit"}
+    assert_same_rows(Split.of(base.repartition(7)).learning_rows(100), drawn)
+
+    result = train_classifier(spark, str(tmp_path), replace(SMALL_FOREST, max_fit_rows=100), compare_views=False)
+    overall = result.report.where("report_row = 'weighted'").first()
+    assert overall.support == split.n_holdout == 100 and overall.accuracy > 0.85
+
+
+def test_no_holdout_label_reaches_a_track_record(spark, odd, tmp_path):
+    credits = read_credits(spark, odd)
+    scored = compare_track_records(train_base_rows(spark, odd), credits, SMALL_FOREST, str(tmp_path)).collect()
+    links = {link for link in read_input(odd, "writing") if None not in link and link[1] != "\\N"}
+    for row in scored:
+        others = [other for other, person in links if (row.tconst, person) in links and other != row.tconst]
+        labels = [fit.label for other in others for fit in scored if (fit.tconst, fit.subset) == (other, "fit")]
+        expected = (len(others), len(labels), sum(labels) / len(labels) if labels else None)
+        assert (row.writer_experience, row.writer_labelled, row.writer_true_share) == expected
+    assert any(row.writer_labelled for row in scored if row.subset == "holdout")
+
+
+def test_word_pairs_skip_empty_tokens_and_use_no_labels(spark, tmp_path):
+    titles = [" Red  fox red FOX", "red fox", "owl", None, "blue owl"]
+    rows = [("tt1", title, None, None, None, None, None, n % 2 == 0, 0, 0) for n, title in enumerate(titles)]
+    base = small_table(spark, [*rows, (*rows[1][:7], None, 0, 0)], BASE_SCHEMA)
+    scored = compare_word_pairs(base, SMALL_FOREST, str(tmp_path)).select("primary_title", "n_pairs", "pair_weight")
+    thrice, once = np.log(7 / 4).item(), np.log(7 / 2).item()
+    assert_same_rows(scored, zip(titles, [3, 1, 0, 0, 1], [2 * thrice + once, thrice, 0.0, 0.0, once]))
+    assert spark.read.parquet(f"{tmp_path}/reports/pair_vectors_preview").count() == 5
 
 
 def test_labels_that_are_noise_cannot_be_predicted_out_of_sample(spark, tmp_path):
@@ -98,7 +154,7 @@ def test_a_model_depends_on_neither_partitioning_nor_saving(spark, odd, tmp_path
 
     scored = predict(model, base).collect()
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored)
-    assert_same_rows(score_titles(loaded, base), scored)
+    assert_same_rows(predict(loaded, base), scored)
 
 
 def test_the_winner_of_a_search_overrides_the_given_settings(spark, tmp_path, monkeypatch):
