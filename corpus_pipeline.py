@@ -83,4 +83,5 @@ def _unboxed(rows: DataFrame, docs: DataFrame, **changes: Column) -> DataFrame:
 
 
 def _with_text(rows: DataFrame, docs: DataFrame, text: str, changed: Column) -> DataFrame:
-    return _unboxed(rows, docs, text=F.col(text), n_chars=F.when(changed, F.length(text)).otherwise(F.col("rest.n_chars")))
+    n_chars = F.when(changed, F.length(text)).otherwise(F.col("rest.n_chars"))
+    return _unboxed(rows, docs, text=F.col(text), n_chars=n_chars)
