@@ -106,7 +106,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _forest_settings(options: argparse.Namespace) -> ForestSettings:
-    bounds = {"max_depth": options.max_depth, "max_bins": options.max_bins, "max_fit_rows": options.max_fit_rows or None}
+    bounds = dict(max_depth=options.max_depth, max_bins=options.max_bins, max_fit_rows=options.max_fit_rows or None)
     return ForestSettings(n_trees=options.trees, seed=options.seed, **bounds)
 
 
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     forest.add_argument("--trees", type=int, default=ForestSettings.n_trees, help="default: %(default)s")
     forest.add_argument("--max-depth", type=int, help=f"default: {DEPTH_LIMIT}, the deepest that MLlib grows")
     forest.add_argument(
-        "--max-bins", type=int, default=ForestSettings.max_bins, help="thresholds tried per feature; default: %(default)s"
+        "--max-bins", type=int, default=ForestSettings.max_bins, help="thresholds per feature; default: %(default)s"
     )
     forest.add_argument(
         "--max-fit-rows",

@@ -17,3 +17,8 @@ def stored_indices(vector: Column) -> Column:
 def vector_entries(vector: Column) -> Column:
     """The stored entries as an array of ``(index, value)``, ready for ``inline``."""
     return F.arrays_zip(stored_indices(vector).alias("index"), stored_values(vector).alias("value"))
+
+
+def vector_sum(vector: Column) -> Column:
+    """The sum of all entries."""
+    return F.reduce(stored_values(vector), F.lit(0.0), lambda total, value: total + value)

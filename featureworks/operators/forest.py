@@ -31,12 +31,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class ForestSettings:
     """The settings of a forest of bootstrapped Gini trees.
 
-    ``max_depth`` is None for the limit of 30. ``max_features``, the features tried per split, is ``sqrt``, ``log2`` or a
-    share such as ``0.2``. A split must leave half of ``min_split`` rows in each child. ``class_weight`` is ``none``
+    ``max_depth`` is None for the limit of 30. ``max_features``, the features tried per split, is ``sqrt``, ``log2`` or
+    a share such as ``0.2``. A split must leave half of ``min_split`` rows in each child. ``class_weight`` is ``none``
     or ``balanced``. ``max_bins`` limits the thresholds tried per feature.
 
-    MLlib holds four bytes per row and feature, 8 kB per row of the combined view. A forest therefore learns from at most
-    ``max_fit_rows`` rows, drawn in class proportion; None lifts the bound. Preprocessing and scores cover all rows.
+    MLlib holds four bytes per row and feature, 8 kB per row of the combined view. A forest therefore learns from at
+    most ``max_fit_rows`` rows, drawn in class proportion, or from all if None. Preprocessing and scores cover all rows.
     """
 
     n_trees: int = 200

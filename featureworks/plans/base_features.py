@@ -67,7 +67,8 @@ def append_delivery(files: DataFrame, credits: DataFrame, folder: str, strict: b
     raw = load_raw_titles(title_records(unseen), reports, strict)
     report_findings(invalid_labels(raw), reports, "invalid_labels", strict)
     titles = cast_titles(raw).withColumnRenamed("source_file", "file_name")
-    delivered = materialize(add_crew_counts(titles, narrow_to_keys(credits, titles, "tconst", hot_keys(credits, ["tconst"]))))
+    own_credits = narrow_to_keys(credits, titles, "tconst", hot_keys(credits, ["tconst"]))
+    delivered = materialize(add_crew_counts(titles, own_credits))
 
     def append(dataset: str) -> None:
         _rows_of(delivered, dataset).write.mode("append").parquet(f"{folder}/{base_table_name(dataset)}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.errors import DataError
-from featureworks.functions.vectors import stored_values
+from featureworks.functions.vectors import vector_sum
 from featureworks.operators.forest import ForestSettings, predict
 from featureworks.operators.reshape import union_by_name
 from featureworks.plans.base_features import read_base_tables
@@ -50,7 +50,7 @@ def compare_word_pairs(train: DataFrame, settings: ForestSettings, output: str)
 
     views = {"word": FeatureSet("word", (), True), "ngram": FeatureSet("ngram", (), True, with_pairs=True)}
     scored = _score_with_both(TrainingSet.of_split(Split.of(train, settings.seed), featurizer), views, settings, output)
-    n_pairs, weight = (F.reduce(stored_values(F.col(name)), F.lit(0.0), F.try_add) for name in ("pair_tf", "pair_tfidf"))
+    n_pairs, weight = (vector_sum(F.col(name)) for name in ("pair_tf", "pair_tfidf"))
     pairs = featurizer.pair_weights.transform(scored, TITLE)
     return pairs.select(*scored.columns, n_pairs.cast("int").alias("n_pairs"), weight.alias("pair_weight"))
 
@@ -72,7 +72,9 @@ def retrain_with_columns(spark: SparkSession, folder: str, added: Sequence[str],
     return predict(model, rows).withColumn("added_importance", F.lit(added_importance))
 
 
-def _score_with_both(data: TrainingSet, views: dict[str, FeatureSet], settings: ForestSettings, output: str) -> DataFrame:
+def _score_with_both(
+    data: TrainingSet, views: dict[str, FeatureSet], settings: ForestSettings, output: str
+) -> DataFrame:
     """Add each view's ``<name>_probability``, and ``accuracy_gain``: the second one's lead on the holdout."""
     models, confusion = data.evaluate({name: (view, settings) for name, view in views.items()}, "feature_view")
     accuracy = {row.feature_view: row.accuracy for row in report_holdout_scores(confusion, output).collect()}

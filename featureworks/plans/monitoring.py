@@ -29,7 +29,8 @@ def evaluate_delivery(model_path: str, raw: str, known: DataFrame, output: str)
     known_ids = known.select("tconst").distinct().withColumn("is_known", F.lit(True))
     marked = materialize(lookup_join(labelled(delivered), known_ids, ["tconst"], hot=hot_keys(delivered, ["tconst"])))
     report_findings(marked.where("is_known").select("tconst", "primary_title"), output, "known_rows")
-    return report_summary(model_scores(model, marked.where(F.isnull("is_known")), "delivery"), output, "delivery_scores")
+    scores = model_scores(model, marked.where(F.isnull("is_known")), "delivery")
+    return report_summary(scores, output, "delivery_scores")
 
 
 def model_scores(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

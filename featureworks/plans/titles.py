@@ -71,7 +71,9 @@ def dataset_of_file() -> Column:
     return F.when(name.endswith(".csv"), F.coalesce(*by_prefix))
 
 
-def read_title_files(spark: SparkSession, folder: str, table: str = "title_files", pattern: str = SHARD_PATTERN) -> DataFrame:
+def read_title_files(
+    spark: SparkSession, folder: str, table: str = "title_files", pattern: str = SHARD_PATTERN
+) -> DataFrame:
     """The CSV files of a raw folder: its packed ``table``, or else the loose files that match the pattern."""
     if is_packed(spark, folder, table):
         return read_packed_files(spark, folder, table)

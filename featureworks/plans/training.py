@@ -27,7 +27,7 @@ _ORDER = ("class_rank", "label")
 
 @dataclass(frozen=True)
 class Split:
-    """Labelled rows with their ``subset``, their ``fold`` unless they are held out, and the ``class_rank`` behind both."""
+    """Labelled rows with their ``class_rank``, and the ``subset`` and ``fold`` (fit rows only) that follow from it."""
 
     rows: DataFrame
     fit_sizes: sampling.ClassSizes

@@ -196,7 +196,10 @@ def title_ngram_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def retrain_with_added_features(spark: SparkSession, folder: str) -> DataFrame:
     """A prediction for every title from a model retrained with two example columns added to the stored tables."""
     votes, runtime = finite(F.col("num_votes")), finite(F.col("runtime_minutes"))
-    added = {"crew_size": F.expr("num_directors + num_writers"), "votes_per_minute": F.when(runtime > 0, votes / runtime)}
+    added = {
+        "crew_size": F.col("num_directors") + F.col("num_writers"),
+        "votes_per_minute": F.when(runtime > 0, votes / runtime),
+    }
     output = scratch_folder(spark, "added-features")
     build_base_tables(read_raw_titles(spark, folder), read_credits(spark, folder), output, added=added)
     scored = feature_trials.retrain_with_columns(spark, output, list(added), STANDARD_FOREST)
@@ -205,7 +208,7 @@ def retrain_with_added_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_family_search(spark: SparkSession, folder: str) -> DataFrame:
-    """The cross-validated accuracy of a forest, boosted trees and a logistic model. The winner is refitted and saved."""
+    """The cross-validated accuracy of a forest, boosted trees and a logistic model. The winner is saved."""
     return search_families(_training_set(spark, folder), scratch_folder(spark, "families"), STANDARD_FOREST)
 
 

@@ -50,7 +50,7 @@ def refresh_idf_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_title_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored base tables after appending the partner's shards, whose dialects are unknown, with their file names."""
+    """The stored base tables after appending the partner's shards, whose dialects are unknown."""
     output, credits = scratch_folder(spark, "appended"), read_credits(spark, folder)
     build_base_tables(read_raw_titles(spark, folder), credits, output)
     return append_delivery(read_title_files(spark, folder, "partner_title_files"), credits, output)

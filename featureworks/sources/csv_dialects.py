@@ -32,13 +32,16 @@ def describe_dialects(files: DataFrame, placeholder: str) -> DataFrame:
     Records with a wrong field count are left out. An empty file gives one row with null columns.
     """
     style = ["file_name", "dialect", *_SIGNS]
-    pieces = csv_pieces(files, detect_dialects=True).withColumn("skeleton", F.regexp_replace("text", QUOTED_FIELD, '""'))
+    skeleton = F.regexp_replace("text", QUOTED_FIELD, '""')
+    pieces = csv_pieces(files, detect_dialects=True).withColumn("skeleton", skeleton)
     signs = {sign: F.col("skeleton").rlike(pattern) for sign, pattern in _SIGNS.items()}
     width = F.array_size(split_fields(F.col("first_record")))
     cut = pieces.select("*", fenced(records=split_records(F.col("text")), n_columns=width, **signs))
     records = cut.select(*style, "n_columns", "holds_header", F.posexplode_outer("records").alias("place", "record"))
     fields = records.select("*", fenced(fields=split_fields(F.col("record")))).where("array_size(fields) <=> n_columns")
-    cells = fields.selectExpr(*style, "holds_header AND place = 0 AS in_header", "posexplode_outer(fields) AS (column_index, field)")
+    cells = fields.selectExpr(
+        *style, "holds_header AND place = 0 AS in_header", "posexplode_outer(fields) AS (column_index, field)"
+    )
 
     value, in_header = F.col("value"), F.col("in_header")
     kind = F.when(value.isNull() | (value == placeholder), "missing").otherwise(_kind_of(value))

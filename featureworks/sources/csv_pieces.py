@@ -73,7 +73,8 @@ def _pieces_of_chunks(chunks: DataFrame, detect_dialects: bool) -> DataFrame:
         F.expr("any(quote_in_doubt) AS quote_in_doubt"),
     )
     candidates = clues.select("file_name", _candidates(detect_dialects).alias("candidates"))
-    tried = lookup_join(chunks, candidates, ["file_name"], hot=hot).selectExpr("*", "posexplode(candidates) AS (rank, dialect)")
+    tried = lookup_join(chunks, candidates, ["file_name"], hot=hot)
+    tried = tried.select("*", F.posexplode("candidates").alias("rank", "dialect"))
     standard = tried.select("file_name", "rank", "dialect", "chunk", fenced(text=exchange(body, F.col("dialect"))))
 
     attempt = ["file_name", "rank", "dialect"]
@@ -110,9 +111,11 @@ def _cut_at_record_ends(chunks: DataFrame, file: list[str]) -> DataFrame:
     states = states.select(*file, "chunk", (starts_inside & is_closed).alias("continues"))
 
     overhang = F.when(F.col("continues"), csv_text.first_record_length(resumed) - 1).otherwise(0)
-    marked = materialize(chunks.join(states, [*file, "chunk"]).withColumns({"overhang": overhang, "size": F.length(text)}))
+    lengths = {"overhang": overhang, "size": F.length(text)}
+    marked = materialize(chunks.join(states, [*file, "chunk"]).withColumns(lengths))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    owners = marked.select(*file, "chunk", F.max(F.expr("if(overhang < size, chunk, NULL)")).over(earlier).alias("owner"))
+    owner = F.max(F.expr("if(overhang < size, chunk, NULL)")).over(earlier)
+    owners = marked.select(*file, "chunk", owner.alias("owner"))
     halves = "stack(2, owner, left(text, overhang), chunk, substr(text, overhang + 1)) AS (piece, half)"
     moved = marked.join(owners, [*file, "chunk"]).selectExpr(*file, "chunk", halves).where(F.isnotnull("piece"))
     return moved.groupBy(*file, "piece").agg(joined_in_order("half", "chunk").alias("text"))
@@ -160,7 +163,8 @@ def _tally(text: Column, header: Column) -> Column:
         return F.struct(width.alias("width"), *tallies)
 
     width = F.array_size(split_fields(header))
-    return bind(F.struct(split_records(text).alias("records"), width.alias("width")), lambda cut: count(cut.records, cut.width))
+    both = F.struct(split_records(text).alias("records"), width.alias("width"))
+    return bind(both, lambda cut: count(cut["records"], cut["width"]))
 
 
 def _fitness(tallies: Column, rank: Column, dialect: Column) -> Column:

@@ -21,7 +21,8 @@ def records_of_files(files: DataFrame, names: Sequence[str], detect_dialects: bo
     """The records of delivered files. Those that come whole are not shuffled."""
     pieces = _with_header(csv_pieces(files, detect_dialects), names)
     columns = ("file_name", "dialect", "header", "positions")
-    cut = pieces.select(*columns, "holds_header", F.posexplode_outer(split_records(F.col("text"))).alias("place", "record"))
+    records = F.posexplode_outer(split_records(F.col("text"))).alias("place", "record")
+    cut = pieces.select(*columns, "holds_header", records)
     data = "if(holds_header AND place = 0, NULL, record) AS record"
     return cut.where("holds_header OR record IS NOT NULL").selectExpr(*columns, data)
 

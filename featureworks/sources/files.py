@@ -134,7 +134,7 @@ def _read_chunks(spark: SparkSession, paths: Sequence[str], cut_after: str) -> D
         *block,
         "part",
         (chunk - 1).alias("chunk"),
-        F.when((chunk == 1) & (surplus < 0), "﻿").otherwise("").alias("mark"),
+        F.when((chunk == 1) & (surplus < 0), "\ufeff").otherwise("").alias("mark"),
         ((chunk == F.count("*").over(file)) & surplus.isin(1, -2)).cast("int").alias("added"),
     )
     body = "concat(mark, left(body, length(body) - added)) AS body"

@@ -29,7 +29,7 @@ _PAIR = "struct<left:string,right:string>"
 
 
 def parse_pair_files(files: DataFrame, fields: tuple[str, str], allow_nested: bool) -> DataFrame:
-    """One row per file, or per piece of a large accepted one, for ``pair_rows``, ``audit_files`` and ``rejected_files``.
+    """One row per file or accepted piece, for ``pair_rows``, ``audit_files`` and ``rejected_files``.
 
     ``outcome`` is the layout or, for a rejected file, the first reason that applies: ``bad_json``,
     ``bad_dictionary``, ``key_mismatch``, ``length_mismatch`` or ``unknown_layout``.

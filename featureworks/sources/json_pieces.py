@@ -47,10 +47,12 @@ def json_pieces(chunks: DataFrame) -> DataFrame:
         .withColumn("in_string", (F.sum("quotes").over(before) % 2).eqNullSafe(1))
         .withColumn("depth", F.sum(F.expr("if(in_string, from_inside, from_outside)")).over(before))
         .withColumn("is_array", F.first("lead").over(in_order) == "[")
-        .withColumn("piece", F.count_if(F.expr("is_array AND depth = 1 AND NOT in_string AND lead = ','")).over(in_order))
+        .withColumn("starts_a_piece", F.expr("is_array AND depth = 1 AND NOT in_string AND lead = ','"))
+        .withColumn("piece", F.count_if("starts_a_piece").over(in_order))
         .select("file_name", "chunk", "piece", (F.max("piece").over(file) + 1).alias("n_pieces"))
     )
     pieces = chunks.join(places, ["file_name", "chunk"]).groupBy("file_name", "piece", "n_pieces")
     opened = F.when(F.col("piece") > 0, F.regexp_replace(body, f"^{_BLANK},(?!{_BLANK}])", "[")).otherwise(body)
     closing = F.expr("if(piece + 1 < n_pieces, ']', '')")
-    return materialize(pieces.agg(joined_in_order("body", "chunk").alias("body")).withColumn("body", F.concat(opened, closing)))
+    joined = pieces.agg(joined_in_order("body", "chunk").alias("body"))
+    return materialize(joined.withColumn("body", F.concat(opened, closing)))

@@ -35,7 +35,8 @@ def records_in_any_dialect(body: str) -> list[list[str]]:
     separator, readings = max(",;\t|", key=re.search(r"[^\r\n]+|$", body)[0].count), []
     for quote in "\"'":
         with suppress(csv.Error):
-            readings.append(list(csv.reader(io.StringIO(body, newline=""), delimiter=separator, quotechar=quote, strict=True)))
+            reader = csv.reader(io.StringIO(body, newline=""), delimiter=separator, quotechar=quote, strict=True)
+            readings.append(list(reader))
     return min(readings, key=lambda records: len("\r\n".join(map(separator.join, records))))
 
 

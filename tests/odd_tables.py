@@ -33,7 +33,7 @@ TITLE_FILES = [
 ]
 
 PARTNER_FILES = [
-    ("train-p1.csv", "'Label';'tconst';'primaryTitle';'tags, more'\r't';'tt1';'It''s; \"ok\"\n';'a,b'\r'maybe';'';'';''\r"),
+    ("train-p1.csv", "'Label';'tconst';'primaryTitle';'x, y'\r't';'tt1';'It''s; \"ok\"\n';'a,b'\r'maybe';'';'';''\r"),
     ("validation_hidden-p.csv", 'tconst|numVotes|primaryTitle\r\ntt2|-inf|"a|b"\r\nshort\r\ntt2|+nan|\'Tis\r\n'),
     ("test_hidden-p.csv", "remark\nnothing\n"),
     ("train-p2.csv.bak", "tconst\ntt3\n"),

@@ -98,12 +98,13 @@ def test_large_files_are_read_whole_and_without_a_shuffle(spark):
 def test_every_file_reads_the_same_whole_or_split(spark, tmp_path, set_conf):
     records = [{"movie": f'tt{n}\\"}},{{', "note": [{"a": "]"}, {}], "director": "nm}, "[: n % 6]} for n in range(30)]
     large = json.dumps(records, indent=1)
-    damaged = [large[:-9], large + "]", large[:-1] + ",]", large.replace('"tt7', '7,"x":"'), "\ufeff" + json.dumps(records[:2])]
+    damaged = [large[:-9], large + "]", large[:-1] + ",]", large.replace('"tt7', '7,"x":"'), "﻿" + large]
     files = [(f"directing-{n}.json", body) for n, body in enumerate([large, *damaged, *odd_tables.CREW_BODIES])]
     whole = crew.parse_crew_files(small_table(spark, files, FILE_SCHEMA), DIRECTING).checkpoint()
 
     set_conf({"spark.sql.files.maxPartitionBytes": "31", "spark.sql.files.openCostInBytes": "1", SPLIT_SETTING: 0})
-    split = crew.parse_crew_files(crew.read_crew_files(spark, write_files(tmp_path, files), DIRECTING), DIRECTING).checkpoint()
+    chunks = crew.read_crew_files(spark, write_files(tmp_path, files), DIRECTING)
+    split = crew.parse_crew_files(chunks, DIRECTING).checkpoint()
     assert_same_rows(*(json_pairs.audit_files(parsed).drop("excerpts") for parsed in (split, whole)))
     assert_same_rows(*(json_pairs.pair_rows(parsed, ("movie", "director")) for parsed in (split, whole)))
     assert split.where("file_name = 'directing-0.json' AND outcome = 'records'").count() > 10

@@ -18,7 +18,7 @@ PARTNER = "partner_title_files"
 
 
 def appended_rows(folder):
-    counts = [Counter(movie for movie, _ in read_input(folder, name) if movie is not None) for name in brute_force.ROLES]
+    counts = [Counter(key for key, _ in read_input(folder, name) if key is not None) for name in brute_force.ROLES]
     delivered = [(*row, *(count[row[2]] for count in counts)) for row in brute_force.title_rows(folder, PARTNER)]
     return [(None, *row) for row in sql_rows(folder, ALL_BASE_ROWS_SQL)] + delivered
 
@@ -34,7 +34,8 @@ def test_a_file_that_is_offered_again_adds_nothing(spark, odd, tmp_path):
         shards = read_title_files(spark, write_files(tmp_path / "inbox", files))
         stored = base_features.append_delivery(shards, credits, output)
     assert_same_rows(stored, appended_rows(odd))
-    assert_same_rows(spark.read.parquet(f"{output}/latest_delivery/reports/rejected_records").select("rejected_record"), [("short",)])
+    rejected = spark.read.parquet(f"{output}/latest_delivery/reports/rejected_records")
+    assert_same_rows(rejected.select("rejected_record"), [("short",)])
 
 
 def test_the_title_stream_and_the_weight_refresh_take_any_dialect(spark, odd, tmp_path):
@@ -59,6 +60,8 @@ def test_row_counts_and_previews_are_stored_with_logging_off(spark, odd, tmp_pat
         return spark.read.parquet(f"{tmp_path}/reports/{name}")
 
     assert_same_rows(report("writing_clean_row_counts"), [("writing_clean", pairs.count())])
-    assert_same_rows(report("title_features_row_counts"), ((name, len(odd_tables.TABLES[f"{name}_titles"])) for name in DATASETS))
-    assert [report(f"{name}_preview").count() for name in ("writing_clean", "train_features_base", "title_features")] == [5] * 3
+    sizes = ((name, len(odd_tables.TABLES[f"{name}_titles"])) for name in DATASETS)
+    assert_same_rows(report("title_features_row_counts"), sizes)
+    for name in ("writing_clean", "train_features_base", "title_features"):
+        assert report(f"{name}_preview").count() == 5
     assert "title_tfidf" in report("title_features_preview").columns
