@@ -140,7 +140,8 @@ class _Route(NamedTuple):
         cells = [(sender, sender, True, pack(request.notes))]
         for digit in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[digit], cuts[digit + 1])
-            columns = [np.diff(leading[part], prepend=np.uint64(0)), *(key[part] for key in others), request.values[part]]
+            gaps = np.diff(leading[part], prepend=np.uint64(0))
+            columns = [gaps, *(key[part] for key in others), request.values[part]]
             cells.append((sender, first_ranges[digit] + sender % place, False, pack(columns)))
         return pa.record_batch(list(map(list, zip(*cells))), schema=_CELL_TYPES)
 

@@ -41,7 +41,8 @@ def _digest(parts: Iterable[dict]) -> dict:
     for part in parts:
         formatted = part["formatted"]
         turns = parse_tagged(formatted)
-        loss = "".join(unescape(formatted[span["text_start"] : span["text_end"]]) for span in part["spans"] if span["loss"])
+        masked = (formatted[span["text_start"] : span["text_end"]] for span in part["spans"] if span["loss"])
+        loss = "".join(map(unescape, masked))
         said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         taught.update(loss.encode())
         for name, counted in zip(counts, (turns, loss, formatted)):

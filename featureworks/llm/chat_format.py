@@ -61,7 +61,7 @@ def format_chats(
 
     rendered = add_columns(parts, {"turns": F.col("turns")}, render, _EXAMPLES, drop=["turns"])
     versions = rendered.select("*", F.posexplode("examples").alias("version", "example"))
-    return versions.select("conv_id", "part", "version", "example.*", (F.size("examples") > 1).alias("rewrites_history"))
+    return versions.selectExpr("conv_id", "part", "version", "example.*", "size(examples) > 1 AS rewrites_history")
 
 
 def render_incrementally(turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> Iterator[dict]:

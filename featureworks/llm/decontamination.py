@@ -11,6 +11,7 @@ becomes one broadcast automaton and one pass over the documents.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ class SuffixAutomaton:
         words = Words.split(texts, ALPHANUMERIC)
         coded = words.strings().dictionary_encode()
         tokens = coded.indices.to_pylist()
-        items = [(name, tokens[start:end]) for name, start, end in zip(ids, words.bounds, words.bounds[1:]) if end > start]
+        items = [(name, tokens[start:end]) for name, (start, end) in zip(ids, pairwise(words.bounds)) if end > start]
         self._vocabulary = coded.dictionary
         self._shortest = min((limits.window_of(len(item)) for _, item in items), default=1)
         self._moves: list[dict[int, int]] = [{}]
@@ -164,7 +165,7 @@ class SuffixAutomaton:
         return new
 
     def _tight_target(self, state: int, token: int) -> int:
-        """The state whose longest run is that of ``state`` and then ``token``, split off the present target if need be."""
+        """The state whose longest run is that of ``state`` and then ``token``. It may have to be split off first."""
         target = self._moves[state][token]
         if self._longest[target] == self._longest[state] + 1:
             return target

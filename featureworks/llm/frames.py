@@ -88,7 +88,7 @@ def add_columns(
     outputs: str,
     drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Append the ``outputs`` that ``compute`` derives from a few megabytes of ``inputs`` at a time, without a shuffle."""
+    """Append the ``outputs`` that ``compute`` derives from the ``inputs``, a few megabytes at a time."""
     carrier = Carrier(rows, inputs, outputs, drop)
     combine = carrier.combine
 

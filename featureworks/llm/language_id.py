@@ -86,7 +86,8 @@ def fit_text_model(
 
     Rows without a label or a text are ignored. Without any others the model knows no language and accepts nothing.
     """
-    rows = labelled.select(primary_tag(column(language_col)), column(text_col).cast("string")).toDF("tag", "text").dropna()
+    rows = labelled.select(primary_tag(column(language_col)), column(text_col).cast("string"))
+    rows = rows.toDF("tag", "text").dropna()
     sizes = dict(rows.groupBy("tag").count().orderBy("tag").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
@@ -138,7 +139,8 @@ def identify_languages(
     hosts, hot = _votes_by_level(votes, model.languages)
     placed = lookup_join(carrier.rows, hosts, ["host"], "left", hot)
     evidence = {name: F.col(name) for name in ("text", "declared", *hosts.drop("host").columns)}
-    fused = add_columns(placed, evidence, lambda batch: _fuse(batch, shared.value, fusion), _RESULTS, ["host", *evidence])
+    used_up = ["host", *evidence]
+    fused = add_columns(placed, evidence, lambda batch: _fuse(batch, shared.value, fusion), _RESULTS, used_up)
     return fused.toDF(*carrier.names)
 
 
@@ -206,7 +208,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _text_votes(likelihoods: np.ndarray, known: np.ndarray, fusion: Fusion) -> np.ndarray:
     """The posterior from the text alone. Rounding it to 1/1024 makes its sums exact, whatever their order."""
-    return np.round(_softmax(fusion.text_weight * likelihoods) * 1024) / 1024 * (known >= fusion.min_known_share)[:, None]
+    posterior = _softmax(fusion.text_weight * likelihoods) * (known >= fusion.min_known_share)[:, None]
+    return np.round(posterior * 1024) / 1024
 
 
 def _votes_by_level(votes: DataFrame, languages: list[str]) -> tuple[DataFrame, list[int]]:
@@ -221,7 +224,8 @@ def _votes_by_level(votes: DataFrame, languages: list[str]) -> tuple[DataFrame,
     hosts = stored(by_host.withColumns(names))
     corpus_votes, n_rows = hosts.agg(summed("host_votes"), F.sum("n_rows")).first()
     # Fewer than 1 / HOT_SHARE hosts can be this large.
-    hot = [key for (key,) in hosts.where(F.col("n_rows") > HOT_SHARE * (n_rows or 0)).select(F.xxhash64("host")).collect()]
+    large = hosts.where(F.col("n_rows") > HOT_SHARE * (n_rows or 0))
+    hot = [key for (key,) in large.select(F.xxhash64("host")).collect()]
 
     domains = stored(hosts.groupBy("domain", "suffix").agg(summed("host_votes").alias("domain_votes")))
     suffixes = domains.groupBy("suffix").agg(summed("domain_votes").alias("suffix_votes"))
@@ -248,4 +252,5 @@ def _fuse(batch: pa.RecordBatch, model: TextModel, fusion: Fusion) -> list:
 
     readable, tags, confidence = known >= fusion.min_known_share, np.array(model.languages), posterior.max(axis=1)
     verdicts = (tags[posterior.argmax(axis=1)], confidence, tags[likelihoods.argmax(axis=1)])
-    return [*(pa.array(values, mask=~readable) for values in verdicts), readable & (confidence >= fusion.min_confidence)]
+    accepted = readable & (confidence >= fusion.min_confidence)
+    return [*(pa.array(values, mask=~readable) for values in verdicts), accepted]

@@ -65,7 +65,8 @@ class LatticeIndex:
         projection = random.normal(0, scale, (units.shape[1], math.prod(shape)))
         shift, weights = random.uniform(0, 2, shape), random.integers(-(2**63), 2**63, shape)
         chunks = np.array_split(units, max(1, len(units) // _ROWS_AT_ONCE))
-        return np.concatenate([self._decode((chunk @ projection).reshape(-1, *shape) + shift, weights) for chunk in chunks])
+        projected = ((chunk @ projection).reshape(-1, *shape) + shift for chunk in chunks)
+        return np.concatenate([self._decode(points, weights) for points in projected])
 
     def _decode(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A cell's id is a random linear form of its coordinates, so a step to a neighbour adds a known amount."""

@@ -11,6 +11,7 @@ The templates are program data, and their index is broadcast. Documents are neve
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from featureworks.llm.frames import add_columns, broadcast_model, column
 from featureworks.llm.license_templates import CATEGORIES, TEMPLATES, LicenseTemplate
-from featureworks.llm.words import ALPHANUMERIC, Words, gram_hashes, mix, offsets_of, pair_hashes
+from featureworks.llm.words import ALPHANUMERIC, Words, gram_hashes, mix, pair_hashes
 
 MAX_TEMPLATE_BYTES = 16 * 2**20
 
@@ -89,7 +90,7 @@ class TemplateIndex:
         if any(n < settings.shingle_words or t.category not in CATEGORIES for t, n in zip(templates, words.counts())):
             raise ValueError(f"Every template needs {settings.shingle_words} words and one of the known categories.")
         shingles = gram_hashes(words.hashes(), settings.shingle_words)
-        runs = [shingles[start : end - settings.shingle_words + 1] for start, end in zip(words.bounds, words.bounds[1:])]
+        runs = [shingles[start : end - settings.shingle_words + 1] for start, end in pairwise(words.bounds)]
         self._templates, self._settings, self._sets = templates, settings, [set(run.tolist()) for run in runs]
         self._may_be_known = np.zeros(2**_FILTER_BITS, bool)
         by_stride: dict[int, dict[int, np.ndarray]] = {}
@@ -127,7 +128,8 @@ class TemplateIndex:
             if taken.isdisjoint(range(start, end)):
                 taken.update(range(start, end))
                 name, category, _ = self._templates[number]
-                matches.append(dict(license=name, category=category, containment=-negated_containment, start=start, end=end))
+                span = {"start": start, "end": end}
+                matches.append({"license": name, "category": category, "containment": -negated_containment, **span})
         return sorted(matches, key=lambda match: match["start"])
 
 

@@ -56,7 +56,8 @@ def score_documents(
 
     blocks = Blocks(carrier.rows, block_bytes)
     counts = blocks.ask(partial(_count_grams, order=order), np.add)
-    scored = blocks.map(lambda block, reply: combine(block, _score(block, reply, order, backoff)), carrier.schema, counts)
+    score = partial(_score, order=order, backoff=backoff)
+    scored = blocks.map(lambda block, reply: combine(block, score(block, reply)), carrier.schema, counts)
     return scored.toDF(*carrier.names)
 
 

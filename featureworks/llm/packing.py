@@ -90,7 +90,8 @@ def pack_examples(
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
     """One row per sequence: ``token_ids`` padded to ``length``, ``loss_mask`` and ``segment_lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "loss_tokens", "token_ids")))
-    grouped = pieces.groupBy("sequence_id").agg(parts.alias("parts"), (length - F.sum("length")).cast("int").alias("gap"))
+    gap = (length - F.sum("length")).cast("int")
+    grouped = pieces.groupBy("sequence_id").agg(parts.alias("parts"), gap.alias("gap"))
     masks = F.expr("transform(parts, p -> transform(p.token_ids, (id, i) -> i >= p.length - p.loss_tokens))")
     return grouped.select(
         "sequence_id",

@@ -147,7 +147,8 @@ def _records_of(page: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes]
 
 def _compress_pages(batches: Iterator[pa.RecordBatch], date: str, layout: ArchiveLayout) -> Iterator[pa.RecordBatch]:
     records = (record for page in rows_of(batches) for record in _records_of(page, date, layout))
-    return _batches_of(({"member": _open_member(record)} for record in records), pa.schema({"member": pa.binary()}), "member")
+    members = ({"member": _open_member(record)} for record in records)
+    return _batches_of(members, pa.schema({"member": pa.binary()}), bulk="member")
 
 
 def _open_member(record: bytes) -> bytes:

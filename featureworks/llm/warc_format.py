@@ -23,7 +23,8 @@ def header_safe(url: str) -> str:
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Fields without a value are left out."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    measured = {**fields, "Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in measured.items() if value is not None)
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + 2 * _CRLF
 
 

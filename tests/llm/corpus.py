@@ -70,9 +70,12 @@ ODD_TEXTS = [
 _PAGE = "<html lang=en><p>" + "é\r\n\r\nWARC/1.1\r\n0\r\n" * 8
 ODD_TABLES = {
     "documents": [(7 * n - 20, text, [None, "en"][n % 2], [None, "a", "b"][n % 3]) for n, text in enumerate(ODD_TEXTS)],
-    "benchmark": [(10, PASSAGE), (9, PASSAGE[:120]), (9, PASSAGE[:120]), (2, "Two, words!"), (3, "?!"), (4, None), (None, "one")],
+    "benchmark": [
+        *((10, PASSAGE), (9, PASSAGE[:120]), (9, PASSAGE[:120])),
+        *((2, "Two, words!"), (3, "?!"), (4, None), (None, "one")),
+    ],
     "pages": [
-        *((n, "http://example.com/a b\r\nc", html) for n, html in enumerate([None, "", "x" * 99, "x" * 99, _PAGE, _PAGE])),
+        *((n, "http://example.com/a b\r\nc", html) for n, html in enumerate([None, "", *["x" * 99, _PAGE] * 2])),
         *((-n, None, html) for n, html in enumerate(["é" * 50, "é" * 50, _PAGE * 2000, _PAGE * 2000], start=1)),
     ],
     "embeddings": [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, None, 1), (4, [1.0, 0.0], None)],

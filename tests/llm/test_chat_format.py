@@ -27,7 +27,8 @@ def taught(example):
 def test_any_conversation_reads_back_and_its_spans_tile_the_text(turns):
     (example,) = render_incrementally(turns, tagged_template, ["assistant"])
     assert parse_tagged(example["formatted"]) == turns
-    assert [example["formatted"][s["start"] : s["end"]] for s in example["spans"]] == [tagged_template([t]) for t in turns]
+    located = [example["formatted"][span["start"] : span["end"]] for span in example["spans"]]
+    assert located == [tagged_template([turn]) for turn in turns]
     assert list(map(unescape, taught(example))) == [text for role, text in turns if role == "assistant"]
 
 
@@ -53,7 +54,7 @@ def test_a_template_that_drops_old_reasoning_is_detected(spark):
 @pytest.mark.parametrize("turns_per_part", [2, 256])
 def test_odd_rows_give_the_same_digests_whole_or_in_parts(spark, turns_per_part):
     long = "é<" * 100_000
-    rows = [(None, "user", "last"), (5, "assistant", long), (5, "assistant", long), (-1, None, None), (0, "user", "b"), (0, "user", "a")]
+    rows = [(None, "user", "last"), *[(5, "assistant", long)] * 2, (-1, None, None), (0, "user", "b"), (0, "user", "a")]
     turns = small_table(spark, ((None, *row) for row in rows), SCHEMAS["conversations"]).selectExpr("*", "1 AS part")
     said = f"\n\nuser\na\nuser\nb\nassistant\n{long}\nassistant\n{long}\nuser\nlast\n"
     said_digest, taught_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, 2 * long))

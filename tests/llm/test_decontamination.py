@@ -19,7 +19,8 @@ ITEMS = "item_id bigint, text string"
 @settings(deadline=None, max_examples=300)
 def test_the_automaton_tracks_the_longest_match(items, text):
     automaton = SuffixAutomaton(items, pa.array([" ".join(item) for item in items], pa.string()), LeakLimits(words=1))
-    found = {end: matched for _, end, _, matched, _ in automaton.leaks(Words.split(pa.array([" ".join(text)]), ALPHANUMERIC))}
+    words = Words.split(pa.array([" ".join(text)]), ALPHANUMERIC)
+    found = {end: matched for _, end, _, matched, _ in automaton.leaks(words)}
     for end in range(1, len(text) + 1):
         lengths = (end - start for start in range(end) if any(text[start:end] in item for item in items))
         assert found.get(end, 0) == max(lengths, default=0)
@@ -52,4 +53,5 @@ def test_only_the_leak_is_cut_from_odd_rows(spark):
     rows = [(None, "Quiz: HOW many\nmoons, has zorb? Two.", "x")] * 2 + [(2, None, "x"), (3, "How many moons", "x")]
     found = find_leaks(small_table(spark, rows, "doc_id bigint, text string, item_ids string"), items)
     leaked = (None, 7, 5, 5, ["1"], [(1, 6)], "Quiz: ? Two.")
-    assert sorted(found.collect(), key=str) == [(2, 0, 0, 0, [], [], None), (3, 3, 0, 0, [], [], rows[3][1]), leaked, leaked]
+    clean = [(2, 0, 0, 0, [], [], None), (3, 3, 0, 0, [], [], "How many moons")]
+    assert sorted(found.collect(), key=str) == [*clean, leaked, leaked]

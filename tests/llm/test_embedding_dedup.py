@@ -26,7 +26,8 @@ def test_decoding_finds_the_nearest_lattice_point():
 @pytest.mark.parametrize(("threshold", "dimensions"), [(0.98, 64), (0.9, 300)])
 def test_pairs_at_the_threshold_meet_and_probing_helps(threshold, dimensions):
     one, noise = map(units, np.random.default_rng(1).normal(size=(2, 1500, dimensions)))
-    other = threshold * one + math.sqrt(1 - threshold**2) * units(noise - (noise * one).sum(axis=1, keepdims=True) * one)
+    orthogonal = units(noise - (noise * one).sum(axis=1, keepdims=True) * one)
+    other = threshold * one + math.sqrt(1 - threshold**2) * orthogonal
 
     def recall(index):
         a, b = index.cells(one, threshold), index.cells(other, threshold)
@@ -55,6 +56,7 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable, start=10)]
     rows += [(1, [3e38, 3e38], 1), (1, [3e38, 3e38], 1), (2, [1e-40, 1e-40], 1), (3, [1.0, 1.0, 0.0], 1)]
     rows += [(4, [1.0, 1.0], None), (5, [1.0, 1.0], None), (6, [1.0, 1.0], 2), (None, [1.0, 1.0], 1)]
-    result = embedding_duplicates(small_table(spark, rows, VECTORS).selectExpr("*", "0 AS id", "0 AS kept"), label_col="label")
+    vectors = small_table(spark, rows, VECTORS).selectExpr("*", "0 AS id", "0 AS kept")
+    result = embedding_duplicates(vectors, label_col="label")
     alone = [(n, 0, n, True) for n in (None, 3, 4, 5, 6, *range(10, 22))]
     assert_same_rows(result, [(1, 1, 1, True), (2, 1, 1, False), *alone])

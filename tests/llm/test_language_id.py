@@ -40,7 +40,8 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text(spark, even_model):
     ]
     rows = [(None, *page) for page in neighbours] + [(n, url, html) for n, (url, html, _) in enumerate(cases)]
     judged = identify_pages(small_table(spark, rows, SCHEMAS["pages"]), even_model).where("page_id IS NOT NULL")
-    assert_same_rows(judged.select("page_id", "language", "accepted"), ((n, case[2], True) for n, case in enumerate(cases)))
+    expected = ((n, language, True) for n, (_, _, language) in enumerate(cases))
+    assert_same_rows(judged.select("page_id", "language", "accepted"), expected)
 
 
 def test_texts_that_tell_nothing_are_not_accepted(spark, even_model):
@@ -48,10 +49,11 @@ def test_texts_that_tell_nothing_are_not_accepted(spark, even_model):
     docs = small_table(spark, ((text, 1, 2) for text in texts), "text string, language int, host int")
     judged = identify_languages(docs, even_model, F.col("text"))
     assert judged.columns == ["text", "host", "language", "confidence", "text_language", "accepted"]
-    assert_same_rows(judged, [*((text, 2, None, None, None, False) for text in texts[:4]), ("taxi", 2, "de", 0.5, "de", False)])
+    unreadable = [(text, 2, None, None, None, False) for text in texts[:4]]
+    assert_same_rows(judged, [*unreadable, ("taxi", 2, "de", 0.5, "de", False)])
 
 
 def test_unclosed_markup_takes_linear_time(spark):
     pages = small_table(spark, [("a" + "<html <meta " * 50_000 + "<!--" * 50_000,)], "html string")
-    text, declared = pages.select(language_id.visible_text(F.col("html")), language_id.markup_language(F.col("html"))).first()
+    text, declared = pages.select(language_id.visible_text(pages.html), language_id.markup_language(pages.html)).first()
     assert text.startswith("a<html") and "<!--" not in text and declared is None

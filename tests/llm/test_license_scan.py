@@ -38,10 +38,10 @@ def test_edited_notices_are_found_exactly_if_enough_of_them_is_left():
 
 
 def test_the_notices_of_the_supplied_documents_are_found(spark, supplied):
-    notices = {"Apache-2.0": "Apache License, Version 2.0", "CC-BY-NC-4.0": "CC BY-NC 4.0", "MIT": "under the MIT License"}
+    notices = {"Apache-2.0": "Apache License, Version 2.0", "CC-BY-NC-4.0": "CC BY-NC 4.0", "MIT": "the MIT License"}
     notices |= {"GPL-3.0": "GNU General Public License, version 3", "all-rights-reserved": "All rights reserved"}
     texts = ((row[0], " ".join(row[1].lower().split())) for row in read_input(supplied, "documents"))
-    expected = [(doc_id, sorted(name for name, line in notices.items() if line.lower() in text)) for doc_id, text in texts]
+    expected = [(n, sorted(name for name, line in notices.items() if line.lower() in text)) for n, text in texts]
     result = queries.document_licenses(spark, supplied).select("doc_id", "licenses")
     assert_same_rows(result, expected)
     assert "Exchange" not in final_plan(result)
@@ -51,7 +51,8 @@ def test_the_most_restrictive_category_wins_and_odd_rows_have_none(spark):
     both = f"Released under the MIT\nlicense. {prose(0, 50_000)} (CC-BY-NC-SA 4.0)"
     rows = [(None, both, 1), (None, both, 1), (1, None, 1), (2, "", 1), (3, "All rights", 1), (4, "reserved", 1)]
     result = scan_licenses(small_table(spark, rows, "doc_id bigint, text string, category int")).drop("matches")
-    assert_same_rows(result, [(None, ["CC-BY-NC-SA-4.0", "MIT"], "non_commercial")] * 2 + [(n, [], None) for n in range(1, 5)])
+    licensed = (None, ["CC-BY-NC-SA-4.0", "MIT"], "non_commercial")
+    assert_same_rows(result, [licensed, licensed, *((n, [], None) for n in range(1, 5))])
 
 
 def test_a_template_shorter_than_a_shingle_is_refused():

@@ -14,7 +14,7 @@ from featureworks.llm.tokenizer import TextEncoder, tokenizer_file
 from featureworks.sources.storage import small_table
 from tests.support import assert_same_rows, read_input
 
-PIECES = [*"aJ's7., \t\n\r\x0b\x00\x1c\x85 ́̌Σİß漢🌙", "<|endoftext|>", "the", "'ll", "가"]
+PIECES = [*"aJ's7., \t\n\r\x0b\x00\x1c\x85\xa0́̌Σİß漢🌙", "<|endoftext|>", "the", "'ll", "가"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
 
 
@@ -61,12 +61,14 @@ def test_long_answers_are_paired_with_long_prompts():
 
 def test_packed_documents_hold_every_id_once_with_little_padding(spark, corpus_folder):
     plain = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
-    ids = {row[0]: [*plain.encode(row[1] or "", add_special_tokens=False).ids, 2] for row in read_input(corpus_folder, "documents")}
+    texts = {doc_id: text or "" for doc_id, text, *_ in read_input(corpus_folder, "documents")}
+    ids = {doc_id: [*plain.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
     pieces = queries.packed_documents(spark, corpus_folder).collect()
     taken, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces):
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
-        assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (taken[piece.doc_id], zlib.crc32(own), len(ids[piece.doc_id]))
+        assert piece.start == taken[piece.doc_id] and piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(own)
         taken[piece.doc_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] <= 4096 - piece.length

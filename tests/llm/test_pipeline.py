@@ -14,7 +14,8 @@ def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, supplied
     words = [word for word in words if word.startswith("th")]
     first, second, third, fourth = (" ".join(words[start : start + 200]) for start in range(0, 800, 200))
     item = read_input(supplied, "benchmark")[0][1].rstrip(".")
-    texts = {1: first, 2: None, 3: "1234 ###", 4: first.upper(), 5: f"{first} more", 6: f"{second} {first[:700].rsplit(' ', 1)[0]}"}
+    borrowed = " ".join(words[:60])
+    texts = {1: first, 2: None, 3: "1234 ###", 4: first.upper(), 5: f"{first} more", 6: f"{second} {borrowed}"}
     texts |= {7: f"{third}\n{item}", 8: fourth}
     rows = [(n, text, None if n == 8 else "en", None, len(text or ""), "x", 5) for n, text in texts.items()]
     docs = small_table(spark, rows + rows[:1], f"{SCHEMAS['documents']}, language string, n_words int")

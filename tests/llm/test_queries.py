@@ -27,4 +27,5 @@ def test_a_query_matches_its_sql(spark, corpus_folder, name):
 )
 def test_every_input_row_gets_a_result(spark, request, tables, query, table):
     folder = request.getfixturevalue(tables)
-    assert_same_rows((row[:1] for row in query(spark, folder).collect()), (row[:1] for row in read_input(folder, table)))
+    ids = [row[:1] for row in read_input(folder, table)]
+    assert_same_rows((row[:1] for row in query(spark, folder).collect()), ids)

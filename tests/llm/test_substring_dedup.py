@@ -12,7 +12,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import PASSAGE, documents, edited, prose
 from tests.support import assert_same_rows, final_plan
 
-TOKENS = st.lists(st.lists(st.integers(1, 4), min_size=1, max_size=3).flatmap(lambda motif: st.sampled_from([motif, motif * 3])))
+MOTIF = st.lists(st.integers(1, 4), min_size=1, max_size=3)
+TOKENS = st.lists(MOTIF | MOTIF.map(lambda motif: motif * 3))
 
 
 def symbols_within(before, passage, after):
@@ -40,7 +41,8 @@ def test_removal_matches_brute_force(spark, window, vocabulary):
     chance, texts = random.Random(window), []
     for seed in range(150):
         borrowed = chance.choice(texts or [PASSAGE]).split()[chance.randrange(40) :][: chance.randrange(15, 120)]
-        texts.append(edited(f"{prose(seed, 60, vocabulary)} {' '.join(borrowed)} {prose(-seed, 30, vocabulary)}", seed, 1))
+        words = [prose(seed, 60, vocabulary), *borrowed, prose(-seed, 30, vocabulary)]
+        texts.append(edited(" ".join(words), seed, 1))
     docs = documents(spark, chance.sample(list(enumerate(texts)), len(texts)))
     result = remove_repeats(docs, window=window, block_bytes=25_000).collect()
 

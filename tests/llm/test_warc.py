@@ -34,7 +34,8 @@ def test_any_payload_survives_chunking_and_a_record(payload, chunk_bytes):
 
 
 def test_chunk_extensions_trailers_and_plain_bodies():
-    assert response_payload(CHUNKED + b"A;note=1\r\n0123\r\n6789\r\n1 \r\nx\r\n0\r\nExpires: never\r\n\r\n") == b"0123\r\n6789x"
+    body = b"A;note=1\r\n0123\r\n6789\r\n1 \r\nx\r\n0\r\nExpires: never\r\n\r\n"
+    assert response_payload(CHUNKED + body) == b"0123\r\n6789x"
     assert response_payload(b"HTTP/1.0 200 OK\r\n\r\n1\r\nx") == b"1\r\nx"
 
 
@@ -56,13 +57,15 @@ def test_segments_are_reassembled_across_files_and_verified(spark, tmp_path):
     (tmp_path / "c.warc").write_bytes(b"no archive")
 
     problems = [("long", "wrong_total_length"), ("forked", "conflicting_segments"), ("forged", "wrong_digest")]
-    problems += [(name, "missing_segment") for name in ("gap", "open", "headless+")] + [(None, "truncated"), (None, "bad_header")]
+    problems += [(name, "missing_segment") for name in ("gap", "open", "headless+")]
+    problems += [(None, "truncated"), (None, "bad_header")]
     expected = [("whole", None, PAYLOAD), ("twice", None, PAYLOAD), *((*problem, None) for problem in problems)]
     assert_same_rows(read_warc(spark, str(tmp_path)).select("record_id", "problem", "payload"), expected)
 
 
 def test_pages_come_back_from_archives_whose_segments_straddle_files(spark, tmp_path):
-    rows = [(n, f"http://example.com/{n}", prose(n % 7, 20 * (n % 7))) for n in range(20)] + [(None, None, prose(3, 60))]
+    rows = [(n, f"http://example.com/{n}", prose(n % 7, 20 * (n % 7))) for n in range(20)]
+    rows.append((None, None, prose(3, 60)))
     pages = small_table(spark, rows + rows[:3], SCHEMAS["pages"]).selectExpr("*", "1 AS payload")
     layout = ArchiveLayout(segment_bytes=100, records_per_file=3, chunk_bytes=33)
     write_warc(pages, f"{tmp_path}/out", "2001-02-03T04:05:06Z", layout)
