@@ -98,7 +98,7 @@ def test_large_files_are_read_whole_and_without_a_shuffle(spark):
 def test_every_file_reads_the_same_whole_or_split(spark, tmp_path, set_conf):
     records = [{"movie": f'tt{n}\\"}},{{', "note": [{"a": "]"}, {}], "director": "nm}, "[: n % 6]} for n in range(30)]
     large = json.dumps(records, indent=1)
-    damaged = [large[:-9], large + "]", large[:-1] + ",]", large.replace('"tt7', '7,"x":"'), "﻿" + large]
+    damaged = [large[:-9], large + "]", large[:-1] + ",]", large.replace('"tt7', '7,"x":"'), "\ufeff" + large]
     files = [(f"directing-{n}.json", body) for n, body in enumerate([large, *damaged, *odd_tables.CREW_BODIES])]
     whole = crew.parse_crew_files(small_table(spark, files, FILE_SCHEMA), DIRECTING).checkpoint()
 
