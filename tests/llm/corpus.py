@@ -52,8 +52,8 @@ ODD_TEXTS = [
     "ONE",
     "two words",
     "two\n\nWORDS ",
-    "É é x 🌙 a\x00b \x1c\x85",
-    "é é x 🌙 a\x00b \x1c\x85",
+    "É é\xa0x 🌙 a\x00b \x1c\x85",
+    "é é\xa0x 🌙 a\x00b \x1c\x85",
     "z" * 70_000,
     "la " * 300,
     "ha ho " * 100 + "ha ho hi " * 50,

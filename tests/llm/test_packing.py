@@ -14,7 +14,7 @@ from featureworks.llm.tokenizer import TextEncoder, tokenizer_file
 from featureworks.sources.storage import small_table
 from tests.support import assert_same_rows, read_input
 
-PIECES = [*"aJ's7., \t\n\r\x0b\x00\x1c\x85\xa0́̌Σİß漢🌙", "<|endoftext|>", "the", "'ll", "가"]
+PIECES = [*"aJ's7., \t\n\r\x0b\x00\x1c\x85\xa0\u0301\u030cΣİß漢🌙", "<|endoftext|>", "the", "'ll", "가"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
 
 
