@@ -105,6 +105,9 @@ def _move_downhill(edges: DataFrame, step: int) -> DataFrame:
     hubs = hot_keys(lowest, ["next"])
     for _ in range(_HOPS - 1):
         walks = lookup_join(walks, lowest, ["here"], "inner", hubs).select("node", "next", lower).toDF(*walks.columns)
+        # The crowd at a hub moves on as one, to a node that may have few links of its own.
+        onward = lowest.where(F.xxhash64("here").isin(hubs)).select(F.xxhash64("next"))
+        hubs = sorted({*hubs, *(key for (key,) in onward.collect())})
     return walks.drop("here")
 
 

@@ -86,7 +86,8 @@ def test_the_failing_texts_of_one_dataset_stay_spread(spark, set_conf):
 
 
 def test_the_nodes_of_a_hub_stay_spread_while_their_roots_are_followed(spark, set_conf):
-    set_conf({"spark.sql.adaptive.enabled": "false"})
+    # Large files are never packed into one input partition, so these small ones must not be either.
+    set_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "32"})
     edges = spark.range(1, N_ROWS, numPartitions=16).selectExpr("id AS node", "if(id < 200, id - 1, 0) AS neighbour")
     sizes = partition_sizes(graph._component_roots(edges)).collect()
     assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 3
