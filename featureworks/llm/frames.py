@@ -67,16 +67,16 @@ class Carrier:
         self.rows = source.select("*", *inputs.values()).toDF(*names, *inputs).select(*carried, *inputs)
         self.schema = StructType([*self.rows.schema.fields[: len(carried)], *results.fields])
         self.names = [*(names[alias] for alias in carried), *results.names]
-        self.combine = _combiner(carried, to_arrow_schema(results))
+        self.combine = _combiner(carried, to_arrow_schema(self.schema))
 
 
-def _combiner(carried: Sequence[str], results: pa.Schema) -> Callable[[pa.RecordBatch, Sequence], pa.RecordBatch]:
-    def combine(batch: pa.RecordBatch, values: Sequence) -> pa.RecordBatch:
+def _combiner(carried: Sequence[str], schema: pa.Schema) -> Callable[[pa.RecordBatch, Sequence], pa.RecordBatch]:
+    def combine(batch: pa.RecordBatch, results: Sequence) -> pa.RecordBatch:
         typed = [
-            value.cast(field.type) if isinstance(value, pa.Array) else pa.array(value, field.type)
-            for value, field in zip(values, results, strict=True)
+            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+            for values, field in zip([*(batch[name] for name in carried), *results], schema, strict=True)
         ]
-        return pa.record_batch([*(batch[name] for name in carried), *typed], names=[*carried, *results.names])
+        return pa.record_batch(typed, names=schema.names)
 
     return combine
 

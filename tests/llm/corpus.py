@@ -64,7 +64,7 @@ ODD_TEXTS = [
     f"{prose(1, 30)} {PASSAGE} {prose(2, 30)}\r\n{PASSAGE}",
     " ".join(PASSAGE.split()[:19]),
     " ".join(PASSAGE.split()[:20]),
-    prose("long", 30_000),
+    prose("long", 2_000),
     None,
 ]
 _PAGE = "<html lang=en><p>" + "é\r\n\r\nWARC/1.1\r\n0\r\n" * 8

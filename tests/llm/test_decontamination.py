@@ -55,3 +55,9 @@ def test_only_the_leak_is_cut_from_odd_rows(spark):
     leaked = (None, 7, 5, 5, ["1"], [(1, 6)], "Quiz: ? Two.")
     clean = [(2, 0, 0, 0, [], [], None), (3, 3, 0, 0, [], [], "How many moons")]
     assert sorted(found.collect(), key=str) == [*clean, leaked, leaked]
+
+
+def test_a_leak_at_the_end_of_a_very_long_text_is_found(spark):
+    item = prose("item", 40)
+    found = find_leaks(documents(spark, [(1, f"{prose(0, 300_000)} {item}")]), small_table(spark, [(1, item)], ITEMS))
+    assert found.first().hit_spans == [(300_000, 300_040)]

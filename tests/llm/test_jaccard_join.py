@@ -57,7 +57,7 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
 
 
 def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):
-    one, other, third = (prose(seed, 50) for seed in range(3))
+    one, other, third = prose(0, 300_000), prose(1, 50), prose(0, 200_000)
     rows = [(5, one, "x"), (5, one, "x"), (9, one, "y"), (None, one, "z"), (None, other, "z"), (None, other, "z")]
     rows += [(2, third, None), (2, None, None), (3, None, None), (4, None, None)]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string, rank string"))

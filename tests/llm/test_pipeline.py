@@ -18,7 +18,7 @@ def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, supplied
     texts = {1: first, 2: None, 3: "1234 ###", 4: first.upper(), 5: f"{first} more", 6: f"{second} {borrowed}"}
     texts |= {7: f"{third}\n{item}", 8: fourth}
     rows = [(n, text, None if n == 8 else "en", None, len(text or ""), "x", 5) for n, text in texts.items()]
-    docs = small_table(spark, rows + rows[:1], f"{SCHEMAS['documents']}, language string, n_words int")
+    docs = small_table(spark, rows + rows[:1], f"{SCHEMAS['documents']}, language string, `n.words` int")
 
     ids_after = [[1, 1, 4, 5, 6, 7, 8], [1, 6, 7, 8], [1, 6, 7, 8], [1, 6, 7, 8]]
     for (_, stage), ids in zip(corpus_pipeline.STAGES, ids_after):

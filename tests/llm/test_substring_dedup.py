@@ -59,6 +59,20 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_same_rows(result.drop("removed"), expected)
 
 
+def test_a_very_long_text_is_judged_to_its_end(spark):
+    long = prose("long", 300_000)
+    result = remove_repeats(documents(spark, [(1, f"{long} {PASSAGE}"), (2, f"{PASSAGE} new {long}")]))
+    assert_same_rows(result.select("doc_id", "n_words", "n_removed"), [(1, 300_060, 0), (2, 300_061, 300_060)])
+
+
+def test_columns_of_any_type_are_carried_through(spark, set_conf):
+    set_conf({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    moment = "timestamp '2025-01-02 03:04:05'"
+    extras = (moment, f"struct({moment}, NULL, array(1))", "map('a', array(1.5))", "X'00FF'", "NULL", "INTERVAL 1 DAY")
+    docs = documents(spark, [(1, "a")]).selectExpr("*", *extras)
+    assert_same_rows((row[:7] for row in remove_repeats(docs).collect()), docs.drop("text"))
+
+
 def test_the_three_passes_share_one_shuffle_of_the_text(spark, supplied):
     result = remove_repeats(spark.read.parquet(f"{supplied}/documents.parquet"))
     result.collect()
