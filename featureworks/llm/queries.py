@@ -14,13 +14,14 @@ from featureworks.llm.decontamination import find_leaks
 from featureworks.llm.embedding_dedup import embedding_duplicates
 from featureworks.llm.frames import add_columns, stored
 from featureworks.llm.jaccard_join import near_duplicate_groups
-from featureworks.llm.language_id import fit_text_model, identify_pages
+from featureworks.llm.language_id import fit_text_model, identify_languages, identify_pages
 from featureworks.llm.license_scan import scan_licenses
 from featureworks.llm.lm_scoring import score_documents
 from featureworks.llm.packing import pack_examples
 from featureworks.llm.substring_dedup import remove_repeats
 from featureworks.llm.tokenizer import tokenizer_file
 from featureworks.llm.warc import read_warc, resolve_revisits, write_warc
+from featureworks.operators.reshape import union_by_name
 from featureworks.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,10 +74,18 @@ SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reached JOIN siz
 """
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every page, from its text, markup and address. The text model learns from the documents."""
-    model = fit_text_model(read_corpus_table(spark, folder, "documents"))
-    return identify_pages(read_corpus_table(spark, folder, "pages").select("page_id", "url", "html"), model)
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page and of every document, from a text model that learns from labelled documents.
+
+    A page brings its markup and address as further evidence, and a document its ``lang`` and ``source``. Each row has
+    either a ``doc_id`` or a ``page_id``.
+    """
+    documents, pages = (read_corpus_table(spark, folder, name) for name in ("documents", "pages"))
+    model = fit_text_model(documents)
+    results = ("language", "confidence", "text_language", "accepted")
+    of_documents = identify_languages(documents, model, F.col("text"), F.col("lang"), F.col("source"))
+    judged = [of_documents.select("doc_id", *results), identify_pages(pages, model).select("page_id", *results)]
+    return union_by_name(judged).select("doc_id", "page_id", *results)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

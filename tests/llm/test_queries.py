@@ -17,15 +17,17 @@ def test_a_query_matches_its_sql(spark, corpus_folder, name):
 
 @pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
 @pytest.mark.parametrize(
-    ("query", "table"),
+    ("query", "ids"),
     [
-        (queries.page_languages, "pages"),
-        (queries.near_duplicate_embeddings, "embeddings"),
-        (queries.document_perplexities, "documents"),
-        (queries.document_licenses, "documents"),
+        (queries.corpus_languages, {"documents": "doc_id", "pages": "page_id"}),
+        (queries.near_duplicate_embeddings, {"embeddings": "vec_id"}),
+        (queries.document_perplexities, {"documents": "doc_id"}),
+        (queries.document_licenses, {"documents": "doc_id"}),
     ],
 )
-def test_every_input_row_gets_a_result(spark, request, tables, query, table):
+def test_every_input_row_gets_a_result(spark, request, tables, query, ids):
     folder = request.getfixturevalue(tables)
-    ids = [row[:1] for row in read_input(folder, table)]
-    assert_same_rows((row[:1] for row in query(spark, folder).collect()), ids)
+    result = query(spark, folder).collect()
+    for table, id_column in ids.items():
+        judged = [row[id_column] for row in result if row[id_column] is not None]
+        assert sorted(judged) == sorted(row[0] for row in read_input(folder, table))
