@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm.decontamination import find_leaks
-from featureworks.llm.frames import stored
+from featureworks.llm.frames import column, stored
 from featureworks.llm.jaccard_join import drop_near_duplicates
 from featureworks.llm.language_id import fit_text_model, identify_languages
 from featureworks.llm.packing import pack_examples
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id, the text, and all other columns in one struct, where no result of an operator can replace them."""
-    others = [docs[position] for position, name in enumerate(docs.columns) if name != "text"]
+    others = [column(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*others).alias("rest"))
 
 
