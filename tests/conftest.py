@@ -51,13 +51,20 @@ def many_partitions(set_conf):
 
 
 @pytest.fixture(scope="session")
-def tiny():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def supplied():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny(data_folder):
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def supplied(data_folder):
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
