@@ -1,9 +1,15 @@
 """Groups of linked documents, by alternating large-star and small-star steps (Kiveris and others, SoCC 2014).
 
-Links between near copies arrive almost as stars, which this method finishes in a step or two. No step adds links,
-a chain takes a logarithmic number of steps, and each step is stored in the shared folder.
+Around each pair of steps, every task also turns its own links into stars. Links between near copies arrive almost as
+stars, so this ends after a step or two. No step adds links, a chain takes a logarithmic number of steps, and each step
+is stored in the shared folder.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,29 +17,49 @@ from featureworks.llm.frames import attach, stored
 from featureworks.operators.joins import hot_keys, lookup_join
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """For links given as two columns of ids: each ``node`` with the smallest id it reaches, its ``root``.
 
     A node that is its own root has no row.
     """
-    edges = stored(_downhill(links.toDF("node", "root")))
+    edges = _contract(links, links_per_task)
     while not _is_star_forest(edges):
         lifted = attach(edges, _lowest(edges).toDF("root", "lowest"), "root", "left")
         lifted = lifted.select("node", F.coalesce("lowest", "root").alias("root"))
         lowest = _lowest(lifted)
         siblings = lookup_join(lifted, lowest, ["node"], "inner", hot_keys(edges, ["node"])).select("root", "lowest")
-        edges = stored(_downhill(siblings.union(lowest).toDF("node", "root")))
+        edges = _contract(siblings.union(lowest), links_per_task)
     return edges
 
 
+def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of a task's nodes, numbered from 0, the smallest one that the task's links lead to."""
+    roots = np.arange(size)
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def with_roots(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     """Add the ``root`` of the id in the column ``node``, as ``smallest_reachable`` found it."""
     return rows.join(roots.toDF(node, "root"), node, "left").withColumn("root", F.coalesce("root", node))
 
 
-def _downhill(edges: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Point every link at its smaller end, and replace the links of each task by stars that connect the same nodes."""
     ends = ("greatest(node, root) AS node", "least(node, root) AS root")
-    return edges.where("node != root").selectExpr(*ends).distinct()
+    edges = stored(links.toDF("node", "root").where("node != root").selectExpr(*ends).distinct())
+    n_tasks = max(1, math.ceil(edges.count() / links_per_task))
+    return stored(edges.repartition(n_tasks).mapInArrow(_as_stars, "node bigint, root bigint"))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if own := list(batches):
+        nodes, ends = np.unique(np.array(pa.Table.from_batches(own).columns), return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *ends.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.components import smallest_reachable, with_roots
+from featureworks.llm.components import local_roots, smallest_reachable, with_roots
 from featureworks.llm.frames import add_columns, attach, column, small_batches, stored
 from featureworks.llm.lattice import LatticeIndex
 from featureworks.llm.words import offsets_of
@@ -120,7 +120,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], index: LatticeIndex, thres
             left, right = _first_meetings(visitors[rows], residents[columns], ids[tile], cells[tile], cell)
             if len(left):
                 np.add.at(links[tile], np.append(left, right), weights[tile][np.append(right, left)])
-                linked[tile] = ids[tile][_local_roots(end - start, left, right)]
+                linked[tile] = ids[tile][local_roots(end - start, left, right)]
         yield pa.record_batch({"first": ids, "links": links, "linked": linked}).filter(links > 0)
 
 
@@ -138,13 +138,3 @@ def _first_meetings(
         unmet = ~returned & (table[visitor] != table[resident, :1]).all(axis=1)
         visitor, resident = visitor[unmet], resident[unmet]
     return visitor, resident
-
-
-def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each member of a tile, the first member that the tile's links lead to."""
-    roots = np.arange(size)
-    while (roots[left] != roots[right]).any():
-        lower = np.minimum(roots[left], roots[right])
-        np.minimum.at(roots, np.append(left, right), np.append(lower, lower))
-        roots = roots[roots]
-    return roots

@@ -15,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.llm.blocks import BLOCK_BYTES, FIRST_UNNAMED_RANK, Blocks, Reply, Request, rank_of
@@ -25,8 +25,7 @@ from featureworks.llm.words import SPACED_FOLDED, Words, gram_hashes, group_star
 from featureworks.operators.joins import hot_keys, lookup_join
 
 _SETS = (
-    "rank bigint, named boolean, size bigint, fingerprint binary, shared array<bigint>, "
-    "matches int, probe_length int, index_length int"
+    "rank bigint, named boolean, size bigint, fingerprint binary, shared array<bigint>, matches int, prefix_length int"
 )
 
 
@@ -106,7 +105,8 @@ def similar_pairs(
     """
     sets = _prefixed_sets(docs.where(column(id_col).isNotNull()), id_col, text_col, join)
     copies, prefixes = _collapse_copies(sets)
-    links = _verify(_candidates(_postings(prefixes.withColumn("root", F.col("rank"))), join), sets, join)
+    openings = _openings(prefixes.withColumn("root", F.col("rank")), join)
+    links = _verify(_candidates(openings, prefixes), sets, join)
     ends = ("least(rank, other) AS left_id", "greatest(rank, other) AS right_id", "jaccard")
     return links.selectExpr(*ends), copies.toDF("doc_id", "stands_in")
 
@@ -119,10 +119,10 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, join: JaccardJoin) -> D
     led = _verify(_leader_candidates(_postings(prefixes), hot), sets, join)
     roots = smallest_reachable(led.select("rank", "other").union(copies))
 
-    postings = _postings(with_roots(prefixes, roots, "rank"))
-    lists = postings.groupBy("shingle").agg(F.expr("any(indexed) AND min(root) < max(root) AS mixed"))
-    undecided = stored(lookup_join(postings, lists.where("mixed").drop("mixed"), ["shingle"], "inner", hot))
-    bridges = stored(_verify(_candidates(undecided, join), sets, join).select("rank", "other"))
+    openings = _openings(with_roots(prefixes, roots, "rank"), join)
+    lists = openings.groupBy("shingle").agg(F.expr("any(reach >= size) AND min(root) < max(root) AS mixed"))
+    undecided = stored(lookup_join(openings, lists.where("mixed").drop("mixed"), ["shingle"], "inner", hot))
+    bridges = stored(_verify(_candidates(undecided, prefixes), sets, join).select("rank", "other"))
     if not bridges.isEmpty():
         roots = smallest_reachable(bridges.union(roots))
     return with_roots(sets.select("rank", "named", "size"), roots, "rank")
@@ -168,9 +168,8 @@ def _choose_prefixes(block: pa.RecordBatch, holders: Reply, join: JaccardJoin) -
     frequencies = np.repeat(holders.values, np.diff(group_starts(shingles), append=len(shingles)))
     sizes, n_shared = (np.bincount(held, minlength=len(docs)) for held in (owners, owners[frequencies > 1]))
     above, below = join.ratio
-    # The least overlap with any partner, and with a partner that is at least as large.
-    with_any, with_larger = -(-above * sizes // below), -(-2 * above * sizes // (above + below))
-    hopeful = (sizes > 0) & (n_shared >= with_any)
+    least_overlap = -(-above * sizes // below)
+    hopeful = (sizes > 0) & (n_shared >= least_overlap)
 
     rows = np.flatnonzero(hopeful[owners])
     rows = rows[np.lexsort((frequencies[rows], owners[rows]))]
@@ -179,7 +178,7 @@ def _choose_prefixes(block: pa.RecordBatch, holders: Reply, join: JaccardJoin) -
     for doc in np.flatnonzero(hopeful):
         own = slice(bounds[doc], bounds[doc + 1])
         fingerprints[doc] = xxhash.xxh3_128_digest(shingles[own])
-        matches[doc] = join.choose_matches(frequencies[own], with_any[doc])
+        matches[doc] = join.choose_matches(frequencies[own], least_overlap[doc])
     shared = pa.ListArray.from_arrays(offsets_of(n_shared * hopeful), shingles[frequencies > 1].view(np.int64))
     return pa.record_batch(
         {
@@ -189,8 +188,7 @@ def _choose_prefixes(block: pa.RecordBatch, holders: Reply, join: JaccardJoin) -
             "fingerprint": pa.array(fingerprints, pa.binary()),
             "shared": shared,
             "matches": matches,
-            "probe_length": (n_shared - with_any + matches).astype(np.int32),
-            "index_length": (n_shared - with_larger + matches).astype(np.int32),
+            "prefix_length": (n_shared - least_overlap + matches).astype(np.int32),
         }
     )
 
@@ -202,7 +200,7 @@ def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = holders.groupBy("fingerprint").agg(F.min("rank").alias("other"))
     copies = attach(holders, firsts, "fingerprint").where("rank != other").select("rank", "other")
     prefixes = hopeful.selectExpr(
-        "rank", "size", "matches", "index_length", "size(shared) AS n_shared", "slice(shared, 1, probe_length) AS prefix"
+        "rank", "size", "matches", "size(shared) AS n_shared", "slice(shared, 1, prefix_length) AS prefix"
     )
     return copies, stored(prefixes.join(firsts.selectExpr("other AS rank"), "rank", "left_semi"))
 
@@ -210,8 +208,18 @@ def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _postings(prefixes: DataFrame) -> DataFrame:
     """One row per prefix shingle. ``rest`` counts the set's shingles from there on."""
     exploded = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    placed = exploded.withColumns({"indexed": F.expr("position < index_length"), "rest": F.expr("n_shared - position")})
-    return placed.drop("prefix", "position", "index_length", "n_shared")
+    return exploded.withColumn("rest", F.expr("bigint(n_shared - position)")).drop("prefix", "position", "n_shared")
+
+
+def _openings(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The postings that can be the first match of a similar pair.
+
+    The overlap is then at most the ``rest`` of the set, which is enough for partners up to the size ``reach``.
+    """
+    above, below = join.ratio
+    reach = f"rest * {above + below} DIV {above} - size AS reach"
+    early = _postings(prefixes).where(f"rest * {below} >= size * {above}")
+    return early.selectExpr("shingle", "root", "rank", "size", reach)
 
 
 def _leader_candidates(postings: DataFrame, hot: list[int]) -> DataFrame:
@@ -223,45 +231,40 @@ def _leader_candidates(postings: DataFrame, hot: list[int]) -> DataFrame:
     return counted.where("count >= matches").select("rank", "other")
 
 
-def _candidates(postings: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of documents with different roots whose prefixes share enough shingles.
+def _candidates(openings: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The pairs of documents with different roots that have a first match, and enough further ones in their prefixes.
 
-    The larger set of a pair probes the shorter index prefix of the smaller. It first finds the other groups that hold
-    a shingle and only then their members, so the pairs within a group are never formed.
+    The larger set of a pair probes for the smaller. It first finds the other groups that hold a shingle and only then
+    their members, so the pairs within a group are never formed.
     """
-    probes = postings.drop("indexed")
-    index = postings.where("indexed").select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("root", "rank", "size", "matches", "rest"))
+    index = openings.where("reach >= size").select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("root", "rank", "size", "reach"))
     )
-    groups = attach(probes, index.select("shingle", "other_root").distinct(), "shingle").where("root != other_root")
-    member_key = ["shingle", "other_root"]
-    met = lookup_join(index, groups, member_key, "inner", hot_keys(index, member_key))
+    group = ["shingle", "other_root"]
+    extremes = (F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach"))
+    groups = index.groupBy(*group).agg(*extremes)
+    probes = attach(openings, groups, "shingle")
+    probes = probes.where("root != other_root AND least_size <= least(size, reach) AND size <= most_reach")
+    met = lookup_join(index, probes, group, "inner", hot_keys(index, group))
+    met = met.where("(other_size, other_rank) < (size, rank) AND other_size <= reach AND size <= other_reach")
 
-    above, below = join.ratio
-    required = F.least("matches", "other_matches")
-    best_overlap = F.least("rest", "other_rest") + required - 1
-    plausible = met.where(
-        F.expr("other_size < size OR (other_size = size AND other_rank < rank)")
-        & (F.col("other_size") * below >= F.col("size") * above)
-        & _is_similar(best_overlap, join)
-    )
-    counted = plausible.groupBy("rank", F.col("other_rank").alias("other"), required.alias("required")).count()
-    return counted.where("count >= required").select("rank", "other")
-
-
-def _is_similar(overlap: Column, join: JaccardJoin) -> Column:
-    above, below = join.ratio
-    return overlap.cast("bigint") * (above + below) >= (F.col("size") + F.col("other_size")) * above
+    pairs = stored(met.selectExpr("rank", "other_rank AS other").distinct())
+    both = _with_both_sides(pairs, prefixes.select("rank", "matches", "prefix"))
+    matching = both.where("size(array_intersect(prefix, other_prefix)) >= least(matches, other_matches)")
+    return matching.select("rank", "other")
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The candidates whose whole sets reach the threshold, with their ``jaccard`` similarity."""
-    pairs = stored(candidates)
-    if pairs.isEmpty():
-        return pairs.withColumn("jaccard", F.lit(None).cast("double"))
-    own = sets.where(F.isnotnull("fingerprint")).select("rank", "size", "shared")
-    others = own.toDF("other", "other_size", "other_shared")
-    both = lookup_join(attach(pairs, own, "rank"), others, ["other"], "inner", hot_keys(pairs, ["other"]))
-    measured = both.withColumn("overlap", F.size(F.array_intersect("shared", "other_shared")))
-    links = measured.where(_is_similar(F.col("overlap"), join))
+    above, below = join.ratio
+    both = _with_both_sides(stored(candidates), sets.where(F.isnotnull("fingerprint")).select("rank", "size", "shared"))
+    measured = both.withColumn("overlap", F.expr("bigint(size(array_intersect(shared, other_shared)))"))
+    links = measured.where(f"overlap * {above + below} >= (size + other_size) * {above}")
     return links.selectExpr("rank", "other", "overlap / (size + other_size - overlap) AS jaccard")
+
+
+def _with_both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give stored pairs the ``facts`` of both their documents. Without any pair, those are not even read."""
+    facts = facts.where(F.lit(not pairs.isEmpty()))
+    others = facts.toDF("other", *(f"other_{name}" for name in facts.columns[1:]))
+    return lookup_join(attach(pairs, facts, "rank"), others, ["other"], "inner", hot_keys(pairs, ["other"]))

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from featureworks.llm import blocks, frames
 from featureworks.llm.components import smallest_reachable
@@ -40,7 +39,8 @@ def test_cutting_keeps_all_other_text_as_it_was():
     words = Words.split(pa.array([" a\tb c\n\nd é", None, "x y", "", "z"]), SPACED)
     texts, spans = words.cut(np.array([0, 1, 1, 0, 1, 1, 0, 1], bool))
     assert texts.to_pylist() == [" a\t\n\nd ", None, "y", "", ""]
-    assert [[tuple(span.values()) for span in own] for own in spans.to_pylist()] == [[(1, 3), (4, 5)], [], [(0, 1)], [], [(0, 1)]]
+    edges = [[tuple(span.values()) for span in own] for own in spans.to_pylist()]
+    assert edges == [[(1, 3), (4, 5)], [], [(0, 1)], [], [(0, 1)]]
 
 
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
@@ -85,11 +85,12 @@ def test_carried_columns_may_have_any_name(spark):
     assert_same_rows(result, [(1, 2, 3, 4, None, {1: "é"}, 1)])
 
 
-def test_components_of_a_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [100, 10_000])
+def test_components_of_a_chain_a_hub_and_random_links(spark, links_per_task):
     chance = random.Random(0)
     chain = chance.sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 900)), (7, 7), (2**63 - 1, 1000)]
     links += [(chance.randrange(100, 300), chance.randrange(100, 300)) for _ in range(120)]
-    roots = smallest_reachable(small_table(spark, links * 2, "a bigint, b bigint"))
+    roots = smallest_reachable(small_table(spark, links * 2, "a bigint, b bigint"), links_per_task)
     expected = components(Counter(node for link in links for node in link), links)
-    assert_same_rows(roots.where(F.col("node") != F.col("root")), (pair for pair in expected.items() if pair[0] != pair[1]))
+    assert_same_rows(roots, (pair for pair in expected.items() if pair[0] != pair[1]))
