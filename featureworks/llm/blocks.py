@@ -73,7 +73,7 @@ class Blocks:
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
         self.count = max(1, math.ceil(size / block_bytes), fill_cores * min(cores, size // _SMALLEST_BLOCK_BYTES))
-        self._partitions = min(self.count, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        self._partitions = min(self.count, max(MAX_FAN_OUT, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("rank"), F.lit(self.count)).cast("int"))
 
     def ask(self, request: Callable[..., Request], combine: np.ufunc, replies: DataFrame | None = None) -> DataFrame:
