@@ -44,7 +44,8 @@ def embedding_duplicates(
         "label IS NOT NULL AND exists(vector, x -> x != 0) "
         "AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     )
-    points = rows.where("id IS NOT NULL").groupBy("id").agg(F.max(F.when(usable, F.struct("label", "vector"))).alias("point"))
+    point = F.when(usable, F.struct("label", "vector"))
+    points = rows.where("id IS NOT NULL").groupBy("id").agg(F.max(point).alias("point"))
     fingerprint = F.when(F.isnotnull("point"), F.struct(*(F.xxhash64(F.lit(half), "point") for half in range(2))))
     points = stored(points.select("id", "point.*", fingerprint.alias("fingerprint")))
 
@@ -59,7 +60,8 @@ def embedding_duplicates(
     findings = stored(_tiles(hashed, index, tile_rows).mapInArrow(compare, "first bigint, links bigint, linked bigint"))
     degrees = findings.groupBy("first").agg(F.sum("links").alias("links"))
     rooted = with_roots(classes, smallest_reachable(findings.select("first", "linked")), "first")
-    judged = rooted.join(degrees, "first", "left").selectExpr("fingerprint", "weight - 1 + nvl(links, 0) AS links", "root")
+    judged = rooted.join(degrees, "first", "left")
+    judged = judged.selectExpr("fingerprint", "weight - 1 + nvl(links, 0) AS links", "root")
 
     linkable = attach(holders, judged, "fingerprint").select("id", "links", "root")
     alone = points.where(F.isnull("fingerprint")).select("id").union(rows.where("id IS NULL").select("id"))
@@ -92,9 +94,12 @@ def _tiles(hashed: DataFrame, index: LatticeIndex, tile_rows: int) -> DataFrame:
     visits = visits.select("id", "cell", (F.col("slot") % (1 + index.probes) == 0).alias("resides"))
     sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("resides").alias("residents"))
     grids = sizes.where("residents > 0 AND visitors > 1").select(
-        "cell", F.ceil(F.col("visitors") / tile_rows).alias("n_rows"), F.ceil(F.col("residents") / tile_rows).alias("n_cols")
+        "cell",
+        F.ceil(F.col("visitors") / tile_rows).alias("n_rows"),
+        F.ceil(F.col("residents") / tile_rows).alias("n_cols"),
     )
-    seats = attach(visits, grids, "cell").selectExpr("*", "pmod(hash(id), n_rows) AS row", "pmod(hash(id), n_cols) AS col")
+    place = ("pmod(hash(id), n_rows) AS row", "pmod(hash(id), n_cols) AS col")
+    seats = attach(visits, grids, "cell").selectExpr("*", *place)
     own_row = "transform(sequence(0, n_cols - 1), c -> row * n_cols + c)"
     own_column = "if(resides, transform(sequence(0, n_rows - 1), r -> r * n_cols + col), array())"
     seated = seats.selectExpr("*", f"explode(array_union({own_row}, {own_column})) AS tile").selectExpr(
@@ -104,7 +109,9 @@ def _tiles(hashed: DataFrame, index: LatticeIndex, tile_rows: int) -> DataFrame:
     return seated.join(hashed, "id").groupBy("cell", "tile").agg(F.collect_list(member).alias("members"))
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], index: LatticeIndex, threshold: float) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    batches: Iterator[pa.RecordBatch], index: LatticeIndex, threshold: float
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         *scalars, vectors, cell_lists = batch["members"].flatten().flatten()
         ids, weights, visits, hosts = (values.to_numpy(zero_copy_only=False) for values in scalars)
