@@ -13,7 +13,7 @@ from featureworks.session import cached
 from featureworks.sources import json_pairs
 from featureworks.sources.files import is_packed, read_loose_files, read_packed_files
 from featureworks.sources.json_pieces import object_end
-from featureworks.sources.storage import read_stored, write_counted, write_table
+from featureworks.sources.storage import read_stored, write_table
 
 CrewFiles = Mapping[Relation, DataFrame]
 
@@ -51,8 +51,8 @@ def normalize_crew(files: DataFrame, relation: Relation, output: str, strict: bo
     with cached(parse_crew_files(files, relation)) as parsed:
         report_findings(json_pairs.rejected_files(parsed), output, f"rejected_{relation.name}_files", strict)
         pairs = json_pairs.pair_rows(parsed, ("tconst", relation.person_column)).drop("file_name")
-        stored, n_rows = write_counted(pairs, f"{output}/{relation.clean_table}")
-    report_contents({relation.clean_table: (stored, n_rows)}, output, relation.clean_table)
+        stored = write_table(pairs, f"{output}/{relation.clean_table}")
+    report_contents({relation.clean_table: stored}, output, relation.clean_table)
     return stored
 
 

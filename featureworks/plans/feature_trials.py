@@ -18,7 +18,7 @@ from featureworks.plans.scoring import load_model
 from featureworks.plans.title_text import TITLE
 from featureworks.plans.training import Split, TrainingSet, report_holdout_scores, train_classifier
 from featureworks.schema import NUMERIC_FEATURES
-from featureworks.sources.storage import write_counted
+from featureworks.sources.storage import write_table
 
 
 def compare_track_records(train: DataFrame, credits: DataFrame, settings: ForestSettings, output: str) -> DataFrame:
@@ -46,7 +46,7 @@ def compare_word_pairs(train: DataFrame, settings: ForestSettings, output: str)
     featurizer = Featurizer.fit(train, train, numbers=(), with_pairs=True)
     for name, weights in (("word_vectors", featurizer.weights), ("pair_vectors", featurizer.pair_weights)):
         vectors = weights.transform(train, TITLE).select("tconst", weights.output_column)
-        report_contents({name: write_counted(vectors, f"{output}/train_title_{name}")}, output, name)
+        report_contents({name: write_table(vectors, f"{output}/train_title_{name}")}, output, name)
 
     views = {"word": FeatureSet("word", (), True), "ngram": FeatureSet("ngram", (), True, with_pairs=True)}
     scored = _score_with_both(TrainingSet.of_split(Split.of(train, settings.seed), featurizer), views, settings, output)

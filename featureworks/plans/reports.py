@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from featureworks.errors import DataError
 from featureworks.operators.ordering import preview
+from featureworks.operators.profile import table_shapes
 from featureworks.session import run_concurrently
-from featureworks.sources.storage import small_table, write_table
+from featureworks.sources.storage import write_table
 
 log = logging.getLogger("featureworks")
 
@@ -51,11 +52,13 @@ def report_preview(rows: DataFrame, output: str, name: str) -> None:
     show(f"Preview of {name}", write_table(fetched.coalesce(1), f"{output}/reports/{name}_preview"))
 
 
-def report_contents(tables: Mapping[str, tuple[DataFrame, int]], output: str, name: str) -> None:
-    """For tables as ``write_counted`` returns them, store ``reports/<name>_row_counts`` and a preview of the first."""
-    first, _ = next(iter(tables.values()))
-    sizes = ((table, n_rows) for table, (_, n_rows) in tables.items())
-    counts = small_table(first.sparkSession, sizes, "table_name string, n_rows bigint")
+def report_contents(tables: Mapping[str, DataFrame], output: str, name: str) -> None:
+    """For stored tables, report their sizes as ``<name>_row_counts``, and a preview of the first.
+
+    Counting a Parquet table reads only its footers. Observing the write instead is no option in Spark 4.1, where a
+    session that has had an ``Observation`` can no longer ship a freshly fitted forest to its executors.
+    """
+    first, counts = next(iter(tables.values())), table_shapes(tables).select("table_name", "n_rows")
     run_concurrently(
         first.sparkSession,
         lambda: report_summary(counts, output, f"{name}_row_counts"),
