@@ -43,6 +43,10 @@ def assert_learnt(rows, margin=MARGIN):
     assert majority_share(rows) + margin <= sum(row.label == row.prediction for row in rows) / len(rows) < 0.9
 
 
+def assert_same_split(*sides):
+    assert_same_rows(*([(row.tconst, row.label, row.subset) for row in rows] for rows in sides))
+
+
 def assert_follows_the_votes(scored):
     rows = scored.toPandas()
     assert rows.probability.between(0, 1).all() and (rows.prediction == (rows.probability > 0.5)).all()
@@ -159,7 +163,7 @@ def test_from_raw_files(supplied, result_of):
 @pytest.mark.parametrize("query", [modelling.track_record_classifier, modelling.title_ngram_classifier])
 def test_further_features_are_judged_on_the_shared_holdout(result_of, split, holdout, query):
     scored = result_of(query)
-    assert_same_rows(scored.select("tconst", "label", "subset"), split)
+    assert_same_split(scored.collect(), split)
     rows = scored.where("subset = 'holdout'").toPandas()
     plain, extended = (rows[column] for column in scored.columns if column.endswith("_probability"))
     accuracies = [((probability > 0.5) == rows.label).mean() for probability in (plain, extended)]
@@ -175,7 +179,7 @@ def test_added_columns(supplied, result_of, split):
     ratio = "if(isfinite(num_votes + runtime_minutes) AND runtime_minutes > 0, num_votes / runtime_minutes, NULL)"
     stored = f"SELECT dataset, tconst, label, num_directors + num_writers, {ratio} FROM ({ALL_BASE_ROWS_SQL})"
     assert_same_rows((row[:5] for row in scored), sql_rows(supplied, stored))
-    assert_same_rows(((row.tconst, row.label, row.subset) for row in scored if row.subset != "unlabelled"), split)
+    assert_same_split([row for row in scored if row.subset != "unlabelled"], split)
     assert_learnt([row for row in scored if row.subset == "holdout"])
     assert 0 < scored[0].added_importance < 1
 
