@@ -24,7 +24,7 @@ def test_a_long_chain_a_hub_and_loose_groups_are_told_apart(spark, many_partitio
 def test_salted_jobs_give_the_same_results(spark, odd, many_partitions, monkeypatch):
     monkeypatch.setattr(joins, "_SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(joins, "_MIN_SAMPLED_ROWS", 2)
-    monkeypatch.setattr(joins, "_SALTS", 3)
+    monkeypatch.setattr(joins, "_MAX_SALTS", 3)
     assert_same_rows(crew_network.crew_label_spread(spark, odd), brute_force.label_spread(odd))
     assert_same_rows(crew_network.crew_components(spark, odd), brute_force.components(brute_force.links(odd)))
     records = crew_network.crew_track_record_features(spark, odd)
