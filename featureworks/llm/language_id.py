@@ -114,7 +114,7 @@ def identify_languages(
 ) -> DataFrame:
     """Give every row its most probable ``language``, with ``confidence``, ``text_language`` and ``accepted``.
 
-    ``text_language`` is the verdict of the text alone. The four columns replace input columns of the same names, and
+    ``text_language`` is what the text alone suggests. The four columns replace input columns of the same names, and
     those in ``drop`` are left out. A ``declared`` tag or a ``host`` that is null or unknown is no evidence. A text
     that is null, has no letters or is in no script that the model knows gets three nulls and is not accepted.
     Repeated rows all count towards their host, but no row towards its own prior. Ties go to the first tag.
@@ -251,6 +251,6 @@ def _fuse(batch: pa.RecordBatch, model: TextModel, fusion: Fusion) -> list:
     posterior = _softmax(fusion.text_weight * likelihoods + np.log(prior))
 
     readable, tags, confidence = known >= fusion.min_known_share, np.array(model.languages), posterior.max(axis=1)
-    verdicts = (tags[posterior.argmax(axis=1)], confidence, tags[likelihoods.argmax(axis=1)])
+    answers = (tags[posterior.argmax(axis=1)], confidence, tags[likelihoods.argmax(axis=1)])
     accepted = readable & (confidence >= fusion.min_confidence)
-    return [*(pa.array(values, mask=~readable) for values in verdicts), accepted]
+    return [*(pa.array(values, mask=~readable) for values in answers), accepted]
