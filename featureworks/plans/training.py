@@ -19,7 +19,7 @@ from featureworks.plans.design_matrix import FeatureSet, Featurizer, standard_vi
 from featureworks.plans.reports import log, report_summary
 from featureworks.plans.titles import labelled, report_unlabelled
 from featureworks.schema import NUMERIC_FEATURES, TITLE_COLUMNS
-from featureworks.session import cached, map_concurrently
+from featureworks.session import cached, map_concurrently, run_concurrently
 from featureworks.sources.storage import refuse_foreign_files, small_table
 
 _ORDER = ("class_rank", "label")
@@ -135,12 +135,16 @@ class TrainingSet(Split):
         scores = dict(zip(queue, self.cross_validate(features, learners, base.max_fit_rows, parallelism)))
         return [Trial(number, settings, scores[settings]) for number, settings in enumerate(drawn, start=1)]
 
+    def fit_all(self, candidates: Mapping[str, tuple[FeatureSet, ForestSettings]]) -> dict[str, PipelineModel]:
+        """Fit the named candidates side by side."""
+        fitted = map_concurrently(self.rows.sparkSession, lambda candidate: self.fit(*candidate), candidates.values())
+        return dict(zip(candidates, fitted))
+
     def evaluate(
         self, candidates: Mapping[str, tuple[FeatureSet, ForestSettings]], column: str
     ) -> tuple[dict[str, PipelineModel], DataFrame]:
-        """Fit the named candidates side by side. Returns their models and their confusion counts on the holdout."""
-        fitted = map_concurrently(self.rows.sparkSession, lambda candidate: self.fit(*candidate), candidates.values())
-        models = dict(zip(candidates, fitted))
+        """The models of ``fit_all``, and their confusion counts on the holdout."""
+        models = self.fit_all(candidates)
         return models, self.holdout_confusion(models, column)
 
     def holdout_confusion(self, models: Mapping[str, PipelineModel], column: str) -> DataFrame:
@@ -201,9 +205,12 @@ def train_classifier(
         settings = winner.settings
         log.info("Best of %d settings, with a mean accuracy of %.4f: %s", len(trials), winner.mean_accuracy, settings)
 
-    models, confusion = data.evaluate({name: (view, settings) for name, view in views.items()}, "feature_view")
-    report = report_holdout_scores(confusion, folder)
-    model_path = save_model(spark, models["combined"], save_path or default_model_path(folder, tune))
+    models = data.fit_all({name: (view, settings) for name, view in views.items()})
+    report, model_path = run_concurrently(
+        spark,
+        lambda: report_holdout_scores(data.holdout_confusion(models, "feature_view"), folder),
+        lambda: save_model(spark, models["combined"], save_path or default_model_path(folder, tune)),
+    )
     return TrainingResult(data, settings, trials, report, model_path)
 
 

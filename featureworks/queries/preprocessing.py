@@ -10,7 +10,6 @@ from featureworks.schema import DIRECTING, PLACEHOLDER, WRITING
 from featureworks.session import scratch_folder
 from featureworks.sources.csv_dialects import describe_dialects
 from featureworks.sources.json_pairs import unmatched_entries
-from featureworks.sources.storage import materialize
 from featureworks.sources.tables import read_credits, read_raw_titles
 
 # A start without crew tables, a stop after normalising, a resumed run, and a full rerun.
@@ -68,7 +67,7 @@ BASE_FEATURE_TABLES_SQL = ALL_BASE_ROWS_SQL
 
 def base_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset sizes, crew coverage, missing values, and runtime and vote summaries."""
-    return base_features.profile_base(materialize(all_base_rows(spark, folder)), scratch_folder(spark, "profile"))
+    return base_features.profile_base(all_base_rows(spark, folder), scratch_folder(spark, "profile"))
 
 
 BASE_FEATURE_PROFILE_SQL = f"""

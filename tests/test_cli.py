@@ -37,6 +37,15 @@ def test_the_steps_one_by_one_predict_the_same_as_one_run(spark, tiny, raw, tmp_
         assert_same_rows(*predictions)
     assert all(caption in caplog.text for caption in ("Base profile", "Crew count histograms", "Holdout scores"))
 
+    # The later delivery is made up for the test.
+    shard = ("train-later.csv", "tconst;label;numVotes\rnew1;yes;5\rnew2;no;7\rnew3;;9\r")
+    later = write_files(tmp_path / "later", [shard, ("directing.json", "[]"), ("writing.json", "[]")])
+    assert main(["evaluate", stepwise, later, str(tmp_path / "scores")]) == 0
+    assert max(pq.read_table(tmp_path / "scores/reports/delivery_scores")["support"].to_pylist()) == 2
+    n_before = pq.read_table(f"{stepwise}/train_features_base").num_rows
+    assert main(["append", stepwise, later]) == 0
+    assert pq.read_table(f"{stepwise}/train_features_base").num_rows == n_before + 3
+
 
 def test_a_failure_exits_with_one_and_its_reason(raw, tmp_path, caplog):
     assert main(["preprocess", raw, str(tmp_path / "output"), "--skip-normalize"]) == 1
