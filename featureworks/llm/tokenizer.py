@@ -1,6 +1,8 @@
 """Token ids from a ``tokenizers`` file, encoding each distinct word once where the tokenizer allows it."""
 
 import os
+import string
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from featureworks.llm.words import SPACED, Words, offsets_of
 _WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 16
 _PROBE = " Made-up words,  twice\tspaced\nand it's 12 34 !? end. "
+_IS_LETTER, _IS_STOP = (np.isin(np.arange(256), list(own.encode())) for own in (string.ascii_letters, ".,"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,17 +26,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts without adding special tokens. The file is read where the job is submitted.
 
-    A tokenizer that drops white space gives a text the ids of its words, one word after the other. The encoder then
-    remembers the ids of up to ``cache_bytes`` of words. Broadcast it, and each Python worker keeps one such memory for
-    all its tasks. Other tokenizers get whole texts.
+    A tokenizer that drops white space and parts letters from punctuation gives a text the ids of its words, one after
+    the other. The encoder then remembers the ids of up to ``cache_bytes`` of words. Broadcast it, and each Python
+    worker keeps one such memory for all its tasks. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str, cache_bytes: int = 48 * 2**20):
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *parts = self._ids_of([_PROBE, *_PROBE.split()])
+        probe_words = _words_of(pa.array([_PROBE])).strings().cast(pa.string()).to_pylist()
+        whole, *parts = self._ids_of([_PROBE, *probe_words])
         self._by_word = whole == [token for part in parts for token in part]
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_a_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_a_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._cache_bytes = cache_bytes
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
@@ -41,11 +48,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' offsets in it. A null text has no ids."""
         if not self._by_word:
-            whole = texts.fill_null("").to_pylist()
-            calls = (whole[start : start + _TEXTS_PER_CALL] for start in range(0, len(whole), _TEXTS_PER_CALL))
+            calls = _in_calls(texts.fill_null("").to_pylist(), _TEXTS_PER_CALL)
             ids = pa.concat_arrays([pa.array(self._ids_of(call), pa.list_(pa.int32())) for call in calls])
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = Words.split(texts, SPACED)
+        words = _words_of(texts)
         coded = words.strings().dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
@@ -55,17 +61,27 @@ class TextEncoder:
         found_at = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
-        new_words = words.filter(rows < 0)
-        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
-        all_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, calls)])
+        new = np.flatnonzero(rows < 0)
+        texts = np.array([word.decode(errors="replace") for word in words.take(new).to_numpy(False)], object)
+        plain_first = np.argsort([not text.isalpha() for text in texts])
+        new_words, texts = words.take(new[plain_first]), texts[plain_first].tolist()
+        rows[new[plain_first]] = len(self._known_words) + np.arange(len(new))
+        all_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, _in_calls(texts, _WORDS_PER_CALL))])
         if self._known_words.nbytes + new_words.nbytes + all_ids.nbytes <= self._cache_bytes:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
         return all_ids.take(rows)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """One call for many words costs half as much as one each. The tokens' offsets tell whose they are."""
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
+    def _encode_words(self, texts: list[str]) -> pa.ListArray:
+        """Encode many words in one call, which costs half as much as one call each.
+
+        Where every word consists of letters and has one token that ends it, these tell the words' tokens apart. Only
+        otherwise are the tokens' offsets needed, which double the cost again.
+        """
+        if self._ends_a_word.any() and all(map(str.isalpha, texts)):
+            ids = np.array(self._ids_of([" ".join(texts)])[0], np.int32)
+            ends = np.flatnonzero(self._ends_a_word[ids]) + 1
+            if len(ends) == len(texts):
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
         encoding = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
         word_ends = offsets_of([len(text) + 1 for text in texts]) - 1
         bounds = np.searchsorted([end for _, end in encoding.offsets], word_ends, side="right")
@@ -73,3 +89,17 @@ class TextEncoder:
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _in_calls(texts: list[str], per_call: int) -> list[list[str]]:
+    return [texts[start : start + per_call] for start in range(0, len(texts), per_call)]
+
+
+def _words_of(texts: pa.Array) -> Words:
+    """The words, with a closing comma or full stop after a letter as a word of its own, which leaves fewer kinds."""
+    words = Words.split(texts, SPACED)
+    is_closed = _IS_STOP[words.data[words.ends - 1]] & _IS_LETTER[words.data[words.ends - 2]]
+    closed = np.flatnonzero(is_closed)
+    stops = words.ends[closed] - 1
+    starts, ends = np.insert(words.starts, closed + 1, stops), np.insert(words.ends, closed, stops)
+    return replace(words, starts=starts, ends=ends, bounds=words.bounds + np.searchsorted(closed, words.bounds))
