@@ -92,7 +92,10 @@ class Blocks:
 
         def run(rows: pa.Table, *reply: Reply) -> pa.Table:
             (block,) = rows.sort_by([("rank", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()
-            return pa.Table.from_batches([compute(block, *reply)])
+            result = pa.Table.from_batches([compute(block, *reply)])
+            # Workers outlive their tasks, and Arrow would let each keep the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
+            return result
 
         blocks = self._grouped(self._rows, "block")
         if replies is None:

@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 from featureworks.llm.blocks import BLOCK_BYTES, Blocks, rank_of
 from featureworks.llm.frames import Carrier, broadcast_model, column
 from featureworks.llm.tokenizer import TextEncoder
-from featureworks.llm.words import offsets_of
 
-_PIECES = (
-    "start bigint, length bigint, doc_tokens bigint, loss_tokens bigint, sequence_id bigint, offset bigint, "
-    "token_ids array<int>"
-)
+_PIECES = "start bigint, length bigint, doc_tokens bigint, loss_tokens bigint, sequence_id bigint, offset bigint"
 _SEQUENCES_PER_BLOCK = 2**32
 # Each choice looks at every waiting piece, so a block of very many short examples is packed in pools of this many.
 _POOL_SIZE = 4096
@@ -53,6 +49,7 @@ def pack_examples(
     text_col: str = "text",
     prompt_col: str | None = None,
     fill_gaps: bool = True,
+    ids_as_bytes: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Tokenize the examples and place every token in exactly one sequence.
@@ -65,11 +62,14 @@ def pack_examples(
     ``doc_tokens``, ``loss_tokens`` (the piece's last so many), ``sequence_id``, ``offset`` and ``token_ids``. These
     replace input columns of the same names. A null prompt or text is empty. Every row is an example of its own, even
     if it is repeated or has no id.
+
+    The ids are an array or, with ``ids_as_bytes``, little-endian 32-bit integers as token shards store them.
     """
     prompt = F.coalesce(column(prompt_col), F.lit("")) if prompt_col else F.lit("")
     text = F.concat_ws("", prompt, column(text_col))
     inputs = {"rank": rank_of(column(id_col), text), "text": text, "prompt_chars": F.length(prompt)}
-    carrier = Carrier(examples, inputs, _PIECES, drop=[text_col, prompt_col or text_col])
+    outputs = f"{_PIECES}, token_ids {'binary' if ids_as_bytes else 'array<int>'}"
+    carrier = Carrier(examples, inputs, outputs, drop=[text_col, prompt_col or text_col])
     combine = carrier.combine
     encoder = broadcast_model(examples.sparkSession, TextEncoder(tokenizer_path))
 
@@ -79,8 +79,8 @@ def pack_examples(
         example, start, length, sequence, offset = np.array(list(place(sizes, prompt_tokens, limits, fill_gaps))).T
         loss = _loss_of(length, prompt_tokens[example] - start)
         sequence_id = block["block"][0].as_py() * _SEQUENCES_PER_BLOCK + sequence
-        pieces = np.concatenate([ids[first : first + n] for first, n in zip(bounds[example] + start, length)])
-        token_ids = pa.ListArray.from_arrays(offsets_of(length), pieces)
+        pieces = [ids[first : first + n] for first, n in zip(bounds[example] + start, length)]
+        token_ids = [piece.astype("<u4").tobytes() for piece in pieces] if ids_as_bytes else pieces
         owners = block.drop_columns("text").take(example)
         return combine(owners, [start, length, sizes[example], loss, sequence_id, offset, token_ids])
 
@@ -88,7 +88,7 @@ def pack_examples(
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """One row per sequence: ``token_ids`` padded to ``length``, ``loss_mask`` and ``segment_lengths``."""
+    """From pieces with id arrays, one row per sequence: padded ``token_ids``, ``loss_mask`` and ``segment_lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "loss_tokens", "token_ids")))
     gap = (length - F.sum("length")).cast("int")
     grouped = pieces.groupBy("sequence_id").agg(parts.alias("parts"), gap.alias("gap"))

@@ -3,16 +3,13 @@
 A constant ``<QUERY>_SQL`` beside a query states the same result in DuckDB's dialect, over views named after the tables.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.errors import DataError
 from featureworks.llm.decontamination import find_leaks
 from featureworks.llm.embedding_dedup import embedding_duplicates
-from featureworks.llm.frames import add_columns, stored
+from featureworks.llm.frames import stored
 from featureworks.llm.jaccard_join import near_duplicate_groups
 from featureworks.llm.language_id import fit_text_model, identify_languages, identify_pages
 from featureworks.llm.license_scan import scan_licenses
@@ -122,13 +119,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    pieces = pack_examples(documents, tokenizer_file(TOKENIZER), END_ID)
-    checked = add_columns(pieces, {"ids": F.col("token_ids")}, _checksums, "ids_crc32 bigint", drop=["token_ids"])
-    return checked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
-def _checksums(batch: pa.RecordBatch) -> list:
-    return [[zlib.crc32(ids.astype("<u4")) for ids in batch["ids"].to_numpy(zero_copy_only=False)]]
+    pieces = pack_examples(documents, tokenizer_file(TOKENIZER), END_ID, ids_as_bytes=True)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
