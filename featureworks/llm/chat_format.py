@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.llm.chat_templates import Turn, tagged_template
-from featureworks.llm.frames import add_columns, column
+from featureworks.llm.frames import add_columns, column, stored
+from featureworks.operators.joins import hot_keys, lookup_join
+from featureworks.operators.ordering import sort_by_key, with_row_index
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -35,33 +37,58 @@ def format_chats(
 ) -> DataFrame:
     """Render conversations, given as one row per turn, into training examples.
 
-    Each example is a row of ``conv_id``, ``part``, ``version``, the ``formatted`` text, its turns' ``spans`` and
-    ``rewrites_history``. A span gives the role, the turn's and its text's half-open ranges of code points, and whether
-    that text is under the loss mask. Every turn has a span in exactly one example.
+    Each example is a row of ``conv_id``, ``part``, ``version``, the ``formatted`` text, its turns' ``spans``,
+    ``rewrites_history`` and ``in_parts``. A span gives the role, the turn's and its text's half-open ranges of code
+    points, and whether that text is under the loss mask. Every turn has a span in exactly one example.
 
-    Most conversations give one example. Each range of ``turns_per_part`` turn numbers is a ``part``, rendered as a chat
-    of its own, so that no task holds an endless conversation. Where the template rewrites history, the text as it stood
-    becomes an example and the next ``version`` begins, so each turn is learnt in the context in which it was said.
+    Most conversations give one example. One of more than ``turns_per_part`` turns comes ``in_parts`` of that many, each
+    rendered as a chat of its own, so that no task holds an endless conversation. Where the template rewrites history,
+    the text as it stood becomes an example and the next ``version`` begins, so each turn is learnt in the context in
+    which it was said.
 
-    A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
-    rows are repeated turns. Rows without an id form one conversation.
+    Turn numbers only give the order, and may have gaps, as timestamps do. Turns without one come last, ties are ordered
+    by role and text, and repeated rows are repeated turns. A null role or text is empty. Rows without an id form one
+    conversation.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part has at least one turn.")
     number = column(turn_col).cast("bigint")
     turn = F.struct(
+        F.isnull(number).alias("unnumbered"),
         number.alias("number"),
         *(F.coalesce(column(name), F.lit("")).alias(alias) for name, alias in ((role_col, "role"), (text_col, "text"))),
     )
-    part = F.coalesce(F.floor(number / turns_per_part), F.lit(2**63 - 1))
-    rows = turns.select(column(id_col), part, turn).toDF("conv_id", "part", "turn")
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    # Within a struct, a null id joins like any other.
+    rows = turns.select(F.struct(column(id_col).alias("conv_id")), turn).toDF("chat", "turn")
+    long_chats = stored(rows.groupBy("chat").count().where(F.col("count") > turns_per_part).select("chat"))
+    hot = hot_keys(rows, ["chat"])
+    short, long = (lookup_join(rows, long_chats, ["chat"], how, hot) for how in ("left_anti", "left_semi"))
 
+    examples = _render_parts(short.withColumn("part", F.lit(0).cast("bigint")), template, loss_roles, in_parts=False)
+    if long_chats.isEmpty():
+        return examples
+    return examples.union(_render_parts(_number_parts(long, turns_per_part, hot), template, loss_roles, in_parts=True))
+
+
+def _number_parts(rows: DataFrame, turns_per_part: int, hot: Sequence[int]) -> DataFrame:
+    """Count the turns off by a range sort, which spreads one conversation, or one repeated row, over many tasks."""
+    ordered = sort_by_key(rows.select(F.struct("chat", "turn").alias("place")), "place")
+    indexed = with_row_index(ordered.select("place.*"), "position")
+    openings = indexed.groupBy("chat").agg(F.min("position").alias("opening"))
+    placed = lookup_join(indexed, openings, ["chat"], "inner", hot)
+    return placed.selectExpr("chat", "turn", f"(position - opening) DIV {turns_per_part} AS part")
+
+
+def _render_parts(rows: DataFrame, template: Template, loss_roles: Collection[str], in_parts: bool) -> DataFrame:
     def render(batch: pa.RecordBatch) -> list:
         chats = ([(turn["role"], turn["text"]) for turn in chat] for chat in batch["turns"].to_pylist())
         return [[list(render_incrementally(chat, template, loss_roles)) for chat in chats]]
 
+    parts = rows.groupBy("chat.conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     rendered = add_columns(parts, {"turns": F.col("turns")}, render, _EXAMPLES, drop=["turns"])
     versions = rendered.select("*", F.posexplode("examples").alias("version", "example"))
-    return versions.selectExpr("conv_id", "part", "version", "example.*", "size(examples) > 1 AS rewrites_history")
+    flags = ((F.size("examples") > 1).alias("rewrites_history"), F.lit(in_parts).alias("in_parts"))
+    return versions.select("conv_id", "part", "version", "example.*", *flags)
 
 
 def render_incrementally(turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> Iterator[dict]:

@@ -62,6 +62,22 @@ def test_odd_rows_give_the_same_digests_whole_or_in_parts(spark, turns_per_part)
     assert_same_rows(digests.drop("formatted_chars"), [(None, 6, said_digest, 2 * len(long), taught_digest)])
 
 
+def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
+    rows = [(1, number, *turn) for number, turn in zip([-5, 1_000, 1_700_000_000, None], TURNS)]
+    (example,) = format_chats(small_table(spark, reversed(rows), SCHEMAS["conversations"])).collect()
+    assert (example.part, example.in_parts, example.formatted) == (0, False, tagged_template(TURNS))
+
+
+def test_parts_stay_bounded_when_all_turn_numbers_tie(spark, many_partitions):
+    tied = [("user", f"{n // 3:02}") for n in range(45)]
+    rows = [(chat, number, *turn) for chat, number in ((1, 7), (None, None)) for turn in reversed(tied)]
+    rows += [(2, 0, *turn) for turn in tied[:10]]
+    examples = format_chats(small_table(spark, rows, SCHEMAS["conversations"]), turns_per_part=10)
+    parts = [(chat, n, True, tagged_template(tied[10 * n : 10 * n + 10])) for chat in (1, None) for n in range(5)]
+    whole = (2, 0, False, tagged_template(tied[:10]))
+    assert_same_rows(examples.select("conv_id", "part", "in_parts", "formatted"), [*parts, whole])
+
+
 def test_no_turns_give_no_rows(spark):
     assert digest_chats(format_chats(small_table(spark, [], SCHEMAS["conversations"]))).collect() == []
 
