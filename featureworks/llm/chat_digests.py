@@ -20,8 +20,8 @@ def digest_chats(examples: DataFrame) -> DataFrame:
     """One row per conversation that ``format_chats`` rendered with the tagged template.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. A digest is sequential by nature, so the parts of a
-    conversation stream through it one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. Whole conversations are digested where they lie. A
+    digest is sequential by nature, so the parts of a long one meet in one task and stream through it one at a time.
     """
     schema = StructType([examples.schema["conv_id"], *StructType.fromDDL(_DIGESTS).fields])
     arrow_schema = to_arrow_schema(schema)
@@ -32,7 +32,8 @@ def digest_chats(examples: DataFrame) -> DataFrame:
         while rows := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return examples.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(run, schema)
+    parts = examples.where("in_parts").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return examples.where("NOT in_parts").mapInArrow(run, schema).union(parts.mapInArrow(run, schema))
 
 
 def _digest(parts: Iterable[dict]) -> dict:
