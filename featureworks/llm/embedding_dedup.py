@@ -4,8 +4,10 @@
 2. Every vector lives in one cell per table and visits a few neighbouring ones. Only ids are shuffled at first, to drop
    the cells in which no two vectors meet.
 3. The remaining cells are compared by matrix products, in tiles of bounded size, so a crowded cell spreads over many
-   tasks. A pair that meets in several cells counts only in the first. A tile returns no pairs, but each vector's
-   number of links and as many links as it takes to connect the same groups.
+   tasks. Near copies meet in many cells, so tiles with the same smallest id travel as one bundle, which holds each
+   vector once.
+4. A pair that meets in several cells counts only in the first. A bundle returns no pairs, but each vector's number of
+   links and as many links as it takes to connect the same groups.
 """
 
 from collections.abc import Iterator
@@ -13,13 +15,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.llm.components import local_roots, smallest_reachable, with_roots
 from featureworks.llm.frames import add_columns, attach, column, small_batches, stored
 from featureworks.llm.lattice import LatticeIndex
-from featureworks.llm.words import offsets_of
+from featureworks.llm.words import group_starts
+
+# Crowded cells are sized from a sample, in which a full tile has this many rows. That steers the tiling only.
+_SAMPLED_PER_TILE = 16
 
 
 def embedding_duplicates(
@@ -51,13 +56,16 @@ def embedding_duplicates(
 
     holders = points.where(F.isnotnull("fingerprint")).select("id", "fingerprint")
     classes = stored(holders.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("weight")))
-    distinct = points.drop("fingerprint").join(classes.selectExpr("first AS id", "weight"), "id")
+    repeated = stored(attach(holders, classes.where("weight > 1"), "fingerprint").drop("fingerprint"))
+    distinct = points.where(F.isnotnull("fingerprint")).join(repeated, "id", "left").where("id = nvl(first, id)")
+    distinct = distinct.selectExpr("id", "label", "vector", "nvl(weight, 1) AS weight")
     hash_cells = partial(_hash_cells, index=index, threshold=threshold)
     inputs = {"vector": F.col("vector"), "space": F.xxhash64("label", F.size("vector"))}
     hashed = stored(add_columns(distinct, inputs, hash_cells, "cells array<bigint>", drop=["label"]))
 
-    compare = partial(_compare_tiles, index=index, threshold=threshold)
-    findings = stored(_tiles(hashed, index, tile_rows).mapInArrow(compare, "first bigint, links bigint, linked bigint"))
+    bundles = _bundles(hashed, _seats(hashed, index, tile_rows))
+    compare = partial(_compare_bundles, index=index, threshold=threshold)
+    findings = stored(bundles.mapInArrow(compare, "first bigint, links bigint, linked bigint"))
     degrees = findings.groupBy("first").agg(F.sum("links").alias("links"))
     rooted = with_roots(classes, smallest_reachable(findings.select("first", "linked")), "first")
     judged = rooted.join(degrees, "first", "left")
@@ -85,52 +93,79 @@ def _hash_cells(batch: pa.RecordBatch, index: LatticeIndex, threshold: float) ->
     return [pa.ListArray.from_arrays(np.arange(len(batch) + 1) * cells[0].size, cells.ravel())]
 
 
-def _tiles(hashed: DataFrame, index: LatticeIndex, tile_rows: int) -> DataFrame:
-    """One row per tile, which sets about ``tile_rows`` of a cell's visitors against as many of its residents.
+def _seats(hashed: DataFrame, index: LatticeIndex, tile_rows: int) -> DataFrame:
+    """One row per vector and tile. A tile sets about ``tile_rows`` of a cell's visitors against as many residents.
 
     A resident also visits its own cell.
     """
     visits = hashed.select("id", F.posexplode("cells").alias("slot", "cell"))
     visits = visits.select("id", "cell", (F.col("slot") % (1 + index.probes) == 0).alias("resides"))
-    sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("resides").alias("residents"))
-    grids = sizes.where("residents > 0 AND visitors > 1").select(
-        "cell",
-        F.ceil(F.col("visitors") / tile_rows).alias("n_rows"),
-        F.ceil(F.col("residents") / tile_rows).alias("n_cols"),
-    )
-    place = ("pmod(hash(id), n_rows) AS row", "pmod(hash(id), n_cols) AS col")
-    seats = attach(visits, grids, "cell").selectExpr("*", *place)
-    own_row = "transform(sequence(0, n_cols - 1), c -> row * n_cols + c)"
-    own_column = "if(resides, transform(sequence(0, n_rows - 1), r -> r * n_cols + col), array())"
-    seated = seats.selectExpr("*", f"explode(array_union({own_row}, {own_column})) AS tile").selectExpr(
+    placed = attach(visits, _crowded_cells(visits, tile_rows), "cell", "left").fillna(1, ["n_rows", "n_cols"])
+    placed = placed.selectExpr("*", "pmod(hash(id), n_rows) AS row", "pmod(hash(id), n_cols) AS col")
+    own_row = "sequence(row * n_cols, (row + 1) * n_cols - 1)"
+    own_column = "sequence(col, n_rows * n_cols - 1, n_cols)"
+    tiles = f"if(resides AND n_rows > 1, array_union({own_row}, {own_column}), {own_row})"
+    return placed.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(
         "id", "cell", "tile", "tile DIV n_cols = row AS visits", "resides AND tile % n_cols = col AS hosts"
     )
-    member = F.struct("id", "weight", "visits", "hosts", "vector", "cells")
-    return seated.join(hashed, "id").groupBy("cell", "tile").agg(F.collect_list(member).alias("members"))
 
 
-def _compare_tiles(
+def _crowded_cells(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """The grid of each cell that needs several tiles. Sides are powers of two, so that a crowd's cells tile alike."""
+    step = max(1, tile_rows // _SAMPLED_PER_TILE)
+
+    def side(n_sampled: Column) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.greatest(n_sampled * step / tile_rows, F.lit(1))))).cast("bigint")
+
+    sampled = visits.where(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).groupBy("cell")
+    grids = sampled.agg(side(F.count("*")).alias("n_rows"), side(F.count_if("resides")).alias("n_cols"))
+    return stored(grids.where("n_rows > 1"))
+
+
+def _bundles(hashed: DataFrame, seats: DataFrame) -> DataFrame:
+    """The ``members`` of the tiles in which vectors meet. A bundle has at most one tile per cell of its smallest id."""
+    tile = Window.partitionBy("cell", "tile")
+    meeting = F.bool_or("hosts").over(tile) & (F.count("*").over(tile) > 1)
+    met = seats.withColumns({"meeting": meeting, "leader": F.min("id").over(tile)}).where("meeting")
+    own_seats = F.collect_list(F.struct("cell", "visits", "hosts")).alias("seats")
+    invited = stored(met.groupBy("id", "leader", "tile").agg(own_seats))
+    members = F.collect_list(F.struct("id", "weight", "vector", "cells", "seats")).alias("members")
+    return invited.join(hashed, "id").groupBy("leader", "tile").agg(members).select("members")
+
+
+def _compare_bundles(
     batches: Iterator[pa.RecordBatch], index: LatticeIndex, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        *scalars, vectors, cell_lists = batch["members"].flatten().flatten()
-        ids, weights, visits, hosts = (values.to_numpy(zero_copy_only=False) for values in scalars)
-        cells = cell_lists.flatten().to_numpy().reshape(len(ids), index.tables, -1)
-        components, value_bounds = vectors.flatten().to_numpy(), offsets_of(vectors.value_lengths().to_numpy())
-        bounds = offsets_of(batch["members"].value_lengths().to_numpy())
-        links, linked = np.zeros(len(ids), np.int64), ids.copy()
-        for cell, start, end in zip(batch["cell"].to_pylist(), bounds, bounds[1:]):
-            tile = slice(start, end)
-            units = _unit_rows(components[value_bounds[start] : value_bounds[end]].reshape(end - start, -1))
-            visitors, residents = np.flatnonzero(visits[tile]), np.flatnonzero(hosts[tile])
-            rows, columns = np.nonzero(units[visitors] @ units[residents].T >= threshold)
-            left, right = _first_meetings(visitors[rows], residents[columns], ids[tile], cells[tile], cell)
-            if len(left):
-                np.add.at(links[tile], np.append(left, right), weights[tile][np.append(right, left)])
-                linked[tile] = ids[tile][local_roots(end - start, left, right)]
+        found = [_compare_bundle(bundle.values, index, threshold) for bundle in batch["members"]]
+        ids, links, linked = map(np.concatenate, zip(*found))
         yield pa.record_batch({"first": ids, "links": links, "linked": linked}).filter(links > 0)
 
 
+def _compare_bundle(members: pa.StructArray, index: LatticeIndex, threshold: float) -> tuple[np.ndarray, ...]:
+    """Each member's id, its number of links, and the id that stands for its group within the bundle."""
+    ids, weights = (members.field(name).to_numpy() for name in ("id", "weight"))
+    units = _unit_rows(members.field("vector").flatten().to_numpy().reshape(len(ids), -1))
+    cells = members.field("cells").flatten().to_numpy().reshape(len(ids), index.tables, -1)
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for cell, visitors, residents in _tiles_of(members.field("seats")):
+        rows, columns = np.nonzero(units[visitors] @ units[residents].T >= threshold)
+        left, right = _first_meetings(visitors[rows], residents[columns], ids, cells, cell)
+        if len(left):
+            np.add.at(links, np.append(left, right), weights[np.append(right, left)])
+            roots = local_roots(len(ids), roots[left], roots[right])[roots]
+    return ids, links, ids[roots]
+
+
+def _tiles_of(seats: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """From the seats of a bundle's members: each tile's cell, and which members visit and host there."""
+    member = np.repeat(np.arange(len(seats)), seats.value_lengths().to_numpy())
+    cell, visits, hosts = (values.to_numpy(zero_copy_only=False) for values in seats.flatten().flatten())
+    order = np.argsort(cell)
+    for tile in np.split(order, group_starts(cell[order])[1:]):
+        yield cell[tile[0]], member[tile[visits[tile]]], member[tile[hosts[tile]]]
+
+
 def _first_meetings(
     visitor: np.ndarray, resident: np.ndarray, ids: np.ndarray, cells: np.ndarray, cell: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,8 @@ def test_pairs_at_the_threshold_meet_and_probing_helps(threshold, dimensions):
     assert recall(LatticeIndex()) > 0.995 and recall(LatticeIndex(probes=0)) < 0.95
 
 
-def test_links_and_groups_match_brute_force_when_cells_are_cut_into_tiles(spark):
+@pytest.mark.parametrize("tile_rows", [32, 512])
+def test_links_and_groups_match_brute_force_however_cells_are_cut_into_tiles(spark, tile_rows):
     random = np.random.default_rng(2)
     centres = np.repeat(units(random.normal(size=(104, 64))), [200, 30, 30, 2] + [3, 1] * 50, axis=0)
     matrix = (centres + random.normal(0, 0.016, centres.shape)) * random.uniform(0.1, 9, (len(centres), 1))
@@ -47,7 +48,7 @@ def test_links_and_groups_match_brute_force_when_cells_are_cut_into_tiles(spark)
     roots = components(range(len(matrix)), np.argwhere(linked).tolist())
 
     vectors = small_table(spark, zip(range(len(matrix)), matrix.tolist(), labels.tolist()), VECTORS)
-    result = embedding_duplicates(vectors, label_col="label", index=LatticeIndex(tables=16), tile_rows=32)
+    result = embedding_duplicates(vectors, label_col="label", index=LatticeIndex(tables=16), tile_rows=tile_rows)
     assert_same_rows(result, ((n, int(linked[n].sum()), root, n == root) for n, root in roots.items()))
 
 
