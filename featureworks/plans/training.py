@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from featureworks.operators import sampling, search
 from featureworks.operators.forest import ForestSettings, fit_forest, fix_layout, predict
 from featureworks.operators.metrics import classification_report, confusion_counts
+from featureworks.operators.reshape import union_by_name
 from featureworks.operators.search import N_TRIALS, PARALLEL_FITS, Learner, Trial, best_trial, trial_table
 from featureworks.plans.base_features import read_base_table
 from featureworks.plans.design_matrix import FeatureSet, Featurizer, standard_views
 from featureworks.plans.reports import log, report_summary
 from featureworks.plans.titles import labelled, report_unlabelled
 from featureworks.schema import NUMERIC_FEATURES, TITLE_COLUMNS
-from featureworks.session import cached, map_concurrently, run_concurrently
+from featureworks.session import cached, map_concurrently
 from featureworks.sources.storage import refuse_foreign_files, small_table
 
 _ORDER = ("class_rank", "label")
@@ -135,16 +136,12 @@ class TrainingSet(Split):
         scores = dict(zip(queue, self.cross_validate(features, learners, base.max_fit_rows, parallelism)))
         return [Trial(number, settings, scores[settings]) for number, settings in enumerate(drawn, start=1)]
 
-    def fit_all(self, candidates: Mapping[str, tuple[FeatureSet, ForestSettings]]) -> dict[str, PipelineModel]:
-        """Fit the named candidates side by side."""
-        fitted = map_concurrently(self.rows.sparkSession, lambda candidate: self.fit(*candidate), candidates.values())
-        return dict(zip(candidates, fitted))
-
     def evaluate(
         self, candidates: Mapping[str, tuple[FeatureSet, ForestSettings]], column: str
     ) -> tuple[dict[str, PipelineModel], DataFrame]:
-        """The models of ``fit_all``, and their confusion counts on the holdout."""
-        models = self.fit_all(candidates)
+        """Fit the named candidates side by side. Returns their models and their confusion counts on the holdout."""
+        fitted = map_concurrently(self.rows.sparkSession, lambda candidate: self.fit(*candidate), candidates.values())
+        models = dict(zip(candidates, fitted))
         return models, self.holdout_confusion(models, column)
 
     def holdout_confusion(self, models: Mapping[str, PipelineModel], column: str) -> DataFrame:
@@ -205,12 +202,16 @@ def train_classifier(
         settings = winner.settings
         log.info("Best of %d settings, with a mean accuracy of %.4f: %s", len(trials), winner.mean_accuracy, settings)
 
-    models = data.fit_all({name: (view, settings) for name, view in views.items()})
-    report, model_path = run_concurrently(
-        spark,
-        lambda: report_holdout_scores(data.holdout_confusion(models, "feature_view"), folder),
-        lambda: save_model(spark, models["combined"], save_path or default_model_path(folder, tune)),
-    )
+    model_path = save_path or default_model_path(folder, tune)
+
+    def fit_and_score(name: str) -> DataFrame:
+        model = data.fit(views[name], settings)
+        if name == "combined":
+            save_model(spark, model, model_path)
+        return data.holdout_confusion({name: model}, "feature_view")
+
+    # No view waits for another: a forest that is done is saved and scored while the others still grow.
+    report = report_holdout_scores(union_by_name(map_concurrently(spark, fit_and_score, views)), folder)
     return TrainingResult(data, settings, trials, report, model_path)
 
 
