@@ -46,7 +46,8 @@ def lookup_join(
     Nothing is hinted. Spark broadcasts the lookup side only when its size is below the session's threshold.
     """
     own, route = rows.columns, ["_key_hash"]
-    rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    lookup = lookup.withColumn("_key_hash", F.xxhash64(*_keys_typed_like(rows, lookup, keys)))
+    rows = rows.withColumn("_key_hash", F.xxhash64(*keys))
     if hot:
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.when(F.col("_key_hash").isin(*hot), min(n_partitions, _MAX_SALTS)).otherwise(1)
@@ -101,6 +102,12 @@ def align_by_key(base: DataFrame, features: DataFrame, key: str) -> DataFrame:
     return base.join(features, key)
 
 
+def _keys_typed_like(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The lookup's keys in the types of the rows' keys. Equal numbers of different widths would hash differently."""
+    typed = zip(keys, rows.select(*keys).dtypes, lookup.select(*keys).dtypes)
+    return [F.col(key) if given == wanted else F.col(key).try_cast(wanted) for key, (_, wanted), (_, given) in typed]
+
+
 def _rows_per_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     keys = stack_tables({"left": left.select(key), "right": right.select(key)}, "side")
     return keys.groupBy(key).agg(*(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("left", "right")))
