@@ -14,6 +14,8 @@ from featureworks.sources.storage import materialize
 
 _HOPS = 3
 _STEPS_PER_PLAN = 5
+# A hub with a third of all links falls into parts no larger than a key that just fails to count as a hub.
+_SALTS_PER_HUB = 64
 
 
 def connected_items(links: DataFrame, item: str, member: str) -> DataFrame:
@@ -41,33 +43,59 @@ def spread_scores(links: DataFrame, seeds: DataFrame, item: str, member: str, st
     every such item takes the mean of its members. What the seeds give a member never changes, so it is summed once
     and the steps run over the other links only.
     """
-    seed_scores = seeds.select(item, F.col("score").alias("seed_score"))
-    distinct = links.select(item, member).distinct()
-    seeded = materialize(lookup_join(distinct, seed_scores, [item], hot=hot_keys(links, [item])))
+    seed_scores, hubs = seeds.select(item, F.col("score").alias("seed_score")), hot_keys(links, [item])
+    # One shuffle serves both to drop repeated links and to meet the seeds.
+    distinct = _salted(links.select(item, member), item, hubs).repartition(item, "_salt").distinct()
+    seeded = materialize(distinct.join(_for_all_salts(seed_scores, item, hubs), [item, "_salt"], "left").drop("_salt"))
     items = _with_ids(seeded.groupBy(item, "seed_score").agg(F.count("*").alias("n_members")), "item_id")
-    from_seeds = F.coalesce(F.sum("seed_score"), F.lit(0.0)).alias("from_seeds")
-    members = _with_ids(seeded.groupBy(member).agg(F.count("*").alias("n_items"), from_seeds), "member_id")
+    totals = seeded.groupBy(member).agg(
+        F.expr("count(*) AS n_items"), F.expr("count(seed_score) AS n_seeds"), F.expr("sum(seed_score) AS from_seeds")
+    )
+    members = _with_ids(totals.where("n_seeds < n_items").drop("n_seeds").fillna(0.0, "from_seeds"), "member_id")
 
     free_items = items.where(F.isnull("seed_score")).select(item, "item_id")
     free_links = seeded.where(F.isnull("seed_score")).select(item, member)
-    numbered = lookup_join(_attach(free_links, free_items, item), members, [member], hot=hot_keys(free_links, [member]))
-    numbered = materialize(numbered.drop(item, member))
-    scores = _average_to_and_fro(numbered, free_items.select("item_id", F.lit(start).alias("score")), steps)
-    score = F.coalesce("seed_score", "score").alias("score")
-    return lookup_join(items, scores, ["item_id"]).select(item, "n_members", score)
-
-
-def _average_to_and_fro(links: DataFrame, scores: DataFrame, steps: int) -> DataFrame:
+    numbered = free_links
+    for key, ids in ((item, free_items), (member, members)):
+        hubs = hot_keys(free_links, [key])
+        numbered = _salted(numbered, key, hubs).join(_for_all_salts(ids, key, hubs), [key, "_salt"]).drop(key, "_salt")
+    numbered = materialize(numbered.select("item_id", "member_id"))
+    scores = free_items.select("item_id", F.lit(start).alias("score"))
+    scores = _average_to_and_fro(numbered, members.drop(member), scores, steps)
+    free = items.where(F.isnull("seed_score")).join(scores, "item_id").select(item, "n_members", "score")
+    return free.union(items.where(F.isnotnull("seed_score")).select(item, "n_members", "seed_score"))
+
+
+def _average_to_and_fro(links: DataFrame, members: DataFrame, scores: DataFrame, steps: int) -> DataFrame:
+    """Only partial sums travel in a step. They are added up where the links and the members' constants already lie."""
     hot_items, hot_members = hot_keys(links, ["item_id"]), hot_keys(links, ["member_id"])
+    at_item, at_member = ["item_id", "_salt"], ["member_id", "_salt"]
+    by_item, by_member = _salted(links, "item_id", hot_items), _salted(links, "member_id", hot_members)
+    scores, members = _for_all_salts(scores, "item_id", hot_items), _for_all_salts(members, "member_id", hot_members)
     for step in range(1, steps + 1):
-        sent = lookup_join(links, scores, ["item_id"], "inner", hot_items)
-        values = sent.groupBy("member_id").agg(F.expr("(max(from_seeds) + sum(score)) / max(n_items) AS value"))
-        returned = lookup_join(links, values, ["member_id"], "inner", hot_members)
-        scores = returned.groupBy("item_id").agg(F.avg("value").alias("score"))
+        sent = _for_all_salts(by_item.join(scores, at_item), "member_id", hot_members)
+        sums = sent.groupBy(*at_member).agg(F.sum("score").alias("from_others"))
+        values = sums.join(members, at_member).selectExpr(*at_member, "(from_seeds + from_others) / n_items AS value")
+        returned = _for_all_salts(by_member.join(values, at_member), "item_id", hot_items)
+        scores = returned.groupBy(*at_item).agg(F.avg("value").alias("score"))
         # Steps within one plan can share the shuffles of the links; cutting the plan now and then keeps it short.
         if step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores
+    return scores.where("_salt = 0").drop("_salt")
+
+
+def _salted(links: DataFrame, key: str, hubs: list[int]) -> DataFrame:
+    """Add a ``_salt`` that deals out the links of the ``hubs`` and keeps equal links together. All others get 0."""
+    return links.withColumn("_salt", F.pmod(F.hash(*links.columns), _n_salts(key, hubs)))
+
+
+def _for_all_salts(rows: DataFrame, key: str, hubs: list[int]) -> DataFrame:
+    """Repeat each row for every ``_salt`` of its key. Sums of such rows arrive where the salted links lie."""
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), _n_salts(key, hubs) - 1)))
+
+
+def _n_salts(key: str, hubs: list[int]) -> Column:
+    return F.when(F.xxhash64(key).isin(hubs), _SALTS_PER_HUB).otherwise(1)
 
 
 def _component_roots(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import random
 
 from featureworks.operators import joins
-from featureworks.operators.graph import connected_items
+from featureworks.operators.graph import connected_items, spread_scores
 from featureworks.queries import crew_network
 from featureworks.sources.storage import small_table
 from tests import brute_force
@@ -34,3 +34,15 @@ def test_salted_jobs_give_the_same_results(spark, odd, many_partitions, monkeypa
 
 def test_label_spread_matches_a_loop(spark, folder):
     assert_same_rows(crew_network.crew_label_spread(spark, folder), brute_force.label_spread(folder))
+
+
+def test_a_step_of_spreading_shuffles_only_its_two_sums(spark, many_partitions, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    links = small_table(spark, [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y")], "item string, member string")
+    seeds = small_table(spark, [("a", 1.0)], "item string, score double")
+
+    def shuffles(steps):
+        scores = spread_scores(links, seeds, "item", "member", steps, 0.5)
+        return scores._jdf.queryExecution().executedPlan().toString().count("- Exchange ")
+
+    assert shuffles(3) - shuffles(2) == 2
