@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
@@ -11,7 +12,7 @@ from featureworks.errors import DataError
 from featureworks.operators import search, sparse_trees
 from featureworks.operators.forest import ForestSettings, View, fit_forest, predict
 from featureworks.plans.design_matrix import COMBINED
-from featureworks.plans.training import TrainingSet
+from featureworks.plans.training import TrainingSet, train_classifier
 from tests.test_training import many_votes, plant
 
 
@@ -85,3 +86,11 @@ def test_a_search_and_its_refit_never_make_the_vectors_dense(spark, tmp_path, sm
     (trial,) = data.search(COMBINED, ForestSettings(), n_trials=1)
     assert min(trial.fold_accuracies) > 0.9
     assert data.fit(COMBINED, trial.settings).stages[-1].getNumTrees == 5
+
+
+def test_tuned_training_saves_a_stock_model_without_a_dense_fit(spark, tmp_path, small_search_without_dense_fits):
+    base = plant(spark, tmp_path, many_votes)
+    result = train_classifier(spark, str(tmp_path), tune=True, n_trials=1)
+    accuracy = {row.feature_view: row.accuracy for row in result.report.collect()}
+    assert min(accuracy["numeric"], accuracy["combined"]) > 0.9 > accuracy["title"]
+    assert PipelineModel.load(result.model_path).transform(base).where("prediction = int(label)").count() > 450
