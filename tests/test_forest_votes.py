@@ -31,3 +31,10 @@ def test_wide_and_mostly_empty_vectors(spark, set_conf):
     chance = np.random.default_rng(1)
     x = chance.integers(1, 4, (257, 4000)) * (chance.random((257, 4000)) < 0.0007)
     assert_scored_like_mllib(spark, chance.random(257) < 0.5, map(sparse, x), ForestSettings(n_trees=20, max_depth=4))
+
+
+def test_dense_numbers_with_many_leaves_and_values_never_seen(spark):
+    chance = np.random.default_rng(2)
+    labels, vectors = chance.random(4000) < 0.5, map(Vectors.dense, chance.integers(-3, 4, (4000, 6)))
+    unseen = [Vectors.dense([value] * 6) for value in (np.nan, np.inf, -np.inf, -0.0, 0.5, -0.5)]
+    assert_scored_like_mllib(spark, labels, vectors, ForestSettings(n_trees=7, max_depth=11), unseen)
