@@ -38,3 +38,10 @@ def test_dense_numbers_with_many_leaves_and_values_never_seen(spark):
     labels, vectors = chance.random(4000) < 0.5, map(Vectors.dense, chance.integers(-3, 4, (4000, 6)))
     unseen = [Vectors.dense([value] * 6) for value in (np.nan, np.inf, -np.inf, -0.0, 0.5, -0.5)]
     assert_scored_like_mllib(spark, labels, vectors, ForestSettings(n_trees=7, max_depth=11), unseen)
+
+
+def test_leaves_with_class_weights(spark):
+    chance = np.random.default_rng(3)
+    x = chance.normal(size=(300, 20)) * (chance.random((300, 20)) < np.linspace(1, 0, 20))
+    settings = ForestSettings(n_trees=9, max_depth=4, class_weight="balanced")
+    assert_scored_like_mllib(spark, x[:, 0] + x[:, 9] > 1, map(sparse, x), settings)
