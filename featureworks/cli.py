@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         "--max-fit-rows",
         type=int,
         default=ForestSettings.max_fit_rows,
-        help="the most rows that a forest learns from, or 0 for all; default: %(default)s",
+        help="the most rows that a forest learns from, or 0 for all; default: all",
     )
     model.add_argument("--model", help="the saved model; default: the untuned one in the folder")
     forest.add_argument("--seed", type=int, default=ForestSettings.seed, help="default: %(default)s")

@@ -34,6 +34,7 @@ def search_families(
     forest's ``max_fit_rows`` bounds what every family learns from.
     """
     spark, view = data.rows.sparkSession, data.featurizer.view(COMBINED)
+    forest, boosting = data.sized(forest, forest.max_fit_rows), data.sized(boosting, forest.max_fit_rows)
     learners = {
         "forest": partial(fit_forest, view=view, settings=forest),
         "boosted": partial(fit_boosted, view=view, settings=boosting),

@@ -5,11 +5,15 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from featureworks.operators import forest, search, sparse_trees, subtrees
-from featureworks.operators.forest import ForestSettings, View, fit_forest, predict
-from featureworks.plans.training import train_classifier
-from tests.test_training import many_votes, plant
+from featureworks.operators.forest import BoostingSettings, ForestSettings, View, fit_boosted, fit_forest, predict
+from featureworks.plans import training
+from featureworks.plans.feature_trials import compare_word_pairs
+from featureworks.plans.training import Split, train_classifier
+from featureworks.queries.modelling import STANDARD_FOREST
+from tests.test_training import about_a_fox, many_votes, plant
 
 VIEW = View("features", 6)
+STUMPS = ForestSettings(n_trees=3, max_depth=1, max_features="1.0")
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +26,15 @@ def noisy(spark):
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), ["id", "label", "features"])
 
 
+@pytest.fixture
+def grown(monkeypatch):
+    """Makes 100 rows too many for MLlib, and lists the number of rows and the growth of every sparse forest."""
+    calls, grow = [], forest.grow_trees
+    monkeypatch.setattr(training, "MAX_DENSE_ROWS", 99)
+    monkeypatch.setattr(forest, "grow_trees", lambda *given: calls.append(given[1:]) or grow(*given))
+    return calls
+
+
 def probabilities(model, rows):
     return [probability for _, probability in sorted(predict(model, rows).select("id", "probability").collect())]
 
@@ -50,3 +63,22 @@ def test_tuning_builds_a_stock_model_only_for_the_forest_that_it_saves(spark, tm
     result = train_classifier(spark, str(tmp_path), tune=True, n_trials=1)
     accuracy = {row.feature_view: row.accuracy for row in result.report.collect()}
     assert built == [2006] and min(accuracy["numeric"], accuracy["combined"]) > 0.9 > accuracy["title"]
+
+
+def test_millions_of_fit_rows_are_all_learnt_from_without_a_dense_copy(spark):
+    rows = spark.range(2_000_000).selectExpr("id % 2 = 0 AS label", "id DIV 2 AS class_rank", "'fit' AS subset")
+    split = Split(rows, {False: 1_000_000, True: 1_000_000}, {False: 0, True: 0})
+    assert split.learning_rows(STANDARD_FOREST.max_fit_rows).count() == 2_000_000
+    assert split.sized(STANDARD_FOREST, None).sparse and not split.sized(STANDARD_FOREST, 500_000).sparse
+
+
+def test_both_title_forests_learn_from_all_fit_rows(spark, tmp_path, grown):
+    scored = compare_word_pairs(plant(spark, tmp_path, about_a_fox), STUMPS, str(tmp_path)).collect()
+    assert sorted((n_rows, growth.width) for n_rows, growth in grown) == [(400, 2000), (400, 4000)]
+    assert len(scored) == 500 and all(row.word_probability == row.ngram_probability == row.label for row in scored)
+
+
+def test_sparse_boosting_gives_the_estimates_of_mllib(noisy):
+    settings = (BoostingSettings(n_trees=3, max_depth=2, sparse=flag) for flag in (False, True))
+    dense, sparse = (fit_boosted(noisy.coalesce(1), VIEW, own) for own in settings)
+    assert probabilities(sparse, noisy) == pytest.approx(probabilities(dense, noisy), abs=1e-5)
