@@ -6,9 +6,9 @@ from pyspark.ml.linalg import Vectors
 
 from featureworks.operators import forest, search, sparse_trees, subtrees
 from featureworks.operators.forest import BoostingSettings, ForestSettings, View, fit_boosted, fit_forest, predict
-from featureworks.plans import training
+from featureworks.plans import experiments, training
 from featureworks.plans.feature_trials import compare_word_pairs
-from featureworks.plans.training import Split, train_classifier
+from featureworks.plans.training import Split, TrainingSet, train_classifier
 from featureworks.queries.modelling import STANDARD_FOREST
 from tests.test_training import about_a_fox, many_votes, plant
 
@@ -82,3 +82,10 @@ def test_sparse_boosting_gives_the_estimates_of_mllib(noisy):
     settings = (BoostingSettings(n_trees=3, max_depth=2, sparse=flag) for flag in (False, True))
     dense, sparse = (fit_boosted(noisy.coalesce(1), VIEW, own) for own in settings)
     assert probabilities(sparse, noisy) == pytest.approx(probabilities(dense, noisy), abs=1e-5)
+
+
+def test_large_views_vote_without_their_forests_being_read_back(spark, tmp_path, grown, monkeypatch):
+    monkeypatch.setattr(forest, "forest_nodes", lambda *_: pytest.fail("Scored node by node."))
+    votes = experiments.vote_views(TrainingSet.prepare(plant(spark, tmp_path, about_a_fox)), STUMPS).collect()
+    assert sorted((n_rows, growth.width) for n_rows, growth in grown) == [(400, 6), (400, 2000), (400, 2006)]
+    assert len(votes) == 500 and all(row.prediction == row.title_vote == row.label for row in votes)
