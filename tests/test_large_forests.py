@@ -89,3 +89,11 @@ def test_large_views_vote_without_their_forests_being_read_back(spark, tmp_path,
     votes = experiments.vote_views(TrainingSet.prepare(plant(spark, tmp_path, about_a_fox)), STUMPS).collect()
     assert sorted((n_rows, growth.width) for n_rows, growth in grown) == [(400, 6), (400, 2000), (400, 2006)]
     assert len(votes) == 500 and all(row.prediction == row.title_vote == row.label for row in votes)
+
+
+def test_a_large_balanced_forest_takes_its_weights_from_all_fit_rows(spark, tmp_path, grown):
+    data = TrainingSet.prepare(plant(spark, tmp_path, lambda title, votes: votes >= 750))
+    compared = experiments.compare_class_weights(data, STUMPS).collect()
+    balanced = (200 / data.fit_sizes[False], 200 / data.fit_sizes[True])
+    assert {(n_rows, growth.class_weights) for n_rows, growth in grown} == {(400, (1.0, 1.0)), (400, balanced)}
+    assert len(compared) == 2 and all(row.accuracy > 0.9 for row in compared)
