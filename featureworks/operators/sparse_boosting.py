@@ -66,6 +66,7 @@ def _sum_targets(routes: Routes, margins: np.ndarray, sample: Sample) -> np.ndar
     target = 4 * sign / (1 + np.exp(2 * sign * margin)) if last else sign
 
     shape, (row, bin_) = (routes.n_slots[last, -1], len(bins.upper)), columns.entries.T
+    slot = slot.astype(np.intp)
     stored = [(row, slot[row] * shape[1] + bin_)]
     stored += [(slice(None), slot * shape[1] + bins.first[f] + column) for f, column in columns.dense.items()]
     sums = []

@@ -1,10 +1,11 @@
 """Forests whose nodes or rows are too many for MLlib."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from featureworks.operators import forest, search, sparse_trees, subtrees
+from featureworks.operators import forest, forest_votes, search, sparse_trees, subtrees, tree_routes
 from featureworks.operators.forest import BoostingSettings, ForestSettings, View, fit_boosted, fit_forest, predict
 from featureworks.plans import experiments, training
 from featureworks.plans.feature_trials import compare_word_pairs
@@ -97,3 +98,38 @@ def test_a_large_balanced_forest_takes_its_weights_from_all_fit_rows(spark, tmp_
     balanced = (200 / data.fit_sizes[False], 200 / data.fit_sizes[True])
     assert {(n_rows, growth.class_weights) for n_rows, growth in grown} == {(400, (1.0, 1.0)), (400, balanced)}
     assert len(compared) == 2 and all(row.accuracy > 0.9 for row in compared)
+
+
+def test_the_top_of_a_tree_on_dense_features_takes_no_pass_over_the_rows_per_level(monkeypatch):
+    chance, depth = np.random.default_rng(8), 9
+    x = chance.integers(0, 4, (1001, depth))
+    first = 4 * np.arange(depth + 1)
+    bins = tree_routes.Bins(np.arange(depth).repeat(4), np.tile([0.5, 1.5, 2.5, np.inf], depth), first[:-1], first)
+    columns = tree_routes.Columns.of(bins, len(x), *x.nonzero(), x[x != 0])
+    moves, expected = [(0, 0, 0, 0)], np.zeros(len(x), int)
+    for feature in range(depth):
+        for source in range(2**feature):
+            low, high = chance.choice([(0, 1), (0, 2), (2, 4), (3, 4)])
+            expected[(expected == source) & (low <= x[:, feature]) & (x[:, feature] < high)] = len(moves)
+            moves.append((source, feature, first[feature] + low, first[feature] + high))
+    routes = tree_routes.Routes(np.array([0, len(moves)]), 2 ** np.arange(depth + 1)[None], np.array(moves).T)
+    passes, move = [], tree_routes._move
+    monkeypatch.setattr(tree_routes, "_move", lambda *given: passes.append(move(*given)))
+    ((_, slot),) = routes.follow(columns)
+    assert slot.tolist() == expected.tolist() and len(passes) == 2
+
+
+def test_a_sparse_forest_scores_the_small_batches_of_a_task_together(noisy, set_conf, monkeypatch):
+    def batch_size(_, indices, values):
+        return pa.array([float(len(indices))] * len(indices))
+
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    monkeypatch.setattr(forest_votes.LevelVotes, "probabilities", batch_size)
+    model = fit_forest(noisy, VIEW, ForestSettings(n_trees=1, max_depth=1, sparse=True), stock=False)
+    assert probabilities(model, noisy) == [500] * 2000
+
+
+def test_joined_batches_keep_their_order_and_stay_bounded_for_wide_rows(monkeypatch):
+    monkeypatch.setattr(forest_votes, "_BATCH_BYTES", 32)
+    joined = forest_votes.joined_batches((pa.array([n]), pa.array([-n])) for n in range(3))
+    assert [[column.to_pylist() for column in batch] for batch in joined] == [[[0, 1], [0, -1]], [[2], [-2]]]
