@@ -133,3 +133,24 @@ def test_joined_batches_keep_their_order_and_stay_bounded_for_wide_rows(monkeypa
     monkeypatch.setattr(forest_votes, "_BATCH_BYTES", 32)
     joined = forest_votes.joined_batches((pa.array([n]), pa.array([-n])) for n in range(3))
     assert [[column.to_pylist() for column in batch] for batch in joined] == [[[0, 1], [0, -1]], [[2], [-2]]]
+
+
+def test_rows_reach_the_learner_in_whole_blocks_whatever_the_size_of_arrow_batches(noisy, set_conf, monkeypatch):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "130"})
+    monkeypatch.setattr(sparse_trees, "_BLOCK_ROWS", 400)
+    converted, as_rdd = [], type(noisy).rdd
+    monkeypatch.setattr(type(noisy), "rdd", property(lambda rows: converted.append(rows) or as_rdd.func(rows)))
+    growth = sparse_trees.Growth(6, 1, 1, 6, min_child_rows=1, max_bins=32, class_weights=(1.0, 1.0), seed=1)
+    with sparse_trees.binned(forest._entries(forest.as_examples(noisy, VIEW), VIEW), 2000, growth) as (_, samples):
+        found = samples.flatMap(lambda sample: zip(sample.label.tolist(), sample.drawn(0).tolist())).collect()
+    blocks = [(partition, number, size) for partition in range(4) for number, size in enumerate((400, 100))]
+    draws = [(*sparse_trees._bootstrap(growth, *block), block[2]) for block in blocks]
+    drawn = np.concatenate([run[offsets[0] :][:size] for run, offsets, size in draws])
+    assert found == list(zip((row.label for row in noisy.collect()), drawn.tolist()))
+    assert [rows.count() for rows in converted] == [len(blocks)]
+
+
+def test_comparing_large_forests_builds_no_stock_model(spark, tmp_path, grown, monkeypatch):
+    monkeypatch.setattr(forest, "forest_model", lambda *_: pytest.fail("A forest was saved and loaded."))
+    compared = experiments.compare_class_weights(TrainingSet.prepare(plant(spark, tmp_path, many_votes)), STUMPS)
+    assert len(grown) == 2 and [row.accuracy > 0.9 for row in compared.collect()] == [True, True]
