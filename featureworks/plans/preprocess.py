@@ -63,15 +63,19 @@ def exit_code(job: Callable[[], object]) -> int:
 
 
 def trace_runs(spark: SparkSession, raw: str, output: str, runs: Sequence[Mapping[str, bool]]) -> DataFrame:
-    """Run preprocessing once per set of options, and tell after each run what every table of ``output`` holds."""
-    history = []
+    """Run preprocessing once per set of options, and tell after each run what every table of ``output`` holds.
+
+    A table is counted again only when its files have changed.
+    """
+    history, sizes = [], {}
     files_before = {name: set(table.inputFiles()) for name, table in _stored_tables(spark, output).items()}
     for run_no, options in enumerate(runs, start=1):
         code = exit_code(partial(preprocess, spark, raw, output, **options))
         tables = _stored_tables(spark, output)
         # Every write names its files afresh, so other names mean that this run wrote the table.
         files = {name: set(table.inputFiles()) for name, table in tables.items()}
-        sizes = _table_sizes(tables)
+        sizes = {name: size for name, size in sizes.items() if files.get(name) == files_before[name]}
+        sizes |= _table_sizes({name: table for name, table in tables.items() if name not in sizes})
         for name in CREW_TABLES + BASE_TABLES:
             n_rows, n_credits = sizes.get(name, (None, None))
             written = files.get(name) != files_before.get(name)

@@ -58,6 +58,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """Compute a plan that has one scan and no shuffle, and tell how many rows the scan gave."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 
