crew_track_record_features: shuffle by person only once

Symptom: Track records shuffled about ten times the bytes that they read.
Evidence: At 10 x sf0.1, 39 MB of input caused 381 MB of shuffle. Dropping repeated credits took 58 MB, and totalling each person and joining the totals back took 142 MB.
Fix: One shuffle and sort by person now drops the repeats and takes the totals. Very frequent people are totalled apart and joined back by a broadcast of at most a few hundred rows, and the credits of a very frequent title are spread by person.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 711 -> 670 s, shuffle 4.17 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.70 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 377 -> 537 MB; at 6 GB of input CPU 3259 -> 2020 s, shuffle 25.60 -> 15.26 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 4.18 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 816 -> 665 s, shuffle 3.92 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.70 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 411 -> 537 MB.

@@ -31,8 +31,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in frequent.collect()]
 
 
+def has_hot_key(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among those that ``hot_keys`` found."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Sequence[int] = (),
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, with a table that has one row per key.
 
@@ -42,6 +52,7 @@ def lookup_join(
 
     It also goes by compressed bytes, and so can overlook a flood of similar rows. The ``hot`` keys, as ``hot_keys``
     finds them, are therefore salted: their rows stay apart by input partition, and each part gets the lookup row.
+    Where a key's rows may lie together in the input, ``salt_by`` names columns whose values part them instead.
 
     Nothing is hinted. Spark broadcasts the lookup side only when its size is below the session's threshold.
     """
@@ -51,7 +62,8 @@ def lookup_join(
     if hot:
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.when(F.col("_key_hash").isin(*hot), min(n_partitions, _MAX_SALTS)).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        salt = F.pmod(F.hash(*salt_by), n_salts) if salt_by else F.spark_partition_id() % n_salts
+        rows = rows.withColumn("_salt", salt)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         route.append("_salt")
     joined = rows.join(lookup, [*route, *keys], how).drop(*route)

@@ -1,7 +1,10 @@
 import random
 
+import pytest
+
 from featureworks.operators import joins
 from featureworks.operators.graph import connected_items, spread_scores
+from featureworks.plans.crew_network import track_record_features
 from featureworks.queries import crew_network
 from featureworks.sources.storage import small_table
 from tests import brute_force
@@ -32,6 +35,31 @@ def test_salted_jobs_give_the_same_results(spark, odd, many_partitions, monkeypa
     assert_same_rows(records, sql_rows(odd, crew_network.CREW_TRACK_RECORD_FEATURES_SQL))
 
 
+def test_track_records_shuffle_by_person_once(spark, odd, many_partitions):
+    records = crew_network.crew_track_record_features(spark, odd)
+    records.collect()
+    plan = final_plan(records).split("== Initial Plan ==")[0].splitlines()
+    assert sum("Exchange hashpartitioning" in step and "person_id" in step for step in plan) == 1
+    assert sum(" Sort [" in step and "person_id" in step for step in plan) == 1
+
+
+@pytest.mark.parametrize("hot_from", [1, 4, 100])
+def test_track_records_of_odd_rows_are_the_same_whoever_is_hot(spark, many_partitions, monkeypatch, hot_from):
+    monkeypatch.setattr(joins, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "_MIN_SAMPLED_ROWS", hot_from)
+    labels = [("a", True), ("a", False), ("b", True), ("c", None), ("solo", True), ("bare", False), (None, True)]
+    directing = [("a", "x"), ("a", "x"), ("b", "x"), ("c", "x"), (None, "x"), ("solo", "z"), ("solo", "z")]
+    writing = [("a", "x"), ("unlisted", "x"), ("b", ""), ("c", ""), ("c", "")]
+    writing += [(title, person) for title in "ab" for person in (None, "\\N")]
+    credits = [("directing", *pair) for pair in directing] + [("writing", *pair) for pair in writing]
+    records = track_record_features(
+        small_table(spark, labels, "tconst string, label boolean"),
+        small_table(spark, credits, "relation string, tconst string, person_id string"),
+    )
+    expected = {"a": (2, 1, 1.0, 1, 0, None), "b": (2, 2, 0.5, 1, 0, None), "c": (2, 3, 2 / 3, 1, 1, 1.0)}
+    assert_same_rows(records, [(title, label, *expected.get(title, (0, 0, None) * 2)) for title, label in labels])
+
+
 def test_label_spread_matches_a_loop(spark, folder):
     assert_same_rows(crew_network.crew_label_spread(spark, folder), brute_force.label_spread(folder))
 

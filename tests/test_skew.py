@@ -10,6 +10,7 @@ from featureworks.operators import graph, profile, sampling
 from featureworks.operators.joins import hot_keys, left_join_counts, lookup_join, narrow_to_keys
 from featureworks.operators.ordering import sort_by_key
 from featureworks.plans.base_features import add_crew_counts
+from featureworks.plans.crew_network import _links_with_careers
 from featureworks.sources.storage import materialize
 from tests.support import assert_same_rows, final_plan
 
@@ -62,6 +63,15 @@ def test_salting_does_not_change_what_a_join_gives(spark, how):
     assert_same_rows(lookup_join(titles, lookup, ["tconst"], how, hot), titles.join(lookup, "tconst", how))
 
 
+def test_a_hot_key_within_few_input_partitions_is_salted_by_another_column(spark, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    titles = skewed_titles(spark, "hot").coalesce(2)
+    hot = hot_keys(titles, ["tconst"])
+    joined = lookup_join(titles, titles.groupBy("tconst").count(), ["tconst"], "inner", hot, salt_by=["text"])
+    sizes = partition_sizes(joined).collect()
+    assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 10
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_hot_title_spans_many_ranges_of_a_sort(spark, hot_key):
     sizes = partition_sizes(sort_by_key(skewed_titles(spark, hot_key), "tconst").checkpoint())
@@ -93,6 +103,15 @@ def test_the_nodes_of_a_hub_stay_spread_while_their_roots_are_followed(spark, se
     assert sum(part.size for part in sizes) == N_ROWS and max(part.size for part in sizes) < N_ROWS / 3
 
 
+@pytest.mark.parametrize("title, n_links", [("text", N_ROWS), ("tconst", N_ROWS * 2 // 3 + 1)])
+def test_the_links_of_a_hot_person_stay_spread_while_careers_are_totalled(spark, set_conf, title, n_links):
+    set_conf({"spark.sql.files.minPartitionNum": "32"})
+    credits = skewed_titles(spark, "hot").selectExpr("'writing' AS relation", f"{title} AS tconst", "tconst person_id")
+    labels = spark.range(10).selectExpr("string(id) AS tconst", "1 AS rated", "0 AS high")
+    sizes = partition_sizes(_links_with_careers(credits, labels)).collect()
+    assert sum(part.size for part in sizes) == n_links and max(part.size for part in sizes) < N_ROWS / 10
+
+
 @pytest.mark.parametrize("n_titles", [10, 1000])
 def test_a_small_batch_does_not_shuffle_the_count_table(spark, set_conf, capsys, n_titles):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "50k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
