stream_base_features: stop scanning a batch to size it

Symptom: Every micro-batch was gone through three extra times only to learn how large it was.
Evidence: At 10 x sf0.1, 6 of 15 stages counted the cached batch or shuffled all its ids to see whether there were more than 200, even with no stored rows to look up.
Fix: The write of the credits fills the cache without a separate count. Whether a batch has few ids is told from its first rows where they suffice, and is not asked when the stored table is empty or small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 391 s, shuffle 0.71 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 4.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1549 -> 1288 s, shuffle 4.22 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 41.05 -> 25.51 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 454 -> 426 s, shuffle 0.70 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -16,6 +16,7 @@ _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_SALTS = 4096
 _MAX_LISTED_KEYS = 200
+_PROBED_ROWS = 10 * _MAX_LISTED_KEYS
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -90,13 +91,13 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, hot: Sequence[i
 
     A few keys become a filter that reaches the scan, where Parquet skips the pages that cannot hold them. More become
     a semi join, whose keys Spark can broadcast, unlike the left side of a left join. Either way a small batch causes no
-    shuffle of the table.
+    shuffle of the table. An empty or small table has too few pages to be worth a pass that lists the keys.
     """
-    keys = batch.select(key).dropna().distinct()
-    few = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
-    if len(few) <= _MAX_LISTED_KEYS:
+    keys = batch.select(key).dropna()
+    few = None if fits_a_broadcast(table) else _listed_keys(keys)
+    if few is not None:
         return table.where(F.col(key).isin(few))
-    return lookup_join(table, keys, [key], "left_semi", hot)
+    return lookup_join(table, keys.distinct(), [key], "left_semi", hot)
 
 
 def key_mismatches(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -114,6 +115,18 @@ def align_by_key(base: DataFrame, features: DataFrame, key: str) -> DataFrame:
     return base.join(features, key)
 
 
+def _listed_keys(keys: DataFrame) -> list | None:
+    """All distinct values of a single column, or None if they are too many to list.
+
+    The first rows mostly settle that, by being all there are or by differing enough. Only otherwise are all shuffled.
+    """
+    first = keys.take(_PROBED_ROWS)
+    found = set(first)
+    if len(first) == _PROBED_ROWS and len(found) <= _MAX_LISTED_KEYS:
+        found = keys.distinct().take(_MAX_LISTED_KEYS + 1)
+    return [value for (value,) in found] if len(found) <= _MAX_LISTED_KEYS else None
+
+
 def _keys_typed_like(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The lookup's keys in the types of the rows' keys. Equal numbers of different widths would hash differently."""
     typed = zip(keys, rows.select(*keys).dtypes, lookup.select(*keys).dtypes)

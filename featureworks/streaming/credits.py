@@ -47,7 +47,8 @@ class LiveBaseTable:
         return self.rows.read().drop("row_id")
 
     def _store(self, events: DataFrame, number: int) -> None:
-        with cached(events, now=True):
+        with cached(events):
+            # Storing the credits fills the cache, so the plans below know the size of the batch.
             added = self.credits.commit(_by_id(crew_counts(events.where("kind = 'credit'"))), number)
             arrived = cast_titles(events.where("kind = 'title'").select(*TITLE_COLUMNS))
             hot = self._hot_ids(arrived, number)

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import lookup_join
+from featureworks.operators.joins import lookup_join, narrow_to_keys
 from featureworks.sources.storage import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 @pytest.mark.parametrize("salted", [False, True])
@@ -15,3 +15,31 @@ def test_keys_of_different_widths_match_as_in_a_plain_join(spark, wide_type, sal
     for rows, lookup in ((narrow, wide), (wide, narrow)):
         hot = [key_hash for (key_hash,) in rows.select(F.xxhash64("key")).collect()] if salted else []
         assert_same_rows(lookup_join(rows, lookup, ["key"], "inner", hot).select("letter", "number"), [("a", 10)])
+
+
+def keys_readable_below(spark, end):
+    key = F.when(F.col("id") < end, F.col("id").cast("string")).otherwise(F.raise_error("Read too far."))
+    return spark.range(40_000, numPartitions=4).select(key.alias("key"))
+
+
+def test_narrowing_an_empty_table_does_not_read_the_batch(spark):
+    assert narrow_to_keys(small_table(spark, [], "key string"), keys_readable_below(spark, 0), "key").collect() == []
+
+
+def test_a_large_batch_is_not_read_through_to_learn_that_it_has_many_keys(spark, many_partitions):
+    narrowed = narrow_to_keys(small_table(spark, [("1",)], "key string"), keys_readable_below(spark, 10_000), "key")
+    assert "LeftSemi" in final_plan(narrowed)
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], ["1", "1", "", None], ["1"] * 3000 + ["2", None], ["1"] * 3000 + [str(n) for n in range(300)]],
+    ids=["empty", "null", "repeated", "few_after_copies", "many_after_copies"],
+)
+def test_narrowing_keeps_the_rows_of_a_plain_semi_join(spark, set_conf, keys, broadcast_up_to):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    rows = [("1", 1), ("1", 1), ("2", 2), ("299", 3), ("other", 4), ("", 5), (None, 6)]
+    batch = small_table(spark, [(key,) for key in keys], "key string")
+    narrowed = narrow_to_keys(small_table(spark, rows, "key string, number int"), batch, "key")
+    assert_same_rows(narrowed, [(key, number) for key, number in rows if key is not None and key in keys])

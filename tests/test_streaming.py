@@ -133,6 +133,14 @@ def test_a_batch_of_base_rows_reads_its_input_once(spark, odd, tmp_path):
     assert sum(progress["numInputRows"] for progress in query.recentProgress) == delivered
 
 
+def test_a_first_batch_of_base_rows_runs_only_the_jobs_that_store_it(spark, odd, tmp_path):
+    inputs = stream_table(spark, odd, "train_titles"), read_credits(spark, odd, read=stream_table)
+    query = LiveBaseTable(spark, str(tmp_path)).start(*inputs)
+    query.awaitTermination()
+    # One job caches the batch, two count and store the credits, and two join and store the titles.
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 5
+
+
 def test_latest_revisions(spark, odd, tmp_path, deliver):
     job = LatestRevisions(spark, str(tmp_path))
     deliver(lambda inbox: job.start(stream_table(spark, inbox, "title_revisions")), job.titles)
